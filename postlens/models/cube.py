@@ -1,0 +1,225 @@
+"""Tree ensembles on a small feature selection, from one aggregation of the training rows.
+
+A tree sees only which bin of each feature a row falls in. Sixteen selected features allow at most 655,360 such
+combinations whatever the number of rows, so a single ``groupBy`` reduces any training set to a cube of counts and
+target sums for each combination and fold. The cube is broadcast, and Spark spreads the trees, settings and folds over
+its tasks. Comparing and tuning then cost one pass over the data instead of one for every level of every tree.
+
+Whether a selection qualifies follows from its features alone (:func:`fits_in_cube`), never from the size of the data.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from postlens.models.inputs import feature_value
+from postlens.models.node_table import NODE_TABLE, NodeEnsemble
+from postlens.models.specs import Boosting, Forest
+from postlens.models.trees import Grower, Limits, Trees
+from postlens.operators.quantiles import table_quantiles
+from postlens.schemas import ONE_HOT_COLUMNS, TABLES
+from postlens.sources.scratch import materialize
+
+MAX_CELLS = 2**20
+MAX_FEATURES = 32
+SIZE_BINS = 8
+SENIORITY_THRESHOLDS = (0.0, 1.5, 2.5, 3.5)
+TREES_PER_TASK = 16
+# Targets are summed as whole multiples of this unit, so the order of summing cannot change a tree.
+_TARGET_UNIT = 2.0**-16
+# Growing about this many (tree, cell) pairs at a time keeps the work inside the processor's cache.
+_CELLS_PER_STEP = 65_536
+
+
+def fits_in_cube(features: Sequence[str]) -> bool:
+    """Whether ``features`` can only ever form a bounded number of cells. Categories of a column exclude each other."""
+    bins = {"company_size": SIZE_BINS, "seniority_level": len(SENIORITY_THRESHOLDS) + 1}
+    sources = (feature.partition("_")[0] for feature in features)
+    groups = Counter(source if source in ONE_HOT_COLUMNS else feature for source, feature in zip(sources, features))
+    cells = math.prod(bins.get(group, members + 1) for group, members in groups.items())
+    return len(features) <= MAX_FEATURES and cells <= MAX_CELLS
+
+
+def size_thresholds(rows: DataFrame) -> list[float]:
+    """The scaled company sizes at which trees may split: exact quantiles, so they are the same in every run."""
+    quantiles = table_quantiles(rows, "size_scaled", [part / SIZE_BINS for part in range(1, SIZE_BINS)])
+    return sorted({quantile or 0.0 for quantile in quantiles})
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Occupied cells: their ``bins`` by feature, and their row counts and target sums as ``totals`` by fold."""
+
+    bins: np.ndarray
+    widths: list[int]
+    totals: np.ndarray
+
+    def of_folds(self, folds: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The bins and totals of the cells that have rows in ``folds``."""
+        totals = self.totals[:, folds].sum(axis=1)
+        return self.bins[totals[0] > 0], totals[:, totals[0] > 0]
+
+    def grow(self, spec: Forest | Boosting, held_out: int | None, seed: Sequence[int]) -> Iterator[Trees]:
+        """Grow ``spec`` on all folds but one, a few trees at a time. The model is the mean of all the trees."""
+        bins, totals = self.of_folds([fold for fold in range(self.totals.shape[1]) if fold != held_out])
+        grower = Grower(bins, self.widths, np.random.default_rng(seed))
+        return _bag(spec, grower, totals) if isinstance(spec, Forest) else _boost(spec, grower, bins, totals)
+
+
+def _bag(spec: Forest, grower: Grower, totals: np.ndarray) -> Iterator[Trees]:
+    """As in MLlib, a bootstrap takes each row a Poisson number of times. A cell's rows count at their mean target."""
+    counts, means = totals[0], totals[1] / totals[0]
+    min_leaf_rows = max(spec.min_leaf_rows, spec.min_leaf_share * counts.sum())
+    limits = Limits(spec.depth_limit, spec.min_split_rows, min_leaf_rows, spec.features_tried(grower.n_features))
+    for first, end in pairwise([*range(0, spec.n_trees, 1 + _CELLS_PER_STEP // len(counts)), spec.n_trees]):
+        drawn = np.tile(counts, (end - first, 1))
+        if spec.bootstrap:
+            sample = grower.rng.poisson(drawn)
+            drawn = np.where(sample.any(axis=1, keepdims=True), sample, drawn)
+        trees = grower.grow(np.array([drawn, drawn * means]), limits)
+        yield replace(trees, tree=trees.tree + first)
+
+
+def _boost(spec: Boosting, grower: Grower, bins: np.ndarray, totals: np.ndarray) -> Iterator[Trees]:
+    """Each tree fits the residuals so far. Its values are rescaled so that the trees' mean is the boosted sum."""
+    counts, sums = totals
+    limits = Limits(spec.max_depth, 2, spec.min_leaf_rows, grower.n_features, spec.min_gain)
+    fitted = start = sums.sum() / counts.sum()
+    for tree_no in range(spec.n_trees):
+        tree = grower.grow(np.array([[counts], [sums - counts * fitted]]), limits)
+        fitted = fitted + spec.learning_rate * tree.predict(bins)
+        yield replace(tree, tree=tree.tree + tree_no, value=start + spec.n_trees * spec.learning_rate * tree.value)
+
+
+def _family(spec: Forest | Boosting, n_features: int) -> object:
+    """Forests that differ only in their number of trees or in where growth stops are parts of one larger forest."""
+    if isinstance(spec, Boosting):
+        return spec
+    return spec.min_leaf_rows, spec.min_leaf_share, spec.features_tried(n_features), spec.bootstrap
+
+
+def _stopping_rule(spec: Forest | Boosting) -> tuple[int, int]:
+    if isinstance(spec, Boosting):
+        return spec.max_depth, 0
+    return spec.depth_limit, max(spec.min_split_rows, 2 * spec.min_leaf_rows)
+
+
+def _held_out_errors(cells: Cells, family: Sequence[Forest | Boosting], fold: int, seed: int) -> list[float]:
+    """Each member's sum of squared errors on ``fold``, less the fold's sum of squared targets."""
+    rules = [_stopping_rule(spec) for spec in family]
+    largest = replace(family[0], n_trees=max(spec.n_trees for spec in family), max_depth=max(rules)[0])
+    if isinstance(largest, Forest):
+        largest = replace(largest, min_split_rows=min(spec.min_split_rows for spec in family))
+    bins, (counts, sums) = cells.of_folds([fold])
+    predictions = {(rule, spec.n_trees): np.zeros(len(bins)) for rule, spec in zip(rules, family)}
+    for trees in cells.grow(largest, fold, (seed, fold)):
+        leaves, first = trees.leaves(bins), trees.tree[0]
+        values = {rule: trees.values_if_stopped(*rule).take(leaves) for rule in set(rules)}
+        for (rule, n_trees), prediction in predictions.items():
+            prediction += values[rule][: max(n_trees - first, 0)].sum(axis=0) / n_trees
+    predicted = (predictions[rule, spec.n_trees] for rule, spec in zip(rules, family))
+    return [prediction @ (counts * prediction - 2 * sums) for prediction in predicted]
+
+
+def _node_rows(trees: Trees, first_tree: int, thresholds: dict[str, Sequence[float]]) -> pa.RecordBatch:
+    """Rows of the node table. A node's id joins its step's first tree number with its position in the step."""
+    position = np.arange(len(trees.value))
+    ids = (int(first_tree + trees.tree[0]) << 32) + position
+    is_leaf = trees.children[:, 0] == position
+    first_threshold = np.cumsum([0, *map(len, thresholds.values())])
+    threshold = np.concatenate(list(thresholds.values()))[first_threshold[trees.feature] + trees.threshold]
+    return pa.record_batch(
+        {
+            "node_id": ids,
+            "tree_no": (first_tree + trees.tree).astype(np.int32),
+            "node_depth": trees.depth.astype(np.int32),
+            "is_leaf": is_leaf,
+            "feature": pa.array([*thresholds, ""]).take(np.where(is_leaf, len(thresholds), trees.feature)),
+            "threshold": np.where(is_leaf, 0.0, threshold),
+            "left_id": ids[trees.children[:, 0]],
+            "right_id": ids[trees.children[:, 1]],
+            "n_rows": trees.n_rows.astype(np.int64),
+            "log_value": trees.value,
+        }
+    )
+
+
+@dataclass(frozen=True)
+class Cube:
+    """The broadcast cells of a training set, each feature's split thresholds and each fold's sum of squared targets."""
+
+    spark: SparkSession
+    thresholds: dict[str, Sequence[float]]
+    cells: Broadcast
+    squared_targets: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str], folds: int, sizes: Sequence[float]) -> Cube:
+        """Aggregate encoded rows that have ``fold`` and ``target``. ``sizes`` come from :func:`size_thresholds`."""
+        if not fits_in_cube(features):
+            raise ValueError("These features have too many combinations for a cube")
+        numeric = {"company_size": sizes, "seniority_level": SENIORITY_THRESHOLDS}
+        thresholds = {feature: numeric.get(feature, (0.5,)) for feature in features}
+        widths = [len(cuts) + 1 for cuts in thresholds.values()]
+        cell = F.lit(0).cast("bigint")
+        for (feature, cuts), width in zip(thresholds.items(), widths):
+            cell = sum(((feature_value(feature) > cut).cast("bigint") for cut in cuts), cell * width)
+        units = F.rint(F.col("target") / _TARGET_UNIT)
+        grouped = rows.groupBy(cell.alias("cell"), "fold")
+        summed = grouped.agg(F.count("*"), F.sum(units.cast("bigint")), F.sum(units * units))
+        codes, fold, counts, sums, squares = (column.to_numpy() for column in summed.toArrow().columns)
+
+        codes, position = np.unique(codes, return_inverse=True)
+        totals = np.zeros((2, folds, len(codes)))
+        totals[:, fold, position] = counts, sums * _TARGET_UNIT
+        cells = Cells(np.column_stack(np.unravel_index(codes, widths)).astype(np.uint8), widths, totals)
+        shared = rows.sparkSession.sparkContext.broadcast(vars(cells))
+        return cls(rows.sparkSession, thresholds, shared, np.bincount(fold, squares) * _TARGET_UNIT**2)
+
+    def fit(self, spec: Forest | Boosting, seed: int, held_out: int | None = None) -> NodeEnsemble:
+        """Grow a model and write its nodes straight from the tasks. Boosted trees build on each other, in one task."""
+        cells, thresholds = self.cells, self.thresholds
+        step = TREES_PER_TASK if isinstance(spec, Forest) else spec.n_trees
+
+        def grow(first: int, end: int) -> Iterator[pa.RecordBatch]:
+            for trees in Cells(**cells.value).grow(replace(spec, n_trees=end - first), held_out, (seed, first)):
+                yield _node_rows(trees, first, thresholds)
+
+        shares = list(pairwise([*range(0, spec.n_trees, step), spec.n_trees]))
+        return NodeEnsemble(tuple(thresholds), materialize(self._in_tasks(grow, shares, TABLES[NODE_TABLE])))
+
+    def fold_errors(self, specs: Sequence[Forest | Boosting], seed: int) -> np.ndarray:
+        """The sum of squared errors on each fold of a model grown on the others, as specs by folds."""
+        cells, folds = self.cells, len(self.squared_targets)
+        families = defaultdict(list)
+        for spec_no, spec in enumerate(specs):
+            families[_family(spec, len(self.thresholds))].append(spec_no)
+
+        def validate(members: list[int], fold: int) -> Iterator[pa.RecordBatch]:
+            errors = _held_out_errors(Cells(**cells.value), [specs[spec_no] for spec_no in members], fold, seed)
+            yield pa.record_batch({"position": [spec_no * folds + fold for spec_no in members], "error": errors})
+
+        shares = [(members, fold) for members in families.values() for fold in range(folds)]
+        errors = self._in_tasks(validate, shares, "position bigint, error double").toArrow().sort_by("position")
+        return np.maximum(errors["error"].to_numpy().reshape(len(specs), folds) + self.squared_targets, 0)
+
+    def _in_tasks(self, work: Callable, shares: Sequence[tuple], schema: StructType | str) -> DataFrame:
+        """The rows that ``work(*share)`` yields, with a task of its own for every share."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for share_no in batch["id"].to_pylist():
+                    yield from work(*shares[share_no])
+
+        return self.spark.range(0, len(shares), numPartitions=len(shares)).mapInArrow(run, schema)
