@@ -124,7 +124,8 @@ class NodeEnsemble:
 
         walks = rows.select("_inputs").distinct().withColumn("node_id", F.explode(F.lit(roots)))
         while True:
-            walks = materialize(walks.join(nodes, "node_id").select("_inputs", child, "is_leaf", "log_value"))
+            at_nodes = walks.select("_inputs", "node_id").join(nodes, "node_id")
+            walks = materialize(at_nodes.select("_inputs", child, "is_leaf", "log_value"))
             if walks.where("NOT is_leaf").isEmpty():
                 break
         scores = materialize(walks.groupBy("_inputs").agg(F.avg("log_value").alias("log_prediction")))
