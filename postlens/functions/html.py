@@ -1,10 +1,17 @@
 """Finding elements and their text in stored pages, with built-in expressions only.
 
 Pages are expected as a browser writes them out: lower-case tags, double-quoted attributes and closed elements. Any
-other input gives nulls or partial text, never an error. A *selector* is a pattern for what follows the ``<`` of an
-opening tag; build one with :func:`selector`.
+other input gives nulls or partial text, never an error.
+
+A page is scanned once, into an array of *tokens*: each is one tag, less its ``<``, followed by the text up to the next
+tag. An *element* is the slice of tokens from its opening tag up to its closing tag. Like a page, it can be searched
+for the elements inside it.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from os.path import commonprefix
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,104 +23,118 @@ ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&nbsp;": "\xa0", "&amp;":
 BREAKING_TAGS = "br|p|li|ul|div"
 VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 
-# Repeats are possessive throughout, which keeps the matcher's stack flat on pages of any length.
-_ANY_NAME = r"[a-z][\w:-]*+"
+# Repeated groups are possessive, which keeps the matcher's stack flat on pages of any length.
+_NAME = r"[a-z][\w:-]*"
 _NAME_END = r"(?=[\s/>])"
-_TAG_REST = r'(?:[^>"]++|"[^"]*+")*+>'
-_UP_TO_BRACKETED_VALUE = r'(?:[^>"]++|"[^"<]*+")*+"'
+_TAG = r'(?>[^>"]*)(?:"[^"]*"[^>"]*)*+>'
+_HIDDEN = rf"!--.*?(?:--(?=>)|\z)|(script|style){_NAME_END}{_TAG}.*?(?:</\1(?=>)|\z)"
 
 
 def _up_to_value_of(attribute: str) -> str:
-    return rf'(?:\s++(?!{attribute}=)[^\s=>]++(?:="[^"]*+")?+)*+\s++{attribute}="'
+    return rf'(?:\s++(?!{attribute}=)[^\s=>]+(?:="[^"]*")?)*+\s+{attribute}="'
+
+
+@dataclass(frozen=True)
+class Selector:
+    """Picks elements by their opening token. Testing for the plain text ``hint`` first spares most pattern matches."""
+
+    hint: str
+    pattern: str
+
+    def matches(self, token: Column) -> Column:
+        """Whether ``token`` opens a selected element."""
+        return token.contains(self.hint) & token.rlike(self.pattern)
+
+
+def by_tag(tag: str) -> Selector:
+    """Elements with this tag."""
+    return Selector(tag, rf"\A{tag}{_NAME_END}")
 
 
-def selector(tag: str | None = None, class_value: str | None = None) -> str:
-    """Select elements by tag (any if None) and by a pattern that must match at the start of their class attribute."""
-    name = (tag or _ANY_NAME) + _NAME_END
-    return name if class_value is None else f"{name}(?={_up_to_value_of('class')}{class_value})"
+def _by_class(tag: str | None, hint: str, value: str) -> Selector:
+    return Selector(hint, rf"\A{tag or _NAME}{_NAME_END}{_up_to_value_of('class')}{value}")
 
 
-def class_contains(*markers: str) -> str:
-    """Class pattern: the attribute contains one of ``markers``."""
-    return f'[^"]*?(?:{"|".join(map(literal_pattern, markers))})'
+def class_contains(markers: Sequence[str], tag: str | None = None) -> Selector:
+    """Elements, with any tag unless one is given, whose class attribute contains one of ``markers``."""
+    return _by_class(tag, commonprefix(markers), f'[^"]*?(?:{"|".join(map(literal_pattern, markers))})')
 
 
-def class_starts_with(marker: str, unless_ending: str | None = None) -> str:
-    """Class pattern: the attribute starts with ``marker`` and, if one is given, lacks a certain ending."""
-    start = literal_pattern(marker)
-    return start if unless_ending is None else f'{start}[^"]*+(?<!{literal_pattern(unless_ending)})'
+def class_starts_with(marker: str, unless_ending: str | None = None) -> Selector:
+    """Elements whose class attribute starts with ``marker`` and, if one is given, lacks a certain ending."""
+    ending = f'[^"]*+(?<!{literal_pattern(unless_ending)})' if unless_ending else ""
+    return _by_class(None, marker, literal_pattern(marker) + ending)
 
 
-def has_class(name: str) -> str:
-    """Class pattern: ``name`` is one of the element's classes."""
-    return rf'(?:[^"]*\s)?{literal_pattern(name)}[\s"]'
+def has_class(name: str) -> Selector:
+    """Elements that have ``name`` as one of their classes."""
+    return _by_class(None, name, rf'(?:[^"]*\s)?{literal_pattern(name)}[\s"]')
 
 
-def visible_markup(html: Column) -> Column:
-    """The page without comments, scripts and styles, in which every ``<`` starts a real tag.
+def tokenize(html: Column) -> Column:
+    """The tokens of a page. Its start, and each comment, script and style, becomes a nameless tag without content."""
+    return F.regexp_extract_all(F.concat(F.lit("<>"), html), F.lit(rf"(?s)<(?:{_HIDDEN})?+({_TAG}[^<]*|\z)"), 2)
 
-    All other functions here expect this form. Tags with a ``<`` inside an attribute are first stepped over, so that
-    it cannot open a comment, and then have it escaped.
+
+def _starts(tokens: Column, wanted: Selector) -> Column:
+    """The positions, from 0, of the tokens that open a selected element. The enclosing element's own is not one."""
+    return F.filter(F.sequence(F.lit(1), F.size(tokens)), lambda at: wanted.matches(F.get(tokens, at)))
+
+
+def _end(tokens: Column, start: Column, limit: Column) -> Column:
+    """The position of the tag that closes the element at ``start``, or ``limit`` if none does before that.
+
+    A void element ends where it starts, since the text in its token comes after it.
     """
-    comment = r"<!--.*?(?:-->|\z)"
-    code = rf"<(script|style){_NAME_END}{_TAG_REST}.*?(?:</\1\s*>|\z)"
-    bracketed_tag = rf'(<[a-z]{_UP_TO_BRACKETED_VALUE}[^"]*+"{_TAG_REST})'
-    markup = F.regexp_replace(html, f"(?s)(?=<)(?:{comment}|{code}|{bracketed_tag})", "$2")
-    first_in_tag = f"<[a-z]{_UP_TO_BRACKETED_VALUE}"
-    next_in_tag = rf'\G(?!\A)(?:[^"<]*+"{_UP_TO_BRACKETED_VALUE})?'
-    return F.regexp_replace(markup, f'((?:{first_in_tag}|{next_in_tag})[^"<]*+)<', "$1&lt;")
 
+    def closing(name: Column) -> Column:
+        def step(state: Column, at: Column) -> Column:
+            """While the element is open, ``state`` is minus the depth of its namesakes; then it is the answer."""
+            tag = F.substring_index(F.substring_index(tokens[at], ">", 1), " ", 1)
+            closed = F.when(state == -1, at).otherwise(state + 1)
+            nested = F.when(tag == name, state - 1).when(tag == F.concat(F.lit("/"), name), closed).otherwise(state)
+            return F.when(state < 0, nested).otherwise(state)
 
-def _closing_tags_spanned(markup: Column, name: Column) -> Column:
-    """How many closing tags of ``name`` it takes to end an element that is open at the start of ``markup``."""
-    slashes = F.regexp_extract_all(markup, F.concat(F.lit("<(/?)"), name, F.lit(_NAME_END)), 1)
-    opening_positions = F.transform(slashes, lambda slash, position: F.when(slash == "", position))
-    # With n elements opened, the 2n - 1 tags after the first opening tag close them all. An opening tag that comes
-    # sooner is nested and adds one.
-    return F.aggregate(opening_positions, F.lit(1), lambda n, at: F.when(at < 2 * n - 1, n + 1).otherwise(n))
+        def may_be_namesake(at: Column) -> Column:
+            return F.get(tokens, at).contains(name)
 
+        later = F.filter(F.sequence(start + 1, limit), may_be_namesake)
+        found = F.aggregate(later, F.lit(-1), step, lambda state: F.when(state < 0, limit).otherwise(state))
+        return F.when(name.rlike(rf"\A(?:{VOID_TAGS})\z"), start).otherwise(found)
 
-def _content(tail: Column) -> Column:
-    """The markup inside the element whose opening tag, less its ``<``, starts ``tail``."""
+    return bind(F.regexp_extract(tokens[start], rf"\A{_NAME}", 0), closing)
 
-    def cut(element: Column) -> Column:
-        name, rest = element["name"], element["rest"]
-        closing_tag = F.concat(F.lit("</"), name, F.lit(">"))
-        inside = F.call_function("substring_index", rest, closing_tag, _closing_tags_spanned(rest, name))
-        return F.when(name.rlike(rf"\A(?:{VOID_TAGS})\z"), "").otherwise(inside)
 
-    name = F.regexp_extract(tail, rf"\A{_ANY_NAME}", 0)
-    rest = F.regexp_replace(tail, rf"\A{_TAG_REST}", "")
-    return bind(F.struct(name.alias("name"), rest.alias("rest")), cut)
+def has_element(tokens: Column, wanted: Selector) -> Column:
+    """Whether there is a selected element inside ``tokens``; null if they are null."""
+    return F.exists(F.slice(tokens, 2, F.size(tokens)), wanted.matches)
 
 
-def has_element(markup: Column, wanted: str) -> Column:
-    """Whether any element matches the selector ``wanted``."""
-    return markup.rlike(f"<{wanted}")
+def first_elements(tokens: Column, wanted: Selector, count: int) -> Column:
+    """The first ``count`` selected elements inside ``tokens``, nested ones included."""
+    starts = F.slice(_starts(tokens, wanted), 1, count)
+    return F.transform(starts, lambda start: F.slice(tokens, start + 1, _end(tokens, start, F.size(tokens)) - start))
 
 
-def first_element(markup: Column, wanted: str) -> Column:
-    """The markup inside the first element that matches the selector ``wanted``; null if there is none."""
-    tail = F.regexp_extract(markup, f"(?s)<({wanted}{_TAG_REST}.*)", 1)
-    return bind(tail, lambda found: F.when(found != "", _content(found)))
+def first_element(tokens: Column, wanted: Selector) -> Column:
+    """The first selected element inside ``tokens``; null if there is none."""
+    return F.get(first_elements(tokens, wanted, 1), 0)
 
 
-def first_elements(markup: Column, wanted: str, count: int) -> Column:
-    """The markup inside each of the first ``count`` matching elements, nested ones included; null where they end."""
-    tails = (F.regexp_extract(markup, rf"(?s)\A(?>.*?<(?={wanted})){{{n + 1}}}(.*)", 1) for n in range(count))
-    return F.transform(F.array(*tails), lambda found: F.when(found != "", _content(found)))
+def first_links(tokens: Column, wanted: Selector) -> Column:
+    """For each selected element, the target of the first anchor inside it, if that has one."""
 
+    def target(start: Column, anchors: Column) -> Column:
+        def href_if_inside(anchor: Column) -> Column:
+            href = F.regexp_extract(tokens[anchor], rf'\Aa{_up_to_value_of("href")}([^"]*)', 1)
+            return F.when(_end(tokens, start, anchor + 1) > anchor, decode_entities(href)).otherwise("")
 
-def first_links(markup: Column, wanted: str) -> Column:
-    """For each element matching ``wanted``, the target of the first anchor inside it, if that has one."""
-    anchor = f"a{_NAME_END}"
-    up_to_anchor = rf"<(?=({wanted}(?:[^<]++|<(?!{anchor}))*+<{_TAG_REST}))"
-    href = f'<{anchor}{_up_to_value_of("href")}([^"]*+)'
-    targets = F.transform(
-        F.regexp_extract_all(markup, F.lit(up_to_anchor), 1),
-        lambda tail: decode_entities(F.regexp_extract(_content(tail), href, 1)),
-    )
-    return F.array_remove(targets, "")
+        return bind(F.get(F.filter(anchors, lambda anchor: anchor > start), 0), href_if_inside)
+
+    def targets(anchors: Column) -> Column:
+        return F.transform(_starts(tokens, wanted), lambda start: target(start, anchors))
+
+    return F.array_remove(bind(_starts(tokens, by_tag("a")), targets), "")
 
 
 def decode_entities(text: Column) -> Column:
@@ -123,8 +144,12 @@ def decode_entities(text: Column) -> Column:
     return text
 
 
-def text_of(markup: Column) -> Column:
-    """What a reader sees of ``markup``: no tags, entities decoded, each run of white space as one blank."""
-    without_inline_tags = F.regexp_replace(markup, f"<(?!/?(?:{BREAKING_TAGS}){_NAME_END}){_TAG_REST}", "")
-    spaced = F.regexp_replace(without_inline_tags, f"(?:{SPACE}|&nbsp;|<{_TAG_REST})++", " ")
-    return decode_entities(F.trim(spaced))
+def text_of(element: Column) -> Column:
+    """What a reader sees of an element: no tags, entities decoded, each run of white space as one blank."""
+
+    def own_text(token: Column) -> Column:
+        gap = F.when(token.rlike(rf"\A/?(?:{BREAKING_TAGS}){_NAME_END}"), " ").otherwise("")
+        return F.concat(gap, F.regexp_replace(token, rf"\A{_TAG}", ""))
+
+    text = decode_entities(F.array_join(F.transform(element, own_text), ""))
+    return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))

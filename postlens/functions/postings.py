@@ -37,7 +37,8 @@ def spell_with_digits(post_date: Column) -> Column:
     text = F.replace(post_date, F.lit("a "), F.lit("1 "))
     for value, word in enumerate(NUMBER_WORDS):
         text = F.replace(text, F.lit(word), F.lit(str(value)))
-    return text
+    has_digits_already = post_date.rlike(rf"\A[0-9]+ (?:{'|'.join(UNIT_DAYS)})s ago\z")
+    return F.when(has_digits_already, post_date).otherwise(text)
 
 
 def age_in_days(relative_date: Column) -> Column:

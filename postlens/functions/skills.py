@@ -6,33 +6,41 @@ from pyspark.sql import functions as F
 from postlens.functions.numbers import DECIMAL
 from postlens.functions.text import trim
 
-_IN_SINGLE_QUOTES = r"(?:[^'\\]++|\\.)*+"
-_IN_DOUBLE_QUOTES = r'(?:[^"\\]++|\\.)*+'
-_ITEM = f"""(?:'{_IN_SINGLE_QUOTES}'|"{_IN_DOUBLE_QUOTES}"|{DECIMAL}|None)"""
-_LIST = rf"(?s)\A *+\[ *+(?:{_ITEM} *+(?:, *+|(?=\])))*+\] *+\z"
+_IN_SINGLE_QUOTES = r"[^'\\]*(?:\\.[^'\\]*)*+"
+_IN_DOUBLE_QUOTES = r'[^"\\]*(?:\\.[^"\\]*)*+'
+_ITEM = f"""(?>'{_IN_SINGLE_QUOTES}'|"{_IN_DOUBLE_QUOTES}"|{DECIMAL}|None)"""
+_LIST = rf"(?s)\A *\[ *+(?:{_ITEM} *+(?:, *+|(?=\])))*+\] *+\z"
 _QUOTED_ITEM = f"""(?s)['"]((?<='){_IN_SINGLE_QUOTES}|{_IN_DOUBLE_QUOTES})['"]"""
 
+# Nearly all lists hold unpadded ASCII names without quotes or backslashes, which need no work item by item.
+_PLAIN_ITEM = r"'(?! )[ -&(-\[\]-~]*(?<! )'"
+_PLAIN_LIST = rf"\A\[(?:{_PLAIN_ITEM}(?:, {_PLAIN_ITEM})*+)?\]\z"
+
 
 def is_skill_list(text: Column) -> Column:
     """Whether ``text`` is a bracketed list of quoted texts, numbers and ``None``; false for null."""
-    return F.coalesce(text.rlike(_LIST), F.lit(False))
-
-
-def _quoted_items(text: Column) -> Column:
-    items = F.regexp_extract_all(text, F.lit(_QUOTED_ITEM), 1)
-    unescaped = F.transform(items, lambda item: F.regexp_replace(item, r"(?s)\\(.)", "$1"))
-    return F.when(text.contains("\\"), unescaped).otherwise(items)
+    return F.coalesce(text.rlike(_PLAIN_LIST) | text.rlike(_LIST), F.lit(False))
 
 
-def _normalized(items: Column) -> Column:
-    return F.coalesce(F.transform(items, lambda item: F.lower(trim(item))), F.array())
+def _skills(text: Column, unlisted_items: Column) -> Column:
+    quoted = F.regexp_extract_all(text, F.lit(_QUOTED_ITEM), 1)
+    unescaped = F.transform(quoted, lambda item: F.regexp_replace(item, r"(?s)\\(.)", "$1"))
+    items = F.when(text.rlike(_LIST), unescaped).otherwise(unlisted_items)
+    plain = F.regexp_extract_all(F.lower(text), F.lit("'([^']*)'"), 1)
+    return F.when(text.rlike(_PLAIN_LIST), plain).otherwise(F.transform(items, lambda item: F.lower(trim(item))))
 
 
 def listed_skills(text: Column) -> Column:
     """The quoted items of a skill list, trimmed and lower-cased, repeats kept. Any other text has no skills."""
-    return _normalized(F.when(text.rlike(_LIST), _quoted_items(text)))
+    return _skills(text, F.array())
 
 
 def typed_skills(text: Column) -> Column:
     """Skills as people enter them in a form: a written list if it is one, otherwise names between commas."""
-    return _normalized(F.when(text.rlike(_LIST), _quoted_items(text)).otherwise(F.split(text, ",")))
+    return _skills(text, F.coalesce(F.split(text, ","), F.array()))
+
+
+def as_skill_list(skills: Column) -> Column:
+    """Write an array of skills as the text that :func:`listed_skills` reads."""
+    quoted = F.transform(skills, lambda skill: F.format_string("'%s'", F.regexp_replace(skill, r"['\\]", r"\\$0")))
+    return F.format_string("[%s]", F.array_join(quoted, ", "))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlens.models.inputs import feature_value
-from postlens.models.node_table import NODE_TABLE, NodeEnsemble
+from postlens.models.node_table import NODE_TABLE, BoostedNodeEnsemble, NodeEnsemble
 from postlens.models.specs import Boosting, Forest
 from postlens.models.trees import Grower, Limits, Trees
 from postlens.operators.quantiles import table_quantiles
@@ -190,14 +190,15 @@ class Cube:
     def fit(self, spec: Forest | Boosting, seed: int, held_out: int | None = None) -> NodeEnsemble:
         """Grow a model and write its nodes straight from the tasks. Boosted trees build on each other, in one task."""
         cells, thresholds = self.cells, self.thresholds
-        step = TREES_PER_TASK if isinstance(spec, Forest) else spec.n_trees
+        is_forest = isinstance(spec, Forest)
+        ensemble, step = (NodeEnsemble, TREES_PER_TASK) if is_forest else (BoostedNodeEnsemble, spec.n_trees)
 
         def grow(first: int, end: int) -> Iterator[pa.RecordBatch]:
             for trees in Cells(**cells.value).grow(replace(spec, n_trees=end - first), held_out, (seed, first)):
                 yield _node_rows(trees, first, thresholds)
 
         shares = list(pairwise([*range(0, spec.n_trees, step), spec.n_trees]))
-        return NodeEnsemble(tuple(thresholds), materialize(self._in_tasks(grow, shares, TABLES[NODE_TABLE])))
+        return ensemble(tuple(thresholds), materialize(self._in_tasks(grow, shares, TABLES[NODE_TABLE])))
 
     def fold_errors(self, specs: Sequence[Forest | Boosting], seed: int) -> np.ndarray:
         """The sum of squared errors on each fold of a model grown on the others, as specs by folds."""

@@ -41,7 +41,10 @@ class MllibEnsemble:
         return self.fitted.transform(with_vector(encoded, self.features)).drop("vector")
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the reduction in squared error."""
+        """Each feature's share of the reduction in squared error.
+
+        For boosted trees MLlib measures it on doubled residuals, which gives the first tree less than its due.
+        """
         return name_importances(self.features, self.fitted.stages[0].featureImportances.toArray())
 
     def save(self, spark: SparkSession, folder: str) -> None:

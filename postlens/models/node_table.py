@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,26 @@ MAX_TREES = 100_000
 NODE_TABLE = "model_nodes"
 # Walking this many (tree, row) pairs at a time keeps the work inside the processor's cache.
 _WALKS_PER_STEP = 32_768
+_MEMORY_BYTES = 64 * 2**20
+
+
+def _predict_with_memory(trees: Trees, width: int, matrices: Iterable[np.ndarray]) -> Iterator[list[float]]:
+    """Predict batch after batch, walking the trees only for rows unlike any before.
+
+    Rows on the same side of every threshold reach the same leaves. A partition has far fewer such patterns than rows.
+    """
+    thresholds = [np.unique([*trees.threshold[trees.feature == slot], np.inf]) for slot in range(width)]
+    known = {}
+    for matrix in matrices:
+        if len(known) * (100 + 4 * width) > _MEMORY_BYTES:
+            known.clear()
+        matrix = np.where(np.isfinite(matrix), matrix, np.nan)
+        bins = np.column_stack(list(map(np.searchsorted, thresholds, matrix.T))).astype(np.int32)
+        patterns = bins.view(f"V{4 * width}").ravel().tolist()
+        new = {pattern: row for row, pattern in enumerate(patterns) if pattern not in known}
+        steps = np.array_split(matrix[list(new.values())], 1 + len(new) * len(trees.roots) // _WALKS_PER_STEP)
+        known.update(zip(new, np.concatenate([trees.predict(step) for step in steps]).tolist()))
+        yield [known[pattern] for pattern in patterns]
 
 
 @dataclass(frozen=True)
@@ -38,6 +59,7 @@ class NodeEnsemble:
 
     features: tuple[str, ...]
     nodes: DataFrame
+    shares_within: ClassVar[tuple[str, ...]] = ("tree_no",)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``log_prediction`` to encoded postings."""
@@ -50,12 +72,10 @@ class NodeEnsemble:
             return self._score_by_joins(rows.withColumn("_inputs", F.transform(inputs, finite)))
 
         @F.arrow_udf("double")
-        def mean_leaf_value(batch: pa.Array) -> pa.Array:
-            trees = Trees(**shared.value)
-            matrix = np.asarray(batch.flatten()).reshape(len(batch), width)
-            matrix = np.where(np.isfinite(matrix), matrix, np.nan)
-            steps = np.array_split(matrix, 1 + len(matrix) * len(trees.roots) // _WALKS_PER_STEP)
-            return pa.array(np.concatenate([trees.predict(step) for step in steps]))
+        def mean_leaf_value(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            matrices = (np.asarray(batch.flatten()).reshape(len(batch), width) for batch in batches)
+            for predictions in _predict_with_memory(Trees(**shared.value), width, matrices):
+                yield pa.array(predictions, pa.float64())
 
         return rows.withColumn("log_prediction", mean_leaf_value(inputs))
 
@@ -66,7 +86,7 @@ class NodeEnsemble:
         children = self.nodes.select("node_id", "n_rows", "log_value")
         gain = F.sum(F.col("n_rows") * (F.col("log_value") - F.col("before")) ** 2).alias("gain")
         gains = splits.join(children, "node_id").groupBy("tree_no", "feature").agg(gain)
-        shares = with_total(gains.where("gain > 0"), ["tree_no"], "gain").groupBy("feature")
+        shares = with_total(gains.where("gain > 0"), self.shares_within, "gain").groupBy("feature")
         summed = dict(shares.agg(F.sum(F.col("gain") / F.col("total"))).take(len(self.features)))
         return {feature: summed.get(feature, 0.0) / (sum(summed.values()) or 1) for feature in self.features}
 
@@ -130,3 +150,9 @@ class NodeEnsemble:
                 break
         scores = materialize(walks.groupBy("_inputs").agg(F.avg("log_value").alias("log_prediction")))
         return rows.join(scores, "_inputs").drop("_inputs")
+
+
+class BoostedNodeEnsemble(NodeEnsemble):
+    """Boosted trees. Late ones explain very little, so importances are shares of what all trees explain together."""
+
+    shares_within = ()

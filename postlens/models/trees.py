@@ -44,8 +44,9 @@ class Trees:
 
     def values_if_stopped(self, max_depth: int, min_split_rows: int) -> np.ndarray:
         """What each node would predict had growth stopped at these limits: the value of its last ancestor grown."""
-        stops = np.flatnonzero((self.depth >= max_depth) | (self.n_rows < min_split_rows))
         stand_in = np.arange(len(self.value))
+        is_split = self.children[:, 0] != stand_in
+        stops = np.flatnonzero(is_split & ((self.depth >= max_depth) | (self.n_rows < min_split_rows)))
         stand_in[self.children[stops]] = stops[:, None]
         for _ in range(int(self.depth.max()).bit_length()):
             stand_in = stand_in.take(stand_in)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postlens.functions.numbers import is_finite, sample_variance
 from postlens.operators.outliers import fences
 from postlens.operators.profiling import for_every_column, stack_values
-from postlens.operators.quantiles import exact_quantiles
+from postlens.operators.quantiles import group_quantiles
 from postlens.operators.relational import join_groups
 from postlens.sources.small import side_table
 
@@ -27,7 +27,7 @@ KERNEL_REACH = 39
 def box_stats(rows: DataFrame, column: str, keys: Sequence[str], **summaries: Column) -> DataFrame:
     """Per group: ``n``, exact quartiles, whiskers and the number of outliers, plus any named aggregates."""
     value, q1, q3 = F.col(column), F.col("q1"), F.col("q3")
-    quartiles = side_table(exact_quantiles(rows, column, QUARTILES, keys))
+    quartiles = side_table(group_quantiles(rows, keys, column, QUARTILES))
     is_inside = value.between(*fences(q1, q3))
     return (
         join_groups(rows.where(is_finite(value)), quartiles, keys)
@@ -60,7 +60,7 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def summarize_with_median(rows: DataFrame, column: str, keys: Sequence[str], **summaries: Column) -> DataFrame:
     """The named aggregates of each group and the exact ``median`` of ``column``, which is null without values."""
     grouped = rows.groupBy(*keys).agg(*(summary.alias(name) for name, summary in summaries.items()))
-    return join_groups(grouped, exact_quantiles(rows, column, {"median": 0.5}, keys).drop("n"), keys, "left")
+    return join_groups(grouped, group_quantiles(rows, keys, column, {"median": 0.5}).drop("n"), keys, "left")
 
 
 def histograms(rows: DataFrame, column: str, keys: Sequence[str], bins: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.relational import compute_once
 from postlens.sources.scratch import materialize
-from postlens.sources.small import fetch_if_small, side_table
+from postlens.sources.small import fetch_if_small, for_join, pin
 
 INLINE_VALUES = 2_000
 INLINE_CHARACTERS = 200_000
@@ -61,13 +61,12 @@ Domain = InlineDomain | TableDomain
 
 def domain_of(rows: DataFrame, column: str) -> Domain:
     """The distinct non-null values of a column, in the form that suits their measured size."""
-    return domain_in(side_table(rows.select(column).where(F.col(column).isNotNull()).distinct()), column)
+    return domain_in(pin(rows.select(column).where(F.isnotnull(column)).distinct()), column)
 
 
-def domain_in(table: DataFrame, key: str) -> Domain:
-    """The values of ``key``, a column without nulls or repeats in a table that :func:`side_table` prepared."""
-    members = table.select(F.col(key).alias("_member"))
-    fetched = fetch_if_small(members, INLINE_VALUES)
+def domain_in(pinned: DataFrame, key: str) -> Domain:
+    """The values of ``key``, a column without nulls or repeats in a table that :func:`pin` computed."""
+    fetched = fetch_if_small(pinned.select(key), INLINE_VALUES)
     if fetched is None or sum(len(value) for (value,) in fetched) > INLINE_CHARACTERS:
-        return TableDomain(members)
+        return TableDomain(for_join(pinned).select(F.col(key).alias("_member")))
     return InlineDomain(sorted(value for (value,) in fetched))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.numbers import finite, is_finite, sample_variance, to_euros, varies
 from postlens.operators.distributions import histograms
-from postlens.operators.quantiles import exact_quantiles
+from postlens.operators.quantiles import group_quantiles
 from postlens.operators.relational import join_groups, with_rank
 from postlens.session import in_parallel
 from postlens.sources.small import fetch, local_table, side_table
@@ -142,7 +142,7 @@ def rank_runs(errors: DataFrame) -> DataFrame:
 
 def errors_by_segment(errors: DataFrame, segments: Sequence[str]) -> DataFrame:
     """Each run's errors by every column in ``segments``, and by the lowest, middle two and highest quarter of pay."""
-    quartiles = side_table(exact_quantiles(errors, "actual", {"q1": 0.25, "q3": 0.75}, ["run_name"]))
+    quartiles = side_table(group_quantiles(errors, ["run_name"], "actual", {"q1": 0.25, "q3": 0.75}))
     actual = F.col("actual")
     band = F.when(actual <= F.col("q1"), "low").when(actual > F.col("q3"), "high").otherwise("middle")
     banded = join_groups(errors, quartiles, ["run_name"]).withColumn("pay_band", band)
@@ -153,7 +153,7 @@ def errors_by_segment(errors: DataFrame, segments: Sequence[str]) -> DataFrame:
 
 def median_absolute_error(errors: DataFrame) -> DataFrame:
     """A :data:`Metric`: each run's exact median absolute error."""
-    return exact_quantiles(errors, "absolute_error", {"score": 0.5}, ["run_name"]).drop("n")
+    return group_quantiles(errors, ["run_name"], "absolute_error", {"score": 0.5}).drop("n")
 
 
 def mean_log_ratio() -> Column:

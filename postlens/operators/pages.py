@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import html
@@ -15,6 +15,8 @@ SENIORITY_WORDS = ("sr", "senior", "jr", "junior", "mid-level", "intern")
 ROLE_WORDS = ("lead", "chief", "manager", "head")
 WORK_MODES = ("hybrid", "remote", "on-site")
 SUBHEADER_SEPARATOR = "·"
+# The title words that the models know under another name.
+STANDARD_LEVELS = {"sr": "senior", "jr": "junior", "mid-level": "midlevel"}
 
 COMPANY_FACTS = ("headquarter", "company_size", "revenue", "ownership")
 PAGE_FIELDS = ("job_title", "subheader", "salary", "job_description", "company_description", *COMPANY_FACTS)
@@ -43,13 +45,12 @@ def with_links(listing_pages: DataFrame, layout: BoardLayout = DEFAULT_LAYOUT) -
 
     ``problem`` says why a crawl would stop at this page, 'bad_status' or 'no_cards', and is null for a good page.
     """
-    markup = F.col("html")
-    any_card = html.selector(class_value=html.class_contains(layout.card))
-    regular_card = html.selector(class_value=html.class_starts_with(layout.card, layout.promoted_card_ending))
-    has_cards = html.has_element(markup, any_card).eqNullSafe(True)
+    page = F.col("html")
+    regular_card = html.class_starts_with(layout.card, layout.promoted_card_ending)
+    has_cards = html.has_element(page, html.class_contains([layout.card])).eqNullSafe(True)
     problem = F.when(~F.col("http_status").eqNullSafe(200), "bad_status").when(~has_cards, "no_cards")
-    links = F.transform(html.first_links(markup, regular_card), lambda href: resolve_url(F.col("url"), href))
-    pages = compute_once(listing_pages, {"html": html.visible_markup(markup)})
+    links = F.transform(html.first_links(page, regular_card), lambda href: resolve_url(F.col("url"), href))
+    pages = compute_once(listing_pages, {"html": html.tokenize(page)})
     return compute_once(pages, {"problem": problem, "links": F.array_distinct(links)}).drop("html")
 
 
@@ -59,39 +60,35 @@ def with_page_fields(job_pages: DataFrame, layout: BoardLayout = DEFAULT_LAYOUT)
     Company facts are taken by position, as the page gives them no labels; cleaning repairs those that have shifted.
     Only ``usable`` and the subheader are always computed. A field that is not selected afterwards costs nothing.
     """
-    markup = F.col("html")
-    title, paragraph = html.selector("h1"), html.selector("p")
-    subheader = html.selector("p", html.class_contains(layout.subheader))
-    salary = html.selector(class_value=html.has_class(layout.salary))
-    description = html.selector("div", html.class_contains(*layout.job_descriptions))
-    company = html.selector(class_value=html.class_starts_with(layout.company))
-    facts_row = html.selector(class_value=html.class_starts_with(layout.company_facts))
-
-    pages = compute_once(job_pages, {"html": html.visible_markup(markup)})
-    pages = compute_once(
-        pages,
-        {
-            "subheader": html.text_of(html.first_element(markup, subheader)),
-            "_company": html.first_element(markup, company),
-        },
-    )
+    page, company, facts = F.col("html"), F.col("_company"), F.col("_facts")
+    title, paragraph, facts_row = html.by_tag("h1"), html.by_tag("p"), html.class_starts_with(layout.company_facts)
+
+    def first_text(tokens: Column, wanted: html.Selector) -> Column:
+        return html.text_of(html.first_element(tokens, wanted))
+
+    parts = {
+        "subheader": first_text(page, html.class_contains([layout.subheader], "p")),
+        "_company": html.first_element(page, html.class_starts_with(layout.company)),
+    }
     usable = (
         F.col("subheader").contains(SUBHEADER_SEPARATOR)
-        & html.has_element(F.col("_company"), paragraph)
-        & html.has_element(markup, title)
-        & html.has_element(markup, facts_row)
+        & html.has_element(company, paragraph)
+        & html.has_element(page, title)
+        & html.has_element(page, facts_row)
     )
-    spans = html.first_elements(F.col("_facts"), html.selector("span"), len(COMPANY_FACTS))
+    spans = html.first_elements(facts, html.by_tag("span"), len(COMPANY_FACTS))
     fields = {
-        "job_title": html.text_of(html.first_element(markup, title)),
-        "salary": html.text_of(html.first_element(markup, salary)),
-        "job_description": html.text_of(html.first_element(markup, description)),
-        "company_description": html.text_of(html.first_element(F.col("_company"), paragraph)),
-        **{name: F.get("_facts", position) for position, name in enumerate(COMPANY_FACTS)},
+        "job_title": first_text(page, title),
+        "salary": first_text(page, html.has_class(layout.salary)),
+        "job_description": first_text(page, html.class_contains(layout.job_descriptions, "div")),
+        "company_description": first_text(company, paragraph),
+        **{name: F.get(facts, position) for position, name in enumerate(COMPANY_FACTS)},
     }
     return (
-        compute_once(pages, {"usable": usable.eqNullSafe(True)})
-        .withColumn("_facts", html.first_element(markup, facts_row))
+        job_pages.transform(compute_once, {"html": html.tokenize(page)})
+        .transform(compute_once, parts)
+        .transform(compute_once, {"usable": usable.eqNullSafe(True)})
+        .withColumn("_facts", html.first_element(page, facts_row))
         .withColumn("_facts", F.transform(spans, html.text_of))
         .withColumns(fields)
         .drop("html", "_company", "_facts")
@@ -118,6 +115,12 @@ def with_header_fields(pages: DataFrame, whole_words: bool = False) -> DataFrame
     )
 
 
-def read_job_pages(job_pages: DataFrame, layout: BoardLayout = DEFAULT_LAYOUT) -> DataFrame:
+def with_standard_seniority(postings: DataFrame) -> DataFrame:
+    """Put ``seniority_level`` into the words that the models know. Any leading ``role`` makes a posting 'lead'."""
+    level = F.when(F.isnotnull("role"), "lead").otherwise(F.col("seniority_level"))
+    return postings.replace(STANDARD_LEVELS, subset="seniority_level").withColumn("seniority_level", level)
+
+
+def read_job_pages(job_pages: DataFrame, layout: BoardLayout = DEFAULT_LAYOUT, whole_words: bool = False) -> DataFrame:
     """Every fetch with its page fields, its header fields and ``usable``."""
-    return with_header_fields(with_page_fields(job_pages, layout))
+    return with_header_fields(with_page_fields(job_pages, layout), whole_words)

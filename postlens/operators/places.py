@@ -13,7 +13,7 @@ from postlens.functions.text import trim, words
 from postlens.operators.domains import Domain, domain_in
 from postlens.operators.relational import compute_once
 from postlens.session import in_parallel
-from postlens.sources.small import side_table
+from postlens.sources.small import for_join, pin
 
 UNRECOGNIZED = "Unrecognized"
 PLACE_COLUMNS = ("location", "headquarter")
@@ -32,8 +32,8 @@ class Gazetteer:
         """Prepare the lookups. Of several entries for a place the last one counts, so a join never multiplies rows."""
         last_entries = place_countries.groupBy("place").agg(F.max_by("country", "entry_no").alias("country"))
         lookups = (last_entries, country_regions.select("country", "region_name"))
-        countries, regions = in_parallel(place_countries.sparkSession, [partial(side_table, rows) for rows in lookups])
-        return cls(countries, regions, domain_in(countries, "place"))
+        countries, regions = in_parallel(place_countries.sparkSession, [partial(pin, rows) for rows in lookups])
+        return cls(for_join(countries), for_join(regions), domain_in(countries, "place"))
 
     def resolve(self, rows: DataFrame, place: Column, name: str) -> DataFrame:
         """Set the column ``name`` to a struct of ``place``, ``country`` and ``region_name``.

@@ -21,8 +21,8 @@ from postlens.operators.relational import with_rank
 from postlens.operators.skills import VOCABULARY_SIZE, most_mentioned, skills_of
 from postlens.schemas import MODEL_INPUTS, ONE_HOT_COLUMNS, require_columns
 from postlens.session import in_parallel
-from postlens.sources.small import fetch, local_table, side_table
-from postlens.sources.tables import read_parquet, spread_over_cores, table_path, write_table
+from postlens.sources.small import fetch, local_table, pin
+from postlens.sources.tables import read_parquet, table_path, write_table
 
 MODE_FILLED_COLUMNS = ("seniority_level", "status", "ownership")
 # The features that are numbers, and the columns of an encoded posting that hold them.
@@ -111,16 +111,14 @@ class CategoryEncoder:
         seen = values.fillna(MISSING_CATEGORY, "category").distinct()
         first = F.min_by("category", F.struct(*_category_order())).alias("baseline")
         marked = seen.join(seen.groupBy("source_column").agg(first), "source_column")
-        return cls(side_table(marked.selectExpr("source_column", "category", "category = baseline AS is_baseline")))
+        return cls(pin(marked.selectExpr("source_column", "category", "category = baseline AS is_baseline")))
 
-    @property
+    @cached_property
     def features(self) -> DataFrame:
-        """The indicators, as ``feature`` and a ``sort_key`` that gives their order in a model."""
+        """The indicators. Each ``feature`` comes after the columns that give its order in a model."""
         column_no = F.array_position(F.lit(list(ONE_HOT_COLUMNS)), F.col("source_column")).alias("column_no")
-        return self.categories.where("NOT is_baseline").select(
-            F.concat_ws("_", "source_column", "category").alias("feature"),
-            F.struct(column_no, *_category_order()).alias("sort_key"),
-        )
+        feature = F.concat_ws("_", "source_column", "category").alias("feature")
+        return pin(self.categories.where("NOT is_baseline").select(column_no, *_category_order(), feature))
 
     @cached_property
     def _known(self) -> Domain:
@@ -147,7 +145,7 @@ class SkillEncoder:
     @classmethod
     def fit(cls, training: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> SkillEncoder:
         """Learn the vocabulary. The pool gets an indicator only if some training skill falls into it."""
-        ranked = list(most_mentioned(spread_over_cores(training.select("posting_id", "skills")), vocabulary_size + 1))
+        ranked = list(most_mentioned(training, vocabulary_size + 1))
         pool = [POOLED_SKILL] if len(ranked) > vocabulary_size else []
         return cls(tuple(sorted({*ranked[:vocabulary_size], *pool})))
 
@@ -202,13 +200,12 @@ class Preprocessor:
     def feature_names(self) -> list[str]:
         """All features in model order: the two numbers, the categories, then the skills."""
         categories = fetch(self.categories.features, MAX_MODEL_FEATURES, "features for one model")
-        ordered = sorted(categories, key=lambda row: row.sort_key)
-        return [*NUMERIC_FEATURES, *(row.feature for row in ordered), *self.skills.features]
+        return [*NUMERIC_FEATURES, *(row.feature for row in sorted(categories)), *self.skills.features]
 
     def state(self) -> DataFrame:
         """The state as one table: a row for each fill value, scaling number, baseline and feature position."""
-        categories = self.categories.categories
-        first_skill = len(NUMERIC_FEATURES) + self.categories.features.count()
+        categories, features = self.categories.categories, self.categories.features
+        first_skill = len(NUMERIC_FEATURES) + features.count()
         settings = [
             *(("fill", name, mode, None) for name, mode in self.imputer.modes.items()),
             ("fill", "company_size", None, self.imputer.median_size),
@@ -218,7 +215,7 @@ class Preprocessor:
             *(("feature", name, None, float(at)) for at, name in enumerate(self.skills.features, first_skill)),
         ]
         baselines = categories.where("is_baseline").selectExpr("'baseline'", "source_column", "category", "NULL")
-        indicators = with_rank(self.categories.features, "rank", ["sort_key"]).selectExpr(
+        indicators = with_rank(features, "rank", features.columns).selectExpr(
             "'feature'", "feature", "NULL", f"double(rank + {len(NUMERIC_FEATURES) - 1})"
         )
         return local_table(categories.sparkSession, settings, STATE_COLUMNS).union(baselines).union(indicators)
@@ -240,7 +237,7 @@ class Preprocessor:
         return cls(
             Imputer(modes, settings["fill", "company_size"].number_value),
             NumberEncoder(settings["scale", "center"].number_value, settings["scale", "spread"].number_value),
-            CategoryEncoder(side_table(categories)),
+            CategoryEncoder(pin(categories)),
             SkillEncoder(tuple(sorted(skills))),
         )
 

@@ -1,98 +1,136 @@
-"""Exact quantiles of groups of any size, without sorting or gathering a group.
+"""Exact quantiles of tables and groups of any size, without sorting or gathering them.
 
 Spark's ``percentile`` keeps all distinct values of a group in the memory of one task. Here a coarse histogram shows
 which bucket holds each wanted rank, crowded buckets are divided again, and only the values of the few small buckets
 that remain are put in order. Every pass is a scan with map-side aggregation; two are usually enough.
+
+For a whole table the histograms have a fixed greatest size, so they are fetched and the next pass filters on plain
+numbers that reach the scan. With groups, of which there may be any number, the buckets stay a table and are joined.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.numbers import is_finite
 from postlens.operators.relational import join_groups
-from postlens.sources.small import side_table
+from postlens.sources.small import for_join, pin
 
+# The first histogram has bands of equal ratio. All doubles together span 65,537 of them.
 BANDS_PER_DOUBLING = 32
-DIVISIONS = 4_096
-SORTABLE_ROWS = 500_000
+DIVISIONS = 16_384
+# A bucket of up to this many rows is listed value by value.
+LISTED_ROWS = 50_000
 
 
-def _count_parts(rows: DataFrame, parent: Sequence[str], part: Column) -> DataFrame:
-    """Divide each ``parent`` bucket by ``part``, which rises with the value, and count the values before each part."""
-    parts = rows.groupBy(*parent, part.alias("_part")).agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    )
-    earlier = F.sum("_size").over(Window.partitionBy(*parent).orderBy("_low")) - F.col("_size")
-    return parts.withColumn("_earlier", earlier)
+def _band() -> Column:
+    return F.expr(f"floor(signum(double(_value)) * log2(1 + abs(double(_value))) * {BANDS_PER_DOUBLING})")
 
 
-def _holds(rank: Column) -> Column:
-    return (rank >= F.col("_start")) & (rank < F.col("_start") + F.col("_size"))
+def _extent() -> list[Column]:
+    return [F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
 
 
-def values_at_ranks(
-    rows: DataFrame, value: Column, ranks: Callable[[Column], Column], keys: Sequence[str] = ()
-) -> DataFrame:
-    """Pick values by their position in sorted order.
+@dataclass(frozen=True)
+class _Bucket:
+    """The values from ``low`` to ``high``, which hold ``size`` ranks from ``start`` on."""
 
-    ``value`` must be finite. ``ranks`` turns a group's size into an array of positions, counted from 0. Returns the
-    keys, the size ``n`` and the array ``picked``, which has null for a position outside the group.
-    """
-    number = F.col("_value").cast("double")
-    band = F.floor(F.signum(number) * F.log2(1 + F.abs(number)) * BANDS_PER_DOUBLING)
-    values = rows.select(*keys, value.alias("_value"))
-    wanted = ranks(F.col("n"))
-    bucket = [*keys, "n", "_band", "_start"]
+    start: int
+    size: int
+    low: float
+    high: float
 
-    def keep_wanted(parts: DataFrame) -> DataFrame:
-        nearest = F.exists(wanted, lambda rank: _holds(F.least(rank, F.col("n") - 1)))
-        return parts.where(nearest).select(*bucket, "_size", "_low", "_high")
+    def holds(self, rank: int) -> bool:
+        return self.start <= rank < self.start + self.size
 
-    def divide(buckets: DataFrame, part: Column) -> DataFrame:
-        inside = join_groups(values.withColumn("_band", band), buckets, [*keys, "_band"])
-        parts = _count_parts(inside.where("_value BETWEEN _low AND _high"), bucket, part)
-        return keep_wanted(parts.withColumn("_start", F.col("_start") + F.col("_earlier")))
+    def part(self, value: Column) -> Column:
+        """A number that rises with the value and divides the bucket. Integers beyond 2^53 may only be listed."""
+        width = float(self.high) - float(self.low)
+        if self.size <= LISTED_ROWS or width == 0:
+            return value
+        return F.floor((value.cast("double") - float(self.low)) / width * DIVISIONS)
 
-    bands = _count_parts(values, keys, band).withColumnsRenamed({"_part": "_band", "_earlier": "_start"})
-    buckets = side_table(keep_wanted(bands.withColumn("n", F.sum("_size").over(Window.partitionBy(*keys)))))
-    low, high = F.col("_low").cast("double"), F.col("_high").cast("double")
-    while not buckets.where((F.col("_size") > SORTABLE_ROWS) & (low < high)).isEmpty():
-        buckets = side_table(divide(buckets, F.floor(F.try_divide(number - low, high - low) * DIVISIONS)))
 
-    found = divide(buckets, F.col("_value")).groupBy(*keys, "n")
-    found = found.agg(F.collect_list(F.struct("_start", "_size", "_low")).alias("_found"))
+def _count_buckets(values: DataFrame, parent_start: Column, part: Column) -> list[_Bucket]:
+    buckets, next_start = [], {}
+    counted = values.groupBy(parent_start.alias("_parent"), part).agg(*_extent())
+    for low, high, size, parent in sorted(counted.select("_low", "_high", "_size", "_parent").collect()):
+        buckets.append(_Bucket(next_start.get(parent, parent), size, low, high))
+        next_start[parent] = buckets[-1].start + size
+    return buckets
 
-    def value_at(rank: Column) -> Column:
-        return F.get(F.filter("_found", lambda run: (rank - run["_start"]).between(0, run["_size"] - 1)), 0)["_low"]
 
-    return found.select(*keys, "n", F.transform(wanted, value_at).alias("picked"))
+def table_values_at(rows: DataFrame, value: Column, ranks: Callable[[int], Sequence[int]]) -> tuple[int, dict]:
+    """The number of rows, and the finite ``value`` at each position ``ranks(n)`` of their sorted order, from 0.
 
+    Positions outside the table are left out of the result.
+    """
+    values, value = rows.select(value.alias("_value")), F.col("_value")
+    buckets = _count_buckets(values, F.lit(0), _band())
+    n = sum(bucket.size for bucket in buckets)
+    found, wanted = {}, set(ranks(n))
+    while True:
+        holders = {rank: bucket for bucket in buckets for rank in wanted if bucket.holds(rank)}
+        found |= {rank: bucket.low for rank, bucket in holders.items() if bucket.low == bucket.high}
+        inside = {bucket: value.between(bucket.low, bucket.high) for rank, bucket in holders.items() if rank not in found}
+        if not inside:
+            return n, found
+        buckets = _count_buckets(
+            values.where(reduce(or_, inside.values())),
+            F.coalesce(*(F.when(is_inside, bucket.start) for bucket, is_inside in inside.items())),
+            F.coalesce(*(F.when(is_inside, bucket.part(value)) for bucket, is_inside in inside.items())),
+        )
 
-def exact_quantiles(
-    rows: DataFrame, column: str, quantiles: Mapping[str, float], keys: Sequence[str] = ()
-) -> DataFrame:
-    """Per group, the count ``n`` of finite values and one column for each named quantile.
 
-    A quantile q is interpolated linearly at position q(n - 1). Groups without a finite value have no row.
-    """
-    shares = F.lit([float(share) for share in quantiles.values()])
+def table_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float | None]:
+    """Quantiles of a column's finite values, each interpolated linearly at position q(n - 1); None without values."""
 
-    def neighbours(n: Column) -> Column:
-        return F.flatten(F.transform(shares, lambda q: F.array(F.floor(q * (n - 1)), F.ceil(q * (n - 1)))))
+    def neighbours(n: int) -> list[int]:
+        return [side(share * (n - 1)) for share in shares for side in (math.floor, math.ceil)]
 
-    def interpolate(q: Column, index: Column) -> Column:
-        below, above = F.get("picked", 2 * index), F.get("picked", 2 * index + 1)
-        return below + (above - below) * (q * (F.col("n") - 1) % 1)
+    def interpolate(position: float) -> float:
+        below, above = value_at[math.floor(position)], value_at[math.ceil(position)]
+        return below + (above - below) * (position % 1)
 
-    picked = values_at_ranks(rows.where(is_finite(column)), F.col(column), neighbours, keys)
-    listed = picked.withColumn("_quantiles", F.transform(shares, interpolate))
-    return listed.select(*keys, "n", *(F.get("_quantiles", index).alias(name) for index, name in enumerate(quantiles)))
+    n, value_at = table_values_at(rows.where(is_finite(column)), F.col(column), neighbours)
+    return [interpolate(share * (n - 1)) if n else None for share in shares]
 
 
-def table_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float | None]:
-    """Exact quantiles over the whole table, as numbers that a filter can push to the scan; None without values."""
-    names = {f"q{index}": share for index, share in enumerate(shares)}
-    result = exact_quantiles(rows, column, names).first()
-    return [result[name] if result else None for name in names]
+def group_values_at(rows: DataFrame, keys: Sequence[str], value: Column, ranks: Mapping[str, str]) -> DataFrame:
+    """Per group, its size ``n`` and the finite ``value`` at each named position of its sorted order, from 0.
+
+    A position is a SQL expression of ``n`` and must lie within the group.
+    """
+    values = rows.select(*keys, value.alias("_value")).withColumn("_band", _band())
+    holds = {name: f"{rank} BETWEEN _start AND _start + _size - 1" for name, rank in ranks.items()}
+    bucket = [*keys, "n", "_band", "_start"]
+
+    def wanted(parts: DataFrame, parent: Sequence[str]) -> DataFrame:
+        earlier = F.sum("_size").over(Window.partitionBy(*parent).orderBy("_low")) - F.col("_size")
+        return parts.withColumn("_start", F.col("_start") + earlier).where(" OR ".join(holds.values()))
+
+    def divide(buckets: DataFrame, part: str) -> DataFrame:
+        inside = join_groups(values, for_join(buckets), [*keys, "_band"]).where("_value BETWEEN _low AND _high")
+        return wanted(inside.groupBy(*bucket, F.expr(part).alias("_part")).agg(*_extent()).drop("_part"), bucket)
+
+    bands = values.groupBy(*keys, "_band").agg(*_extent())
+    sized = bands.withColumns({"n": F.sum("_size").over(Window.partitionBy(*keys)), "_start": F.lit(0)})
+    buckets, width = pin(wanted(sized, keys)), "(double(_high) - double(_low))"
+    while not buckets.where(f"_size > {LISTED_ROWS} AND {width} > 0").isEmpty():
+        buckets = pin(divide(buckets, f"floor(try_divide(double(_value) - double(_low), {width}) * {DIVISIONS})"))
+    picked = (F.expr(f"max(_low) FILTER (WHERE {is_holder})").alias(name) for name, is_holder in holds.items())
+    return divide(buckets, "_value").groupBy(*keys, "n").agg(*picked)
+
+
+def group_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """:func:`table_quantiles` for every group with a finite value: its count ``n`` and the named quantiles."""
+    positions = {name: f"{float(share)!r}D * (n - 1)" for name, share in quantiles.items()}
+    ranks = {f"_{side}_{name}": f"{side}({at})" for name, at in positions.items() for side in ("floor", "ceil")}
+    picked = group_values_at(rows.where(is_finite(column)), keys, F.col(column), ranks)
+    between = (f"_floor_{name} + (_ceil_{name} - _floor_{name}) * ({at} % 1) AS {name}" for name, at in positions.items())
+    return picked.selectExpr(*keys, "n", *between)

@@ -47,10 +47,13 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], keys: S
     """Number each group's rows from 1 by ``order``, which must leave no ties, however large the group is.
 
     The rows are range-sorted and numbered within each partition. Writing that down pins the partitions, after which
-    only their sizes have to meet to turn local numbers into global ones.
+    only their sizes have to meet to turn local numbers into global ones. A local table is simply numbered.
     """
+    if rows.isLocal():
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    numbered = materialize(ordered.withColumns({"_part": F.spark_partition_id(), "_no": F.monotonically_increasing_id()}))
+    position = {"_part": F.spark_partition_id(), "_no": F.monotonically_increasing_id()}
+    numbered = materialize(ordered.withColumns(position))
     parts = numbered.groupBy(*keys, "_part").agg(F.count("*").alias("_size"), F.max("_no").alias("_last_no"))
     last_rank = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_part"))
     shifts = side_table(parts.select(*keys, "_part", (last_rank - F.col("_last_no")).alias("_shift")))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.numbers import shuffle_key
-from postlens.operators.quantiles import values_at_ranks
+from postlens.operators.quantiles import group_values_at, table_values_at
 from postlens.operators.relational import join_groups
 from postlens.sources.small import side_table
 
@@ -18,18 +18,17 @@ PLOT_POINTS = 1_000
 PLOT_SEED = 42
 
 
-def _part_number(rows: DataFrame, order: Column, starts: Callable[[Column], Column]) -> Column:
+def _part_number(rows: DataFrame, order: Column, starts: Callable[[int], Sequence[int]]) -> Column:
     """Which part a row falls in, from 0, if new parts begin at the ranks ``starts(n)`` of ``order``."""
-    cuts = values_at_ranks(rows, order, starts).first()
-    passed = [(order >= cut).cast("int") for cut in (cuts.picked if cuts else []) if cut is not None]
-    return sum(passed, F.lit(0))
+    _, cuts = table_values_at(rows, order, starts)
+    return sum(((order >= cut).cast("int") for cut in cuts.values()), F.lit(0))
 
 
 def with_split(rows: DataFrame, train_share: float, seed: int, key: str = "posting_id") -> DataFrame:
     """Add ``split``: 'train' for ``train_share`` of the rows, rounded to the nearest row, and 'test' for the rest."""
     if not 0 < train_share < 1:
         raise ValueError(f"The train share must lie strictly between 0 and 1, not {train_share}")
-    part = _part_number(rows, shuffle_key("split", seed, key), lambda n: F.array(F.floor(n * train_share + 0.5)))
+    part = _part_number(rows, shuffle_key("split", seed, key), lambda n: [round(n * train_share)])
     return rows.withColumn("split", F.when(part == 0, "train").otherwise("test"))
 
 
@@ -38,8 +37,8 @@ def with_folds(rows: DataFrame, folds: int, seed: int, key: str = "posting_id")
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {folds}")
 
-    def starts(n: Column) -> Column:
-        return F.transform(F.lit(list(range(1, folds))), lambda k: k * F.floor(n / folds) + F.least(k, n % folds))
+    def starts(n: int) -> list[int]:
+        return [fold * (n // folds) + min(fold, n % folds) for fold in range(1, folds)]
 
     return rows.withColumn("fold", _part_number(rows, shuffle_key("folds", seed, key), starts))
 
@@ -54,6 +53,5 @@ def sample_per_group(
 ) -> DataFrame:
     """:func:`sample` within every group, by a cut-off for each rather than by sorting it."""
     order = shuffle_key("sample", seed, key)
-    cuts = values_at_ranks(rows, order, lambda n: F.array(F.least(n, F.lit(size)) - 1), groups)
-    cuts = side_table(cuts.select(*groups, F.get("picked", 0).alias("_cut")))
+    cuts = side_table(group_values_at(rows, groups, order, {"_cut": f"least(n, {size}) - 1"}).drop("n"))
     return join_groups(rows, cuts, groups).where(order <= F.col("_cut")).drop("_cut")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.descriptions import likely_industry, required_years
+from postlens.functions.skills import as_skill_list
 from postlens.operators import crawls, pages
 from postlens.operators.crawls import LINK_KEY, PAGE_LIMIT
 from postlens.operators.pages import DEFAULT_LAYOUT, FETCH_ORDER, BoardLayout
 from postlens.operators.relational import newest
 from postlens.operators.skills import most_mentioned, with_found_skills
+from postlens.schemas import RAW_COLUMNS
 from postlens.sources.deliveries import cut_into_deliveries
 from postlens.sources.files import path_in
 from postlens.sources.incremental import IncrementalTable
@@ -65,6 +67,20 @@ def run_collection(
     return postings
 
 
+def run_enrichment(job_pages: DataFrame, postings: DataFrame, output: str) -> DataFrame:
+    """Write ``raw_postings``, the input of cleaning, from the newest usable fetch of every job, and return it.
+
+    Pages state neither an industry nor a list of skills, so both are read from the descriptions. The skills looked for
+    are those that the cleaned ``postings`` mention most. A posting's id is that of its fetch.
+    """
+    stated = [name for name in COLLECTED_FIELDS if name not in DERIVED_FIELDS]
+    jobs = crawls.newest_usable(pages.read_job_pages(job_pages, whole_words=True), ["url"], stated)
+    found = with_found_skills(pages.with_standard_seniority(jobs), "job_description", list(most_mentioned(postings)))
+    industry = likely_industry(F.col("company_description"), F.col("job_description"))
+    enriched = found.withColumns({"industry": industry, "skills": as_skill_list(F.col("skills"))})
+    return write_table(enriched.select(F.col("page_id").alias("posting_id"), *RAW_COLUMNS), output, "raw_postings")
+
+
 def _merge_jobs(versions: DataFrame) -> DataFrame:
     return newest(versions, ["url"], FETCH_ORDER, first_seen=F.min("first_seen"))
 
@@ -142,3 +158,9 @@ def derive_industry_experience(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", *LINK_KEY, likely_industry(company, job).alias("industry"), required_years(job).alias("min_years")
     )
     return derived.distinct().withColumn("experience", F.concat("min_years", F.lit("+ years")))
+
+
+def enrich_crawled_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crawled job as a raw posting that is ready for cleaning, with its industry, skills and standard level."""
+    job_pages, postings = (load(spark, data_dir, name, spread=True) for name in ("job_pages", "postings"))
+    return run_enrichment(job_pages, postings, output_folder(spark, "enrichment"))

@@ -14,7 +14,7 @@ from postlens.plans.cleaning import load_gazetteer
 from postlens.schemas import CLEANED_COLUMNS, NUMBER_COLUMNS, POSTINGS, RAW_COLUMNS, TEXT_COLUMNS, require_columns
 from postlens.session import in_parallel
 from postlens.sources.scratch import materialize, output_folder
-from postlens.sources.tables import load, spread_over_cores, write_table
+from postlens.sources.tables import load, write_table
 
 PAY_QUANTILE = 0.99
 HISTOGRAM_BINS = 40
@@ -85,7 +85,7 @@ def _pay_boxes(postings: DataFrame) -> DataFrame:
 
 
 def _skill_ranks(postings: DataFrame) -> DataFrame:
-    ranked = with_rank(skills.skill_counts(spread_over_cores(postings)), "freq_rank", skills.by_mentions())
+    ranked = with_rank(skills.skill_counts(postings), "freq_rank", skills.by_mentions())
     return ranked.withColumn("in_top_50", F.col("freq_rank") <= skills.VOCABULARY_SIZE)
 
 
@@ -175,7 +175,7 @@ def salary_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All skills, counted and ranked; the first fifty are the vocabulary of the models."""
-    return _skill_ranks(_postings(spark, data_dir))
+    return _skill_ranks(load(spark, data_dir, "postings", spread=True))
 
 
 def trim_salary_quantile(spark: SparkSession, data_dir: str) -> DataFrame:

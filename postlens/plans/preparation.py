@@ -27,7 +27,7 @@ from postlens.schemas import ENCODED_POSTINGS, POSTINGS, require_columns
 from postlens.session import in_parallel
 from postlens.sources.files import path_in
 from postlens.sources.scratch import output_folder
-from postlens.sources.tables import load, read_parquet, spread_over_cores, table_path, write_table
+from postlens.sources.tables import load, read_parquet, table_path, write_table
 
 SPLITS = ("train", "test")
 OUTLIER_QUANTILE = 0.99
@@ -50,7 +50,7 @@ def encode(postings: DataFrame, preprocessor: Preprocessor, for_training: bool)
     """Encoded postings. Their ``target`` is on the log scale for training and stays in euros for testing."""
     salary = finite("mean_salary")
     target = to_log_scale(salary) if for_training else salary
-    encoded = preprocessor.transform(spread_over_cores(postings))
+    encoded = preprocessor.transform(postings)
     return encoded.select("posting_id", *ENCODED_COLUMNS, salary.alias("mean_salary"), target.alias("target"))
 
 
@@ -102,14 +102,14 @@ def run_encoding(postings: DataFrame, artifacts: str, output: str) -> DataFrame:
     return write_table(encoded.drop("target"), output, "encoded_postings")
 
 
-def _training_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "postings"), load(spark, data_dir, "holdout_postings")
+def _training_and_holdout(spark: SparkSession, data_dir: str, spread: bool = False) -> tuple[DataFrame, DataFrame]:
+    return load(spark, data_dir, "postings", spread), load(spark, data_dir, "holdout_postings", spread)
 
 
 def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole preparation job: every posting with its split, its encoding and its target."""
-    prepared = run_preparation(load(spark, data_dir, "postings"), output_folder(spark, "preparation"), load_settings())
-    return _stack_splits(prepared.encoded)
+    postings = load(spark, data_dir, "postings", spread=True)
+    return _stack_splits(run_preparation(postings, output_folder(spark, "preparation"), load_settings()).encoded)
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +142,8 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_hot_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each skill indicator that a holdout posting has."""
-    training, holdout = _training_and_holdout(spark, data_dir)
-    encoded = SkillEncoder.fit(training).transform(spread_over_cores(holdout))
+    training, holdout = _training_and_holdout(spark, data_dir, spread=True)
+    encoded = SkillEncoder.fit(training).transform(holdout)
     return encoded.select("posting_id", F.explode_outer("skill_features").alias("feature")).dropna()
 
 
@@ -163,12 +163,13 @@ def encode_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preprocessing state learned from all postings, saved and read back."""
-    return save_preprocessor(Preprocessor.fit(load(spark, data_dir, "postings")), output_folder(spark, "preprocessor"))
+    preprocessor = Preprocessor.fit(load(spark, data_dir, "postings", spread=True))
+    return save_preprocessor(preprocessor, output_folder(spark, "preprocessor"))
 
 
 def apply_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout postings, encoded from saved state alone, with their pay in euros."""
-    training, holdout = _training_and_holdout(spark, data_dir)
+    training, holdout = _training_and_holdout(spark, data_dir, spread=True)
     output = output_folder(spark, "encoding")
     save_preprocessor(Preprocessor.fit(training), artifact_folder(output))
     return run_encoding(holdout, artifact_folder(output), output)

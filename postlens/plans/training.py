@@ -116,7 +116,7 @@ def _prepare(
     spark: SparkSession, data_dir: str, settings: Settings, folds: int = 1, features: Sequence[str] | None = None
 ) -> tuple[Preprocessor, Trainer]:
     """Learn the encoding from all postings and make them the training set, by default with every feature."""
-    postings = load(spark, data_dir, "postings")
+    postings = load(spark, data_dir, "postings", spread=True)
     preprocessor = Preprocessor.fit(postings, settings.preparation.vocabulary_size)
     encoded = encode(postings, preprocessor, for_training=True)
     return preprocessor, Trainer(encoded, features or preprocessor.feature_names(), settings.seed, folds)

@@ -43,6 +43,7 @@ def _cleaned_types(names: Iterable[str]) -> dict[str, T.DataType]:
 
 
 POSTINGS = _struct(posting_id=LONG, **_cleaned_types(CLEANED_COLUMNS))
+SCORING_INPUT = _struct(posting_id=LONG, **_cleaned_types(MODEL_INPUTS))
 RAW_POSTINGS = _struct(posting_id=LONG, **dict.fromkeys(RAW_COLUMNS, TEXT))
 ENCODED_POSTINGS = _struct(
     posting_id=LONG,

@@ -37,15 +37,21 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(_to_arrow(list(rows), struct.names), struct)
 
 
-def side_table(rows: DataFrame) -> DataFrame:
-    """Compute the lookup side of a join once and choose how it will be joined.
-
-    A result measured to be small is broadcast. A larger one becomes a scratch table and is joined by shuffle, where
-    adaptive execution splits the hot keys.
-    """
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once: into a local table if they are measured to be small, else into a scratch table."""
     fetched = fetch_if_small(rows, BROADCAST_ROWS)
     if fetched is not None:
         table = _to_arrow(fetched, rows.columns)
         if table.nbytes <= BROADCAST_BYTES:
-            return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
-    return materialize(rows).hint("merge")
+            return rows.sparkSession.createDataFrame(table, rows.schema)
+    return materialize(rows)
+
+
+def for_join(pinned: DataFrame) -> DataFrame:
+    """Broadcast what :func:`pin` found small. Anything else is shuffled, and adaptive execution splits its hot keys."""
+    return F.broadcast(pinned) if pinned.isLocal() else pinned.hint("merge")
+
+
+def side_table(rows: DataFrame) -> DataFrame:
+    """The lookup side of a join, computed once and marked with the kind of join that its size calls for."""
+    return for_join(pin(rows))

@@ -63,3 +63,23 @@ def make_dir(sample_dir, tmp_path_factory):
 def output(tmp_path):
     """An output folder that does not exist yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def session_setting(spark):
+    """Changes session settings for the length of one test."""
+    earlier = {}
+
+    def change(key, value):
+        earlier.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def quick_config():
+    """A settings file with small ensembles, for tests of how jobs fit together rather than of accuracy."""
+    return str(Path(__file__).parent / "support" / "quick.toml")

@@ -132,7 +132,3 @@ def walk(listing_pages, page_limit=500):
         return page_limit, "limit", found
 
     return {crawl: walk_one(crawl) for crawl in {crawl for crawl, _ in latest}}
-
-
-def pick(row, names):
-    return {name: row.get(name) for name in names}

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from postlens.functions import html
 from postlens.functions.descriptions import likely_industry, required_years
+from postlens.functions.skills import listed_skills
 from postlens.operators import pages
-from postlens.plans import collection, exploration
+from postlens.plans import cleaning, collection, exploration
 from postlens.plans.sql import statement
 from postlens.sources.tables import load
 from tests.support import plain_pages
 from tests.support.odd_rows import job_html, job_page
-from tests.support.plain_pages import pick
-from tests.support.tables import assert_same_rows, by_key, evaluate, frame, query_rows, read_rows, to_rows
+from tests.support.tables import assert_same_rows, by_key, evaluate, frame, pick, query_rows, read_rows, to_rows
 
 
 @pytest.fixture(scope="module")
@@ -66,10 +66,12 @@ def test_elements_end_at_their_own_closing_tag_in_random_trees(spark):
         inner = "".join(tree(depth - 1) for _ in range(rng.randint(0, 3) if depth else 0))
         return f"<{tag}{css}>{rng.randint(0, 99)}{inner}</{tag}>{rng.randint(0, 99)}"
 
+    def wanted_text(markup):
+        return html.text_of(html.first_element(html.tokenize(markup), html.has_class("wanted")))
+
     markups = [tree(5) + tree(2) for _ in range(300)]
-    wanted = html.selector(class_value=html.has_class("wanted"))
     expected = [plain_pages.text(plain_pages.parse(markup).first(lambda e: e.css == "wanted")) for markup in markups]
-    assert evaluate(spark, lambda markup: html.text_of(html.first_element(markup, wanted)), markups) == expected
+    assert evaluate(spark, wanted_text, markups) == expected
 
 
 def test_pages_cut_off_anywhere_do_not_stop_the_job(spark):
@@ -204,3 +206,21 @@ def test_pay_by_region_counts_each_job_once_at_its_newest_usable_fetch(spark, ma
     places = [{"entry_no": at, "place": name, "country": name} for at, name in enumerate(["Spain", "France", "Chile"])]
     summary = exploration.crawled_salary_by_region(spark, make_dir(job_pages=job_pages, place_countries=places))
     assert set(map(tuple, summary.collect())) == {("Europe", "hybrid", 3, 2, 35.0, 35.0), (None, None, 1, 0, None, None)}
+
+
+def test_enriched_postings_can_be_cleaned_as_they_are(spark, make_dir):
+    titles = ["Sr. Analyst", "Mid-Level Analyst, Headsets", "Junior Head of Data", "International Analyst"]
+    description = "SQL, Python and a master's degree"
+    job_pages = [
+        job_page(at, f"job/{at}", job_html(title=f"<h1>{title}</h1>", description=description))
+        for at, title in enumerate(titles)
+    ]
+    job_pages += [job_page(8, "job/0", job_html(), minutes=-5), job_page(9, "job/1", None, minutes=5)]
+    postings = [{"posting_id": 1, "skills": "['sql', \"master's degree\", 'java']"}]
+    raw = by_key(collection.enrich_crawled_postings(spark, make_dir(job_pages=job_pages, postings=postings)), "posting_id")
+    assert {key: row["seniority_level"] for key, row in raw.items()} == {0: "senior", 1: "midlevel", 2: "lead", 3: None}
+    assert evaluate(spark, listed_skills, [raw[0]["skills"]]) == [["master's degree", "sql"]]
+
+    cleaned = cleaning.engineer_features(spark, make_dir(raw_postings=list(raw.values())))
+    facts = cleaned.select("industry", "company_size", "revenue", "mean_salary")
+    assert facts.collect() == [("Banking", 1_200.0, 3e6, 55_000.0)] * len(titles)
