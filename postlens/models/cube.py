@@ -211,7 +211,8 @@ class Cube:
             errors = _held_out_errors(Cells(**cells.value), [specs[spec_no] for spec_no in members], fold, seed)
             yield pa.record_batch({"position": [spec_no * folds + fold for spec_no in members], "error": errors})
 
-        shares = [(members, fold) for members in families.values() for fold in range(folds)]
+        longest_first = sorted(families.values(), key=lambda members: -max(specs[no].n_trees for no in members))
+        shares = [(members, fold) for members in longest_first for fold in range(folds)]
         errors = self._in_tasks(validate, shares, "position bigint, error double").toArrow().sort_by("position")
         return np.maximum(errors["error"].to_numpy().reshape(len(specs), folds) + self.squared_targets, 0)
 

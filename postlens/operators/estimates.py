@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.numbers import finite, to_euros
-from postlens.functions.skills import listed_skills, typed_skills
+from postlens.functions.skills import typed_skills
 from postlens.operators.profiling import stack_values
 from postlens.operators.relational import compute_once
+from postlens.operators.skills import mentions
 from postlens.schemas import CHOICE_COLUMNS, MODEL_INPUTS, SENIORITY_LEVELS, require_columns
 
 ESTIMATE_WORDING = "Estimated annual salary: € "
@@ -72,23 +73,18 @@ def form_choices(postings: DataFrame) -> DataFrame:
     return stack_values(postings, CHOICE_COLUMNS, "field", "choice").where(F.col("choice") != HIDDEN_CHOICE).distinct()
 
 
-def _field_values(rows: DataFrame, skills: Column, *kept: str) -> DataFrame:
-    """A ``field`` and ``value`` row for each category and each distinct, non-empty skill of every row."""
-
-    def entry(field: str, value: Column) -> Column:
-        return F.struct(F.lit(field).alias("field"), value.alias("value"))
-
-    categories = F.array(*(entry(name, F.col(name)) for name in CHOICE_COLUMNS))
-    named_skills = F.transform(F.array_except(skills, F.lit([""])), lambda skill: entry("skills", skill))
-    return rows.select(*kept, F.inline(F.concat(categories, named_skills))).where(F.isnotnull("value"))
-
-
 def unseen_values(requests: DataFrame, training: DataFrame) -> DataFrame:
     """Categories and skills of distinct ``requests`` that no training posting has. Both sides are reduced first."""
+    entered = {name: F.array(name) for name in CHOICE_COLUMNS}
+    entered["skills"] = F.array_except(typed_skills(F.col("skills")), F.lit([""]))
     asked = (
-        _field_values(requests, typed_skills(F.col("skills")), "requested_at")
-        .groupBy("field", "value")
+        requests.withColumns(entered)
+        .unpivot("requested_at", list(entered), "field", "values")
+        .select("requested_at", "field", F.explode_outer("values").alias("unseen_value"))
+        .dropna()
+        .groupBy("field", "unseen_value")
         .agg(F.count("*").alias("n_requests"), F.to_date(F.min("requested_at")).alias("first_seen"))
     )
-    known = _field_values(training, listed_skills(F.col("skills"))).distinct()
-    return asked.join(known, ["field", "value"], "left_anti").withColumnRenamed("value", "unseen_value")
+    categories = stack_values(training, CHOICE_COLUMNS, "field", "unseen_value")
+    known = categories.union(mentions(training).select(F.lit("skills"), "skill")).distinct()
+    return asked.join(known, known.columns, "left_anti")

@@ -77,7 +77,8 @@ def table_values_at(rows: DataFrame, value: Column, ranks: Callable[[int], Seque
     while True:
         holders = {rank: bucket for bucket in buckets for rank in wanted if bucket.holds(rank)}
         found |= {rank: bucket.low for rank, bucket in holders.items() if bucket.low == bucket.high}
-        inside = {bucket: value.between(bucket.low, bucket.high) for rank, bucket in holders.items() if rank not in found}
+        wanted -= found.keys()
+        inside = {held: value.between(held.low, held.high) for rank, held in holders.items() if rank in wanted}
         if not inside:
             return n, found
         buckets = _count_buckets(
@@ -132,5 +133,5 @@ def group_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles
     positions = {name: f"{float(share)!r}D * (n - 1)" for name, share in quantiles.items()}
     ranks = {f"_{side}_{name}": f"{side}({at})" for name, at in positions.items() for side in ("floor", "ceil")}
     picked = group_values_at(rows.where(is_finite(column)), keys, F.col(column), ranks)
-    between = (f"_floor_{name} + (_ceil_{name} - _floor_{name}) * ({at} % 1) AS {name}" for name, at in positions.items())
+    between = (f"_floor_{q} + (_ceil_{q} - _floor_{q}) * ({at} % 1) AS {q}" for q, at in positions.items())
     return picked.selectExpr(*keys, "n", *between)

@@ -45,13 +45,13 @@ def with_folds(rows: DataFrame, folds: int, seed: int, key: str = "posting_id")
 
 def sample(rows: DataFrame, key: str = "posting_id", size: int = PLOT_POINTS, seed: int = PLOT_SEED) -> DataFrame:
     """``size`` rows drawn uniformly without replacement, or all if there are fewer."""
-    return rows.orderBy(shuffle_key("sample", seed, key)).limit(size)
+    return rows.where(_part_number(rows, shuffle_key("sample", seed, key), lambda n: [size]) == 0)
 
 
 def sample_per_group(
     rows: DataFrame, groups: Sequence[str], key: str, size: int = PLOT_POINTS, seed: int = PLOT_SEED
 ) -> DataFrame:
-    """:func:`sample` within every group, by a cut-off for each rather than by sorting it."""
+    """:func:`sample` within every group."""
     order = shuffle_key("sample", seed, key)
     cuts = side_table(group_values_at(rows, groups, order, {"_cut": f"least(n, {size}) - 1"}).drop("n"))
     return join_groups(rows, cuts, groups).where(order <= F.col("_cut")).drop("_cut")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.models.published import PublishedModel
@@ -69,14 +69,13 @@ def run_evaluation(
 
 def run_error_export(prediction_log: DataFrame, output: str) -> tuple[DataFrame, int]:
     """Write ``prediction_errors`` with a folder for each run. Returns it, and how many entries were left out."""
-    left_out = Observation()
     entries = metrics.with_predicted(metrics.distinct_entries(prediction_log))
-    cases = entries.observe(left_out, F.count_if(~F.col("is_case")).alias("n")).where("is_case").drop("is_case")
     # Folder names cannot tell every run name apart, so the name also stays in the rows.
-    errors = metrics.with_errors(cases).withColumn("run", F.col("run_name"))
-    written = write_table(errors, output, "prediction_errors", partition_by=["run"]).drop("run")
-    log.info("Left out %d entries without a finite pay and prediction", left_out.get["n"])
-    return written, left_out.get["n"]
+    errors = metrics.with_errors(entries.where("is_case").drop("is_case")).withColumn("run", F.col("run_name"))
+    write = partial(write_table, errors, output, "prediction_errors", partition_by=["run"])
+    written, n_left_out = in_parallel(prediction_log.sparkSession, [write, entries.where("NOT is_case").count])
+    log.info("Left out %d entries without a finite pay and prediction", n_left_out)
+    return written.drop("run"), n_left_out
 
 
 def run_grading(prediction_log: DataFrame, output: str, currency: str = "€") -> DataFrame:

@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A lookup too large to broadcast is joined by shuffle; its hot keys must be split even if that costs an exchange.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has more distinct stages than Spark's default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than many of the queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,15 +15,17 @@ class IncrementalTable:
 
     Every batch is a subfolder that counts only once Spark has marked it complete, so a write that stops midway leaves
     the previous table readable and can be repeated. ``merge`` reduces rows to one per key and must accept its own
-    output; without it the table only appends. Reads apply ``merge``, and every ``compact_every`` batches the merged
-    table is written out as a snapshot so that they stay short. Folders older than the newest snapshot are no longer
-    read and are left to the storage's retention rules.
+    output; without it the table only appends. Reads apply ``merge``.
+
+    From ``first_snapshot`` on, a batch whose number is a power of two is written as a snapshot of the merged table.
+    That shortens reads, and all snapshots together cost at most twice the rows ever added. Folders older than the
+    newest snapshot are no longer read and are left to the storage's retention rules.
     """
 
     spark: SparkSession
     folder: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    compact_every: int = 16
+    first_snapshot: int = 16
 
     def add(self, rows: DataFrame, batch_no: int) -> None:
         """Commit ``rows`` as batch ``batch_no``, unless it is committed already. Fits ``foreachBatch``."""
@@ -32,8 +34,7 @@ class IncrementalTable:
             return
         kind = "changes"
         if self.merge:
-            parts = self._live_parts()
-            if len(parts) >= self.compact_every:
+            if batch_no >= self.first_snapshot and batch_no.bit_count() == 1 and (parts := self._live_parts()):
                 rows, kind = rows.unionByName(rows.sparkSession.read.parquet(*parts)), "snapshot"
             rows = self.merge(rows)
         path = path_in(self.folder, f"{number}-{kind}")

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,12 +55,32 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row that ever arrives for each key.
+
+    A streaming ``dropDuplicates`` has no map-side step, so a much-copied row would flood one task. Copies are
+    therefore thinned out within each Arrow batch before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply ``STATE_SETTINGS`` while a query starts, except where the session has made its own choice."""
-    applied = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    """Apply ``STATE_SETTINGS`` while a query starts, except where the session has made its own choice.
+
+    Every shuffle partition opens a store in every batch, so a single machine gets one for each core and not 200.
+    """
+    context, settings = spark.sparkContext, dict(STATE_SETTINGS)
+    if context.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
     for key in applied:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -104,7 +125,7 @@ def answer_requests(requests: DataFrame, output: str, model: Scorer) -> Streamin
         day = F.to_date("requested_at").alias("request_day")
         answers.add(estimates.answer_requests(batch, model).select("request_id", day, *ANSWER_COLUMNS), batch_no)
 
-    return StreamingJob(requests.dropDuplicates(["request_id"]), output, store, answers.read)
+    return StreamingJob(first_arrivals(requests, ["request_id"]), output, store, answers.read)
 
 
 def _merge_links(links: DataFrame) -> DataFrame:
@@ -119,7 +140,7 @@ def track_links(listing_pages: DataFrame, output: str) -> StreamingJob:
     """Keep the table ``job_links``: on how many fetched pages each address appeared, and when first and last."""
     links = IncrementalTable(listing_pages.sparkSession, path_in(output, "job_links"), _merge_links)
     fetches = pages.with_links(listing_pages.where("http_status = 200"))
-    unseen = fetches.select("page_id", "links", F.to_date("fetched_at").alias("day")).dropDuplicates(["page_id"])
+    unseen = first_arrivals(fetches.select("page_id", "links", F.to_date("fetched_at").alias("day")), ["page_id"])
     sightings = unseen.selectExpr("explode(links) AS url", "1L AS n_pages", "day AS first_seen", "day AS last_seen")
     return StreamingJob(sightings, output, links.add, links.read)
 
@@ -168,6 +189,6 @@ def monitor_errors(prediction_log: DataFrame, output: str) -> StreamingJob:
         daily.add(batch.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch_no)
 
     cases = metrics.with_predicted(prediction_log).where("is_case").withColumn("score_day", F.to_date("scored_at"))
-    new_cases = cases.select(*DAILY_KEY, "case_id", "actual", "predicted").dropDuplicates(["run_name", "case_id"])
+    new_cases = first_arrivals(cases.select(*DAILY_KEY, "case_id", "actual", "predicted"), ["run_name", "case_id"])
     figures = metrics.measure(metrics.with_errors(new_cases), DAILY_KEY, DAILY_METRICS)
     return StreamingJob(figures, output, store, lambda: daily.read().drop("batch_no"))

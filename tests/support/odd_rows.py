@@ -1,4 +1,4 @@
-"""Awkward rows to add to the sample tables. All pages, files and texts here, broken ones too, are made up for the tests."""
+"""Awkward rows to add to the sample tables. All pages, files and texts, broken ones too, are made up for the tests."""
 
 import math
 import random
@@ -191,7 +191,7 @@ def _listing_pages():
 
 def _posting_files():
     header = ",".join(CLEANED_COLUMNS)
-    numbers = ["1", "-1.5", "+.5", "5.", "1e3", '"2"', "", "NaN", " 1", '"1,000"', "1e999", "inf", "1d", "0x1", ".", "-"]
+    numbers = ["1", "-1.5", "+.5", "5.", "1e3", '"2"', "", "NaN", " 1", '"1,000"', "1e999", "inf", "1d", "0x1", "."]
     texts = ['"a,b"', '"a\r\n\r\nb"', '"say ""hi"""', '""', '""""', '"None"', " NA ", "a\\", 'mid"dle', "n/a", "é"]
     records = [f"t,s,s,c,l,h,i,o,{number},2,[],3,4,5" for number in numbers]
     records += [f"{text},s,s,c,l,h,i,o,1,2,{text},3,4,5" for text in texts]

@@ -20,7 +20,7 @@ def test_job_replaces_its_csv_and_reports_what_it_could_not_do(spark, sample_dir
     assert result.n_too_old == sum(not row["is_kept"] for row in ages)
     assert result.n_unreadable_ages == sum(row["age_days"] is None for row in ages)
     kept = {row["posting_id"] for row in ages if row["is_kept"]}
-    places = [row for role in ("job_location", "headquarter") for row in query_rows(odd_db, statement(f"resolve_{role}"))]
+    places = query_rows(odd_db, f"({statement('resolve_job_location')}) UNION ALL ({statement('resolve_headquarter')})")
     unmapped = [row for row in places if row["posting_id"] in kept and row["country"] and not row["region_name"]]
     assert result.n_without_region == len({row["posting_id"] for row in unmapped})
     assert result.countries_without_region == sorted({row["country"] for row in unmapped})

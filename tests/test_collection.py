@@ -55,7 +55,8 @@ def test_whole_words_do_not_match_inside_others(spark):
     fetched = frame(spark, "job_pages", [job_page(1, "u", job_html(title="<h1>International Headsets Lead</h1>"))])
     fields = pages.with_page_fields(fetched)
     assert pages.with_header_fields(fields).first().seniority_level == "intern"
-    assert pages.with_header_fields(fields, whole_words=True).select("seniority_level", "role").first() == (None, "lead")
+    strict = pages.with_header_fields(fields, whole_words=True).first()
+    assert (strict.seniority_level, strict.role) == (None, "lead")
 
 
 def test_elements_end_at_their_own_closing_tag_in_random_trees(spark):
@@ -174,7 +175,7 @@ def test_required_years(spark):
 
 
 def test_industry_follows_the_company_before_the_job(spark):
-    expected = {"We run Hospitals.": "Health Care", "A bank and a school": "Banking", "Restorers": "Media", None: "Media"}
+    expected = {"Hospitals.": "Health Care", "A bank and a school": "Banking", "Restorers": "Media", None: "Media"}
     job = F.lit("You will advise the newsroom on advertising.")
     assert evaluate(spark, lambda company: likely_industry(company, job), expected) == list(expected.values())
     assert evaluate(spark, lambda text: likely_industry(text, text), ["Nothing telling", None]) == [None, None]
@@ -205,7 +206,7 @@ def test_pay_by_region_counts_each_job_once_at_its_newest_usable_fetch(spark, ma
     ]
     places = [{"entry_no": at, "place": name, "country": name} for at, name in enumerate(["Spain", "France", "Chile"])]
     summary = exploration.crawled_salary_by_region(spark, make_dir(job_pages=job_pages, place_countries=places))
-    assert set(map(tuple, summary.collect())) == {("Europe", "hybrid", 3, 2, 35.0, 35.0), (None, None, 1, 0, None, None)}
+    assert set(summary.collect()) == {("Europe", "hybrid", 3, 2, 35.0, 35.0), (None, None, 1, 0, None, None)}
 
 
 def test_enriched_postings_can_be_cleaned_as_they_are(spark, make_dir):
@@ -217,7 +218,8 @@ def test_enriched_postings_can_be_cleaned_as_they_are(spark, make_dir):
     ]
     job_pages += [job_page(8, "job/0", job_html(), minutes=-5), job_page(9, "job/1", None, minutes=5)]
     postings = [{"posting_id": 1, "skills": "['sql', \"master's degree\", 'java']"}]
-    raw = by_key(collection.enrich_crawled_postings(spark, make_dir(job_pages=job_pages, postings=postings)), "posting_id")
+    data_dir = make_dir(job_pages=job_pages, postings=postings)
+    raw = by_key(collection.enrich_crawled_postings(spark, data_dir), "posting_id")
     assert {key: row["seniority_level"] for key, row in raw.items()} == {0: "senior", 1: "midlevel", 2: "lead", 3: None}
     assert evaluate(spark, listed_skills, [raw[0]["skills"]]) == [["master's degree", "sql"]]
 

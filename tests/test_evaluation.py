@@ -99,9 +99,10 @@ def test_a_raising_metric_spoils_only_the_runs_that_it_raises_for(spark, caplog)
 def test_error_scatter_draws_a_thousand_real_cases_of_each_run(spark, make_dir):
     entry = {"log_prediction": math.log1p(100)}
     sizes = {"large": 2_500, "small": 40}
-    logged = [entry | {"run_name": run, "case_id": at, "actual": float(at)} for run in sizes for at in range(sizes[run])]
+    logged = [entry | {"run_name": run, "case_id": at, "actual": at} for run in sizes for at in range(sizes[run])]
     drawn = to_rows(evaluation.error_scatter(spark, make_dir(prediction_log=logged * 2)))
-    assert Counter(run for run, _ in {(row["run_name"], row["case_id"]) for row in drawn}) == {"large": 1_000, "small": 40}
+    cases = {(row["run_name"], row["case_id"]) for row in drawn}
+    assert Counter(run for run, _ in cases) == {"large": 1_000, "small": 40}
     assert len(drawn) == 1_040
     assert all((row["actual"], row["residual"]) == (row["case_id"], row["case_id"] - 100) for row in drawn)
 

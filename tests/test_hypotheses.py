@@ -42,7 +42,8 @@ def plain_test(a, b=None, null_value=0.0, sides=2, alpha=0.05):
     t = (estimate - null_value) / error
     p = float(sides * plain_tail(abs(t) if sides == 2 else t, dof))
     margin = error * plain_critical(alpha / sides, dof)
-    return result | {"std_error": error} | dict(zip(DECISION, (t, dof, p, estimate - margin, estimate + margin, p < alpha)))
+    decision = (t, dof, p, estimate - margin, estimate + margin, p < alpha)
+    return result | {"std_error": error} | dict(zip(DECISION, decision))
 
 
 def pay(rows, column=None, *labels):

@@ -100,9 +100,10 @@ def plain_tree(bins, y, limits, depth=0):
 
 
 @pytest.mark.parametrize(
-    "limits", [Limits(30, 2, 1, 7), Limits(3, 2, 1, 7), Limits(30, 90, 1, 7), Limits(6, 2, 40, 7), Limits(9, 2, 1, 7, 0.005)]
+    "limit", [{}, {"max_depth": 3}, {"min_split_rows": 90}, {"min_leaf_rows": 40}, {"min_gain": 0.005}]
 )
-def test_tree_grown_on_cells_equals_one_grown_on_rows(limits):
+def test_tree_grown_on_cells_equals_one_grown_on_rows(limit):
+    limits = replace(Limits(max_depth=30, min_split_rows=2, min_leaf_rows=1, features_tried=len(FEATURES)), **limit)
     bins = np.column_stack((np.digitize(X[:, 0], [-1, 0, 1]), X[:, 1] - 1, X[:, 2:])).astype(np.uint8)
     cells, cell_of_row = np.unique(bins, axis=0, return_inverse=True)
     totals = np.array([[np.bincount(cell_of_row)] * 2, [np.bincount(cell_of_row, Y)] * 2])
@@ -153,11 +154,8 @@ def test_forest_ignores_row_order_and_partitioning(spark, ensemble_type):
 
 
 def test_learning_rate_is_the_share_of_the_residual_that_a_tree_removes(spark, ensemble_type):
-    pairs = [["skill_sql", "skill_r"], ["skill_sql"], ["skill_r"], []] * 10
-    rows = [
-        TRAINING[at] | {"active_features": active, "target": 1.0 * ("skill_sql" in active) + 0.9 * ("skill_r" in active)}
-        for at, active in enumerate(pairs)
-    ]
+    cases = [(["skill_sql", "skill_r"], 1.9), (["skill_sql"], 1.0), (["skill_r"], 0.9), ([], 0.0)] * 10
+    rows = [row | {"active_features": active, "target": target} for row, (active, target) in zip(TRAINING, cases)]
     model = Trainer(encoded_frame(spark, rows), FEATURES[4:6], seed=42).fit(Boosting(2, max_depth=1, learning_rate=0.5))
     both, only_sql, *_ = predictions(model.predict(encoded_frame(spark, rows)))
     assert both - only_sql == pytest.approx(0.5 * 0.9, abs=1e-4)
@@ -165,7 +163,7 @@ def test_learning_rate_is_the_share_of_the_residual_that_a_tree_removes(spark, e
 
 def test_settings_validated_together_score_as_if_each_were_fitted_alone(trainer):
     tree = Forest(n_trees=2, bootstrap=False)
-    specs = [tree, replace(tree, n_trees=1, max_depth=3), replace(tree, min_split_rows=200), replace(BOOSTING, n_trees=4)]
+    specs = [tree, replace(tree, n_trees=1, max_depth=3), replace(tree, min_split_rows=200), BOOSTING]
     alone = [trainer.fold_mse(trainer.fit(spec, held_out=2), 2) for spec in specs]
     np.testing.assert_allclose(trainer.cross_validate(specs)[:, 2], alone, rtol=1e-4)
 
@@ -177,7 +175,8 @@ def test_no_row_is_scored_by_a_forest_fitted_on_it(spark, ensemble_type):
 
 
 def test_more_trees_average_out_randomly_drawn_features(trainer):
-    one, many = trainer.cross_validate([Forest(n, max_depth=4, features_per_split="sqrt") for n in (1, 60)]).mean(axis=1)
+    forests = [Forest(n_trees, max_depth=4, features_per_split="sqrt") for n_trees in (1, 60)]
+    one, many = trainer.cross_validate(forests).mean(axis=1)
     assert many < 0.8 * one
 
 
@@ -187,7 +186,8 @@ def test_elimination_drops_noise_first_and_refits_only_when_it_must(spark, monke
     fit, sizes = trainer.fit, []
     monkeypatch.setattr(trainer, "fit", lambda *arguments: sizes.append(len(arguments[1])) or fit(*arguments))
     dropped_in = Eliminator(trainer, FOREST, step=2).eliminate(4)
-    assert [dropped_in[feature] for feature in (*absent, "skill_r", "skill_go", "skill_sql")] == [1, 1, 2, 2, 3, 3, 4, 4, 5]
+    assert [dropped_in[feature] for feature in absent] == [1, 1, 2, 2, 3, 3]
+    assert [dropped_in[feature] for feature in ("skill_r", "skill_go", "skill_sql")] == [4, 4, 5]
     assert sizes == [13, 5]
     assert survivors(dropped_in, ["skill_go", "company_size"]) == [*FEATURES[:4], "skill_go"]
 

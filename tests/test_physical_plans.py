@@ -17,7 +17,7 @@ ROW_BY_ROW = {
     "job_pages": lambda rows, _: pages.read_job_pages(rows),
     "listing_pages": lambda rows, _: pages.with_links(rows),
     "posting_files": lambda rows, _: parse_records(with_verdict(rows)),
-    "raw_postings": lambda rows, folder: cleaning.clean(cleaning.recent(rows), load_gazetteer(rows.sparkSession, folder)),
+    "raw_postings": lambda rows, path: cleaning.clean(cleaning.recent(rows), load_gazetteer(rows.sparkSession, path)),
     "postings": lambda rows, _: Preprocessor.fit(rows).transform(rows),
 }
 SHUFFLE = r"(?<!Broadcast)Exchange"
@@ -61,7 +61,8 @@ def test_outlier_bounds_reach_the_scan_which_reads_two_columns(spark, sample_dir
 
 def test_hot_keys_are_reduced_before_the_shuffle(spark, sample_dir, plan_of):
     latest = newest(load(spark, sample_dir, "job_pages"), ["url"], pages.FETCH_ORDER)
-    for rows in (latest, hypotheses.seniority_gap_by_company(spark, sample_dir), exploration.category_shares(spark, sample_dir)):
+    by_company = hypotheses.seniority_gap_by_company(spark, sample_dir)
+    for rows in (latest, by_company, exploration.category_shares(spark, sample_dir)):
         plan = plan_of(rows)
         assert "partial_" in re.split(SHUFFLE, plan)[-1]
         assert "Window" not in plan

@@ -18,7 +18,7 @@ def totals(rows):
 
 
 def test_each_batch_counts_once_before_and_after_compaction(spark, output):
-    table = IncrementalTable(spark, output, totals, compact_every=2)
+    table = IncrementalTable(spark, output, totals, first_snapshot=2)
     for batch_no in (0, 1, 1, 2, 0, 2, 3):
         table.add(spark.range(batch_no + 1).withColumn("n", F.lit(1)), batch_no)
     assert dict(table.read().collect()) == {0: 4, 1: 3, 2: 2, 3: 1}

@@ -34,7 +34,7 @@ EXAMPLES = {
         lambda text: postings.job_place(text, F.lit("Seat, US")),
         {"Austin, TX . Hybrid": "TX", "A. B. C": "multi-location", "On-site": "Seat, US", "": "", None: None},
     ),
-    "headquarter": (postings.headquarter_place, {"Austin, TX": "Austin", "St. Paul": "St", "A, D.C.": "multi-location"}),
+    "headquarter": (postings.headquarter_place, {"Waco, TX": "Waco", "St. Paul": "St", "A, D.C.": "multi-location"}),
     "seniority": (postings.seniority_rank, {"junior": 1, "lead": 4, "intern": -1, "Senior": -1, None: -1}),
     "listed skills": (
         skills.listed_skills,

@@ -52,7 +52,8 @@ def trainer(spark, data):
 
 def test_linear_and_ridge_predictions(spark, sample_dir, data):
     intercept, weights = least_squares(data.x, data.y)
-    np.testing.assert_allclose(predictions(training.fit_linear(spark, sample_dir)), intercept + data.holdout_x @ weights)
+    expected = intercept + data.holdout_x @ weights
+    np.testing.assert_allclose(predictions(training.fit_linear(spark, sample_dir)), expected, rtol=1e-10)
     np.testing.assert_allclose(predictions(training.fit_ridge(spark, sample_dir)), data.ridge, rtol=1e-10)
 
 
@@ -68,7 +69,8 @@ def test_lasso_predictions_equal_those_of_proximal_gradient_descent(spark, sampl
 
 
 @pytest.mark.parametrize(
-    ("query", "most"), [(training.fit_forest, 1.35), (training.fit_boosting, 1.25), (training.fit_regularized_boosting, 1.45)]
+    ("query", "most"),
+    [(training.fit_forest, 1.35), (training.fit_boosting, 1.25), (training.fit_regularized_boosting, 1.45)],
 )
 def test_even_small_ensembles_come_close_to_ridge(spark, sample_dir, data, quick, query, most):
     assert data.error_against_ridge(predictions(query(spark, sample_dir))) <= most
@@ -158,7 +160,8 @@ def test_later_training_uses_the_saved_name_and_the_tuned_settings(spark, traine
         artifacts.model()
     model = training.run_training(trainer, artifacts, settings)
     assert list(model.features) == artifacts.features()
-    assert model.nodes.where("node_depth = 0").count() == artifacts.tuned_forest().n_trees != quick.default_forest.n_trees
+    n_trees = model.nodes.where("node_depth = 0").count()
+    assert n_trees == artifacts.tuned_forest().n_trees != quick.default_forest.n_trees
 
 
 def test_selection_methods(trainer, quick):
