@@ -18,7 +18,7 @@ from postlens.models.specs import Boosting, Forest, Linear
 from postlens.sources.files import path_in, require_path
 from postlens.sources.scratch import shared_folder
 
-MIN_PARTITIONS = 8
+MIN_PARTITIONS = 4
 _COLUMNS = {"featuresCol": "vector", "labelCol": "target", "predictionCol": "log_prediction"}
 
 
@@ -76,7 +76,7 @@ class Vectors:
         update the same nodes.
         """
         shared_folder(encoded.sparkSession)
-        partitions = max(MIN_PARTITIONS, math.isqrt(n_rows) // 48)
+        partitions = max(MIN_PARTITIONS, math.isqrt(n_rows) // 40)
         placed = encoded.repartition(partitions, "posting_id")
         ordered = placed.sortWithinPartitions("seniority_rank", "active_features", "posting_id")
         rows = with_vector(ordered, features).select("vector", "target", "fold")
