@@ -44,3 +44,9 @@ def first_contained(text: Column, terms: Sequence[str], whole_words: bool = Fals
     return F.coalesce(
         *(F.when(contains_term(text, term) if whole_words else text.contains(term), term) for term in terms)
     )
+
+
+def as_file_name(name: Column) -> Column:
+    """``name`` if every file system accepts it, and otherwise a stand-in that is just as unique."""
+    is_safe = name.rlike(r"\A[A-Za-z0-9][\w.-]{0,99}\z")
+    return F.when(is_safe, name).otherwise(F.concat(F.lit("md5-"), F.md5(name)))

@@ -15,7 +15,7 @@ from postlens.operators.outliers import fences
 from postlens.operators.profiling import for_every_column, stack_values
 from postlens.operators.quantiles import group_quantiles
 from postlens.operators.relational import join_groups
-from postlens.sources.small import side_table
+from postlens.sources.small import for_join, pin, side_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Values within 1/64 of a bandwidth are merged at their mean, which moves a density curve by far less than 0.1%.
@@ -68,18 +68,18 @@ def histograms(rows: DataFrame, column: str, keys: Sequence[str], bins: int) ->
     value, low, high, bin_no = F.col(column), F.col("low"), F.col("high"), F.col("bin_no")
     values = rows.select(*keys, column).where(is_finite(value))
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    ranges = side_table(
+    ranges = pin(
         values.groupBy(*keys).agg(
             (F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high"), F.count("*").alias("total")
         )
     )
     position = F.least(F.floor(F.try_divide(bins * (value - low), high - low)), F.lit(bins - 1)).cast("int")
-    counts = join_groups(values, ranges, keys).groupBy(*keys, position.alias("bin_no")).agg(F.count("*").alias("n"))
+    placed = join_groups(values, for_join(ranges), keys).withColumns({"bin_no": position, "n": F.lit(1)}).drop(column)
     all_bins = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     width = (high - low) / bins
     return (
         all_bins.withColumn("n", F.lit(0))
-        .unionByName(join_groups(counts, ranges, keys))
+        .unionByName(placed)
         .groupBy(*all_bins.columns)
         .agg(F.sum("n").alias("n"))
         .select(
@@ -108,9 +108,9 @@ def density_curves(rows: DataFrame, column: str, keys: Sequence[str], points: in
         (F.stddev_samp(value) * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
         F.count("*").alias("total"),
     )
-    grids = side_table(grids.where(step > 0))
+    grids = pin(grids.where(step > 0))
     slices = (
-        join_groups(values, grids, keys)
+        join_groups(values, for_join(grids), keys)
         .groupBy(*grids.columns, F.floor((value - start) / bandwidth * SLICES_PER_BANDWIDTH))
         .agg(F.count("*").alias("n"), F.avg(value).alias("center"))
     )

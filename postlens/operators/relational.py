@@ -4,9 +4,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from postlens.schemas import INT
 from postlens.sources.scratch import materialize
-from postlens.sources.small import side_table
+from postlens.sources.small import local_table, side_table
 
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -49,8 +51,8 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], keys: S
     The rows are range-sorted and numbered within each partition. Writing that down pins the partitions, after which
     only their sizes have to meet to turn local numbers into global ones. A local table is simply numbered.
     """
-    if rows.isLocal():
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+    if rows.isLocal() and not keys:
+        return top(rows, rows.count(), name, order).select(*rows.columns, F.col(name).cast("bigint"))
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     position = {"_part": F.spark_partition_id(), "_no": F.monotonically_increasing_id()}
     numbered = materialize(ordered.withColumns(position))
@@ -62,5 +64,6 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], keys: S
 
 
 def top(rows: DataFrame, count: int, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """The first ``count`` rows by ``order``, numbered from 1 in a leading column ``name``."""
-    return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    """A local table of the first ``count`` rows by ``order``, numbered from 1 in a leading column ``name``."""
+    numbered = ((number, *row) for number, row in enumerate(rows.orderBy(*order).take(count), start=1))
+    return local_table(rows.sparkSession, numbered, StructType([StructField(name, INT), *rows.schema]))

@@ -29,7 +29,7 @@ def with_split(rows: DataFrame, train_share: float, seed: int, key: str = "posti
     if not 0 < train_share < 1:
         raise ValueError(f"The train share must lie strictly between 0 and 1, not {train_share}")
     part = _part_number(rows, shuffle_key("split", seed, key), lambda n: [round(n * train_share)])
-    return rows.withColumn("split", F.when(part == 0, "train").otherwise("test"))
+    return rows.withColumn("split", F.when(part < 1, "train").otherwise("test"))
 
 
 def with_folds(rows: DataFrame, folds: int, seed: int, key: str = "posting_id") -> DataFrame:
@@ -45,7 +45,7 @@ def with_folds(rows: DataFrame, folds: int, seed: int, key: str = "posting_id")
 
 def sample(rows: DataFrame, key: str = "posting_id", size: int = PLOT_POINTS, seed: int = PLOT_SEED) -> DataFrame:
     """``size`` rows drawn uniformly without replacement, or all if there are fewer."""
-    return rows.where(_part_number(rows, shuffle_key("sample", seed, key), lambda n: [size]) == 0)
+    return rows.where(_part_number(rows, shuffle_key("sample", seed, key), lambda n: [size]) < 1)
 
 
 def sample_per_group(

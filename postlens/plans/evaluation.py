@@ -3,11 +3,11 @@
 import logging
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.text import as_file_name
 from postlens.models.published import PublishedModel
 from postlens.models.trainer import Model
 from postlens.operators import metrics, sampling
@@ -70,8 +70,8 @@ def run_evaluation(
 def run_error_export(prediction_log: DataFrame, output: str) -> tuple[DataFrame, int]:
     """Write ``prediction_errors`` with a folder for each run. Returns it, and how many entries were left out."""
     entries = metrics.with_predicted(metrics.distinct_entries(prediction_log))
-    # Folder names cannot tell every run name apart, so the name also stays in the rows.
-    errors = metrics.with_errors(entries.where("is_case").drop("is_case")).withColumn("run", F.col("run_name"))
+    cases = entries.where("is_case").drop("is_case")
+    errors = metrics.with_errors(cases).withColumn("run", as_file_name(F.col("run_name")))
     write = partial(write_table, errors, output, "prediction_errors", partition_by=["run"])
     written, n_left_out = in_parallel(prediction_log.sparkSession, [write, entries.where("NOT is_case").count])
     log.info("Left out %d entries without a finite pay and prediction", n_left_out)
@@ -84,10 +84,11 @@ def run_grading(prediction_log: DataFrame, output: str, currency: str = "€") -
     graded = metrics.with_grades(metrics.measure(metrics.logged_errors(prediction_log), ["run_name"]))
     report = metrics.report_text(F.col("run_name"), currency).alias("report")
     reports = graded.select("run_name", "r2", "mape", "fit_grade", "accuracy_grade", report)
-    runs = fetch(reports, metrics.MAX_RUNS, "model runs")
+    named = reports.withColumn("prefix", as_file_name(F.col("run_name")))
+    runs = fetch(named, metrics.MAX_RUNS, "model runs")
     for run in runs:
-        write_text(spark, path_in(output, REPORT_FILE, quote(run.run_name, safe="")), run.report)
-    return local_table(spark, runs, reports.schema)
+        write_text(spark, path_in(output, REPORT_FILE, run.prefix), run.report)
+    return local_table(spark, runs, named.schema).drop("prefix")
 
 
 def _errors(spark: SparkSession, data_dir: str, *segments: str) -> DataFrame:

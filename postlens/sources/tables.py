@@ -47,7 +47,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, what: str =
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema`` by header name. Empty fields are null; an unreadable number is an error.
 
-    Posting files exported by other tools have no ``posting_id``; their rows are given one.
+    Values may span lines, so a file cannot be split and a large table should come as many files. Posting files
+    exported by other tools have no ``posting_id``; their rows are given one.
     """
     require_path(spark, path, "CSV table")
     options = {**CSV_DIALECT, "multiLine": True, "mode": "FAILFAST"}

@@ -81,7 +81,7 @@ def _log_entries(sample_cases=range(9_000_000_001, 9_000_000_030)):
     outputs = [None, math.nan, math.inf, -math.inf, 800.0, 0.0, -1.0, 11.0, 11.5]
     values = {"actual": AMOUNTS, "log_prediction": outputs, "location": [None, "", "Asia"]}
     rows = [row | {"run_name": "odd/run: 1"} for row in _mixed(values, "case_id", 99, 6)]
-    steady = {"odd/run: 1": 11.0, "perfect": math.log1p(70_000), "": 11.0}
+    steady = {"odd/run: 1": 11.0, "perfect": math.log1p(70_000), "": 11.0, "é" * 300: 11.2}
     for run, output in steady.items():
         rows += [{"run_name": run, "case_id": case, "actual": 7e4, "log_prediction": output} for case in sample_cases]
     rows = [row | {"scored_at": START + timedelta(minutes=30 * at)} for at, row in enumerate(rows)]
