@@ -250,4 +250,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("postlens").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or start_session(), args)
+    try:
+        args.run(SparkSession.getActiveSession() or start_session(), args)
+    except (FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(str(error)) from error

@@ -131,17 +131,22 @@ class Grower:
             tree, totals = np.tile(tree[parents], 2), np.hstack((smaller, totals[:, parents] - smaller))
             summed = np.flatnonzero(~in_larger)
             part = self._left_totals(len(parents), node.take(summed), cell.take(summed), amounts.take(summed, 1))
-            candidates = np.flatnonzero(limits.allow_split(totals[0], len(levels)))
-            left = np.dstack((part, left.take(found, 2) - part)).take(candidates, 2)
             node += len(parents) * in_larger
+            has_several_cells = np.bincount(node, minlength=len(tree)) > 1
+            candidates = np.flatnonzero(has_several_cells & limits.allow_split(totals[0], len(levels)))
+            left = np.dstack((part, left.take(found, 2) - part)).take(candidates, 2)
         return _assemble(levels)
 
     def _left_totals(self, n_nodes: int, node: np.ndarray, cell: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         """The totals that would go left, by possible split and node."""
         n_slots, n_features = self.slot_goes_left.shape[1], self.n_features
-        slots = self.cell_slots.take(cell, 0).ravel() + (n_slots * node).repeat(n_features)
-        by_slot = np.array([np.bincount(slots, amount.repeat(n_features), n_nodes * n_slots) for amount in amounts])
-        return self.slot_goes_left @ by_slot.reshape(2, n_nodes, n_slots).swapaxes(1, 2)
+        slots = self.cell_slots.take(cell, 0).ravel()
+        slots += (n_slots * node).repeat(n_features)
+        left = np.empty((2, len(self.split_feature), n_nodes))
+        for amount, by_split in zip(amounts, left):
+            by_slot = np.bincount(slots, amount.repeat(n_features), n_nodes * n_slots)
+            np.matmul(self.slot_goes_left, by_slot.reshape(n_nodes, n_slots).T, out=by_split)
+        return left
 
     def _best_splits(self, left: np.ndarray, totals: np.ndarray, limits: Limits, depth: int) -> tuple[np.ndarray, ...]:
         """The nodes that are worth splitting, and for each the split that lowers its variance most."""

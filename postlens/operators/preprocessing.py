@@ -110,7 +110,8 @@ class CategoryEncoder:
         values = filled.unpivot([], list(ONE_HOT_COLUMNS), "source_column", "category")
         seen = values.fillna(MISSING_CATEGORY, "category").distinct()
         first = F.min_by("category", F.struct(*_category_order())).alias("baseline")
-        marked = seen.join(seen.groupBy("source_column").agg(first), "source_column")
+        one_per_column = seen.groupBy("source_column").agg(first)
+        marked = seen.join(F.broadcast(one_per_column), "source_column")
         return cls(pin(marked.selectExpr("source_column", "category", "category = baseline AS is_baseline")))
 
     @cached_property

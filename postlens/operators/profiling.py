@@ -76,7 +76,7 @@ def ranked_values(rows: DataFrame, columns: Sequence[str], value: str = "value")
 
 def category_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`value_counts` with each category's percentage of its column's values."""
-    counts = with_total(value_counts(rows, columns, "category"), ["column_name"], "n_postings")
+    counts = with_total(value_counts(rows, columns, "category"), ["column_name"], "n_postings", fixed_keys=True)
     return counts.withColumn("percent", 100 * F.col("n_postings") / F.col("total")).drop("total")
 
 

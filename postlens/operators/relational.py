@@ -28,10 +28,15 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
     return rows.join(per_group.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def with_total(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """Add ``total``, the sum of ``count`` over each group, without gathering a group in one task as a window would."""
+def with_total(counts: DataFrame, keys: Sequence[str], count: str, fixed_keys: bool = False) -> DataFrame:
+    """Add ``total``, the sum of ``count`` over each group, without gathering a group in one task as a window would.
+
+    ``fixed_keys`` says that the keys come from the code, like column names, so that the totals are few.
+    """
     totals = counts.groupBy(*keys).agg(F.sum(count).alias("total"))
-    return join_groups(counts, totals, keys) if keys else counts.withColumn("total", totals.scalar())
+    if not keys:
+        return counts.withColumn("total", totals.scalar())
+    return join_groups(counts, F.broadcast(totals) if fixed_keys else totals, keys)
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **summaries: Column) -> DataFrame:

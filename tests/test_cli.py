@@ -54,3 +54,8 @@ def test_job_writes_its_table(spark, sample_dir, output, job, inputs, written):
 def test_hypotheses_are_shown(spark, sample_dir, capsys):
     run("hypotheses", postings=f"{sample_dir}/postings.parquet", benchmark=100_000)
     assert "work_mode" in capsys.readouterr().out
+
+
+def test_absent_input_ends_the_job_with_its_path(spark, output):
+    with pytest.raises(SystemExit, match="nowhere.csv"):
+        run("explore", postings=f"{output}/nowhere.csv", output=output)
