@@ -33,7 +33,7 @@ def upper_tails(t: np.ndarray, dof: np.ndarray) -> np.ndarray:
 
 def critical_values(tail: np.ndarray, dof: np.ndarray) -> np.ndarray:
     """The t with P(T > t) = ``tail`` < 0.5. Newton's method climbs to it from the normal quantile, a lower bound."""
-    t = np.full(len(dof), -NormalDist().inv_cdf(tail.max(initial=1e-300)))
+    t = np.where(dof > 0, [-NormalDist().inv_cdf(share) for share in tail], np.nan)
     moving = np.flatnonzero(dof > 0)
     for _ in range(_MAX_NEWTON_STEPS):
         reached, density = _tail_and_density(t[moving], dof[moving])

@@ -141,3 +141,9 @@ def test_no_decision_without_variation_or_without_a_group(spark):
     assert pick(tests["work_mode"], ["n_b", "mean_b", "estimate"]) == {"n_b": 0, "mean_b": None, "estimate": None}
     for question in ("seniority", "work_mode"):
         assert pick(tests[question], DECISION) == dict.fromkeys(DECISION)
+
+
+def test_a_segment_of_reposts_has_no_interval(spark, make_dir):
+    reposts = [{"posting_id": at, "location": "United States", "mean_salary": 100_000.1} for at in range(3)]
+    (segment,) = hypotheses.benchmark_test_by_segment(spark, make_dir(postings=reposts)).collect()
+    assert segment == (None, None, 3, pytest.approx(108_000.108), 0.0, None, None, None, None, None)
