@@ -8,7 +8,10 @@ from pyspark.sql.types import StructField, StructType
 
 from postlens.schemas import INT
 from postlens.sources.scratch import materialize
-from postlens.sources.small import local_table, side_table
+from postlens.sources.small import local_table
+
+# The rows of one key are dealt over this many tasks: one for each bit of the number that records the salts in use.
+SALTS = 64
 
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -28,6 +31,49 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
     return rows.join(per_group.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _salted(rows: DataFrame, spread_by: Sequence[Column | str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+
+
+def _salts_in_use() -> Column:
+    return F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts")
+
+
+def _join_on_salt(salted: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    every_salt = per_group.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    copies = every_salt.filter(F.getbit("_salts", "_salt") == 1).drop("_salts")
+    return join_groups(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_salted(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`join_groups`, for a ``per_group`` of any size and ``rows`` in which a key may be very frequent.
+
+    Rows are shuffled by their key and a salt drawn from ``spread_by``, which should vary within a group. A group's
+    columns are copied only to the salts that its rows have, so rare keys cost no more than in a plain join.
+    """
+    salted = _salted(rows, spread_by)
+    wanted = join_groups(salted.groupBy(*keys).agg(_salts_in_use()), per_group, keys)
+    return _join_on_salt(salted, wanted, keys, how)
+
+
+def with_summary(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    having: Column | None = None,
+    **summaries: Column,
+) -> DataFrame:
+    """Add named aggregates of each row's group, salted as in :func:`join_salted`, so that no task gets a whole group.
+
+    With ``having``, only the groups whose summaries meet it are kept.
+    """
+    salted = _salted(rows, spread_by)
+    groups = salted.groupBy(*keys).agg(_salts_in_use(), *(value.alias(name) for name, value in summaries.items()))
+    return _join_on_salt(salted, groups if having is None else groups.filter(having), keys, "inner")
+
+
 def with_total(counts: DataFrame, keys: Sequence[str], count: str, fixed_keys: bool = False) -> DataFrame:
     """Add ``total``, the sum of ``count`` over each group, without gathering a group in one task as a window would.
 
@@ -63,8 +109,8 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], keys: S
     numbered = materialize(ordered.withColumns(position))
     parts = numbered.groupBy(*keys, "_part").agg(F.count("*").alias("_size"), F.max("_no").alias("_last_no"))
     last_rank = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_part"))
-    shifts = side_table(parts.select(*keys, "_part", (last_rank - F.col("_last_no")).alias("_shift")))
-    shifted = join_groups(numbered, shifts, [*keys, "_part"])
+    shifts = parts.select(*keys, "_part", (last_rank - F.col("_last_no")).alias("_shift"))
+    shifted = join_groups(numbered, shifts if keys else F.broadcast(shifts), [*keys, "_part"])
     return shifted.select(*rows.columns, (F.col("_no") + F.col("_shift")).alias(name))
 
 

@@ -11,6 +11,7 @@ from postlens.sources.scratch import materialize
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
+BROADCAST_IDS = 1_000_000
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
@@ -55,3 +56,9 @@ def for_join(pinned: DataFrame) -> DataFrame:
 def side_table(rows: DataFrame) -> DataFrame:
     """The lookup side of a join, computed once and marked with the kind of join that its size calls for."""
     return for_join(pin(rows))
+
+
+def id_table(ids: DataFrame) -> DataFrame:
+    """Like :func:`side_table`, for rows of a few numbers, whose count alone tells whether they may be broadcast."""
+    written = materialize(ids)
+    return F.broadcast(written) if written.count() <= BROADCAST_IDS else written.hint("merge")

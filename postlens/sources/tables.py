@@ -26,14 +26,15 @@ def table_path(folder: str, name: str, prefix: str | None = None) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read the standard table ``name`` from ``data_dir``.
-
-    Ask to ``spread`` it when every row needs parsing: a table with too few file splits to occupy the cores is then
-    dealt over them by its id. Larger tables are never moved.
-    """
+    """Read the standard table ``name`` from ``data_dir``. Ask to ``spread`` it when every row needs parsing."""
     rows = read_parquet(spark, table_path(data_dir, name), TABLES[name], f"{name} table")
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if spread and 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return spread_over_cores(rows) if spread else rows
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal a table with too few file splits to occupy the cores over them by its first column. Others stay put."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType, what: str = "input table") -> DataFrame:
