@@ -21,6 +21,8 @@ STEM_BYTES = range(3, 13)
 THRESHOLD = 0.5
 # The 99th percentile of chi-squared with one degree of freedom: what a cue's likelihood ratio must exceed.
 MIN_ASSOCIATION = 6.63
+# Cues start with some weight: at none, their sentences get so little blame that the penalty keeps rare ones out.
+_FIRST_WEIGHT = 0.3
 _SIEVE_SHIFT = np.uint64(44)
 _SCORED = "score double, n_sentences long, offences array<struct<start: long, length: long, score: double>>"
 
@@ -138,7 +140,7 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int, penalty: float, steps: int) -> tu
     doc = np.searchsorted(first, cued, "right") - 1
     plain = size - np.bincount(doc, minlength=len(size))
 
-    values = np.append(np.zeros(n_cues), np.log(toxic.sum() / size.sum()))
+    values = np.append(np.full(n_cues, _FIRST_WEIGHT), np.log(toxic.sum() / size.sum()))
     momentum, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         bias = values[-1]
@@ -161,8 +163,8 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_cues: int = 5_000,
-    penalty: float = 0.5,
-    steps: int = 1_000,
+    penalty: float = 0.25,
+    steps: int = 500,
 ) -> ToxicityModel:
     """Learn sentence scores from ``labels`` (doc_id, toxic) of whole ``docs`` (doc_id, text).
 
