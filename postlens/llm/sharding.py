@@ -67,7 +67,7 @@ class _Line:
             earliest.append(self.cuts_near(earliest[-1] - capacity)[1])
         cuts = [0]
         for left in range(n_shards, 1, -1):
-            even = cuts[-1] + (self.total - cuts[-1]) // left
+            even = cuts[-1] + max((self.total - cuts[-1]) // left, 1)
             below, above = self.cuts_near(even)
             nearest = below if cuts[-1] < below and even - below <= above - even else above
             cuts.append(min(max(nearest, earliest[left - 1]), self.cuts_near(cuts[-1] + capacity)[0]))
