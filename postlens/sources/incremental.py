@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,12 @@ from postlens.sources.files import exists, names_in, path_in
 from postlens.sources.tables import replacing
 
 
+class _Part(NamedTuple):
+    first: int
+    last: int
+    path: str
+
+
 @dataclass(frozen=True)
 class IncrementalTable:
     """Appends or upserts batches under ``folder`` at a cost that follows the batch, not the table.
@@ -17,52 +25,54 @@ class IncrementalTable:
     the previous table readable and can be repeated. ``merge`` reduces rows to one per key and must accept its own
     output; without it the table only appends. Reads apply ``merge``.
 
-    From ``first_snapshot`` on, a batch whose number is a power of two is written as a snapshot of the merged table.
-    That shortens reads, and all snapshots together cost at most twice the rows ever added. Folders older than the
-    newest snapshot are no longer read and are left to the storage's retention rules.
+    Parts are compacted like the digits of a counter: once ``fan_in`` of them hold about equally many batches, the
+    newest is written together with the others. A read thus opens a number of parts, and a row is rewritten a number of
+    times, that grows with the logarithm of the batches. Folders that a later one holds are no longer read and are left
+    to the storage's retention rules.
     """
 
     spark: SparkSession
     folder: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    first_snapshot: int = 16
+    fan_in: int = 8
 
     def add(self, rows: DataFrame, batch_no: int) -> None:
-        """Commit ``rows`` as batch ``batch_no``, unless it is committed already. Fits ``foreachBatch``."""
-        number = f"{batch_no:012d}"
-        if any(self._is_complete(f"{number}-{kind}") for kind in ("changes", "snapshot")):
+        """Commit ``rows`` as batch ``batch_no``, unless it or a later one is committed already. Fits ``foreachBatch``."""
+        live = self._live_parts()
+        if live and batch_no <= live[0].last:
             return
-        kind = "changes"
-        if self.merge:
-            if batch_no >= self.first_snapshot and batch_no.bit_count() == 1 and (parts := self._live_parts()):
-                rows, kind = rows.unionByName(rows.sparkSession.read.parquet(*parts)), "snapshot"
-            rows = self.merge(rows)
-        path = path_in(self.folder, f"{number}-{kind}")
-        replacing(rows, path).parquet(path)
+        first, taken = batch_no, 0
+        while len(peers := live[taken : taken + self.fan_in - 1]) == self.fan_in - 1 > 0:
+            if self._level(peers[-1].first, peers[-1].last) > self._level(first, batch_no):
+                break
+            first, taken = peers[-1].first, taken + len(peers)
+        if taken:
+            rows = rows.unionByName(rows.sparkSession.read.parquet(*(part.path for part in live[:taken])))
+        kind = "changes" if not taken else f"since-{first:012d}" if first else "snapshot"
+        path = path_in(self.folder, f"{batch_no:012d}-{kind}")
+        replacing(self.merge(rows) if self.merge else rows, path).parquet(path)
 
     def next_batch_no(self) -> int:
         """The number after that of the last committed batch, for writers that keep no count of their own."""
-        for name in reversed(names_in(self.spark, self.folder)):
-            if self._is_complete(name):
-                return int(name.partition("-")[0]) + 1
-        return 0
+        return max((part.last + 1 for part in self._live_parts()), default=0)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
         parts = self._live_parts()
         if not parts:
             raise FileNotFoundError(f"No committed batch in {self.folder}")
-        rows = self.spark.read.parquet(*parts)
+        rows = self.spark.read.parquet(*(part.path for part in parts))
         return self.merge(rows) if self.merge and len(parts) > 1 else rows
 
-    def _is_complete(self, name: str) -> bool:
-        return exists(self.spark, path_in(self.folder, f"{name}/_SUCCESS"))
+    def _level(self, first: int, last: int) -> int:
+        return next(level for level in count() if self.fan_in**level > last - first + 1)
 
-    def _live_parts(self) -> list[str]:
-        """The newest snapshot and the batches committed after it."""
+    def _live_parts(self) -> list[_Part]:
+        """The complete parts that no later one holds, newest first."""
         parts = []
-        for name in filter(self._is_complete, reversed(names_in(self.spark, self.folder))):
-            parts.append(path_in(self.folder, name))
-            if name.endswith("snapshot"):
-                break
+        for name in reversed(names_in(self.spark, self.folder)):
+            last, *_, since = name.split("-")
+            part = _Part(int({"changes": last, "snapshot": 0}.get(since, since)), int(last), path_in(self.folder, name))
+            if (not parts or part.last < parts[-1].first) and exists(self.spark, path_in(part.path, "_SUCCESS")):
+                parts.append(part)
         return parts

@@ -18,7 +18,7 @@ def totals(rows):
 
 
 def test_each_batch_counts_once_before_and_after_compaction(spark, output):
-    table = IncrementalTable(spark, output, totals, first_snapshot=2)
+    table = IncrementalTable(spark, output, totals, fan_in=3)
     for batch_no in (0, 1, 1, 2, 0, 2, 3):
         table.add(spark.range(batch_no + 1).withColumn("n", F.lit(1)), batch_no)
     assert dict(table.read().collect()) == {0: 4, 1: 3, 2: 2, 3: 1}
@@ -28,6 +28,18 @@ def test_each_batch_counts_once_before_and_after_compaction(spark, output):
     }
 
 
+def test_an_append_only_table_is_read_from_few_parts(spark, output):
+    table = IncrementalTable(spark, output, fan_in=2)
+    for batch_no in range(11):
+        table.add(spark.range(batch_no, batch_no + 1), batch_no)
+    assert sorted(row.id for row in table.read().collect()) == list(range(11))
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {
+        "000000000007-snapshot",
+        "000000000009-since-000000000008",
+        "000000000010-changes",
+    }
+
+
 def test_batch_that_fails_midway_leaves_the_table_readable_and_can_be_repeated(spark, output):
     table = IncrementalTable(spark, output)
     with pytest.raises(FileNotFoundError):
