@@ -9,7 +9,8 @@ from postlens.functions.text import trim
 _IN_SINGLE_QUOTES = r"[^'\\]*(?:\\.[^'\\]*)*+"
 _IN_DOUBLE_QUOTES = r'[^"\\]*(?:\\.[^"\\]*)*+'
 _ITEM = f"""(?>'{_IN_SINGLE_QUOTES}'|"{_IN_DOUBLE_QUOTES}"|{DECIMAL}|None)"""
-_LIST = rf"(?s)\A *\[ *+(?:{_ITEM} *+(?:, *+|(?=\])))*+\] *+\z"
+_BLANKS = r"[ \t\n\r]*+"
+_LIST = rf"(?s)\A{_BLANKS}\[{_BLANKS}(?:{_ITEM}{_BLANKS}(?:,{_BLANKS}|(?=\])))*+\]{_BLANKS}\z"
 _QUOTED_ITEM = f"""(?s)['"]((?<='){_IN_SINGLE_QUOTES}|{_IN_DOUBLE_QUOTES})['"]"""
 
 # Nearly all lists hold unpadded ASCII names without quotes or backslashes, which need no work item by item.

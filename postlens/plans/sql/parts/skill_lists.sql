@@ -4,6 +4,7 @@ WITH matched AS (
         regexp_extract_all(skills, $$(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"$$) AS quoted,
         skills.regexp_replace($$(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"$$, 'None', 'g')
             .regexp_replace('[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?', 'None', 'g')
+            .regexp_replace('[\t\n\r]', ' ', 'g')
             .regexp_full_match(' *\[ *(None( *, *None)* *,?)? *\] *') IS TRUE AS well_formed
     FROM skill_texts
 ), split AS (
