@@ -56,8 +56,8 @@ def _shares(postings: DataFrame) -> DataFrame:
     return profiling.category_shares(postings, ["seniority_level", "status", "location", "ownership", "industry"])
 
 
-def _scatter(postings: DataFrame) -> DataFrame:
-    pairs = _without_top_pay(postings).where(is_finite("company_size"))
+def _scatter(trimmed: DataFrame) -> DataFrame:
+    pairs = trimmed.where(is_finite("company_size"))
     drawn = sampling.sample(pairs.select("posting_id", "company_size", "mean_salary"))
     return top(drawn, sampling.PLOT_POINTS, "sample_no", ["posting_id"])
 
@@ -72,14 +72,14 @@ def _crosstabs(postings: DataFrame) -> DataFrame:
     )
 
 
-def _pay_boxes(postings: DataFrame) -> DataFrame:
+def _pay_boxes(trimmed: DataFrame) -> DataFrame:
     has_place = _unless("location", *PLACELESS)
     shown_if = {
         **dict.fromkeys(("seniority_level", "status"), F.lit(True)),
         **dict.fromkeys(("location", "headquarter", "industry"), has_place),
         "job_title": has_place & _unless("job_title", "data analyst"),
     }
-    shown = _without_top_pay(postings).withColumns({name: F.when(rule, F.col(name)) for name, rule in shown_if.items()})
+    shown = trimmed.withColumns({name: F.when(rule, F.col(name)) for name, rule in shown_if.items()})
     stacked = shown.unpivot("mean_salary", list(shown_if), "dimension", "category").where(F.isnotnull("category"))
     return distributions.box_stats(stacked, "mean_salary", ["dimension", "category"])
 
@@ -103,6 +103,8 @@ REPORT_SECTIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "preview": _preview,
     "overview": partial(profiling.overview, columns=CLEANED_COLUMNS),
 }
+# The sections that leave out the top percent of pay.
+TRIMMED_SECTIONS = ("salary_box_stats", "scatter_sample")
 
 
 def run_exploration(postings: DataFrame, output: str) -> dict[str, DataFrame]:
@@ -111,9 +113,10 @@ def run_exploration(postings: DataFrame, output: str) -> dict[str, DataFrame]:
     Sections run side by side, and each reads only its own columns.
     """
     require_columns(postings, POSTINGS.names, "the cleaned postings")
+    trimmed = _without_top_pay(postings)
 
     def write_section(name: str) -> DataFrame:
-        return write_table(REPORT_SECTIONS[name](postings), output, name)
+        return write_table(REPORT_SECTIONS[name](trimmed if name in TRIMMED_SECTIONS else postings), output, name)
 
     writes = [partial(write_section, name) for name in REPORT_SECTIONS]
     return dict(zip(REPORT_SECTIONS, in_parallel(postings.sparkSession, writes)))
@@ -160,7 +163,7 @@ def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of company size and pay pairs, small enough to plot."""
-    return _scatter(_postings(spark, data_dir))
+    return _scatter(_without_top_pay(_postings(spark, data_dir)))
 
 
 def crosstab_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +173,7 @@ def crosstab_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of pay, less its top percent, by seniority, work mode, region, headquarter, industry and title."""
-    return _pay_boxes(_postings(spark, data_dir))
+    return _pay_boxes(_without_top_pay(_postings(spark, data_dir)))
 
 
 def skill_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
