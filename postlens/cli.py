@@ -18,6 +18,7 @@ from postlens.plans import (
     cleaning,
     collection,
     evaluation,
+    experiments,
     exploration,
     flow,
     hypotheses,
@@ -26,7 +27,8 @@ from postlens.plans import (
     serving,
     training,
 )
-from postlens.schemas import SCORING_INPUT, TABLES
+from postlens.roles import Roles
+from postlens.schemas import POSTINGS, TABLES
 from postlens.session import start_session
 from postlens.sources.tables import read_table, write_table
 from postlens.streaming import jobs
@@ -48,6 +50,8 @@ PATH_HELP = {
     "requests": "pay requests",
     "log": "prediction log",
     "lookups": "folder with the tables place_countries and country_regions",
+    "companies": "folder with the tables company_profiles and industry_terms",
+    "test": "cleaned postings that no model may learn from",
     "model": "artifact folder of a trained model, or folder with the tables model_features and model_nodes",
     "prepared": "output folder of the prepare job; the model is saved among its artifacts",
     "artifacts": "artifact folder to publish",
@@ -60,6 +64,10 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_table(spark, path, TABLES[table])
 
 
+def _read_postings(spark: SparkSession, path: str, roles: Roles) -> DataFrame:
+    return read_table(spark, path, roles.widened(POSTINGS))
+
+
 def _collect(spark: SparkSession, args: Namespace) -> None:
     """Turn stored result pages and job pages into postings."""
     listing, job = _read(spark, args.listing_pages, "listing_pages"), _read(spark, args.job_pages, "job_pages")
@@ -72,9 +80,9 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
-    """Turn job pages into raw postings, with the skills that cleaned postings mention most."""
+    """Turn job pages into raw postings, with their industry and the skills that cleaned postings mention most."""
     job_pages, postings = _read(spark, args.job_pages, "job_pages"), _read(spark, args.postings, "postings")
-    collection.run_enrichment(job_pages, postings, args.output)
+    collection.run_enrichment(job_pages, postings, *collection.load_company_knowledge(spark, args.companies), args.output)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -101,7 +109,8 @@ def _hypotheses(spark: SparkSession, args: Namespace) -> None:
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Split and encode cleaned postings."""
-    postings, settings = _read(spark, args.postings, "postings"), load_settings(args.config)
+    settings = load_settings(args.config)
+    postings = _read_postings(spark, args.postings, settings.columns)
     if args.seed is not None:
         settings = replace(settings, seed=args.seed)
     if args.train_share is not None:
@@ -118,9 +127,38 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Fit the final model on prepared data from the saved selection, model name and tuned settings."""
+    encoded, folder = preparation.load_encoded(spark, args.prepared, "train"), preparation.artifact_folder(args.prepared)
+    training.run_retraining(encoded, folder, load_settings(args.config), args.features, args.model_name)
+
+
+def _experiment(spark: SparkSession, args: Namespace) -> None:
+    """Cross-validate and train the configured model, and score a test set with it."""
+    settings = load_settings(args.config)
+    tables = (_read_postings(spark, path, settings.columns) for path in (args.postings, args.test))
+    experiments.run_experiment(*tables, args.output, settings).show(5)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Train several kinds of model and judge each on a test set."""
+    settings = load_settings(args.config)
+    experiments.run_model_report(
+        *(_read_postings(spark, path, settings.columns) for path in (args.postings, args.test)),
+        args.output,
+        settings,
+        kinds=args.kinds or settings.compared_kinds,
+        metrics=experiments.report_metrics(),
+        deciding_metric=args.decide_by,
+        higher_is_better=args.decide_by == "r2",
+        features=args.features,
+    ).show(100)
+
+
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Measure and grade a model on cleaned postings."""
-    model, test_set = serving.load_scorer(spark, args.model), _read(spark, args.postings, "postings")
+    model = serving.load_scorer(spark, args.model)
+    test_set = _read_postings(spark, args.postings, model.roles)
     if args.fill_from:
         test_set = Imputer.fit(_read(spark, args.fill_from, "postings")).transform(test_set)
     evaluation.run_evaluation(test_set, model, args.output, args.save, args.prefix)
@@ -140,7 +178,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Estimate the pay of cleaned postings."""
-    write_table(serving.run_scoring(read_table(spark, args.postings, SCORING_INPUT), args.model), args.output, "scores")
+    schema = serving.load_scorer(spark, args.model).roles.widened(POSTINGS[:1])
+    write_table(serving.run_scoring(read_table(spark, args.postings, schema), args.model), args.output, "scores")
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
@@ -150,9 +189,10 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 
 def _flow(spark: SparkSession, args: Namespace) -> None:
     """Prepare, train and evaluate in one go, or resume after a stop."""
-    postings = _read(spark, args.postings, "postings") if args.postings else None
+    settings = load_settings(args.config)
+    postings = _read_postings(spark, args.postings, settings.columns) if args.postings else None
     switches = {name: getattr(args, name) for name in ("stages", "tune", "save", "resume", "model_name")}
-    summary = flow.run_stages(spark, postings, args.output, load_settings(args.config), **switches)
+    summary = flow.run_stages(spark, postings, args.output, settings, **switches)
     if summary is not None:
         summary.show()
 
@@ -197,7 +237,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(_collect, "listing-pages", "job-pages", "output")
     option("--page-limit", type=int, default=PAGE_LIMIT, help="result pages to read in each crawl at most")
     command(_upsert, "job-pages", "output")
-    command(_enrich, "job-pages", "postings", "output")
+    command(_enrich, "job-pages", "postings", "companies", "output")
     command(_ingest, "files", "output")
     option = command(_clean, "raw", "lookups", "output")
     option("--strict", action="store_true", help="fail if a country has no region")
@@ -219,6 +259,16 @@ def build_parser() -> argparse.ArgumentParser:
     option("--train", **on_by_default, help="fit and save the final model")
     option("--model-name", choices=MODEL_KINDS, help="the kind to train; by default the saved best one")
 
+    option = command(_retrain, "prepared", configurable=True)
+    option("--features", nargs="+", help="overrides the saved selection")
+    option("--model-name", choices=MODEL_KINDS, help="overrides the saved kind of model")
+    command(_experiment, "postings", "test", "output", configurable=True)
+
+    option = command(_report, "postings", "test", "output", configurable=True)
+    option("--kinds", nargs="+", choices=MODEL_KINDS, help="overrides the configured kinds of model")
+    option("--features", nargs="+", help="the features to train on; by default all")
+    option("--decide-by", choices=("mae", "rmse", "mape", "r2"), default="mae", help="the metric that names the best")
+
     option = command(_evaluate, "postings", "model", "output")
     option("--fill-from", metavar="PATH", help="training postings from which to fill gaps for a published model")
     option("--prefix", help="put before the name of every output")
@@ -234,7 +284,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--tune", action="store_true", help="tune the forest before training it")
     option("--resume", action="store_true", help="skip the stages that have finished")
     option("--save", **on_by_default, help="keep the results")
-    option("--model-name", choices=MODEL_KINDS, default="forest", help="the kind of model to train")
+    option("--model-name", choices=MODEL_KINDS, help="overrides the configured kind of model")
 
     option = command(_stream, "inbox", "output")
     option("job", choices=STREAM_INPUTS)

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from importlib import resources
 from pathlib import Path
 
-from postlens.models.specs import MODEL_KINDS, Forest, ModelSpec, require_kind
+from postlens.models.specs import MODEL_KINDS, Forest, ModelSpec, require_kind, require_scoring
+from postlens.roles import Roles
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,6 @@ class Selection:
     step: int
     always_keep: list[str]
     model: str
-    forest: Forest
 
     def __post_init__(self) -> None:
         if self.method not in ("fixed", "elbow", "off"):
@@ -39,11 +39,13 @@ class Tuning:
 
     search: str
     draws: int
+    scoring: str
     grid: dict[str, list]
 
     def __post_init__(self) -> None:
         if self.search not in ("random", "grid"):
             raise ValueError(f"Unknown search {self.search!r}; choose random or grid")
+        require_scoring(self.scoring)
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,9 @@ class Settings:
 
     seed: int
     folds: int
+    model: str
+    scoring: str
+    columns: Roles
     preparation: Preparation
     selection: Selection
     default_forest: Forest
@@ -62,7 +67,7 @@ class Settings:
     def ranking_model(self) -> ModelSpec:
         """The model by whose importances features are eliminated."""
         kind = require_kind(self.selection.model)
-        return self.selection.forest if kind == "forest" else self.models[kind]
+        return self.default_forest if kind == "forest" else self.models[kind]
 
 
 def _merged(defaults: dict, changes: dict) -> dict:
@@ -76,8 +81,11 @@ def load_settings(path: str | None = None) -> Settings:
     given = _merged(defaults, tomllib.loads(Path(path).read_text("utf-8")) if path else {})
     try:
         sections = {
+            "model": require_kind(given["model"]),
+            "scoring": require_scoring(given["scoring"]),
+            "columns": Roles.of(**given["columns"]),
             "preparation": Preparation(**given["preparation"]),
-            "selection": Selection(**given["selection"] | {"forest": Forest(**given["selection"]["forest"])}),
+            "selection": Selection(**given["selection"]),
             "default_forest": Forest(**given["default_forest"]),
             "compared_kinds": [require_kind(kind) for kind in given["compared_kinds"]],
             "models": {kind: MODEL_KINDS[require_kind(kind)](**values) for kind, values in given["models"].items()},

@@ -1,28 +1,9 @@
-"""Rules that read the required experience and the industry out of a posting's descriptions."""
-
-from collections.abc import Mapping
+"""Reading the required experience out of a job description."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postlens.functions.postings import NUMBER_WORDS
-from postlens.functions.text import bind
-
-# For each industry, a pattern of the words that point to it. Plurals are matched too.
-INDUSTRY_TERMS = {
-    "Banking": "bank|banking|finance|financial|lending|loan|payment|credit|trading|investment",
-    "Education": "education|school|student|teacher|classroom|tutoring",
-    "Health Care": "health|healthcare|clinic|clinical|patient|hospital|medical|pharma|biotech",
-    "Insurance": "insurance|insurer|claim|underwriting|actuarial|policyholder",
-    "Logistics": "logistics|freight|shipping|route|fleet|courier|airline|rail",
-    "Manufacturing": "manufacturing|factory|factories|machinery|sensor|assembly line|industrial",
-    "Media": "media|newsroom|publishing|publisher|advertising|broadcast|entertainment",
-    "Retail": "retail|retailer|store|shopper|e-commerce|merchandise|stock alert|grocery",
-    "Software": "software|saas|developer|product owner|usage report|app",
-    "Utilities": "utility|utilities|energy|electricity|power grid|field crew|renewable",
-}
-# What a company says about itself is better evidence than what one of its jobs involves.
-COMPANY_TERM_WEIGHT = 5
 
 _NUMBER = f"(?:[0-9]{{1,2}}|{'|'.join(NUMBER_WORDS)})"
 _YEARS = r"(?:years?|yrs?)\b"
@@ -43,26 +24,3 @@ def required_years(job_description: Column) -> Column:
     spelled = F.lit(list(NUMBER_WORDS))
     years = F.transform(demands, lambda n: F.coalesce(n.try_cast("int"), F.array_position(spelled, n) - 1))
     return F.array_max(years).cast("int")
-
-
-def likely_industry(
-    company_description: Column, job_description: Column, terms: Mapping[str, str] = INDUSTRY_TERMS
-) -> Column:
-    """The industry with the most distinct terms in the two texts, the first by name on ties; null without any."""
-
-    def terms_in(text: Column) -> Column:
-        any_term = rf"\b({'|'.join(terms.values())})s?\b"
-        return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(any_term), 1))
-
-    def count(found: Column, pattern: str) -> Column:
-        return F.size(F.filter(found, lambda term: term.rlike(rf"\A(?:{pattern})\z")))
-
-    def best(found: Column) -> Column:
-        scores = {
-            industry: COMPANY_TERM_WEIGHT * count(found["company"], pattern) + count(found["job"], pattern)
-            for industry, pattern in terms.items()
-        }
-        votes = F.array(*(F.struct((-n).alias("order"), F.lit(name).alias("name")) for name, n in scores.items()))
-        return F.array_min(F.filter(votes, lambda vote: vote["order"] < 0))["name"]
-
-    return bind(F.struct(terms_in(company_description).alias("company"), terms_in(job_description).alias("job")), best)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.models.linear import LinearModel
 from postlens.models.mllib import MllibEnsemble
-from postlens.models.node_table import BoostedNodeEnsemble, NodeEnsemble
+from postlens.models.node_table import NodeEnsemble
 from postlens.models.specs import Forest, require_kind
 from postlens.models.trainer import Model
+from postlens.operators.estimates import with_prediction
 from postlens.operators.preprocessing import Preprocessor, load_preprocessor
+from postlens.roles import Roles
 from postlens.sources import files
 from postlens.sources.tables import copy_written
 
@@ -22,12 +24,7 @@ BEST_MODEL_NAME = "best_model_name.txt"
 TUNED_FOREST = "tuned_forest.json"
 MODEL_FOLDER = "model"
 MODEL_CARD = "model.json"
-MODEL_FORMATS = {
-    "coefficients": LinearModel,
-    "mllib": MllibEnsemble,
-    "forest_nodes": NodeEnsemble,
-    "boosted_nodes": BoostedNodeEnsemble,
-}
+MODEL_FORMATS = {"coefficients": LinearModel, "mllib": MllibEnsemble, "forest_nodes": NodeEnsemble}
 
 
 @dataclass(frozen=True)
@@ -38,9 +35,19 @@ class Bundle:
     preprocessor: Preprocessor
     model: Model
 
+    def __post_init__(self) -> None:
+        if not isinstance(self.model, Model):
+            raise ValueError(f"The {self.name} model was never fitted")
+
+    @property
+    def roles(self) -> Roles:
+        """The parts that the columns of a posting play in the model."""
+        return self.preprocessor.roles
+
     def predict(self, postings: DataFrame) -> DataFrame:
-        """Encode cleaned postings and add ``log_prediction``."""
-        return self.model.predict(self.preprocessor.transform(postings))
+        """Add ``log_prediction`` and ``prediction`` to postings, which are encoded first unless they are already."""
+        encoded = postings if "active_features" in postings.columns else self.preprocessor.transform(postings)
+        return with_prediction(self.model.predict(encoded), self.roles.transform_target)
 
     def importances(self) -> dict[str, float]:
         """The importances of the model's features."""
@@ -61,6 +68,10 @@ class Artifacts:
         """Save the selected features, in order."""
         files.write_json(self.spark, self._path(SELECTED_FEATURES), list(features))
 
+    def has_features(self) -> bool:
+        """Whether a feature selection has been saved."""
+        return files.exists(self.spark, self._path(SELECTED_FEATURES))
+
     def features(self) -> list[str]:
         """The saved feature selection."""
         return files.read_json(self.spark, self._path(SELECTED_FEATURES), "feature selection")

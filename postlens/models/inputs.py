@@ -6,26 +6,34 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.preprocessing import NUMERIC_FEATURES
+from postlens.roles import number_column
 
 
-def feature_value(feature: str) -> Column:
-    """A feature as a double. One that the encoding lacks is 0, and so is a size that could not be filled."""
-    if feature in NUMERIC_FEATURES:
-        return F.coalesce(F.col(NUMERIC_FEATURES[feature]).cast("double"), F.lit(0.0))
-    return F.array_contains("active_features", feature).cast("double")
+def numeric_values(encoded: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    """Those of ``features`` that ``encoded`` holds as numbers. A number that could not be filled is 0."""
+    columns = set(encoded.columns)
+    held = (feature for feature in features if number_column(feature) in columns)
+    return {feature: F.coalesce(F.col(number_column(feature)).cast("double"), F.lit(0.0)) for feature in held}
 
 
-def numbers_first(features: Sequence[str]) -> tuple[str, ...]:
+def feature_values(encoded: DataFrame, features: Sequence[str]) -> list[Column]:
+    """Each feature as a double. One that the encoding lacks is 0."""
+    numbers = numeric_values(encoded, features)
+    return [numbers.get(feature, F.array_contains("active_features", feature).cast("double")) for feature in features]
+
+
+def numbers_first(encoded: DataFrame, features: Sequence[str]) -> tuple[str, ...]:
     """``features`` in the order of a vector: the numbers, then the indicators."""
-    return tuple(sorted(features, key=lambda feature: feature not in NUMERIC_FEATURES))
+    numbers = numeric_values(encoded, features)
+    return tuple(sorted(features, key=lambda feature: feature not in numbers))
 
 
 def with_vector(encoded: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``vector``, a sparse MLlib vector of ``features`` in the order of :func:`numbers_first`."""
-    parts = {f"_{feature}": feature_value(feature) for feature in features if feature in NUMERIC_FEATURES}
+    numbers = numeric_values(encoded, features)
+    parts = {f"_{feature}": value for feature, value in numbers.items()}
     rows, names = encoded.withColumns(parts), list(parts)
-    if indicators := [feature for feature in features if feature not in NUMERIC_FEATURES]:
+    if indicators := [feature for feature in features if feature not in numbers]:
         rows = CountVectorizerModel.from_vocabulary(indicators, "active_features", "_indicators").transform(rows)
         names.append("_indicators")
     return VectorAssembler(inputCols=names, outputCol="vector").transform(rows).drop(*names)

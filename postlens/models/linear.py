@@ -16,18 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlens.models.inputs import feature_value
+from postlens.models.inputs import numeric_values
 from postlens.models.specs import Linear
-from postlens.operators.preprocessing import MAX_MODEL_FEATURES, NUMERIC_FEATURES
+from postlens.operators.preprocessing import MAX_MODEL_FEATURES
+from postlens.sources.scratch import materialize
 from postlens.sources.small import fetch, local_table
 from postlens.sources.tables import read_parquet, table_path, write_table
 
-# The matrix of sums grows with the square of the number of features. Wider models are fitted iteratively by MLlib.
+# The matrix of sums grows with the square of the number of features. Wider models reach the same fit iteratively.
 MAX_MOMENT_FEATURES = 1_000
+MAX_FEATURE_PAIRS = 5_000_000
 INTERCEPT = "(intercept)"
 COEFFICIENT_COLUMNS = "feature string, coefficient double"
 _TOLERANCE = 1e-11
-_MAX_LASSO_SWEEPS = 100_000
+_MAX_STEPS = 100_000
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,17 @@ class LinearModel:
         return tuple(self.coefficients)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        """Add ``log_prediction``, looking up only the indicators that a row has."""
-        numbers = [feature_value(name) * self.coefficients[name] for name in NUMERIC_FEATURES if name in self.features]
-        weights = F.map_from_arrays(F.lit(list(self.coefficients)), F.lit(list(self.coefficients.values())))
-        start = sum(numbers, F.lit(self.intercept))
-        total = F.aggregate("active_features", start, lambda so_far, name: so_far + F.zeroifnull(weights[name]))
-        return encoded.withColumn("log_prediction", total)
+        """Add ``log_prediction``, as a sparse dot product over the indicators that a row has."""
+        names, weights = pa.array(self.features, pa.string()), np.array([*self.coefficients.values(), 0.0])
+
+        @F.arrow_udf("double")
+        def sum_of_weights(active: pa.Array) -> pa.Array:
+            slots = pc.index_in(active.flatten(), names).fill_null(-1).to_numpy()
+            sums = np.bincount(pc.list_parent_indices(active).to_numpy(), weights[slots], len(active))
+            return pa.array(sums, pa.float64())
+
+        numbers = (value * self.coefficients[name] for name, value in numeric_values(encoded, self.features).items())
+        return encoded.withColumn("log_prediction", sum(numbers, sum_of_weights("active_features") + self.intercept))
 
     def importances(self) -> dict[str, float]:
         """The size of each coefficient."""
@@ -119,7 +126,7 @@ def _solve_least_norm(scatter: np.ndarray, with_target: np.ndarray) -> np.ndarra
 def _solve_lasso(scatter: np.ndarray, with_target: np.ndarray, penalty: float) -> np.ndarray:
     """Coordinate descent with covariance updates (Friedman, Hastie and Tibshirani, 2010)."""
     weights = np.zeros(len(with_target))
-    for _ in range(_MAX_LASSO_SWEEPS):
+    for _ in range(_MAX_STEPS):
         before = weights.copy()
         for at, row in enumerate(scatter):
             pull = with_target[at] - row @ weights + row[at] * weights[at]
@@ -131,8 +138,8 @@ def _solve_lasso(scatter: np.ndarray, with_target: np.ndarray, penalty: float) -
 
 def moments_by_fold(rows: DataFrame, features: Sequence[str], folds: int) -> list[Moments]:
     """Sum the products within each partition, then across partitions. ``rows`` have ``fold`` and ``target``."""
-    size = len(features) + 2
-    numbers = {name: at for at, name in enumerate(features, start=1) if name in NUMERIC_FEATURES}
+    size, values = len(features) + 2, numeric_values(rows, features)
+    numbers = {name: at for at, name in enumerate(features, start=1) if name in values}
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((folds, size, size))
@@ -150,8 +157,52 @@ def moments_by_fold(rows: DataFrame, features: Sequence[str], folds: int) -> lis
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "product": totals.ravel()[cells]})
 
-    narrow = rows.select("fold", "target", "active_features", *(feature_value(name).alias(name) for name in numbers))
+    narrow = rows.select("fold", "target", "active_features", *(value.alias(name) for name, value in values.items()))
     summed = narrow.mapInArrow(partition_sums, "cell bigint, product double").groupBy("cell").sum("product").toArrow()
     products = np.zeros((folds, size, size))
     products.put(summed[0].to_numpy(), summed[1].to_numpy())
     return [Moments(tuple(features), matrix) for matrix in products]
+
+
+def _sparse_products(rows: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The non-zero entries (row, column, sum) of the matrix that :class:`Moments` would hold."""
+    numbers = {INTERCEPT: F.lit(1.0), **numeric_values(rows, features), "(target)": F.col("target")}
+    names = F.concat(F.lit(list(numbers)), "active_features")
+    values = F.concat(F.array(*numbers.values()), F.array_repeat(F.lit(1.0), F.size("active_features")))
+    entries = rows.select(F.map_from_arrays(names, values).alias("entries"))
+    pairs = entries.select("*", F.explode("entries").alias("a", "x")).select("*", F.explode("entries").alias("b", "y"))
+    summed = materialize(pairs.where("a <= b").groupBy("a", "b").agg(F.sum(F.col("x") * F.col("y")).alias("sum")))
+    if summed.count() > MAX_FEATURE_PAIRS:
+        raise ValueError(f"More than {MAX_FEATURE_PAIRS:,} pairs of features occur together; fit a ridge model instead")
+    table, axis = summed.toArrow(), pa.array([INTERCEPT, *features, "(target)"])
+    placed = pa.table({side: pc.index_in(table[side], axis) for side in "ab"} | {"sum": table["sum"]}).drop_null()
+    a, b, sums = (column.to_numpy() for column in placed.columns)
+    return np.append(a, b[a != b]), np.append(b, a[a != b]), np.append(sums, sums[a != b])
+
+
+def fit_wide_least_squares(rows: DataFrame, features: Sequence[str]) -> LinearModel:
+    """Ordinary least squares on any number of sparse features, from one pass over the rows.
+
+    Conjugate gradients that start at 0 and are not rescaled never leave the span of the data, so of all equally good
+    coefficients they reach the shortest.
+    """
+    a, b, sums = _sparse_products(rows, features)
+    size = len(features) + 2
+    totals = np.bincount(b[a == 0], sums[a == 0], size)
+
+    def scatter_times(weights: np.ndarray, on_target: float = 0.0) -> np.ndarray:
+        intercept = -(totals[1:-1] @ weights + totals[-1] * on_target) / totals[0]
+        return np.bincount(a, sums * np.concatenate([[intercept], weights, [on_target]])[b], size)[1:-1]
+
+    weights = np.zeros(len(features))
+    residual = direction = scatter_times(weights, 1.0)
+    rounding = 1e-13 * np.linalg.norm(sums[(a == size - 1) & (b < size - 1)])
+    for _ in range(_MAX_STEPS):
+        if np.linalg.norm(residual) <= rounding:
+            intercept = (totals[-1] - totals[1:-1] @ weights) / totals[0]
+            return LinearModel(float(intercept), dict(zip(features, weights.tolist())))
+        pushed, before = scatter_times(direction), residual @ residual
+        step = before / (direction @ pushed)
+        weights, residual = weights + step * direction, residual - step * pushed
+        direction = residual + residual @ residual / before * direction
+    raise ArithmeticError("Least squares did not converge")

@@ -4,22 +4,35 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.models.inputs import numbers_first, with_vector
 from postlens.models.linear import LinearModel
+from postlens.models.node_table import NodeEnsemble
 from postlens.models.specs import Boosting, Forest, Linear
-from postlens.sources.files import path_in, require_path
-from postlens.sources.scratch import shared_folder
+from postlens.session import MAX_PARALLEL_ACTIONS, in_parallel
+from postlens.sources.files import path_in, read_json, require_path, write_json
+from postlens.sources.scratch import materialize, scratch_folder, shared_folder
 
-MIN_PARTITIONS = 4
-_COLUMNS = {"featuresCol": "vector", "labelCol": "target", "predictionCol": "log_prediction"}
+PARTITION_ROWS = 100_000
+_COLUMNS = {"featuresCol": "vector", "labelCol": "target", "predictionCol": "_part_prediction"}
+_PARTS_FILE = "parts.json"
 
 
 def name_importances(features: Sequence[str], importances: Sequence[float]) -> dict[str, float]:
@@ -31,56 +44,130 @@ def name_importances(features: Sequence[str], importances: Sequence[float]) -> d
 
 @dataclass(frozen=True)
 class MllibEnsemble:
-    """A forest or boosted trees, as the one stage of an MLlib pipeline, with the names of its features."""
+    """Boosted trees, or a forest in one or more parts, with the names of the features."""
 
     features: tuple[str, ...]
-    fitted: PipelineModel
+    parts: tuple[RandomForestRegressionModel | GBTRegressionModel, ...]
+
+    @property
+    def n_trees(self) -> int:
+        """The trees of all parts."""
+        return sum(part.getNumTrees for part in self.parts)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``log_prediction``."""
-        return self.fitted.transform(with_vector(encoded, self.features)).drop("vector")
+        rows, total = with_vector(encoded, self.features).withColumn("log_prediction", F.lit(0.0)), self.n_trees
+        for part in self.parts:
+            share = F.col(part.getPredictionCol()) * (part.getNumTrees / total)
+            rows = part.transform(rows).withColumn("log_prediction", F.col("log_prediction") + share)
+            rows = rows.drop(part.getPredictionCol())
+        return rows.drop("vector")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error.
 
         For boosted trees MLlib measures it on doubled residuals, which gives the first tree less than its due.
         """
-        return name_importances(self.features, self.fitted.stages[0].featureImportances.toArray())
+        shares = [part.featureImportances.toArray() for part in self.parts]
+        return name_importances(self.features, np.average(shares, 0, [part.getNumTrees for part in self.parts]))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the trees in MLlib's format."""
-        self.fitted.write().session(spark).overwrite().save(path_in(folder, "mllib"))
+        """Write each part in MLlib's format, and the list of the parts."""
+        names = [f"mllib-{number}" for number in range(len(self.parts))]
+        writers = (PipelineModel([part]).write().session(spark).overwrite() for part in self.parts)
+        in_parallel(spark, [partial(writer.save, path_in(folder, name)) for writer, name in zip(writers, names)])
+        write_json(spark, path_in(folder, _PARTS_FILE), names)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> MllibEnsemble:
         """Read what :meth:`save` wrote."""
-        path = path_in(folder, "mllib")
-        require_path(spark, path, "fitted trees")
-        return cls(tuple(features), PipelineModel.load(path))
+        paths = [path_in(folder, name) for name in read_json(spark, path_in(folder, _PARTS_FILE), "fitted trees")]
+        for path in paths:
+            require_path(spark, path, "fitted trees")
+        loaded = in_parallel(spark, [partial(PipelineModel.load, path) for path in paths])
+        return cls(tuple(features), tuple(pipeline.stages[0] for pipeline in loaded))
+
+
+def _with_ancestry(tree: pa.Table) -> pa.Table:
+    """Add each node's depth and its parent's number of rows. MLlib numbers a tree's nodes from 0, the root."""
+    tree = tree.sort_by("id")
+    children, n_rows = np.column_stack((tree["leftChild"], tree["rightChild"])), tree["rawCount"].to_numpy()
+    depth, parent_rows, level = np.zeros(len(tree), np.int32), n_rows.copy(), np.array([0])
+    while len(level := level[children[level, 0] >= 0]):
+        depth[children[level]], parent_rows[children[level]] = depth[level, None] + 1, n_rows[level, None]
+        level = children[level].ravel()
+    return tree.append_column("depth", pa.array(depth)).append_column("parent_rows", pa.array(parent_rows))
+
+
+@dataclass(frozen=True)
+class GrownForest:
+    """The nodes of a fitted forest as a table. It holds every forest with fewer trees or earlier stops as well."""
+
+    features: tuple[str, ...]
+    nodes: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, forest: MllibEnsemble) -> GrownForest:
+        """Read the nodes from the Parquet table in which MLlib saves them."""
+        folder = scratch_folder(spark)
+
+        def read_part(part: RandomForestRegressionModel, first_tree: int) -> DataFrame:
+            part.write().session(spark).save(path := path_in(folder, str(first_tree)))
+            return spark.read.parquet(path_in(path, "data")).select(
+                (F.col("treeID") + first_tree).alias("tree_no"),
+                *(f"nodeData.{name}" for name in ("id", "leftChild", "rightChild", "rawCount", "prediction")),
+                F.col("nodeData.split.featureIndex").alias("slot"),
+                F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            )
+
+        firsts = accumulate((part.getNumTrees for part in forest.parts), initial=0)
+        saved = reduce(DataFrame.union, in_parallel(spark, map(partial(partial, read_part), forest.parts, firsts)))
+        schema = f"{saved.schema.toDDL()}, depth int, parent_rows long"
+        return cls(forest.features, materialize(saved.groupBy("tree_no").applyInArrow(_with_ancestry, schema)))
+
+    def cut_to(self, spec: Forest) -> NodeEnsemble:
+        """The forest that would have grown with the number of trees, the depth and the least split of ``spec``."""
+        depth, n_rows = F.col("depth"), F.col("rawCount")
+        is_grown = (depth == 0) | ((depth <= spec.depth_limit) & (F.col("parent_rows") >= spec.min_split_rows))
+        is_leaf = (F.col("leftChild") < 0) | (depth == spec.depth_limit) | (n_rows < spec.min_split_rows)
+        first_id = F.shiftleft(F.col("tree_no").cast("long"), 32)
+        nodes = self.nodes.where(is_grown & (F.col("tree_no") < spec.n_trees)).select(
+            (first_id + F.col("id")).alias("node_id"),
+            "tree_no",
+            depth.alias("node_depth"),
+            is_leaf.alias("is_leaf"),
+            F.when(is_leaf, "").otherwise(F.get(F.lit(list(self.features)), F.col("slot"))).alias("feature"),
+            F.when(is_leaf, 0.0).otherwise(F.col("threshold")).alias("threshold"),
+            (first_id + F.when(is_leaf, F.col("id")).otherwise(F.col("leftChild"))).alias("left_id"),
+            (first_id + F.when(is_leaf, F.col("id")).otherwise(F.col("rightChild"))).alias("right_id"),
+            n_rows.alias("n_rows"),
+            F.col("prediction").alias("log_value"),
+        )
+        return NodeEnsemble(self.features, nodes)
 
 
 @dataclass(frozen=True)
 class Vectors:
-    """Training rows as ``vector``, ``target`` and ``fold``."""
+    """Training rows as ``vector``, ``target`` and ``fold``, in ``partitions`` partitions."""
 
     rows: DataFrame
     features: tuple[str, ...]
+    partitions: int
 
     @classmethod
     def of(cls, encoded: DataFrame, features: Sequence[str], n_rows: int) -> Vectors:
         """Assemble the vectors once and checkpoint them.
 
         MLlib draws bootstrap samples by partition and position, so both are fixed by the data alone: a rerun, another
-        file layout or a lost executor gives the same trees. Every partition sends statistics for every node, so the
-        number of partitions grows with the root of the row count. Similar rows are put side by side, where they
-        update the same nodes.
+        file layout or a lost executor gives the same trees. Similar rows are put side by side, where they update the
+        same nodes.
         """
         shared_folder(encoded.sparkSession)
-        partitions = max(MIN_PARTITIONS, math.isqrt(n_rows) // 40)
+        partitions = math.ceil(n_rows / PARTITION_ROWS)
         placed = encoded.repartition(partitions, "posting_id")
         ordered = placed.sortWithinPartitions("seniority_rank", "active_features", "posting_id")
         rows = with_vector(ordered, features).select("vector", "target", "fold")
-        return cls(rows.checkpoint(), numbers_first(features))
+        return cls(rows.checkpoint(), numbers_first(encoded, features), partitions)
 
     def subset(self, features: Sequence[str], held_out: int | None) -> Vectors:
         """Only ``features``, and without the rows of the fold ``held_out``."""
@@ -90,15 +177,45 @@ class Vectors:
         if len(kept) < len(self.features):
             slicer = VectorSlicer(inputCol="whole", outputCol="vector", indices=list(kept))
             rows = slicer.transform(rows.withColumnRenamed("vector", "whole")).drop("whole")
-        return Vectors(rows, tuple(kept.values()))
+        return replace(self, rows=rows, features=tuple(kept.values()))
 
-    def fit_trees(self, spec: Forest | Boosting, seed: int) -> MllibEnsemble:
-        """Fit a forest or boosted trees."""
-        estimator = _forest(spec, len(self.features)) if isinstance(spec, Forest) else _boosting(spec)
-        return MllibEnsemble(self.features, PipelineModel([estimator.setSeed(seed).fit(self.rows)]))
+    def fit_forest(self, spec: Forest, seed: int) -> MllibEnsemble:
+        """Fit a forest without regard to ``min_split_rows``, which MLlib lacks and :class:`GrownForest` applies.
 
-    def fit_linear(self, spec: Linear) -> LinearModel:
-        """Fit a linear model iteratively. MLlib weighs a ridge penalty by row and by the target's spread."""
+        Every partition sends statistics for every node, so few rows are not dealt more thinly to occupy the cores.
+        Instead the trees, which are independent, are grown in several parts side by side.
+        """
+        n_parts = min(spec.n_trees, math.ceil(MAX_PARALLEL_ACTIONS / self.partitions))
+
+        def fit_part(number: int) -> RandomForestRegressionModel:
+            return RandomForestRegressor(
+                **_COLUMNS,
+                numTrees=len(range(number, spec.n_trees, n_parts)),
+                maxDepth=spec.depth_limit,
+                minInstancesPerNode=spec.min_leaf_rows,
+                featureSubsetStrategy=str(spec.features_tried(len(self.features))),
+                bootstrap=spec.bootstrap,
+                seed=seed + number * self.partitions,
+            ).fit(self.rows)
+
+        parts = in_parallel(self.rows.sparkSession, [partial(fit_part, number) for number in range(n_parts)])
+        return MllibEnsemble(self.features, tuple(parts))
+
+    def fit_boosting(self, spec: Boosting, seed: int) -> MllibEnsemble:
+        """Fit boosted trees. MLlib fits each to twice the residuals, so its step is half the usual learning rate."""
+        estimator = GBTRegressor(
+            **_COLUMNS,
+            maxIter=spec.n_trees,
+            maxDepth=spec.max_depth,
+            stepSize=spec.learning_rate / 2,
+            minInstancesPerNode=spec.min_leaf_rows,
+            minInfoGain=spec.min_gain,
+            seed=seed,
+        )
+        return MllibEnsemble(self.features, (estimator.fit(self.rows),))
+
+    def fit_penalized(self, spec: Linear) -> LinearModel:
+        """Fit a lasso or ridge iteratively. MLlib weighs a ridge penalty by row and by the target's spread."""
         n, spread = self.rows.agg(F.count("*"), F.stddev_samp("target")).first()
         fitted = LinearRegression(
             **_COLUMNS,
@@ -110,28 +227,3 @@ class Vectors:
             tol=1e-12,
         ).fit(self.rows)
         return LinearModel(fitted.intercept, dict(zip(self.features, fitted.coefficients.toArray().tolist())))
-
-
-def _forest(spec: Forest, n_features: int) -> RandomForestRegressor:
-    # MLlib has no minimum for the node being split; leaves of half that size imply it.
-    return RandomForestRegressor(
-        **_COLUMNS,
-        numTrees=spec.n_trees,
-        maxDepth=spec.depth_limit,
-        minInstancesPerNode=max(spec.min_leaf_rows, math.ceil(spec.min_split_rows / 2)),
-        minWeightFractionPerNode=spec.min_leaf_share,
-        featureSubsetStrategy=str(spec.features_tried(n_features)),
-        bootstrap=spec.bootstrap,
-    )
-
-
-def _boosting(spec: Boosting) -> GBTRegressor:
-    # MLlib fits each tree to twice the residuals, so its step size is half the usual learning rate.
-    return GBTRegressor(
-        **_COLUMNS,
-        maxIter=spec.n_trees,
-        maxDepth=spec.max_depth,
-        stepSize=spec.learning_rate / 2,
-        minInstancesPerNode=spec.min_leaf_rows,
-        minInfoGain=spec.min_gain,
-    )

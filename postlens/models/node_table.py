@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.numbers import finite
-from postlens.models.inputs import feature_value
+from postlens.models.inputs import feature_values
 from postlens.models.trees import Trees
-from postlens.operators.relational import with_total
+from postlens.operators.relational import join_salted, with_total
 from postlens.schemas import TABLES
 from postlens.sources.scratch import materialize
 from postlens.sources.small import fetch
 from postlens.sources.tables import read_parquet, table_path, write_table
 
-# A node takes 64 bytes as arrays, so a broadcast ensemble stays within 128 MB.
+# A node takes 48 bytes as arrays, so a broadcast ensemble stays within 96 MB.
 BROADCAST_NODES = 2_000_000
 MAX_TREES = 100_000
 NODE_TABLE = "model_nodes"
@@ -59,11 +58,15 @@ class NodeEnsemble:
 
     features: tuple[str, ...]
     nodes: DataFrame
-    shares_within: ClassVar[tuple[str, ...]] = ("tree_no",)
+
+    @property
+    def n_trees(self) -> int:
+        """The number of roots."""
+        return self.nodes.where("node_depth = 0").count()
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``log_prediction`` to encoded postings."""
-        return self.score(encoded, F.array(*map(feature_value, self.features)))
+        return self.score(encoded, F.array(*feature_values(encoded, self.features)))
 
     def score(self, rows: DataFrame, inputs: Column) -> DataFrame:
         """Add ``log_prediction`` for the array ``inputs``: in place if the trees can be broadcast, else by joins."""
@@ -86,7 +89,7 @@ class NodeEnsemble:
         children = self.nodes.select("node_id", "n_rows", "log_value")
         gain = F.sum(F.col("n_rows") * (F.col("log_value") - F.col("before")) ** 2).alias("gain")
         gains = splits.join(children, "node_id").groupBy("tree_no", "feature").agg(gain)
-        shares = with_total(gains.where("gain > 0"), self.shares_within, "gain").groupBy("feature")
+        shares = with_total(gains.where("gain > 0"), ["tree_no"], "gain").groupBy("feature")
         summed = dict(shares.agg(F.sum(F.col("gain") / F.col("total"))).take(len(self.features)))
         return {feature: summed.get(feature, 0.0) / (sum(summed.values()) or 1) for feature in self.features}
 
@@ -126,13 +129,11 @@ class NodeEnsemble:
             children=np.searchsorted(nodes["node_id"], np.column_stack((nodes["left_id"], nodes["right_id"]))),
             n_rows=nodes["n_rows"],
             value=nodes["log_value"],
-            depth=nodes["node_depth"],
-            tree=nodes["tree_no"],
         )
         return self.nodes.sparkSession.sparkContext.broadcast(vars(trees))
 
     def _score_by_joins(self, rows: DataFrame) -> DataFrame:
-        """Walk every distinct input down all trees, one join for each level."""
+        """Walk every distinct input down all trees, one join for each level. Crowded nodes are salted."""
         nodes = self._numbered_nodes
         for side in ("left", "right"):
             nodes = nodes.join(self.nodes.select("node_id", "n_rows").toDF(f"{side}_id", f"{side}_rows"), f"{side}_id")
@@ -144,15 +145,9 @@ class NodeEnsemble:
 
         walks = rows.select("_inputs").distinct().withColumn("node_id", F.explode(F.lit(roots)))
         while True:
-            at_nodes = walks.select("_inputs", "node_id").join(nodes, "node_id")
+            at_nodes = join_salted(walks.select("_inputs", "node_id"), nodes, ["node_id"], ["_inputs"])
             walks = materialize(at_nodes.select("_inputs", child, "is_leaf", "log_value"))
             if walks.where("NOT is_leaf").isEmpty():
                 break
         scores = materialize(walks.groupBy("_inputs").agg(F.avg("log_value").alias("log_prediction")))
-        return rows.join(scores, "_inputs").drop("_inputs")
-
-
-class BoostedNodeEnsemble(NodeEnsemble):
-    """Boosted trees. Late ones explain very little, so importances are shares of what all trees explain together."""
-
-    shares_within = ()
+        return join_salted(rows, scores, ["_inputs"], rows.columns).drop("_inputs")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from postlens.functions.postings import seniority_rank
 from postlens.models.node_table import NodeEnsemble
+from postlens.operators.estimates import with_prediction
 from postlens.operators.skills import with_parsed_skills
+from postlens.roles import Roles
 from postlens.schemas import MODEL_INPUTS, require_columns
 from postlens.sources.small import fetch
 from postlens.sources.tables import load
@@ -49,6 +51,7 @@ class PublishedModel:
 
     features: list[Row]
     ensemble: NodeEnsemble
+    roles: Roles = Roles()
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PublishedModel:
@@ -57,10 +60,10 @@ class PublishedModel:
         return cls(features, NodeEnsemble.load(spark, folder, [feature.feature for feature in features]))
 
     def predict(self, postings: DataFrame) -> DataFrame:
-        """Add ``log_prediction`` to cleaned postings. Their ``skills`` come back as arrays."""
+        """Add ``log_prediction`` and ``prediction`` to cleaned postings. Their ``skills`` come back as arrays."""
         require_columns(postings, MODEL_INPUTS)
         parsed = with_parsed_skills(postings)
-        return self.ensemble.score(parsed, model_inputs(parsed, self.features))
+        return with_prediction(self.ensemble.score(parsed, model_inputs(parsed, self.features)))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error."""

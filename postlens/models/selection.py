@@ -1,12 +1,12 @@
 """Choosing features by recursive elimination, and their number by the elbow of cross-validated error."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
 
 import numpy as np
 
-from postlens.models.specs import Forest, ModelSpec
-from postlens.models.trainer import Model, Trainer
+from postlens.models.specs import SCORINGS, ModelSpec
+from postlens.models.trainer import Trainer
 from postlens.session import in_parallel
 
 TIE_DECIMALS = 9
@@ -18,42 +18,28 @@ def require_feature_count(count: int, features: Sequence[str]) -> None:
         raise ValueError(f"Cannot select {count} of {len(features)} features")
 
 
-class Eliminator:
-    """Drops the least important features, ``step`` at a time, ranking the rest anew after every drop."""
-
-    def __init__(self, trainer: Trainer, spec: ModelSpec, step: int, held_out: int | None = None) -> None:
-        if step < 1:
-            raise ValueError(f"Elimination must drop at least one feature at a time, not {step}")
-        self.trainer, self.spec, self.step, self.held_out = trainer, spec, step, held_out
-        self._fits: list[tuple[Model, dict[str, float]]] = []
-
-    def eliminate(self, count: int) -> dict[str, int | None]:
-        """For every feature, the number of the drop that removed it, from 1; None for the ``count`` survivors."""
-        require_feature_count(count, self.trainer.features)
-        dropped_in = dict.fromkeys(self.trainer.features)
-        drop_no = 0
-        while len(remaining := survivors(dropped_in)) > count:
-            drop_no += 1
-            _, importances = self.fit(remaining)
-            ranked = sorted((round(importances[feature], TIE_DECIMALS), feature) for feature in remaining)
-            dropped_in.update((feature, drop_no) for _, feature in ranked[: min(self.step, len(remaining) - count)])
-        return dropped_in
-
-    def fit(self, features: Sequence[str]) -> tuple[Model, dict[str, float]]:
-        """The model on ``features`` and its importances.
-
-        Taking away features that a model never used gives the same model again, unless it draws features at random.
-        Such a fit is reused, which saves most passes while the long tail of rare skills is dropped.
-        """
-        wanted = set(features)
-        draws_features = isinstance(self.spec, Forest) and self.spec.features_per_split != "all"
-        for model, importances in self._fits:
-            needed = {feature for feature, importance in importances.items() if importance > 0 or draws_features}
-            if needed <= wanted <= importances.keys():
-                return model, importances
-        model = self.trainer.fit(self.spec, features, self.held_out)
-        self._fits.append((model, model.importances()))
-        return self._fits[-1]
+def eliminate(
+    features: Sequence[str], importances: Callable[[tuple[str, ...]], Mapping[str, float]], count: int, step: int
+) -> dict[str, int | None]:
+    """Drop the least important features, ``step`` at a time, asking for the ``importances`` of the rest before each drop.
+
+    Returns for every feature the number of the drop that removed it, from 1; None for the ``count`` survivors.
+    """
+    require_feature_count(count, features)
+    if step < 1:
+        raise ValueError(f"Elimination must drop at least one feature at a time, not {step}")
+    dropped_in = dict.fromkeys(features)
+    drop_no = 0
+    while len(remaining := tuple(survivors(dropped_in))) > count:
+        drop_no += 1
+        ranked = sorted((round(value, TIE_DECIMALS), feature) for feature, value in importances(remaining).items())
+        dropped_in.update((feature, drop_no) for _, feature in ranked[: min(step, len(remaining) - count)])
+    return dropped_in
+
+
+def eliminate_by_model(trainer: Trainer, spec: ModelSpec, count: int, step: int) -> dict[str, int | None]:
+    """:func:`eliminate`, with a new fit of ``spec`` on the remaining features before every drop."""
+    return eliminate(trainer.features, lambda remaining: trainer.fit(spec, remaining).importances(), count, step)
 
 
 def survivors(dropped_in: Mapping[str, int | None], always_keep: Sequence[str] = ()) -> list[str]:
@@ -62,19 +48,28 @@ def survivors(dropped_in: Mapping[str, int | None], always_keep: Sequence[str] =
     return kept + [feature for feature in always_keep if dropped_in.get(feature) is not None]
 
 
-def score_feature_counts(trainer: Trainer, spec: ModelSpec, counts: Sequence[int], step: int) -> dict[int, float]:
-    """Minus the cross-validated mean squared error for each count. Every fold selects without its own rows."""
+def score_feature_counts(
+    trainer: Trainer, spec: ModelSpec, counts: Sequence[int], step: int, scoring: str = SCORINGS[0]
+) -> dict[int, float]:
+    """The cross-validated score for each count. Every fold selects without its own rows.
+
+    The eliminations for different counts pass through the same sets of features, each of which is fitted once.
+    """
     counts = sorted(set(counts))
     for count in counts:
         require_feature_count(count, trainer.features)
 
-    def fold_errors(fold: int) -> list[float]:
-        eliminator = Eliminator(trainer, spec, step, held_out=fold)
-        models = (eliminator.fit(survivors(eliminator.eliminate(count)))[0] for count in counts)
-        return [trainer.fold_mse(model, fold) for model in models]
+    def fold_scores(fold: int) -> list[float]:
+        @cache
+        def judge(features: tuple[str, ...]) -> tuple[dict[str, float], float | None]:
+            model = trainer.fit(spec, features, fold)
+            return model.importances(), trainer.score(model, fold, scoring) if len(features) in counts else None
+
+        selections = (eliminate(trainer.features, lambda rest: judge(rest)[0], count, step) for count in counts)
+        return [judge(tuple(survivors(dropped_in)))[1] for dropped_in in selections]
 
-    errors = in_parallel(trainer.spark, [partial(fold_errors, fold) for fold in range(trainer.folds)])
-    return dict(zip(counts, (-np.mean(errors, axis=0)).tolist()))
+    scores = in_parallel(trainer.spark, [partial(fold_scores, fold) for fold in range(trainer.folds)])
+    return dict(zip(counts, np.mean(scores, axis=0).tolist()))
 
 
 def elbow(scores: Mapping[int, float]) -> int:

@@ -26,7 +26,7 @@ class Linear:
 class Forest:
     """The mean of independent regression trees.
 
-    ``max_depth`` 0 means no limit of its own. A leaf needs ``min_leaf_rows`` rows and ``min_leaf_share`` of all rows.
+    ``max_depth`` 0 means no limit of its own. A node needs ``min_split_rows`` rows to be split, a leaf ``min_leaf_rows``.
     ``features_per_split`` is 'all', 'sqrt' or a share written as text, such as '0.3'.
     """
 
@@ -34,7 +34,6 @@ class Forest:
     max_depth: int = 0
     min_split_rows: int = 2
     min_leaf_rows: int = 1
-    min_leaf_share: float = 0.0
     features_per_split: str = "all"
     bootstrap: bool = True
 
@@ -43,6 +42,11 @@ class Forest:
         """The depth at which growth really stops."""
         return min(self.max_depth or DEEPEST_TREE, DEEPEST_TREE)
 
+    @property
+    def limits_splits(self) -> bool:
+        """Whether ``min_split_rows`` forbids any split that the least leaf size allows."""
+        return self.min_split_rows > 2 * self.min_leaf_rows
+
     def features_tried(self, n_features: int) -> int:
         """How many of ``n_features`` are drawn for each split."""
         if self.features_per_split == "all":
@@ -73,6 +77,15 @@ MODEL_KINDS = {
     "boosting": Boosting,
     "regularized_boosting": Boosting,
 }
+# How models can be scored in cross-validation; higher is always better.
+SCORINGS = ("neg_mean_squared_error", "neg_root_mean_squared_error", "neg_mean_absolute_error", "r2")
+
+
+def require_scoring(name: str) -> str:
+    """Return ``name`` if it is a scoring metric, and fail otherwise."""
+    if name not in SCORINGS:
+        raise ValueError(f"Unknown scoring metric {name!r}; choose from {', '.join(SCORINGS)}")
+    return name
 
 
 def require_kind(name: str) -> str:

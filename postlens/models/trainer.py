@@ -1,6 +1,8 @@
 """Fitting and cross-validating any kind of model on one training set."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cache, partial, reduce
 from threading import Lock
 from typing import TypeVar
@@ -9,16 +11,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.models.cube import Cube, fits_in_cube, size_thresholds
-from postlens.models.linear import MAX_MOMENT_FEATURES, LinearModel, Moments, moments_by_fold
-from postlens.models.mllib import MllibEnsemble, Vectors
+from postlens.models.linear import MAX_MOMENT_FEATURES, LinearModel, Moments, fit_wide_least_squares, moments_by_fold
+from postlens.models.mllib import GrownForest, MllibEnsemble, Vectors
 from postlens.models.node_table import NodeEnsemble
-from postlens.models.specs import Linear, ModelSpec
-from postlens.operators.preprocessing import ENCODED_COLUMNS
+from postlens.models.specs import SCORINGS, Boosting, Forest, Linear, ModelSpec, require_scoring
 from postlens.operators.sampling import with_folds
 from postlens.schemas import require_columns
 from postlens.session import in_parallel
 
+# A fit of trees waits for Spark between its levels, so more fits than other actions may run side by side.
+PARALLEL_FITS = 16
+
 Model = LinearModel | MllibEnsemble | NodeEnsemble
 Summary = TypeVar("Summary")
 
@@ -37,15 +40,14 @@ def _once(compute: Callable[[], Summary]) -> Callable[[], Summary]:
 class Trainer:
     """The labelled rows of an encoded training set, and the summaries of them that fits share.
 
-    Linear models are solved from sums of products, trees on a small feature selection are grown from a cube, and
-    everything else goes to MLlib. Each summary is computed when it is first needed. With ``folds`` above 1 the rows
-    are dealt into folds, and any fit can leave one of them out.
+    Linear models are solved from sums of products, and trees are grown by MLlib from checkpointed vectors. Either is
+    computed when it is first needed. With ``folds`` above 1 the rows are dealt into folds, and any fit can leave one
+    of them out.
     """
 
     def __init__(self, encoded: DataFrame, features: Sequence[str], seed: int, folds: int = 1) -> None:
-        columns = ("posting_id", *ENCODED_COLUMNS, "target")
-        require_columns(encoded, columns, "the encoded training set")
-        labelled = encoded.where(F.isnotnull("target")).select(*columns)
+        require_columns(encoded, ("posting_id", "seniority_rank", "active_features", "target"), "the training set")
+        labelled = encoded.where(F.isnotnull("target"))
         self.rows = with_folds(labelled, folds, seed) if folds > 1 else labelled.withColumn("fold", F.lit(0))
         self.spark, self.features, self.seed, self.folds = encoded.sparkSession, tuple(features), seed, folds
 
@@ -56,7 +58,6 @@ class Trainer:
 
         self._moments = _once(partial(moments_by_fold, self.rows, self.features, folds))
         self._vectors = _once(partial(Vectors.of, self.rows, self.features, int(self.fold_sizes.sum())))
-        self._size_thresholds = _once(partial(size_thresholds, self.rows))
 
     def fit(self, spec: ModelSpec, features: Sequence[str] | None = None, held_out: int | None = None) -> Model:
         """Fit on ``features``, by default all, and on every fold but ``held_out``."""
@@ -64,34 +65,50 @@ class Trainer:
         if isinstance(spec, Linear) and self._has_moments:
             others = (moments for fold, moments in enumerate(self._moments()) if fold != held_out)
             return reduce(Moments.__add__, others).select(features).solve(spec)
-        if _is_grown_from_cube(spec, features):
-            return self._cube(features).fit(spec, self.seed, held_out)
+        if spec == Linear():
+            return fit_wide_least_squares(self.rows.where(~F.col("fold").eqNullSafe(held_out)), features)
         vectors = self._vectors().subset(features, held_out)
-        return vectors.fit_linear(spec) if isinstance(spec, Linear) else vectors.fit_trees(spec, self.seed)
-
-    def fold_mse(self, model: Model, fold: int) -> float:
-        """The mean squared error of ``model`` on one fold."""
-        if isinstance(model, LinearModel) and self._has_moments:
-            return self._moments()[fold].squared_error(model) / self.fold_sizes[fold]
-        predicted = model.predict(self.rows.where(F.col("fold") == fold))
-        return predicted.agg(F.avg((F.col("log_prediction") - F.col("target")) ** 2)).first()[0]
-
-    def cross_validate(self, specs: Sequence[ModelSpec], features: Sequence[str] | None = None) -> np.ndarray:
-        """The mean squared error on each fold of a model fitted on the others, as specs by folds."""
+        if isinstance(spec, Linear):
+            return vectors.fit_penalized(spec)
+        if isinstance(spec, Boosting):
+            return vectors.fit_boosting(spec, self.seed)
+        forest = vectors.fit_forest(spec, self.seed)
+        return GrownForest.of(self.spark, forest).cut_to(spec) if spec.limits_splits else forest
+
+    def score(self, model: Model, fold: int, scoring: str = SCORINGS[0]) -> float:
+        """How well ``model`` does on one fold; higher is better. R² on a fold with one target value is 1 or 0."""
+        power = 1 if require_scoring(scoring) == "neg_mean_absolute_error" else 2
+        if power == 2 and isinstance(model, LinearModel) and self._has_moments:
+            error = self._moments()[fold].squared_error(model) / self.fold_sizes[fold]
+        else:
+            predicted = model.predict(self.rows.where(F.col("fold") == fold))
+            (error,) = predicted.agg(F.avg(F.abs(F.col("log_prediction") - F.col("target")) ** power)).first()
+        if scoring == "r2":
+            variance = self.fold_variances[fold]
+            return float(np.isclose(error, 0) if np.isclose(variance, 0) else 1 - error / variance)
+        return -float(np.sqrt(error) if scoring == "neg_root_mean_squared_error" else error)
+
+    def cross_validate(
+        self, specs: Sequence[ModelSpec], features: Sequence[str] | None = None, scoring: str = SCORINGS[0]
+    ) -> np.ndarray:
+        """The score on each fold of a model fitted on the others, as specs by folds.
+
+        Forests that differ only in their number of trees and in where growth stops are cut from one fit.
+        """
+        require_scoring(scoring)
         if self.folds < 2:
             raise ValueError("Cross-validation needs at least two folds")
-        features = features or self.features
-        errors = {}
-        if from_cube := [spec for spec in specs if _is_grown_from_cube(spec, features)]:
-            errors = dict(zip(from_cube, self._cube(features).fold_errors(from_cube, self.seed) / self.fold_sizes))
 
-        def validate(spec: ModelSpec, fold: int) -> float:
-            return self.fold_mse(self.fit(spec, features, fold), fold)
+        def validate(family: list[ModelSpec], fold: int) -> dict[tuple[ModelSpec, int], float]:
+            if len(family) == 1:
+                return {(family[0], fold): self.score(self.fit(family[0], features, fold), fold, scoring)}
+            grown = GrownForest.of(self.spark, self.fit(_holding_all(family), features, fold))
+            score = cache(lambda spec: self.score(grown.cut_to(spec), fold, scoring))
+            return {(spec, fold): score(replace(spec, max_depth=spec.depth_limit)) for spec in family}
 
-        for spec in specs:
-            if spec not in errors:
-                errors[spec] = in_parallel(self.spark, [partial(validate, spec, fold) for fold in range(self.folds)])
-        return np.array([errors[spec] for spec in specs])
+        fits = [partial(validate, family, fold) for family in _families(specs) for fold in range(self.folds)]
+        scores = {key: score for found in in_parallel(self.spark, fits, PARALLEL_FITS) for key, score in found.items()}
+        return np.array([[scores[spec, fold] for fold in range(self.folds)] for spec in specs])
 
     def baseline_mse(self) -> np.ndarray:
         """The mean squared error on each fold of always predicting the mean target of the others."""
@@ -103,9 +120,16 @@ class Trainer:
     def _has_moments(self) -> bool:
         return len(self.features) <= MAX_MOMENT_FEATURES
 
-    def _cube(self, features: Sequence[str]) -> Cube:
-        return Cube.of(self.rows, features, self.folds, self._size_thresholds())
+
+def _families(specs: Sequence[ModelSpec]) -> list[list[ModelSpec]]:
+    """The distinct ``specs``, with those forests together that one fit can serve."""
+    families = defaultdict(list)
+    for spec in dict.fromkeys(specs):
+        shared = (spec.min_leaf_rows, spec.features_per_split, spec.bootstrap) if isinstance(spec, Forest) else spec
+        families[shared].append(spec)
+    return list(families.values())
 
 
-def _is_grown_from_cube(spec: ModelSpec, features: Sequence[str]) -> bool:
-    return not isinstance(spec, Linear) and fits_in_cube(features)
+def _holding_all(family: Sequence[Forest]) -> Forest:
+    most_trees, deepest = max(spec.n_trees for spec in family), max(spec.depth_limit for spec in family)
+    return replace(family[0], n_trees=most_trees, max_depth=deepest, min_split_rows=2)

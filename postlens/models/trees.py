@@ -1,13 +1,9 @@
-"""Regression trees as arrays, for use inside tasks: walking them, and growing them from the cells of a cube."""
+"""Regression trees as arrays, for walking them inside tasks."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-_SMALLEST_GAIN = 1e-12
-_FEATURE_ORDERS = 8_192
-
 
 @dataclass(frozen=True)
 class Trees:
@@ -19,8 +15,6 @@ class Trees:
     children: np.ndarray
     n_rows: np.ndarray
     value: np.ndarray
-    depth: np.ndarray
-    tree: np.ndarray
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """For each row of ``inputs``, the mean value of the leaves that it reaches."""
@@ -41,147 +35,3 @@ class Trees:
             reached, at = at, self.children.take(2 * at + goes_right)
             if np.array_equal(reached, at):
                 return at
-
-    def values_if_stopped(self, max_depth: int, min_split_rows: int) -> np.ndarray:
-        """What each node would predict had growth stopped at these limits: the value of its last ancestor grown."""
-        stand_in = np.arange(len(self.value))
-        is_split = self.children[:, 0] != stand_in
-        stops = np.flatnonzero(is_split & ((self.depth >= max_depth) | (self.n_rows < min_split_rows)))
-        stand_in[self.children[stops]] = stops[:, None]
-        for _ in range(int(self.depth.max()).bit_length()):
-            stand_in = stand_in.take(stand_in)
-        return self.value.take(stand_in)
-
-
-@dataclass(frozen=True)
-class Limits:
-    """When a node may be split, and among how many features it chooses."""
-
-    max_depth: int
-    min_split_rows: float
-    min_leaf_rows: float
-    features_tried: int
-    min_gain: float = 0.0
-
-    def allow_split(self, n_rows: np.ndarray, depth: int) -> np.ndarray:
-        """Which nodes of a level are large and shallow enough."""
-        return (n_rows >= max(self.min_split_rows, 2 * self.min_leaf_rows)) & (depth < self.max_depth)
-
-
-@dataclass(frozen=True)
-class _Level:
-    """The nodes of one depth and the splits of those that are ``parents``.
-
-    The next level lists the smaller child of every parent and then, in the same order, the larger ones.
-    """
-
-    tree: np.ndarray
-    totals: np.ndarray
-    parents: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    right_is_smaller: np.ndarray
-
-
-class Grower:
-    """Grows several trees at once, level by level, on cells that each stand for all rows with the same bins.
-
-    *Totals* are arrays whose first axis holds a number of rows and the sum of their targets.
-    """
-
-    def __init__(self, bins: np.ndarray, widths: Sequence[int], rng: np.random.Generator) -> None:
-        """``bins`` is cells by features, and ``widths`` gives each feature's number of bins, at least two."""
-        first_slot = np.cumsum(widths) - widths
-        slot_feature = np.repeat(np.arange(len(widths)), widths)
-        slot_bin = np.arange(len(slot_feature)) - first_slot[slot_feature]
-        self.split_feature, self.split_bin = slot_feature[slot_bin > 0], slot_bin[slot_bin > 0] - 1
-        is_own_slot = slot_feature == self.split_feature[:, None]
-        self.slot_goes_left = (is_own_slot & (slot_bin <= self.split_bin[:, None])).astype(float)
-        self.cell_goes_right = np.ascontiguousarray((bins[:, self.split_feature] > self.split_bin).T)
-        self.cell_slots = np.ascontiguousarray(bins + first_slot)
-        self.feature_turns = rng.random((len(widths), _FEATURE_ORDERS)).argsort(axis=0).astype(np.uint8)
-        self.n_features, self.rng = len(widths), rng
-
-    def grow(self, cell_totals: np.ndarray, limits: Limits) -> Trees:
-        """Grow a tree on each line of ``cell_totals``, which are totals by tree and cell."""
-        node, cell = np.nonzero(cell_totals[0])
-        amounts, totals = cell_totals[:, node, cell], cell_totals.sum(axis=2)
-        tree = candidates = np.arange(totals.shape[1])
-        left = self._left_totals(len(tree), node, cell, amounts)
-        levels = []
-        while len(tree):
-            found, split = self._best_splits(left, totals[:, candidates], limits, len(levels))
-            parents, went_left = candidates[found], left[:, split, found]
-            right_is_smaller = 2 * went_left[0] > totals[0, parents]
-            feature, threshold = self.split_feature[split], self.split_bin[split]
-            levels.append(_Level(tree, totals, parents, feature, threshold, right_is_smaller))
-
-            # Cells in leaves are finished; the others move to the smaller or the larger child of their node.
-            parent_no = np.full(len(tree), -1)
-            parent_no[parents] = np.arange(len(parents))
-            node = parent_no.take(node)
-            if len(parents) < len(tree):
-                staying = np.flatnonzero(node >= 0)
-                node, cell, amounts = node.take(staying), cell.take(staying), amounts.take(staying, 1)
-            goes_right = self.cell_goes_right.take((split * len(self.cell_slots)).take(node) + cell)
-            in_larger = goes_right != right_is_smaller.take(node)
-
-            # Only the smaller child is summed up; the larger one is what remains of the parent.
-            smaller = np.where(right_is_smaller, totals[:, parents] - went_left, went_left)
-            tree, totals = np.tile(tree[parents], 2), np.hstack((smaller, totals[:, parents] - smaller))
-            summed = np.flatnonzero(~in_larger)
-            part = self._left_totals(len(parents), node.take(summed), cell.take(summed), amounts.take(summed, 1))
-            node += len(parents) * in_larger
-            has_several_cells = np.bincount(node, minlength=len(tree)) > 1
-            candidates = np.flatnonzero(has_several_cells & limits.allow_split(totals[0], len(levels)))
-            left = np.dstack((part, left.take(found, 2) - part)).take(candidates, 2)
-        return _assemble(levels)
-
-    def _left_totals(self, n_nodes: int, node: np.ndarray, cell: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        """The totals that would go left, by possible split and node."""
-        n_slots, n_features = self.slot_goes_left.shape[1], self.n_features
-        slots = self.cell_slots.take(cell, 0).ravel()
-        slots += (n_slots * node).repeat(n_features)
-        left = np.empty((2, len(self.split_feature), n_nodes))
-        for amount, by_split in zip(amounts, left):
-            by_slot = np.bincount(slots, amount.repeat(n_features), n_nodes * n_slots)
-            np.matmul(self.slot_goes_left, by_slot.reshape(n_nodes, n_slots).T, out=by_split)
-        return left
-
-    def _best_splits(self, left: np.ndarray, totals: np.ndarray, limits: Limits, depth: int) -> tuple[np.ndarray, ...]:
-        """The nodes that are worth splitting, and for each the split that lowers its variance most."""
-        (left_rows, left_sum), (n_rows, total) = left, totals
-        balance = left_rows * (n_rows - left_rows)
-        is_allowed = np.minimum(left_rows, n_rows - left_rows) >= limits.min_leaf_rows
-        if limits.features_tried < self.n_features:
-            # Features take turns in random order, beyond their number only until one of them varies in the node.
-            turn = self.feature_turns.take(self.rng.integers(_FEATURE_ORDERS, size=len(n_rows)), 1)[self.split_feature]
-            first_varying = (turn + (balance == 0) * np.uint8(self.n_features)).min(axis=0)
-            is_allowed &= turn <= np.maximum(first_varying, limits.features_tried - 1)
-        gain = np.square(left_sum - left_rows * (total / n_rows)) * is_allowed / np.maximum(balance, 1)
-        is_worthwhile = gain.max(axis=0) > max(limits.min_gain, _SMALLEST_GAIN)
-        found = np.flatnonzero(is_worthwhile & limits.allow_split(n_rows, depth))
-        return found, gain.argmax(axis=0)[found]
-
-
-def _assemble(levels: Sequence[_Level]) -> Trees:
-    sizes = [len(level.tree) for level in levels]
-    starts, n_nodes = np.cumsum([0, *sizes]), sum(sizes)
-    feature, threshold = np.zeros((2, n_nodes), int)
-    children = np.repeat(np.arange(n_nodes), 2).reshape(n_nodes, 2)
-    for level, start, next_start in zip(levels, starts, starts[1:]):
-        parents = start + level.parents
-        is_larger = np.column_stack((level.right_is_smaller, ~level.right_is_smaller))
-        children[parents] = next_start + np.arange(len(parents))[:, None] + len(parents) * is_larger
-        feature[parents], threshold[parents] = level.feature, level.threshold
-    n_rows, target_sum = np.hstack([level.totals for level in levels])
-    return Trees(
-        roots=np.arange(sizes[0]),
-        feature=feature,
-        threshold=threshold,
-        children=children,
-        n_rows=n_rows,
-        value=target_sum / n_rows,
-        depth=np.repeat(np.arange(len(levels)), sizes),
-        tree=np.concatenate([level.tree for level in levels]),
-    )

@@ -4,16 +4,15 @@ import random
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-import numpy as np
-
 from postlens.models.specs import Forest, ModelSpec
 from postlens.models.trainer import Trainer
 
 
-def compare_kinds(trainer: Trainer, kinds: Mapping[str, ModelSpec], features: Sequence[str]) -> dict[str, float]:
-    """Minus the cross-validated mean squared error of each kind of model."""
-    errors = trainer.cross_validate(list(kinds.values()), features)
-    return dict(zip(kinds, (-errors.mean(axis=1)).tolist()))
+def compare_kinds(
+    trainer: Trainer, kinds: Mapping[str, ModelSpec], features: Sequence[str], scoring: str
+) -> dict[str, float]:
+    """The score of each kind of model, averaged over the folds."""
+    return dict(zip(kinds, trainer.cross_validate(list(kinds.values()), features, scoring).mean(axis=1).tolist()))
 
 
 def whole_grid(grid: Mapping[str, Sequence]) -> list[Forest]:
@@ -27,9 +26,8 @@ def random_draws(grid: Mapping[str, Sequence], draws: int, seed: int) -> list[Fo
     return random.Random(seed).sample(forests, min(draws, len(forests)))
 
 
-def score_forests(trainer: Trainer, forests: Sequence[Forest], features: Sequence[str]) -> dict[Forest, float]:
-    """Each forest's R² on the log target, averaged over the folds. A fold with one target value scores 1 or 0."""
-    errors, variances = trainer.cross_validate(forests, features), trainer.fold_variances
-    is_imperfect = ~np.isclose(errors, 0)
-    unexplained = np.divide(errors, variances, out=is_imperfect.astype(float), where=~np.isclose(variances, 0))
-    return dict(zip(forests, (1 - unexplained).mean(axis=1).tolist()))
+def score_forests(
+    trainer: Trainer, forests: Sequence[Forest], features: Sequence[str], scoring: str
+) -> dict[Forest, float]:
+    """The score of each forest, averaged over the folds."""
+    return dict(zip(forests, trainer.cross_validate(forests, features, scoring).mean(axis=1).tolist()))

@@ -14,8 +14,8 @@ from postlens.functions.numbers import is_finite, sample_variance
 from postlens.operators.outliers import fences
 from postlens.operators.profiling import for_every_column, stack_values
 from postlens.operators.quantiles import group_quantiles
-from postlens.operators.relational import join_groups
-from postlens.sources.small import for_join, pin, side_table
+from postlens.operators.relational import join_groups, join_pinned
+from postlens.sources.small import pin
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Values within 1/64 of a bandwidth are merged at their mean, which moves a density curve by far less than 0.1%.
@@ -27,10 +27,10 @@ KERNEL_REACH = 39
 def box_stats(rows: DataFrame, column: str, keys: Sequence[str], **summaries: Column) -> DataFrame:
     """Per group: ``n``, exact quartiles, whiskers and the number of outliers, plus any named aggregates."""
     value, q1, q3 = F.col(column), F.col("q1"), F.col("q3")
-    quartiles = side_table(group_quantiles(rows, keys, column, QUARTILES))
+    quartiles = pin(group_quantiles(rows, keys, column, QUARTILES))
     is_inside = value.between(*fences(q1, q3))
     return (
-        join_groups(rows.where(is_finite(value)), quartiles, keys)
+        join_pinned(rows.where(is_finite(value)), quartiles, keys)
         .groupBy(*quartiles.columns)
         .agg(
             F.least(q1, F.min(F.when(is_inside, value))).alias("whisker_low"),
@@ -74,7 +74,7 @@ def histograms(rows: DataFrame, column: str, keys: Sequence[str], bins: int) ->
         )
     )
     position = F.least(F.floor(F.try_divide(bins * (value - low), high - low)), F.lit(bins - 1)).cast("int")
-    placed = join_groups(values, for_join(ranges), keys).withColumns({"bin_no": position, "n": F.lit(1)}).drop(column)
+    placed = join_pinned(values, ranges, keys).withColumns({"bin_no": position, "n": F.lit(1)}).drop(column)
     all_bins = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     width = (high - low) / bins
     return (
@@ -110,7 +110,7 @@ def density_curves(rows: DataFrame, column: str, keys: Sequence[str], points: in
     )
     grids = pin(grids.where(step > 0))
     slices = (
-        join_groups(values, for_join(grids), keys)
+        join_pinned(values, grids, keys)
         .groupBy(*grids.columns, F.floor((value - start) / bandwidth * SLICES_PER_BANDWIDTH))
         .agg(F.count("*").alias("n"), F.avg(value).alias("center"))
     )

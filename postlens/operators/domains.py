@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.relational import compute_once
-from postlens.sources.scratch import materialize
-from postlens.sources.small import fetch_if_small, for_join, pin
+from postlens.operators.relational import compute_once, join_pinned
+from postlens.sources.small import fetch_if_small, pin
 
 INLINE_VALUES = 2_000
 INLINE_CHARACTERS = 200_000
@@ -37,23 +36,24 @@ class InlineDomain:
 
 @dataclass(frozen=True)
 class TableDomain:
-    """Any number of values, in a table with the one column ``_member``. Rows are tested by joining it."""
+    """Any number of values, in a pinned table of ``_member`` and a true ``_is_member``. Rows are tested by joining it."""
 
     members: DataFrame
 
     def flag(self, rows: DataFrame, tests: Mapping[str, str]) -> DataFrame:
         """For each ``flag: column`` of ``tests``, add whether the column holds a member; false for null."""
         for flag, column in tests.items():
-            rows = rows.join(self.members.toDF(flag), F.col(column) == F.col(flag), "left")
-            rows = rows.withColumn(flag, F.col(flag).isNotNull())
+            rows = join_pinned(rows.withColumn("_member", F.col(column)), self.members, ["_member"], "left")
+            rows = rows.withColumn(flag, F.isnotnull("_is_member")).drop("_member", "_is_member")
         return rows
 
     def first_member(self, rows: DataFrame, name: str, candidates: Column) -> DataFrame:
         """Add ``name``: the leftmost member in the array ``candidates``, or null. Equal arrays are resolved once."""
         rows = rows.withColumn("_candidates", candidates)
         tried = rows.select("_candidates").distinct().select("*", F.posexplode("_candidates").alias("_at", "_member"))
-        hits = tried.join(self.members, "_member").groupBy("_candidates").agg(F.min_by("_member", "_at").alias(name))
-        return rows.join(materialize(hits), "_candidates", "left").drop("_candidates")
+        found = join_pinned(tried, self.members, ["_member"])
+        hits = pin(found.groupBy("_candidates").agg(F.min_by("_member", "_at").alias(name)))
+        return join_pinned(rows, hits, ["_candidates"], "left").drop("_candidates")
 
 
 Domain = InlineDomain | TableDomain
@@ -68,5 +68,5 @@ def domain_in(pinned: DataFrame, key: str) -> Domain:
     """The values of ``key``, a column without nulls or repeats in a table that :func:`pin` computed."""
     fetched = fetch_if_small(pinned.select(key), INLINE_VALUES)
     if fetched is None or sum(len(value) for (value,) in fetched) > INLINE_CHARACTERS:
-        return TableDomain(for_join(pinned).select(F.col(key).alias("_member")))
+        return TableDomain(pin(pinned.select(F.col(key).alias("_member"), F.lit(True).alias("_is_member"))))
     return InlineDomain(sorted(value for (value,) in fetched))

@@ -5,11 +5,12 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.numbers import finite, to_euros
+from postlens.functions.numbers import finite, to_log_scale
 from postlens.functions.skills import typed_skills
 from postlens.operators.profiling import stack_values
 from postlens.operators.relational import compute_once
-from postlens.operators.skills import mentions
+from postlens.operators.skills import mentions, with_parsed_skills
+from postlens.roles import Roles
 from postlens.schemas import CHOICE_COLUMNS, MODEL_INPUTS, SENIORITY_LEVELS, require_columns
 
 ESTIMATE_WORDING = "Estimated annual salary: € "
@@ -21,26 +22,38 @@ ANSWER_COLUMNS = ("accepted", "predicted_salary", "message")
 class Scorer(Protocol):
     """A model that takes cleaned postings: a published one, or a trained one with its preprocessing."""
 
+    roles: Roles
+
     def predict(self, postings: DataFrame) -> DataFrame:
-        """Add ``log_prediction``. ``skills`` may be list text or an array."""
+        """Add ``log_prediction`` and ``prediction``. ``skills`` may be list text or an array."""
 
     def importances(self) -> dict[str, float]:
         """How much each feature matters."""
 
 
-def with_estimate(postings: DataFrame, model: Scorer, name: str = "predicted_salary") -> DataFrame:
-    """Add ``log_prediction`` and, as ``name``, the same in whole euros."""
-    return model.predict(postings).withColumn(name, to_euros("log_prediction").try_cast("bigint"))
+def with_prediction(scored: DataFrame, on_log_scale: bool = True) -> DataFrame:
+    """Add ``prediction``, in unrounded euros, from the output that a model left in ``log_prediction``."""
+    output = F.col("log_prediction")
+    if on_log_scale:
+        return scored.withColumn("prediction", F.expm1(output))
+    return scored.withColumns({"prediction": output, "log_prediction": to_log_scale(output)})
+
+
+def with_estimate(postings: DataFrame, model: Scorer) -> DataFrame:
+    """Add the model's output and ``predicted_salary``, the same in whole euros, rounded half to even."""
+    return model.predict(postings).withColumn("predicted_salary", F.rint("prediction").try_cast("bigint"))
 
 
 def estimates_by_seniority(postings: DataFrame, model: Scorer) -> DataFrame:
     """Each posting's predicted pay at every seniority level, all else equal, and whether it never falls."""
-    salaries = [f"{level}_salary" for level in SENIORITY_LEVELS]
-    for level, salary in zip(SENIORITY_LEVELS, salaries):
-        at_level = postings.withColumn("seniority_level", F.lit(level))
-        postings = with_estimate(at_level, model, salary).drop("log_prediction")
-    is_ordered = F.array(*salaries) == F.sort_array(F.array(*salaries))
-    return postings.select("posting_id", *salaries, is_ordered.alias("is_ordered"))
+    variants = with_parsed_skills(postings).withColumn("seniority_level", F.explode(F.lit(list(SENIORITY_LEVELS))))
+    salaries = {
+        f"{level}_salary": F.max(F.when(F.col("seniority_level") == level, F.col("predicted_salary")))
+        for level in SENIORITY_LEVELS
+    }
+    by_posting = with_estimate(variants, model).groupBy("posting_id")
+    gathered = by_posting.agg(*(salary.alias(name) for name, salary in salaries.items()))
+    return gathered.withColumn("is_ordered", F.array(*salaries) == F.sort_array(F.array(*salaries)))
 
 
 def word_estimate(salary: Column) -> Column:

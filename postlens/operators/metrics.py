@@ -4,15 +4,16 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
+from pyspark import errors as spark_errors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.numbers import finite, is_finite, sample_variance, to_euros, varies
 from postlens.operators.distributions import histograms
 from postlens.operators.quantiles import group_quantiles
-from postlens.operators.relational import join_groups, with_rank
+from postlens.operators.relational import join_pinned, with_rank
 from postlens.session import in_parallel
-from postlens.sources.small import fetch, local_table, side_table
+from postlens.sources.small import fetch, local_table, pin
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,20 @@ MAX_RUNS = 100_000
 
 # A caller's metric: an aggregate, or a function from the cases to a table of ``run_name`` and one score column.
 Metric = Column | Callable[[DataFrame], DataFrame]
+# What a faulty metric raises. Failures of the cluster or of storage are none of these, and stop the job.
+METRIC_ERRORS = (
+    ArithmeticError,
+    AttributeError,
+    LookupError,
+    TypeError,
+    ValueError,
+    spark_errors.AnalysisException,
+    spark_errors.ArithmeticException,
+    spark_errors.ArrayIndexOutOfBoundsException,
+    spark_errors.IllegalArgumentException,
+    spark_errors.PythonException,
+    spark_errors.SparkRuntimeException,
+)
 
 
 def with_errors(cases: DataFrame) -> DataFrame:
@@ -37,10 +52,14 @@ def with_errors(cases: DataFrame) -> DataFrame:
     return cases.withColumns({"residual": residual, "absolute_error": F.abs(residual), "percentage_error": percentage})
 
 
+def mark_cases(rows: DataFrame) -> DataFrame:
+    """Add ``is_case``: whether both ``actual`` and ``predicted`` are finite."""
+    return rows.withColumn("is_case", (is_finite("actual") & is_finite("predicted")).eqNullSafe(True))
+
+
 def with_predicted(logged: DataFrame) -> DataFrame:
-    """Replace ``log_prediction`` by ``predicted`` euros, and add ``is_case``: whether both amounts are finite."""
-    predicted = logged.withColumn("predicted", to_euros(finite("log_prediction"))).drop("log_prediction")
-    return predicted.withColumn("is_case", (is_finite("actual") & is_finite("predicted")).eqNullSafe(True))
+    """Replace ``log_prediction`` by ``predicted`` euros, and mark the cases."""
+    return mark_cases(logged.withColumn("predicted", to_euros(finite("log_prediction"))).drop("log_prediction"))
 
 
 def distinct_entries(prediction_log: DataFrame, *segments: str) -> DataFrame:
@@ -142,10 +161,10 @@ def rank_runs(errors: DataFrame) -> DataFrame:
 
 def errors_by_segment(errors: DataFrame, segments: Sequence[str]) -> DataFrame:
     """Each run's errors by every column in ``segments``, and by the lowest, middle two and highest quarter of pay."""
-    quartiles = side_table(group_quantiles(errors, ["run_name"], "actual", {"q1": 0.25, "q3": 0.75}))
+    quartiles = pin(group_quantiles(errors, ["run_name"], "actual", {"q1": 0.25, "q3": 0.75}))
     actual = F.col("actual")
     band = F.when(actual <= F.col("q1"), "low").when(actual > F.col("q3"), "high").otherwise("middle")
-    banded = join_groups(errors, quartiles, ["run_name"]).withColumn("pay_band", band)
+    banded = join_pinned(errors, quartiles, ["run_name"]).withColumn("pay_band", band)
     kept = ["run_name", "residual", "absolute_error", "percentage_error"]
     stacked = banded.unpivot(kept, [*segments, "pay_band"], "dimension", "segment")
     return measure(stacked, ["run_name", "dimension", "segment"], ["n_cases", "mae", "rmse", "mape", "mean_residual"])
@@ -168,7 +187,7 @@ def _scores_by_run(errors: DataFrame, runs: list[str], name: str, metric: Metric
         scores = errors.groupBy("run_name").agg(metric) if isinstance(metric, Column) else metric(errors)
         scores = scores.toDF("run_name", "score").withColumn("score", finite(F.col("score").cast("double")))
         return dict(scores.take(len(runs)))
-    except Exception as error:
+    except METRIC_ERRORS as error:
         if len(runs) <= 1:
             log.warning("Metric %s raised an error: %s", name, str(error).partition("\n")[0])
             return {}

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from postlens.functions.postings import MULTI_LOCATION, headquarter_place, job_place, leading_town
 from postlens.functions.text import trim, words
 from postlens.operators.domains import Domain, domain_in
-from postlens.operators.relational import compute_once
+from postlens.operators.relational import compute_once, join_pinned
 from postlens.session import in_parallel
-from postlens.sources.small import for_join, pin
+from postlens.sources.small import pin
 
 UNRECOGNIZED = "Unrecognized"
 PLACE_COLUMNS = ("location", "headquarter")
@@ -31,9 +31,12 @@ class Gazetteer:
     def of(cls, place_countries: DataFrame, country_regions: DataFrame) -> Gazetteer:
         """Prepare the lookups. Of several entries for a place the last one counts, so a join never multiplies rows."""
         last_entries = place_countries.groupBy("place").agg(F.max_by("country", "entry_no").alias("country"))
-        lookups = (last_entries, country_regions.select("country", "region_name"))
+        lookups = (
+            last_entries.toDF("_entry", "_country"),
+            country_regions.select("country", "region_name").toDF("_country", "_region_name"),
+        )
         countries, regions = in_parallel(place_countries.sparkSession, [partial(pin, rows) for rows in lookups])
-        return cls(for_join(countries), for_join(regions), domain_in(countries, "place"))
+        return cls(countries, regions, domain_in(countries, "_entry"))
 
     def resolve(self, rows: DataFrame, place: Column, name: str) -> DataFrame:
         """Set the column ``name`` to a struct of ``place``, ``country`` and ``region_name``.
@@ -48,12 +51,9 @@ class Gazetteer:
         without_entry = F.when(is_multiple, MULTI_LOCATION).when(~is_multiple, UNRECOGNIZED)
 
         rows = compute_once(compute_once(rows, {"_place": place}), {"_text": unbracketed})
-        resolved = (
-            self.places.first_member(rows, "_entry", candidates)
-            .join(self.countries.toDF("_entry", "_country"), "_entry", "left")
-            .withColumn("_country", F.coalesce("_country", without_entry))
-            .join(self.regions.toDF("_country", "_region_name"), "_country", "left")
-        )
+        entered = join_pinned(self.places.first_member(rows, "_entry", candidates), self.countries, ["_entry"], "left")
+        in_country = entered.withColumn("_country", F.coalesce("_country", without_entry))
+        resolved = join_pinned(in_country, self.regions, ["_country"], "left")
         parts = (F.col(f"_{part}").alias(part) for part in ("place", "country", "region_name"))
         return resolved.withColumn(name, F.struct(*parts)).drop("_place", "_text", "_entry", "_country", "_region_name")
 

@@ -1,12 +1,13 @@
 """Learning the encoding of postings from a training set, and applying it to any other.
 
-An encoded posting has ``size_scaled``, ``seniority_rank`` and ``active_features``, the names of its indicators that
+An encoded posting has its scaled numbers, ``seniority_rank`` and ``active_features``, the names of its indicators that
 are 1. That form stays narrow however many categories there are, and applying it is a plain projection.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,49 +20,50 @@ from postlens.operators.domains import Domain, InlineDomain, domain_in
 from postlens.operators.quantiles import table_quantiles
 from postlens.operators.relational import with_rank
 from postlens.operators.skills import VOCABULARY_SIZE, most_mentioned, skills_of
-from postlens.schemas import MODEL_INPUTS, ONE_HOT_COLUMNS, require_columns
+from postlens.roles import MODE_FILLED_COLUMNS, SKILL_PREFIX, Roles, number_column
+from postlens.schemas import require_columns
 from postlens.session import in_parallel
+from postlens.sources.files import path_in, read_json, write_json
 from postlens.sources.small import fetch, local_table, pin
 from postlens.sources.tables import read_parquet, table_path, write_table
 
-MODE_FILLED_COLUMNS = ("seniority_level", "status", "ownership")
-# The features that are numbers, and the columns of an encoded posting that hold them.
-NUMERIC_FEATURES = {"company_size": "size_scaled", "seniority_level": "seniority_rank"}
-ENCODED_COLUMNS = (*NUMERIC_FEATURES.values(), "active_features")
 MISSING_CATEGORY = "nan"
 POOLED_SKILL = "other"
-SKILL_PREFIX = "skill_"
 MAX_MODEL_FEATURES = 1_000_000
 STATE_TABLE = "preprocessor"
 STATE_COLUMNS = "kind string, name string, text_value string, number_value double"
+ROLES_FILE = "column_roles.json"
 
 
 @dataclass(frozen=True)
 class Imputer:
-    """Fills gaps with the training set's most frequent texts and its median company size."""
+    """Fills gaps with the training set's most frequent texts and its median numbers."""
 
     modes: dict[str, str | None]
-    median_size: float | None
+    medians: dict[str, float | None]
 
     @classmethod
     def fit(cls, training: DataFrame) -> Imputer:
-        """Learn the fill values. A column without any value gets None and keeps its gaps."""
-        median = partial(table_quantiles, training, "company_size", [0.5])
-        modes, (median_size,) = in_parallel(training.sparkSession, [partial(learn_modes, training), median])
-        return cls(modes, median_size)
+        """Learn the fill values of the usual columns. A column without any value gets None and keeps its gaps."""
+        return cls(*in_parallel(training.sparkSession, [partial(learn, training) for learn in (learn_modes, learn_medians)]))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace null texts and sizes that are not finite."""
-        size = F.coalesce(finite("company_size"), F.lit(self.median_size))
-        return fill_texts(rows, self.modes).withColumn("company_size", size)
+        """Replace null texts and numbers that are not finite."""
+        numbers = {name: F.coalesce(finite(name), F.lit(median)) for name, median in self.medians.items()}
+        return fill_texts(rows, self.modes).withColumns(numbers)
 
 
-def learn_modes(training: DataFrame) -> dict[str, str | None]:
-    """The most frequent value of each text column that is filled; the smallest on ties."""
-    values = training.unpivot([], list(MODE_FILLED_COLUMNS), "name", "value").where(F.col("value").isNotNull())
+def learn_modes(training: DataFrame, columns: Sequence[str] = MODE_FILLED_COLUMNS) -> dict[str, str | None]:
+    """The most frequent value of each text column; the smallest on ties."""
+    values = training.unpivot([], list(columns), "name", "value").where(F.col("value").isNotNull())
     counts = values.groupBy("name", "value").count()
     modes = counts.groupBy("name").agg(F.min_by("value", F.struct(-F.col("count"), "value")))
-    return dict.fromkeys(MODE_FILLED_COLUMNS) | dict(modes.take(len(MODE_FILLED_COLUMNS)))
+    return dict.fromkeys(columns) | dict(modes.take(len(columns)))
+
+
+def learn_medians(training: DataFrame, columns: Sequence[str] = Roles.numeric) -> dict[str, float | None]:
+    """The median of each numeric column's finite values."""
+    return {name: table_quantiles(training, name, [0.5])[0] for name in columns}
 
 
 def fill_texts(rows: DataFrame, modes: dict[str, str | None]) -> DataFrame:
@@ -71,23 +73,32 @@ def fill_texts(rows: DataFrame, modes: dict[str, str | None]) -> DataFrame:
 
 @dataclass(frozen=True)
 class NumberEncoder:
-    """Standardises company size and ranks seniority."""
+    """Standardises the numeric columns, each by its (center, spread), and ranks seniority."""
 
-    center: float | None
-    spread: float | None
+    scales: dict[str, tuple[float | None, float | None]]
 
     @classmethod
-    def fit(cls, filled: DataFrame) -> NumberEncoder:
-        """Learn the mean and population standard deviation of the size. A constant size is only centred."""
-        size_varies = varies("company_size")
-        center = F.when(size_varies, F.avg("company_size")).otherwise(F.min("company_size"))
-        spread = F.when(size_varies, F.stddev_pop("company_size")).when(~size_varies, 1.0)
-        return cls(*filled.agg(center, spread).first())
+    def fit(cls, filled: DataFrame, columns: Sequence[str] = Roles.numeric) -> NumberEncoder:
+        """Learn each column's mean and population standard deviation. A constant column is only centred."""
+
+        def scale(name: str) -> Column:
+            center = F.when(varies(name), F.avg(name)).otherwise(F.min(name))
+            return F.array(center, F.when(varies(name), F.stddev_pop(name)).when(~varies(name), 1.0))
+
+        return cls(dict(zip(columns, map(tuple, filled.agg(*map(scale, columns)).first() if columns else ()))))
 
     def transform(self, filled: DataFrame) -> DataFrame:
-        """Add ``size_scaled`` and ``seniority_rank``."""
-        scaled = (F.col("company_size") - F.lit(self.center)) / F.lit(self.spread)
-        return filled.withColumns({"size_scaled": scaled, "seniority_rank": seniority_rank(F.col("seniority_level"))})
+        """Add the scaled columns, such as ``size_scaled``, and ``seniority_rank``."""
+        scaled = {
+            number_column(name): (F.col(name) - F.lit(center)) / F.lit(spread)
+            for name, (center, spread) in self.scales.items()
+        }
+        return filled.withColumns({**scaled, "seniority_rank": seniority_rank(F.col("seniority_level"))})
+
+
+def _scale_names(column: str) -> list[str]:
+    """What the state calls a column's center and spread; those of the company size go by these words alone."""
+    return [part if column == "company_size" else f"{column}_{part}" for part in ("center", "spread")]
 
 
 def _category_order() -> list[Column]:
@@ -102,22 +113,27 @@ class CategoryEncoder:
     ``categories`` has ``source_column``, ``category`` and ``is_baseline``. It stays a table, as nothing bounds it.
     """
 
+    columns: tuple[str, ...]
     categories: DataFrame
 
     @classmethod
-    def fit(cls, filled: DataFrame) -> CategoryEncoder:
-        """Learn the categories of all five columns in one pass."""
-        values = filled.unpivot([], list(ONE_HOT_COLUMNS), "source_column", "category")
+    def fit(cls, filled: DataFrame, columns: Sequence[str] = Roles.categorical) -> CategoryEncoder:
+        """Learn the categories of all ``columns`` in one pass."""
+        texts = F.array(*(F.col(name).cast("string") for name in columns)).cast("array<string>")
+        named = F.map_from_arrays(F.lit(list(columns)).cast("array<string>"), texts)
+        values = filled.select(F.explode(named).alias("source_column", "category"))
         seen = values.fillna(MISSING_CATEGORY, "category").distinct()
         first = F.min_by("category", F.struct(*_category_order())).alias("baseline")
         one_per_column = seen.groupBy("source_column").agg(first)
         marked = seen.join(F.broadcast(one_per_column), "source_column")
-        return cls(pin(marked.selectExpr("source_column", "category", "category = baseline AS is_baseline")))
+        categories = marked.selectExpr("source_column", "category", "category = baseline AS is_baseline")
+        return cls(tuple(columns), pin(categories))
 
     @cached_property
     def features(self) -> DataFrame:
         """The indicators. Each ``feature`` comes after the columns that give its order in a model."""
-        column_no = F.array_position(F.lit(list(ONE_HOT_COLUMNS)), F.col("source_column")).alias("column_no")
+        columns = F.lit(list(self.columns)).cast("array<string>")
+        column_no = F.array_position(columns, F.col("source_column")).alias("column_no")
         feature = F.concat_ws("_", "source_column", "category").alias("feature")
         return pin(self.categories.where("NOT is_baseline").select(column_no, *_category_order(), feature))
 
@@ -127,14 +143,12 @@ class CategoryEncoder:
 
     def transform(self, filled: DataFrame) -> DataFrame:
         """Add the array ``category_features``. Baselines and unseen categories leave no entry in it."""
-        names = {
-            f"_feature_{column}": F.concat(F.lit(f"{column}_"), F.coalesce(column, F.lit(MISSING_CATEGORY)))
-            for column in ONE_HOT_COLUMNS
-        }
+        texts = {column: F.coalesce(F.col(column).cast("string"), F.lit(MISSING_CATEGORY)) for column in self.columns}
+        names = {f"_feature_{column}": F.concat(F.lit(f"{column}_"), text) for column, text in texts.items()}
         tests = {f"_is_known{name}": name for name in names}
         active = F.array_compact(F.array(*(F.when(F.col(flag), F.col(name)) for flag, name in tests.items())))
         flagged = self._known.flag(filled.withColumns(names), tests)
-        return flagged.withColumn("category_features", active).drop(*names, *tests)
+        return flagged.withColumn("category_features", active.cast("array<string>")).drop(*names, *tests)
 
 
 @dataclass(frozen=True)
@@ -167,90 +181,106 @@ class SkillEncoder:
 class Preprocessor:
     """All that is learned from a training set in order to encode postings."""
 
+    roles: Roles
     imputer: Imputer
     numbers: NumberEncoder
     categories: CategoryEncoder
     skills: SkillEncoder
 
     @classmethod
-    def fit(cls, training: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> Preprocessor:
+    def fit(cls, training: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, roles: Roles = Roles()) -> Preprocessor:
         """Learn from all rows of ``training``, labelled or not. Each part reads only the columns it needs."""
-        require_columns(training, MODEL_INPUTS, "the training set")
+        require_columns(training, roles.inputs, "the training set")
 
         def fit_texts() -> tuple[dict[str, str | None], CategoryEncoder]:
-            modes = learn_modes(training)
-            return modes, CategoryEncoder.fit(fill_texts(training, modes))
+            modes = learn_modes(training, roles.mode_filled)
+            return modes, CategoryEncoder.fit(fill_texts(training, modes), roles.categorical)
 
-        def fit_size() -> tuple[float | None, NumberEncoder]:
-            (median,) = table_quantiles(training, "company_size", [0.5])
-            return median, NumberEncoder.fit(Imputer({}, median).transform(training))
+        def fit_numbers() -> tuple[dict[str, float | None], NumberEncoder]:
+            medians = learn_medians(training, roles.numeric)
+            return medians, NumberEncoder.fit(Imputer({}, medians).transform(training), roles.numeric)
 
-        (modes, categories), (median, numbers), skills = in_parallel(
-            training.sparkSession, [fit_texts, fit_size, partial(SkillEncoder.fit, training, vocabulary_size)]
+        (modes, categories), (medians, numbers), skills = in_parallel(
+            training.sparkSession, [fit_texts, fit_numbers, partial(SkillEncoder.fit, training, vocabulary_size)]
         )
-        return cls(Imputer(modes, median), numbers, categories, skills)
+        return cls(roles, Imputer(modes, medians), numbers, categories, skills)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Fill the gaps of ``rows`` and add the encoded columns. Each row depends on itself and the state alone."""
-        require_columns(rows, MODEL_INPUTS)
+        require_columns(rows, self.roles.inputs)
         for step in (self.imputer, self.numbers, self.categories, self.skills):
             rows = step.transform(rows)
         active = F.sort_array(F.concat("category_features", "skill_features"))
         return rows.withColumn("active_features", active).drop("category_features", "skill_features")
 
     def feature_names(self) -> list[str]:
-        """All features in model order: the two numbers, the categories, then the skills."""
+        """All features in model order: the numbers, the categories, then the skills."""
         categories = fetch(self.categories.features, MAX_MODEL_FEATURES, "features for one model")
-        return [*NUMERIC_FEATURES, *(row.feature for row in sorted(categories)), *self.skills.features]
+        return [*self.roles.numeric_features, *(row.feature for row in sorted(categories)), *self.skills.features]
 
     def state(self) -> DataFrame:
         """The state as one table: a row for each fill value, scaling number, baseline and feature position."""
         categories, features = self.categories.categories, self.categories.features
-        first_skill = len(NUMERIC_FEATURES) + features.count()
+        numeric = self.roles.numeric_features
+        first_skill = len(numeric) + features.count()
+        scales = (pair for name, scale in self.numbers.scales.items() for pair in zip(_scale_names(name), scale))
         settings = [
             *(("fill", name, mode, None) for name, mode in self.imputer.modes.items()),
-            ("fill", "company_size", None, self.imputer.median_size),
-            ("scale", "center", None, self.numbers.center),
-            ("scale", "spread", None, self.numbers.spread),
-            *(("feature", name, None, float(at)) for at, name in enumerate(NUMERIC_FEATURES)),
+            *(("fill", name, None, median) for name, median in self.imputer.medians.items()),
+            *(("scale", name, None, value) for name, value in scales),
+            *(("feature", name, None, float(at)) for at, name in enumerate(numeric)),
             *(("feature", name, None, float(at)) for at, name in enumerate(self.skills.features, first_skill)),
         ]
         baselines = categories.where("is_baseline").selectExpr("'baseline'", "source_column", "category", "NULL")
         indicators = with_rank(features, "rank", features.columns).selectExpr(
-            "'feature'", "feature", "NULL", f"double(rank + {len(NUMERIC_FEATURES) - 1})"
+            "'feature'", "feature", "NULL", f"double(rank + {len(numeric) - 1})"
         )
         return local_table(categories.sparkSession, settings, STATE_COLUMNS).union(baselines).union(indicators)
 
     @classmethod
-    def from_state(cls, state: DataFrame) -> Preprocessor:
-        """Rebuild a preprocessor from the table that :meth:`state` gives."""
+    def from_state(cls, state: DataFrame, roles: Roles) -> Preprocessor:
+        """Rebuild a preprocessor from its roles and the table that :meth:`state` gives."""
         kind, name = F.col("kind"), F.col("name")
-        source_column = F.substring_index(name, "_", 1)
-        is_category = kind.isin("baseline", "feature") & source_column.isin(*ONE_HOT_COLUMNS)
+        owners = (F.when((name == column) | name.startswith(f"{column}_"), column) for column in roles.categorical)
+        source_column = F.coalesce(*owners, F.lit(None).cast("string"))
+        is_category = kind.isin("baseline", "feature") & source_column.isNotNull()
         categories = state.where(is_category).select(
             source_column.alias("source_column"),
-            F.coalesce("text_value", F.get(F.split(name, "_", 2), 1)).alias("category"),
+            F.coalesce("text_value", F.substr(name, F.length(source_column) + 2)).alias("category"),
             (kind == "baseline").alias("is_baseline"),
         )
         settings = {(row.kind, row.name): row for row in fetch(state.where(~is_category), MAX_MODEL_FEATURES, "skills")}
-        modes = {column: settings["fill", column].text_value for column in MODE_FILLED_COLUMNS}
+        modes = {column: settings["fill", column].text_value for column in roles.mode_filled}
+        medians = {column: settings["fill", column].number_value for column in roles.numeric}
+        scales = {
+            column: tuple(settings["scale", part].number_value for part in _scale_names(column))
+            for column in roles.numeric
+        }
         skills = (name.removeprefix(SKILL_PREFIX) for _, name in settings if name.startswith(SKILL_PREFIX))
         return cls(
-            Imputer(modes, settings["fill", "company_size"].number_value),
-            NumberEncoder(settings["scale", "center"].number_value, settings["scale", "spread"].number_value),
-            CategoryEncoder(pin(categories)),
+            roles,
+            Imputer(modes, medians),
+            NumberEncoder(scales),
+            CategoryEncoder(roles.categorical, pin(categories)),
             SkillEncoder(tuple(sorted(skills))),
         )
 
 
 def save_preprocessor(preprocessor: Preprocessor | None, folder: str) -> DataFrame:
-    """Write the state into the artifact ``folder`` and return it as read back."""
+    """Write the roles and the state into the artifact ``folder`` and return the state as read back."""
     if preprocessor is None:
         raise ValueError("Refusing to save preprocessing state that was never fitted")
-    return write_table(preprocessor.state().hint("rebalance"), folder, STATE_TABLE)
+    state = preprocessor.state()
+    write_json(state.sparkSession, path_in(folder, ROLES_FILE), asdict(preprocessor.roles))
+    return write_table(state.hint("rebalance"), folder, STATE_TABLE)
+
+
+def load_roles(spark: SparkSession, folder: str) -> Roles:
+    """The roles with which the state in the artifact ``folder`` was learned."""
+    return Roles.of(**read_json(spark, path_in(folder, ROLES_FILE), "column roles"))
 
 
 def load_preprocessor(spark: SparkSession, folder: str) -> Preprocessor:
     """Read the state from the artifact ``folder``."""
-    path = table_path(folder, STATE_TABLE)
-    return Preprocessor.from_state(read_parquet(spark, path, StructType.fromDDL(STATE_COLUMNS), "preprocessing state"))
+    state = read_parquet(spark, table_path(folder, STATE_TABLE), StructType.fromDDL(STATE_COLUMNS), "preprocessing state")
+    return Preprocessor.from_state(state, load_roles(spark, folder))

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.numbers import is_finite
-from postlens.operators.relational import join_groups
-from postlens.sources.small import for_join, pin
+from postlens.operators.relational import join_pinned
+from postlens.sources.small import pin
 
 # The first histogram has bands of equal ratio. All doubles together span 65,537 of them.
 BANDS_PER_DOUBLING = 32
@@ -116,7 +116,7 @@ def group_values_at(rows: DataFrame, keys: Sequence[str], value: Column, ranks:
         return parts.withColumn("_start", F.col("_start") + earlier).where(" OR ".join(holds.values()))
 
     def divide(buckets: DataFrame, part: str) -> DataFrame:
-        inside = join_groups(values, for_join(buckets), [*keys, "_band"]).where("_value BETWEEN _low AND _high")
+        inside = join_pinned(values, buckets, [*keys, "_band"]).where("_value BETWEEN _low AND _high")
         return wanted(inside.groupBy(*bucket, F.expr(part).alias("_part")).agg(*_extent()).drop("_part"), bucket)
 
     bands = values.groupBy(*keys, "_band").agg(*_extent())

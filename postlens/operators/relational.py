@@ -58,6 +58,19 @@ def join_salted(
     return _join_on_salt(salted, wanted, keys, how)
 
 
+def join_pinned(rows: DataFrame, pinned: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`join_groups` with what ``pin`` computed: by broadcast if that was found small, and otherwise salted.
+
+    The salts in use are written down, so that a chain of such joins does not double its plan at every step. A stream
+    cannot be looked through beforehand; there the size of a batch bounds what one key can bring to a task.
+    """
+    if pinned.isLocal() or rows.isStreaming:
+        return join_groups(rows, F.broadcast(pinned) if pinned.isLocal() else pinned, keys, how)
+    salted = _salted(rows, rows.columns)
+    wanted = materialize(join_groups(salted.groupBy(*keys).agg(_salts_in_use()), pinned, keys))
+    return _join_on_salt(salted, wanted.hint("merge"), keys, how)
+
+
 def with_summary(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from postlens.functions.numbers import shuffle_key
 from postlens.operators.quantiles import group_values_at, table_values_at
-from postlens.operators.relational import join_groups
-from postlens.sources.small import side_table
+from postlens.operators.relational import join_pinned
+from postlens.sources.small import pin
 
 PLOT_POINTS = 1_000
 PLOT_SEED = 42
@@ -53,5 +53,5 @@ def sample_per_group(
 ) -> DataFrame:
     """:func:`sample` within every group."""
     order = shuffle_key("sample", seed, key)
-    cuts = side_table(group_values_at(rows, groups, order, {"_cut": f"least(n, {size}) - 1"}).drop("n"))
-    return join_groups(rows, cuts, groups).where(order <= F.col("_cut")).drop("_cut")
+    cuts = pin(group_values_at(rows, groups, order, {"_cut": f"least(n, {size}) - 1"}).drop("n"))
+    return join_pinned(rows, cuts, groups).where(order <= F.col("_cut")).drop("_cut")

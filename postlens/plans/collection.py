@@ -5,10 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.descriptions import likely_industry, required_years
+from postlens.functions.descriptions import required_years
 from postlens.functions.skills import as_skill_list
 from postlens.operators import crawls, pages
 from postlens.operators.crawls import LINK_KEY, PAGE_LIMIT
+from postlens.operators.industries import IndustryTerms, profile_industries, with_industry
 from postlens.operators.pages import DEFAULT_LAYOUT, FETCH_ORDER, BoardLayout
 from postlens.operators.relational import newest
 from postlens.operators.skills import most_mentioned, with_found_skills
@@ -67,17 +68,20 @@ def run_collection(
     return postings
 
 
-def run_enrichment(job_pages: DataFrame, postings: DataFrame, output: str) -> DataFrame:
+def run_enrichment(
+    job_pages: DataFrame, postings: DataFrame, profiles: DataFrame, terms: IndustryTerms, output: str
+) -> DataFrame:
     """Write ``raw_postings``, the input of cleaning, from the newest usable fetch of every job, and return it.
 
-    Pages state neither an industry nor a list of skills, so both are read from the descriptions. The skills looked for
-    are those that the cleaned ``postings`` mention most. A posting's id is that of its fetch.
+    Pages state neither an industry nor a list of skills. The industry is told from the company's ``profiles`` and its
+    description. Skills are read from the job's description; those looked for are the ones that the cleaned
+    ``postings`` mention most. A posting's id is that of its fetch.
     """
     stated = [name for name in COLLECTED_FIELDS if name not in DERIVED_FIELDS]
     jobs = crawls.newest_usable(pages.read_job_pages(job_pages, whole_words=True), ["url"], stated)
     found = with_found_skills(pages.with_standard_seniority(jobs), "job_description", list(most_mentioned(postings)))
-    industry = likely_industry(F.col("company_description"), F.col("job_description"))
-    enriched = found.withColumns({"industry": industry, "skills": as_skill_list(F.col("skills"))})
+    listed = materialize(found.withColumn("skills", as_skill_list(F.col("skills"))).drop("job_description"))
+    enriched = with_industry(listed, profiles, terms)
     return write_table(enriched.select(F.col("page_id").alias("posting_id"), *RAW_COLUMNS), output, "raw_postings")
 
 
@@ -150,17 +154,28 @@ def extract_description_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("page_id", "skills").distinct().withColumn("n_skills", F.size("skills"))
 
 
+def load_company_knowledge(spark: SparkSession, folder: str) -> tuple[DataFrame, IndustryTerms]:
+    """The tables ``company_profiles`` and ``industry_terms`` in ``folder``."""
+    return load(spark, folder, "company_profiles"), IndustryTerms(load(spark, folder, "industry_terms"))
+
+
+def company_industries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The industry that each company's newest profile points to, and how many mentions of terms say so."""
+    return profile_industries(*load_company_knowledge(spark, data_dir))
+
+
 def derive_industry_experience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The industry that each usable page's descriptions point to and the experience they ask for, if any."""
-    company, job = F.col("company_description"), F.col("job_description")
+    """The industry of each usable page's company and the experience that the job asks for; null without evidence."""
+    years = required_years(F.col("job_description")).alias("min_years")
     usable = _fetches(spark, data_dir).where("usable")
-    derived = usable.select(
-        "page_id", *LINK_KEY, likely_industry(company, job).alias("industry"), required_years(job).alias("min_years")
-    )
-    return derived.distinct().withColumn("experience", F.concat("min_years", F.lit("+ years")))
+    jobs = materialize(usable.select("page_id", *LINK_KEY, "company", "company_description", years).distinct())
+    derived = with_industry(jobs, *load_company_knowledge(spark, data_dir))
+    experience = F.concat("min_years", F.lit("+ years")).alias("experience")
+    return derived.select("page_id", *LINK_KEY, "industry", "min_years", experience)
 
 
 def enrich_crawled_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crawled job as a raw posting that is ready for cleaning, with its industry, skills and standard level."""
     job_pages, postings = (load(spark, data_dir, name, spread=True) for name in ("job_pages", "postings"))
-    return run_enrichment(job_pages, postings, output_folder(spark, "enrichment"))
+    profiles, terms = load_company_knowledge(spark, data_dir)
+    return run_enrichment(job_pages, postings, profiles, terms, output_folder(spark, "enrichment"))

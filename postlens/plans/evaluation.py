@@ -1,15 +1,16 @@
 """Evaluation: judging a model on a test set, and earlier model runs from their prediction log."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.text import as_file_name
 from postlens.models.published import PublishedModel
-from postlens.models.trainer import Model
+from postlens.models.specs import ModelSpec
 from postlens.operators import metrics, sampling
 from postlens.operators.estimates import Scorer
 from postlens.operators.preprocessing import Imputer
@@ -26,32 +27,44 @@ REPORT_FILE = "evaluation_report.txt"
 
 @dataclass(frozen=True)
 class Evaluation:
-    """The errors of every case, and a one-row ``summary`` with all metrics, ``n_skipped``, the grades and a report."""
+    """The errors of every case, and a one-row ``summary`` with all metrics, ``n_skipped``, the grades and a report.
+
+    ``custom`` has a row (metric, score, failed) for each metric that the caller supplied, if any.
+    """
 
     errors: DataFrame
     summary: DataFrame
+    custom: DataFrame | None
 
 
 def run_evaluation(
-    test_set: DataFrame, model: Scorer | Model, output: str, save: bool = True, prefix: str | None = None
+    test_set: DataFrame,
+    model: Scorer,
+    output: str,
+    save: bool = True,
+    prefix: str | None = None,
+    custom: Mapping[str, metrics.Metric] | None = None,
 ) -> Evaluation:
     """Score a test set once and measure the errors of its rows with a finite ``mean_salary``.
 
-    With ``save``, writes the errors, the metrics, a text report, the data of the error charts and the most important
-    features, each with ``prefix`` before its name.
+    With ``save``, writes the errors, the standard and the ``custom`` metrics, a text report, the data of the error
+    charts and the most important features, each with ``prefix`` before its name.
     """
-    spark = test_set.sparkSession
-    scored = model.predict(test_set).select("posting_id", F.col("mean_salary").alias("actual"), "log_prediction")
-    rows = materialize(metrics.with_predicted(scored))
+    if model is None or isinstance(model, ModelSpec):
+        raise ValueError("Refusing to evaluate a model that was never fitted")
+    spark, title = test_set.sparkSession, F.lit(prefix or "the model")
+    amounts = F.col("mean_salary").alias("actual"), F.rint("prediction").alias("predicted")
+    rows = materialize(metrics.mark_cases(model.predict(test_set).select("posting_id", *amounts)))
     errors = metrics.with_errors(rows.where("is_case").drop("is_case"))
     measured = metrics.measure(errors)
-    extras = {"n_skipped": rows.count() - F.col("n_cases"), "report": metrics.report_text(F.lit(prefix or "the model"))}
+    extras = {"n_skipped": rows.count() - F.col("n_cases"), "report": metrics.report_text(title)}
     graded = metrics.with_grades(measured).withColumns(extras)
     figures = graded.first()
     if figures.n_cases == 0:
         raise ValueError("The test set has no rows with a known salary")
     log.info("%s", figures.report)
     summary = local_table(spark, [figures], graded.schema)
+    scores = metrics.score_custom(errors.withColumn("run_name", title), custom).drop("run_name") if custom else None
 
     if save:
         importances = metrics.ranked_importances(spark, model.importances())
@@ -61,19 +74,20 @@ def run_evaluation(
             "error_histograms": metrics.error_histograms(errors),
             "error_scatter": sampling.sample(errors),
             "top_features": importances.where(F.col("importance_rank") <= metrics.TOP_FEATURES),
+            **({"custom_metrics": scores} if custom else {}),
         }
         in_parallel(spark, [partial(write_table, table, output, name, prefix) for name, table in tables.items()])
         write_text(spark, path_in(output, REPORT_FILE, prefix), figures.report)
-    return Evaluation(errors, summary)
+    return Evaluation(errors, summary, scores)
 
 
 def run_error_export(prediction_log: DataFrame, output: str) -> tuple[DataFrame, int]:
     """Write ``prediction_errors`` with a folder for each run. Returns it, and how many entries were left out."""
-    entries = metrics.with_predicted(metrics.distinct_entries(prediction_log))
-    cases = entries.where("is_case").drop("is_case")
-    errors = metrics.with_errors(cases).withColumn("run", as_file_name(F.col("run_name")))
-    write = partial(write_table, errors, output, "prediction_errors", partition_by=["run"])
-    written, n_left_out = in_parallel(prediction_log.sparkSession, [write, entries.where("NOT is_case").count])
+    entries, left_out = metrics.with_predicted(metrics.distinct_entries(prediction_log)), Observation()
+    counted = materialize(entries.observe(left_out, F.count_if(~F.col("is_case")).alias("n")))
+    errors = metrics.with_errors(counted.where("is_case").drop("is_case"))
+    named = errors.withColumn("run", as_file_name(F.col("run_name")))
+    written, n_left_out = write_table(named, output, "prediction_errors", partition_by=["run"]), left_out.get["n"]
     log.info("Left out %d entries without a finite pay and prediction", n_left_out)
     return written.drop("run"), n_left_out
 
@@ -123,7 +137,7 @@ def grade_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged run's residuals and percentage errors in 30 bins."""
-    return metrics.error_histograms(_errors(spark, data_dir), ["run_name"])
+    return metrics.error_histograms(materialize(_errors(spark, data_dir)), ["run_name"])
 
 
 def error_scatter(spark: SparkSession, data_dir: str) -> DataFrame:

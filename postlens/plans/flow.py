@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.config import Settings, load_settings
-from postlens.models.artifacts import Artifacts
+from postlens.models.artifacts import Artifacts, Bundle
 from postlens.models.trainer import Trainer
 from postlens.operators.preprocessing import load_preprocessor
 from postlens.operators.quantiles import table_quantiles
@@ -44,8 +44,9 @@ def load_trainer(spark: SparkSession, prepared: str, settings: Settings) -> Trai
 def _evaluate(spark: SparkSession, prepared: str, trained: str, output: str) -> None:
     """Evaluate the saved model on the saved test set, against always predicting the training set's median pay."""
     train, test = (load_encoded(spark, prepared, split) for split in SPLITS)
-    _, model = Artifacts(spark, artifact_folder(trained)).model()
-    evaluation = run_evaluation(test, model, path_in(output, "evaluation"))
+    name, model = Artifacts(spark, artifact_folder(trained)).model()
+    bundle = Bundle(name, load_preprocessor(spark, artifact_folder(prepared)), model)
+    evaluation = run_evaluation(test, bundle, path_in(output, "evaluation"))
     (median,) = table_quantiles(train, "mean_salary", [0.5])
     (baseline_mae,) = evaluation.errors.agg(F.avg(F.abs(F.col("actual") - median))).first()
     summary = evaluation.summary.select(
@@ -60,7 +61,8 @@ def _evaluate(spark: SparkSession, prepared: str, trained: str, output: str) ->
 
 def _fingerprint(stage: str, settings: Settings, tune: bool, model_name: str) -> str:
     """A digest of the settings on which the outputs of ``stage`` depend."""
-    relevant = (settings.seed, settings.preparation) if stage == "prepare" else (settings, tune, model_name)
+    for_preparation = (settings.seed, settings.preparation, settings.columns)
+    relevant = for_preparation if stage == "prepare" else (settings, tune, model_name)
     return hashlib.sha256(repr(relevant).encode()).hexdigest()
 
 
@@ -74,16 +76,17 @@ def run_stages(
     tune: bool = False,
     save: bool = True,
     resume: bool = False,
-    model_name: str = "forest",
+    model_name: str | None = None,
 ) -> DataFrame | None:
     """Run the chosen ``stages`` and return a one-row summary of the metrics if evaluation is among them.
 
     A stage that is left out must have finished earlier if a later one needs it; ``postings`` are needed only to
     prepare. With ``resume``, stages that have finished under the same settings are not run again. Without ``save``,
-    new results go to a scratch folder and ``output`` is only read.
+    new results go to a scratch folder and ``output`` is only read. ``model_name`` overrides the configured kind.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}")
+    model_name = model_name or settings.model
     work = output if save else scratch_folder(spark)
     saved = open_journal(spark, output)
     journal = saved if save else open_journal(spark, work)

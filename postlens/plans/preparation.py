@@ -10,8 +10,6 @@ from postlens.config import Settings, load_settings
 from postlens.functions.numbers import finite, to_log_scale
 from postlens.operators.outliers import trim_in_sequence
 from postlens.operators.preprocessing import (
-    ENCODED_COLUMNS,
-    MODE_FILLED_COLUMNS,
     CategoryEncoder,
     Imputer,
     NumberEncoder,
@@ -23,11 +21,12 @@ from postlens.operators.preprocessing import (
     save_preprocessor,
 )
 from postlens.operators.sampling import with_split
-from postlens.schemas import ENCODED_POSTINGS, POSTINGS, require_columns
+from postlens.roles import MODE_FILLED_COLUMNS
+from postlens.schemas import POSTINGS, require_columns
 from postlens.session import in_parallel
-from postlens.sources.files import path_in
+from postlens.sources.files import path_in, require_path
 from postlens.sources.scratch import output_folder
-from postlens.sources.tables import load, read_parquet, table_path, write_table
+from postlens.sources.tables import load, table_path, write_table
 
 SPLITS = ("train", "test")
 OUTLIER_QUANTILE = 0.99
@@ -47,11 +46,12 @@ def artifact_folder(output: str) -> str:
 
 
 def encode(postings: DataFrame, preprocessor: Preprocessor, for_training: bool) -> DataFrame:
-    """Encoded postings. Their ``target`` is on the log scale for training and stays in euros for testing."""
-    salary = finite("mean_salary")
-    target = to_log_scale(salary) if for_training else salary
+    """Encoded postings. For training, ``target`` is pay from 0 up on the model's scale; for testing it is in euros."""
+    roles, salary = preprocessor.roles, finite("mean_salary")
+    learned = to_log_scale(salary) if roles.transform_target else F.when(salary >= 0, salary)
+    target = learned if for_training else salary
     encoded = preprocessor.transform(postings)
-    return encoded.select("posting_id", *ENCODED_COLUMNS, salary.alias("mean_salary"), target.alias("target"))
+    return encoded.select("posting_id", *roles.encoded_columns, salary.alias("mean_salary"), target.alias("target"))
 
 
 def split_postings(postings: DataFrame, train_share: float, seed: int) -> dict[str, DataFrame]:
@@ -78,7 +78,7 @@ def run_preparation(postings: DataFrame, output: str, settings: Settings, save:
     """
     require_columns(postings, POSTINGS.names, "the cleaned postings")
     splits = split_postings(postings, settings.preparation.train_share, settings.seed)
-    preprocessor = Preprocessor.fit(splits["train"], settings.preparation.vocabulary_size)
+    preprocessor = Preprocessor.fit(splits["train"], settings.preparation.vocabulary_size, settings.columns)
     encoded = {split: encode(rows, preprocessor, for_training=split == "train") for split, rows in splits.items()}
     if save:
         writes = [
@@ -92,7 +92,9 @@ def run_preparation(postings: DataFrame, output: str, settings: Settings, save:
 
 def load_encoded(spark: SparkSession, output: str, split: str) -> DataFrame:
     """An encoded set that :func:`run_preparation` saved."""
-    return read_parquet(spark, table_path(output, "encoded", split), ENCODED_POSTINGS, f"encoded {split} set")
+    path = table_path(output, "encoded", split)
+    require_path(spark, path, f"encoded {split} set")
+    return spark.read.parquet(path)
 
 
 def run_encoding(postings: DataFrame, artifacts: str, output: str) -> DataFrame:

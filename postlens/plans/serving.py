@@ -27,9 +27,10 @@ def load_scorer(spark: SparkSession, folder: str) -> Scorer:
 
 def run_scoring(postings: DataFrame, model_folder: str) -> DataFrame:
     """Each posting's model output and its pay in whole euros. Empty or incomplete input is refused."""
-    require_columns(postings, ("posting_id", *MODEL_INPUTS), "the postings to score")
+    model = load_scorer(postings.sparkSession, model_folder)
+    require_columns(postings, ("posting_id", *model.roles.inputs), "the postings to score")
     require_rows(postings, "the postings to score")
-    scored = estimates.with_estimate(postings, load_scorer(postings.sparkSession, model_folder))
+    scored = estimates.with_estimate(postings, model)
     return scored.select("posting_id", "log_prediction", "predicted_salary")
 
 

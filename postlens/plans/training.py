@@ -10,14 +10,14 @@ from postlens.config import Settings, load_settings
 from postlens.models import tuning
 from postlens.models.artifacts import Artifacts, Bundle
 from postlens.models.published import load_feature_list
-from postlens.models.selection import Eliminator, elbow, score_feature_counts, survivors
+from postlens.models.selection import elbow, eliminate_by_model, score_feature_counts, survivors
 from postlens.models.specs import Forest, ModelSpec, require_kind
 from postlens.models.trainer import Model, Trainer
 from postlens.operators.estimates import with_estimate
 from postlens.operators.metrics import TOP_FEATURES, ranked_importances
 from postlens.operators.preprocessing import Preprocessor, save_preprocessor
 from postlens.plans.preparation import encode
-from postlens.sources.scratch import output_folder
+from postlens.sources.scratch import materialize, output_folder
 from postlens.sources.small import local_table
 from postlens.sources.tables import load, write_table
 
@@ -31,6 +31,8 @@ TUNING_COLUMNS = {
     "features_per_split": "string",
     "bootstrap": "boolean",
 }
+# Forest settings as an earlier search would leave them, from which the retraining query starts.
+EARLIER_TUNING = Forest(n_trees=200, max_depth=10, min_split_rows=10, min_leaf_rows=5, features_per_split="0.5")
 
 
 def select_features(trainer: Trainer, settings: Settings) -> list[str]:
@@ -40,8 +42,8 @@ def select_features(trainer: Trainer, settings: Settings) -> list[str]:
         return list(trainer.features)
     count = selection.n_features
     if selection.method == "elbow":
-        count = elbow(score_feature_counts(trainer, spec, selection.feature_counts, selection.step))
-    return survivors(Eliminator(trainer, spec, selection.step).eliminate(count), selection.always_keep)
+        count = elbow(score_feature_counts(trainer, spec, selection.feature_counts, selection.step, settings.scoring))
+    return survivors(eliminate_by_model(trainer, spec, count, selection.step), selection.always_keep)
 
 
 def run_comparison(
@@ -49,19 +51,19 @@ def run_comparison(
 ) -> dict[str, float]:
     """Score the configured kinds of model and save the name of the best, the earliest on ties."""
     kinds = {kind: settings.models[require_kind(kind)] for kind in settings.compared_kinds}
-    scores = tuning.compare_kinds(trainer, kinds, features)
+    scores = tuning.compare_kinds(trainer, kinds, features, settings.scoring)
     log.info("Cross-validated scores: %s", scores)
     artifacts.save_best_name(max(scores, key=scores.get))
     return scores
 
 
 def run_tuning(
-    trainer: Trainer, features: Sequence[str], artifacts: Artifacts, forests: Sequence[Forest]
+    trainer: Trainer, features: Sequence[str], artifacts: Artifacts, forests: Sequence[Forest], scoring: str
 ) -> dict[Forest, float]:
     """Score ``forests`` and save the settings of the best, the earliest on ties, for later training."""
-    scores = tuning.score_forests(trainer, forests, features)
+    scores = tuning.score_forests(trainer, forests, features, scoring)
     best = max(scores, key=scores.get)
-    log.info("Best of %d forests, with R² %.4f: %s", len(scores), scores[best], best)
+    log.info("Best of %d forests, with %s %.4f: %s", len(scores), scoring, scores[best], best)
     artifacts.save_tuned_forest(best)
     return scores
 
@@ -72,6 +74,18 @@ def _forests_to_try(settings: Settings, search: str) -> list[Forest]:
     return tuning.random_draws(settings.tuning.grid, settings.tuning.draws, settings.seed)
 
 
+def final_spec(name: str, artifacts: Artifacts, settings: Settings) -> ModelSpec:
+    """The settings of the final model of a kind. A forest takes the saved tuned ones, or else the default ones."""
+    return (artifacts.tuned_forest() or settings.default_forest) if name == "forest" else settings.models[name]
+
+
+def _fit_final(trainer: Trainer, features: Sequence[str], name: str, artifacts: Artifacts, settings: Settings) -> Model:
+    model = trainer.fit(final_spec(name, artifacts, settings), features)
+    artifacts.save_model(name, model)
+    log.info("Saved a %s model on %d features in %s", name, len(features), artifacts.folder)
+    return model
+
+
 def run_training(
     trainer: Trainer,
     artifacts: Artifacts,
@@ -101,25 +115,46 @@ def run_training(
     if compare:
         run_comparison(trainer, features, artifacts, settings)
     if tune:
-        run_tuning(trainer, features, artifacts, _forests_to_try(settings, settings.tuning.search))
-    if not train:
-        return None
-    name = name or artifacts.best_name()
-    spec = (artifacts.tuned_forest() or settings.default_forest) if name == "forest" else settings.models[name]
-    model = trainer.fit(spec, features)
-    artifacts.save_model(name, model)
-    log.info("Saved a %s model on %d features in %s", name, len(features), artifacts.folder)
+        forests = _forests_to_try(settings, settings.tuning.search)
+        run_tuning(trainer, features, artifacts, forests, settings.tuning.scoring)
+    return _fit_final(trainer, features, name or artifacts.best_name(), artifacts, settings) if train else None
+
+
+def run_retraining(
+    encoded: DataFrame,
+    folder: str,
+    settings: Settings,
+    features: Sequence[str] | None = None,
+    model_name: str | None = None,
+) -> Model:
+    """Fit the final model anew from what earlier runs left in the artifact ``folder``, and save it there.
+
+    Nothing is selected, compared or tuned, and the saved results of those steps stay as they are. Given ``features``
+    or a given ``model_name`` count instead of the saved ones; what is neither given nor saved is an error.
+    """
+    artifacts = Artifacts(encoded.sparkSession, folder)
+    features = features or artifacts.features()
+    name = require_kind(model_name) if model_name else artifacts.best_name()
+    model = _fit_final(Trainer(encoded, features, settings.seed), features, name, artifacts, settings)
+    if not artifacts.has_features():
+        artifacts.save_features(features)
     return model
 
 
+def prepare_training(
+    postings: DataFrame, settings: Settings, folds: int = 1, features: Sequence[str] | None = None
+) -> tuple[Preprocessor, Trainer]:
+    """Learn the encoding from all ``postings`` and make them the training set, by default with every feature."""
+    preprocessor = Preprocessor.fit(postings, settings.preparation.vocabulary_size, settings.columns)
+    encoded = encode(postings, preprocessor, for_training=True)
+    shared = materialize(encoded) if folds > 1 else encoded
+    return preprocessor, Trainer(shared, features or preprocessor.feature_names(), settings.seed, folds)
+
+
 def _prepare(
     spark: SparkSession, data_dir: str, settings: Settings, folds: int = 1, features: Sequence[str] | None = None
 ) -> tuple[Preprocessor, Trainer]:
-    """Learn the encoding from all postings and make them the training set, by default with every feature."""
-    postings = load(spark, data_dir, "postings", spread=True)
-    preprocessor = Preprocessor.fit(postings, settings.preparation.vocabulary_size)
-    encoded = encode(postings, preprocessor, for_training=True)
-    return preprocessor, Trainer(encoded, features or preprocessor.feature_names(), settings.seed, folds)
+    return prepare_training(load(spark, data_dir, "postings", spread=True), settings, folds, features)
 
 
 def _on_published_features(spark: SparkSession, data_dir: str, settings: Settings) -> Trainer:
@@ -151,6 +186,30 @@ def train_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retrain_saved_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole retraining job, from a folder that holds the published selection and tuned forest settings.
+
+    Returns the holdout postings as scored by the saved and reloaded forest.
+    """
+    settings, artifacts = load_settings(), _new_artifacts(spark)
+    artifacts.save_features([row.feature for row in load_feature_list(spark, data_dir)])
+    artifacts.save_best_name("forest")
+    artifacts.save_tuned_forest(EARLIER_TUNING)
+    postings = load(spark, data_dir, "postings", spread=True)
+    preprocessor = Preprocessor.fit(postings, settings.preparation.vocabulary_size, settings.columns)
+    save_preprocessor(preprocessor, artifacts.folder)
+
+    run_retraining(encode(postings, preprocessor, for_training=True), artifacts.folder, settings)
+    bundle = artifacts.bundle()
+    return bundle.predict(_holdout(spark, data_dir)).select(
+        "posting_id",
+        F.lit(bundle.name).alias("model_name"),
+        F.lit(len(bundle.model.features)).alias("n_features"),
+        F.lit(bundle.model.n_trees).alias("n_trees"),
+        "log_prediction",
+    )
+
+
 def export_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole export job: publish a ridge model with its preprocessing and score the holdout from the copy alone."""
     settings, artifacts = load_settings(), _new_artifacts(spark)
@@ -217,7 +276,7 @@ def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default forest's error on each fold, beside that of always predicting the mean."""
     settings = load_settings()
     _, trainer = _prepare(spark, data_dir, settings, settings.folds)
-    (scores,) = -trainer.cross_validate([settings.default_forest])
+    (scores,) = trainer.cross_validate([settings.default_forest])
     by_fold = zip(trainer.fold_sizes, scores, -trainer.baseline_mse())
     rows = [(fold, *figures, scores.mean()) for fold, figures in enumerate(by_fold)]
     columns = "fold int, n_rows bigint, neg_mse double, baseline_neg_mse double, mean_neg_mse double"
@@ -226,7 +285,7 @@ def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _eliminate(spark: SparkSession, data_dir: str, settings: Settings, spec: ModelSpec) -> DataFrame:
     _, trainer = _prepare(spark, data_dir, settings)
-    dropped_in = Eliminator(trainer, spec, settings.selection.step).eliminate(settings.selection.n_features)
+    dropped_in = eliminate_by_model(trainer, spec, settings.selection.n_features, settings.selection.step)
     selected = survivors(dropped_in, settings.selection.always_keep)
     _new_artifacts(spark).save_features(selected)
     rows = [(feature, drop_no, feature in selected) for feature, drop_no in dropped_in.items()]
@@ -236,7 +295,7 @@ def _eliminate(spark: SparkSession, data_dir: str, settings: Settings, spec: Mod
 def eliminate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each feature is dropped by forest importance, and whether it is selected. Saves the selection."""
     settings = load_settings()
-    return _eliminate(spark, data_dir, settings, settings.selection.forest)
+    return _eliminate(spark, data_dir, settings, settings.default_forest)
 
 
 def eliminate_features_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +309,7 @@ def search_feature_count(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = load_settings()
     selection = settings.selection
     _, trainer = _prepare(spark, data_dir, settings, settings.folds)
-    scores = score_feature_counts(trainer, selection.forest, selection.feature_counts, selection.step)
+    scores = score_feature_counts(trainer, settings.default_forest, selection.feature_counts, selection.step)
     rows = [(count, score, count == elbow(scores)) for count, score in scores.items()]
     return local_table(spark, rows, "n_features int, mean_neg_mse double, is_chosen boolean")
 
@@ -268,7 +327,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tune_and_refit(spark: SparkSession, data_dir: str, search: str) -> DataFrame:
     settings, artifacts = load_settings(), _new_artifacts(spark)
     trainer = _on_published_features(spark, data_dir, settings)
-    scores = run_tuning(trainer, trainer.features, artifacts, _forests_to_try(settings, search))
+    forests = _forests_to_try(settings, search)
+    scores = run_tuning(trainer, trainer.features, artifacts, forests, settings.tuning.scoring)
     best = artifacts.tuned_forest()
     artifacts.save_model("forest", trainer.fit(best))
     rows = [

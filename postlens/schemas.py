@@ -43,16 +43,7 @@ def _cleaned_types(names: Iterable[str]) -> dict[str, T.DataType]:
 
 
 POSTINGS = _struct(posting_id=LONG, **_cleaned_types(CLEANED_COLUMNS))
-SCORING_INPUT = _struct(posting_id=LONG, **_cleaned_types(MODEL_INPUTS))
 RAW_POSTINGS = _struct(posting_id=LONG, **dict.fromkeys(RAW_COLUMNS, TEXT))
-ENCODED_POSTINGS = _struct(
-    posting_id=LONG,
-    size_scaled=DOUBLE,
-    seniority_rank=INT,
-    active_features=T.ArrayType(TEXT),
-    mean_salary=DOUBLE,
-    target=DOUBLE,
-)
 
 TABLES = {
     "listing_pages": _struct(
@@ -75,6 +66,8 @@ TABLES = {
     ),
     "place_countries": _struct(entry_no=LONG, place=TEXT, country=TEXT),
     "country_regions": _struct(country=TEXT, region_name=TEXT),
+    "company_profiles": _struct(profile_id=LONG, company=TEXT, updated_at=TIMESTAMP, about=TEXT),
+    "industry_terms": _struct(entry_no=LONG, term=TEXT, industry=TEXT),
     "model_features": _struct(feature=TEXT, slot=INT, source_column=TEXT, category=TEXT, center=DOUBLE, spread=DOUBLE),
     "model_nodes": _struct(
         node_id=LONG,

@@ -11,7 +11,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # A lookup too large to broadcast is joined by shuffle; its hot keys must be split even if that costs an exchange.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Salting spreads a hot key over a fixed number of tasks; split those further even if that costs an exchange.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job has more distinct stages than Spark's default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -27,8 +28,8 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = MAX_PARALLEL_ACTIONS) -> list:
     """Run ``actions`` at the same time, under the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

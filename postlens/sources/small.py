@@ -39,26 +39,17 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once: into a local table if they are measured to be small, else into a scratch table."""
-    fetched = fetch_if_small(rows, BROADCAST_ROWS)
+    """Compute ``rows`` once, into a scratch table. If that is measured to be small, return a local table instead."""
+    written = materialize(rows)
+    fetched = fetch_if_small(written, BROADCAST_ROWS)
     if fetched is not None:
         table = _to_arrow(fetched, rows.columns)
         if table.nbytes <= BROADCAST_BYTES:
-            return rows.sparkSession.createDataFrame(table, rows.schema)
-    return materialize(rows)
-
-
-def for_join(pinned: DataFrame) -> DataFrame:
-    """Broadcast what :func:`pin` found small. Anything else is shuffled, and adaptive execution splits its hot keys."""
-    return F.broadcast(pinned) if pinned.isLocal() else pinned.hint("merge")
-
-
-def side_table(rows: DataFrame) -> DataFrame:
-    """The lookup side of a join, computed once and marked with the kind of join that its size calls for."""
-    return for_join(pin(rows))
+            return rows.sparkSession.createDataFrame(table, written.schema)
+    return written
 
 
 def id_table(ids: DataFrame) -> DataFrame:
-    """Like :func:`side_table`, for rows of a few numbers, whose count alone tells whether they may be broadcast."""
+    """Rows of a few numbers each, computed once and marked for the kind of join that their count calls for."""
     written = materialize(ids)
     return F.broadcast(written) if written.count() <= BROADCAST_IDS else written.hint("merge")
