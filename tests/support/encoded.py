@@ -1,10 +1,19 @@
 """Encoded postings with a planted signal, and their dense matrices."""
 
 import numpy as np
+from pyspark.sql import types as T
 
-from postlens.schemas import ENCODED_POSTINGS
 from postlens.sources.small import local_table
 
+ENCODED_POSTINGS = (
+    T.StructType()
+    .add("posting_id", "long")
+    .add("size_scaled", "double")
+    .add("seniority_rank", "integer")
+    .add("active_features", T.ArrayType(T.StringType()))
+    .add("mean_salary", "double")
+    .add("target", "double")
+)
 FEATURES = ("company_size", "seniority_level", "location_Asia", "location_Europe", "skill_sql", "skill_r", "skill_go")
 
 

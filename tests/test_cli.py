@@ -18,7 +18,8 @@ def test_from_raw_postings_to_answers(spark, sample_dir, quick_config, output, t
     store, holdout = tmp_path / "store", f"{sample_dir}/holdout_postings.parquet"
     run("clean", raw=f"{sample_dir}/raw_postings.parquet", lookups=sample_dir, output=output)
     run("prepare", postings=f"{output}/cleaned_postings.csv", output=output, train_share=0.9, seed=1)
-    run("train", prepared=output, config=quick_config, model_name="ridge")
+    run("train", prepared=output, config=quick_config, model_name="lasso")
+    run("retrain", prepared=output, model_name="ridge")
     run("export", artifacts=f"{output}/artifacts", output=store)
     run("evaluate", postings=holdout, model=store, output=output, prefix="fresh")
     run("score", postings=holdout, model=store, output=output)
@@ -40,14 +41,16 @@ def test_from_raw_postings_to_answers(spark, sample_dir, quick_config, output, t
     [
         ("collect", {"listing_pages": "listing_pages", "job_pages": "job_pages"}, "collected_postings.csv"),
         ("upsert", {"job_pages": "job_pages"}, "current_jobs"),
-        ("enrich", {"job_pages": "job_pages", "postings": "postings"}, "raw_postings.parquet"),
+        ("enrich --companies {data}", {"job_pages": "job_pages", "postings": "postings"}, "raw_postings.parquet"),
         ("ingest", {"files": "posting_files"}, "ingested_postings.parquet"),
         ("grade", {"log": "prediction_log"}, "prediction_errors.parquet"),
+        ("report --kinds ridge", {"postings": "postings", "test": "holdout_postings"}, "model_comparison.parquet"),
         ("flow --stages prepare", {"postings": "postings"}, "train_encoded.parquet"),
     ],
 )
 def test_job_writes_its_table(spark, sample_dir, output, job, inputs, written):
-    run(job, output=output, **{option: f"{sample_dir}/{table}.parquet" for option, table in inputs.items()})
+    paths = {option: f"{sample_dir}/{table}.parquet" for option, table in inputs.items()}
+    run(job.format(data=sample_dir), output=output, **paths)
     assert list(Path(output, written).rglob("_SUCCESS"))
 
 

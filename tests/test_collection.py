@@ -5,12 +5,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from postlens.functions import html
-from postlens.functions.descriptions import likely_industry, required_years
+from postlens.functions.descriptions import required_years
 from postlens.functions.skills import listed_skills
 from postlens.operators import pages
+from postlens.operators.preprocessing import Preprocessor
 from postlens.plans import cleaning, collection, exploration
 from postlens.plans.sql import statement
 from postlens.sources.tables import load
@@ -174,13 +174,6 @@ def test_required_years(spark):
     assert evaluate(spark, required_years, expected) == list(expected.values())
 
 
-def test_industry_follows_the_company_before_the_job(spark):
-    expected = {"Hospitals.": "Health Care", "A bank and a school": "Banking", "Restorers": "Media", None: "Media"}
-    job = F.lit("You will advise the newsroom on advertising.")
-    assert evaluate(spark, lambda company: likely_industry(company, job), expected) == list(expected.values())
-    assert evaluate(spark, lambda text: likely_industry(text, text), ["Nothing telling", None]) == [None, None]
-
-
 def test_every_usable_page_gets_its_industry_and_experience(spark, odd_dir, usable):
     derived = by_key(collection.derive_industry_experience(spark, odd_dir), "page_id")
     assert derived.keys() == {fetch["page_id"] for fetch in usable}
@@ -226,3 +219,5 @@ def test_enriched_postings_can_be_cleaned_as_they_are(spark, make_dir):
     cleaned = cleaning.engineer_features(spark, make_dir(raw_postings=list(raw.values())))
     facts = cleaned.select("industry", "company_size", "revenue", "mean_salary")
     assert facts.collect() == [("Banking", 1_200.0, 3e6, 55_000.0)] * len(titles)
+    training = frame(spark, "postings", [{"industry": name} for name in ("Arts", "Banking")])
+    assert Preprocessor.fit(training).transform(cleaned).first().active_features == ["industry_Banking"]

@@ -110,3 +110,11 @@ def test_error_scatter_draws_a_thousand_real_cases_of_each_run(spark, make_dir):
 def test_runs_without_a_shared_case_are_not_ranked(spark, make_dir):
     logged = [{"run_name": run, "case_id": at, "actual": 1.0, "log_prediction": 1.0} for at, run in enumerate("ab")]
     assert evaluation.rank_model_runs(spark, make_dir(prediction_log=logged * 2)).collect() == []
+
+
+def test_a_failure_of_storage_is_not_taken_for_a_failure_of_the_metric(spark, tmp_path):
+    # A made-up fragment of a Parquet file.
+    (tmp_path / "part-0.parquet").write_text("PAR1")
+    unreadable = spark.read.schema("run_name string, score double").parquet(str(tmp_path))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        metrics.score_custom(spark.sql("SELECT 'a' AS run_name"), {"stored": lambda errors: unreadable})

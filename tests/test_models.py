@@ -3,15 +3,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from postlens.config import load_settings
 from postlens.models.artifacts import Artifacts
-from postlens.models.cube import fits_in_cube
 from postlens.models.linear import LinearModel
-from postlens.models.mllib import MllibEnsemble, name_importances
-from postlens.models.node_table import NodeEnsemble
-from postlens.models.selection import Eliminator, elbow, score_feature_counts, survivors
-from postlens.models.specs import Boosting, Forest, Linear
+from postlens.models.mllib import GrownForest, name_importances
+from postlens.models.selection import elbow, eliminate_by_model, score_feature_counts, survivors
+from postlens.models.specs import SCORINGS, Boosting, Forest, Linear
 from postlens.models.trainer import Trainer
-from postlens.models.trees import Grower, Limits
 from tests.support.encoded import FEATURES, dense, encoded_frame, least_squares, planted_rows, predictions, targets
 from tests.support.tables import to_rows
 
@@ -32,21 +30,14 @@ def folds(trainer):
     return np.array([fold for _, fold in sorted(trainer.rows.select("posting_id", "fold").collect())])
 
 
-@pytest.fixture(params=[NodeEnsemble, MllibEnsemble])
-def ensemble_type(request, monkeypatch):
-    """Runs a test once on the cube and once, as if the features were too many for one, on MLlib."""
-    if request.param is MllibEnsemble:
-        monkeypatch.setattr("postlens.models.cube.MAX_CELLS", 0)
-    return request.param
-
-
-@pytest.mark.parametrize("l2", [0.0, 0.1, 500.0])
-def test_least_squares_with_repeated_constant_and_absent_features(spark, l2):
+@pytest.mark.parametrize(("l2", "n_absent"), [(0.0, 1), (0.1, 1), (500.0, 1), (0.0, 1_000)])
+def test_least_squares_with_repeated_constant_and_absent_features(spark, l2, n_absent):
     def with_extras(row):
         has_sql = "skill_sql" in row["active_features"]
         return row | {"active_features": [*row["active_features"], "always", "twin" if has_sql else "opposite"]}
 
-    rows, features = list(map(with_extras, TRAINING)), (*FEATURES, "always", "twin", "opposite", "never")
+    rows = list(map(with_extras, TRAINING))
+    features = (*FEATURES, "always", "twin", "opposite", *(f"never_{number}" for number in range(n_absent)))
     model = Trainer(encoded_frame(spark, rows), features, seed=42).fit(Linear(l2=l2))
     intercept, weights = least_squares(dense(rows, features), Y, l2)
     np.testing.assert_allclose([model.intercept, *model.coefficients.values()], [intercept, *weights], atol=1e-9)
@@ -54,6 +45,18 @@ def test_least_squares_with_repeated_constant_and_absent_features(spark, l2):
     np.testing.assert_allclose(predicted, intercept + dense(HOLDOUT, features) @ weights, atol=1e-9)
 
 
+def test_least_squares_is_shortest_with_over_a_thousand_rare_and_collinear_indicators(spark):
+    def with_extras(row):
+        number = row["posting_id"]
+        return row | {"active_features": [*row["active_features"], f"town_{number % 1_100}", f"land_{number % 11}"]}
+
+    rows = list(map(with_extras, TRAINING))
+    features = (*FEATURES, *(f"town_{at}" for at in range(1_100)), *(f"land_{at}" for at in range(11)))
+    model = Trainer(encoded_frame(spark, rows), features, seed=42).fit(Linear())
+    intercept, weights = least_squares(dense(rows, features), Y)
+    np.testing.assert_allclose([model.intercept, *model.coefficients.values()], [intercept, *weights], atol=1e-7)
+
+
 @pytest.mark.parametrize(("l1", "n_used"), [(0.01, 5), (0.1, 3), (10.0, 0)])
 def test_lasso_meets_its_optimality_conditions(trainer, l1, n_used):
     model = trainer.fit(Linear(l1=l1))
@@ -77,58 +80,50 @@ def test_cross_validation_from_sums_equals_refitting_on_rows(trainer, folds):
     for fold in range(3):
         held = folds == fold
         intercept, weights = least_squares(X[~held][:, :3], Y[~held], 0.1)
-        expected.append(np.mean((intercept + X[held][:, :3] @ weights - Y[held]) ** 2))
+        errors = intercept + X[held][:, :3] @ weights - Y[held]
+        mse = np.mean(errors**2)
+        expected.append((-mse, -np.sqrt(mse), -np.abs(errors).mean(), 1 - mse / Y[held].var()))
         baseline.append(np.mean((Y[~held].mean() - Y[held]) ** 2))
-    np.testing.assert_allclose(trainer.cross_validate([Linear(l2=0.1)], FEATURES[:3]), [expected])
+    for scoring, scores in zip(SCORINGS, zip(*expected), strict=True):
+        np.testing.assert_allclose(trainer.cross_validate([Linear(l2=0.1)], FEATURES[:3], scoring), [scores])
     np.testing.assert_allclose(trainer.baseline_mse(), baseline)
 
 
-def plain_tree(bins, y, limits, depth=0):
+def plain_tree(x, y, spec, depth=0):
     """The fitted values of a tree grown row by row, by trying every split."""
 
     def squared_error(side):
         return y[side].var() * side.sum() + y[~side].var() * (~side).sum()
 
-    sides = [column <= value for column in bins.T for value in set(column)]
-    sides = [side for side in sides if min(side.sum(), (~side).sum()) >= limits.min_leaf_rows]
+    sides = [column <= value for column in x.T for value in set(column)]
+    sides = [side for side in sides if min(side.sum(), (~side).sum()) >= spec.min_leaf_rows]
     fitted = np.full(len(y), y.mean())
-    if sides and depth < limits.max_depth and len(y) >= limits.min_split_rows:
+    if sides and depth < spec.depth_limit and len(y) >= spec.min_split_rows:
         best = min(sides, key=squared_error)
-        for side in (best, ~best) if y.var() - squared_error(best) / len(y) > limits.min_gain else ():
-            fitted[side] = plain_tree(bins[side], y[side], limits, depth + 1)
+        for side in (best, ~best):
+            fitted[side] = plain_tree(x[side], y[side], spec, depth + 1)
     return fitted
 
 
-@pytest.mark.parametrize(
-    "limit", [{}, {"max_depth": 3}, {"min_split_rows": 90}, {"min_leaf_rows": 40}, {"min_gain": 0.005}]
-)
-def test_tree_grown_on_cells_equals_one_grown_on_rows(limit):
-    limits = replace(Limits(max_depth=30, min_split_rows=2, min_leaf_rows=1, features_tried=len(FEATURES)), **limit)
-    bins = np.column_stack((np.digitize(X[:, 0], [-1, 0, 1]), X[:, 1] - 1, X[:, 2:])).astype(np.uint8)
-    cells, cell_of_row = np.unique(bins, axis=0, return_inverse=True)
-    totals = np.array([[np.bincount(cell_of_row)] * 2, [np.bincount(cell_of_row, Y)] * 2])
-    grower = Grower(cells, [4, 4, 2, 2, 2, 2, 2], np.random.default_rng(0))
-    expected = plain_tree(bins, Y, limits)
-    np.testing.assert_allclose(grower.grow(totals, limits).predict(bins), expected)
-
-    unstopped = grower.grow(totals, replace(limits, max_depth=30, min_split_rows=2))
-    values = unstopped.values_if_stopped(limits.max_depth, limits.min_split_rows)
-    np.testing.assert_allclose(values[unstopped.leaves(bins)], [expected] * 2)
-
-
-def test_only_features_with_few_combinations_fit_in_a_cube():
-    skills = [f"skill_{number}" for number in range(21)]
-    assert fits_in_cube(["company_size", "seniority_level", *skills[:14]])
-    assert fits_in_cube([f"industry_{number}" for number in range(30)])
-    assert not fits_in_cube(["company_size", "seniority_level", *skills[:15]])
-    assert not fits_in_cube(skills)
-
-
-@pytest.mark.parametrize("spec", [FOREST, BOOSTING], ids=["forest", "boosting"])
-def test_trees_find_the_signal_and_survive_publishing(spark, trainer, ensemble_type, spec, tmp_path):
+@pytest.mark.parametrize("limit", [{}, {"max_depth": 3}, {"min_split_rows": 90}, {"min_leaf_rows": 40}])
+def test_trees_stop_where_one_grown_row_by_row_does(spark, trainer, limit):
+    spec = Forest(n_trees=2, bootstrap=False, **limit)
+    predicted = predictions(trainer.fit(spec, FEATURES[1:]).predict(encoded_frame(spark, TRAINING)))
+    np.testing.assert_allclose(predicted, plain_tree(X[:, 1:], Y, spec))
+
+
+def test_a_forest_in_parts_is_the_mean_of_all_its_trees(spark, trainer):
+    forest, holdout = trainer.fit(FOREST), encoded_frame(spark, HOLDOUT)
+    as_nodes = GrownForest.of(spark, forest).cut_to(FOREST)
+    assert forest.n_trees == as_nodes.nodes.where("node_depth = 0").select("log_value").distinct().count() == 20
+    np.testing.assert_allclose(predictions(forest.predict(holdout)), predictions(as_nodes.predict(holdout)))
+    assert forest.importances() == pytest.approx(as_nodes.importances())
+
+
+@pytest.mark.parametrize("spec", [FOREST, replace(FOREST, min_split_rows=12), BOOSTING], ids=["forest", "cut", "boosting"])
+def test_trees_find_the_signal_and_survive_publishing(spark, trainer, spec, tmp_path):
     holdout = encoded_frame(spark, HOLDOUT)
     model = trainer.fit(spec, FEATURES[::-1][1:])
-    assert isinstance(model, ensemble_type)
     predicted = predictions(model.predict(holdout))
     assert np.mean((predicted - targets(HOLDOUT)) ** 2) < 0.07 * targets(HOLDOUT).var()
 
@@ -136,7 +131,7 @@ def test_trees_find_the_signal_and_survive_publishing(spark, trainer, ensemble_t
     assert sum(importances.values()) == pytest.approx(1)
     least, *_, second, first = sorted(importances, key=importances.get)
     assert least == "skill_r"
-    if (ensemble_type, spec) != (MllibEnsemble, BOOSTING):
+    if spec != BOOSTING:
         assert {first, second} == {"seniority_level", "location_Asia"}
 
     artifacts = Artifacts(spark, str(tmp_path / "artifacts"))
@@ -147,13 +142,14 @@ def test_trees_find_the_signal_and_survive_publishing(spark, trainer, ensemble_t
     np.testing.assert_allclose(predictions(reloaded.predict(holdout)), predicted, rtol=1e-12)
 
 
-def test_forest_ignores_row_order_and_partitioning(spark, ensemble_type):
+def test_forest_ignores_row_order_and_partitioning(spark, monkeypatch):
+    monkeypatch.setattr("postlens.models.mllib.PARTITION_ROWS", 400)
     layouts = (encoded_frame(spark, TRAINING), encoded_frame(spark, TRAINING[::-1]).repartition(3))
     models = (Trainer(rows, FEATURES, seed=42).fit(replace(FOREST, max_depth=4)) for rows in layouts)
     np.testing.assert_allclose(*(predictions(model.predict(encoded_frame(spark, HOLDOUT))) for model in models), 1e-12)
 
 
-def test_learning_rate_is_the_share_of_the_residual_that_a_tree_removes(spark, ensemble_type):
+def test_learning_rate_is_the_share_of_the_residual_that_a_tree_removes(spark):
     cases = [(["skill_sql", "skill_r"], 1.9), (["skill_sql"], 1.0), (["skill_r"], 0.9), ([], 0.0)] * 10
     rows = [row | {"active_features": active, "target": target} for row, (active, target) in zip(TRAINING, cases)]
     model = Trainer(encoded_frame(spark, rows), FEATURES[4:6], seed=42).fit(Boosting(2, max_depth=1, learning_rate=0.5))
@@ -164,32 +160,35 @@ def test_learning_rate_is_the_share_of_the_residual_that_a_tree_removes(spark, e
 def test_settings_validated_together_score_as_if_each_were_fitted_alone(trainer):
     tree = Forest(n_trees=2, bootstrap=False)
     specs = [tree, replace(tree, n_trees=1, max_depth=3), replace(tree, min_split_rows=200), BOOSTING]
-    alone = [trainer.fold_mse(trainer.fit(spec, held_out=2), 2) for spec in specs]
+    alone = [trainer.score(trainer.fit(spec, held_out=2), 2) for spec in specs]
     np.testing.assert_allclose(trainer.cross_validate(specs)[:, 2], alone, rtol=1e-4)
 
 
-def test_no_row_is_scored_by_a_forest_fitted_on_it(spark, ensemble_type):
+def test_no_row_is_scored_by_a_forest_fitted_on_it(spark):
     noise = planted_rows(300, seed=3, noise=50)
     trainer = Trainer(encoded_frame(spark, noise), FEATURES, seed=42, folds=3)
-    assert trainer.cross_validate([Forest(n_trees=5, max_depth=12)]).mean() > trainer.baseline_mse().mean()
+    assert -trainer.cross_validate([Forest(n_trees=5, max_depth=12)]).mean() > trainer.baseline_mse().mean()
 
 
 def test_more_trees_average_out_randomly_drawn_features(trainer):
     forests = [Forest(n_trees, max_depth=4, features_per_split="sqrt") for n_trees in (1, 60)]
-    one, many = trainer.cross_validate(forests).mean(axis=1)
+    one, many = -trainer.cross_validate(forests).mean(axis=1)
     assert many < 0.8 * one
 
 
-def test_elimination_drops_noise_first_and_refits_only_when_it_must(spark, monkeypatch):
-    absent = [f"industry_{number}" for number in range(6)]
-    trainer = Trainer(encoded_frame(spark, TRAINING), (*FEATURES, *absent), seed=42)
+def test_elimination_refits_before_every_drop_and_keeps_a_rare_but_strong_category(spark, monkeypatch):
+    def raised(row):
+        return row | {"active_features": [*row["active_features"], "industry_Quant"], "target": row["target"] + 3.7}
+
+    rows = [raised(row) if at % 167 == 0 else row for at, row in enumerate(TRAINING)]
+    trainer = Trainer(encoded_frame(spark, rows), (*FEATURES, "industry_Quant", "status_x", "status_y"), seed=42)
     fit, sizes = trainer.fit, []
     monkeypatch.setattr(trainer, "fit", lambda *arguments: sizes.append(len(arguments[1])) or fit(*arguments))
-    dropped_in = Eliminator(trainer, FOREST, step=2).eliminate(4)
-    assert [dropped_in[feature] for feature in absent] == [1, 1, 2, 2, 3, 3]
-    assert [dropped_in[feature] for feature in ("skill_r", "skill_go", "skill_sql")] == [4, 4, 5]
-    assert sizes == [13, 5]
-    assert survivors(dropped_in, ["skill_go", "company_size"]) == [*FEATURES[:4], "skill_go"]
+    dropped_in = eliminate_by_model(trainer, load_settings().ranking_model(), count=3, step=2)
+    assert [dropped_in[feature] for feature in ("status_x", "status_y", "skill_r", "skill_go")] == [1, 1, 2, 2]
+    assert sizes == [10, 8, 6, 4]
+    kept = survivors(dropped_in, ["skill_go", "seniority_level"])
+    assert kept == ["seniority_level", "location_Asia", "industry_Quant", "skill_go"]
 
 
 def test_scores_level_off_once_the_telling_features_are_in(trainer):

@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.models.published import PublishedModel
-from postlens.operators import cleaning, pages
+from postlens.operators import cleaning, distributions, pages
 from postlens.operators.preprocessing import Preprocessor
-from postlens.operators.relational import newest
+from postlens.operators.relational import join_pinned, newest
 from postlens.plans import exploration, hypotheses
 from postlens.plans.cleaning import load_gazetteer
 from postlens.sources.posting_files import parse_records, with_verdict
+from postlens.sources.small import pin
 from postlens.sources.tables import load
 
 ROW_BY_ROW = {
@@ -72,3 +74,29 @@ def test_lookups_too_large_to_broadcast_are_joined_by_shuffle(spark, sample_dir,
     monkeypatch.setattr("postlens.sources.small.BROADCAST_ROWS", 10)
     plan = plan_of(load_gazetteer(spark, sample_dir).resolve_headquarter(load(spark, sample_dir, "raw_postings")))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_with_very_many_titles_no_rows_are_shuffled_by_their_title_alone(spark, plan_of, session_setting):
+    session_setting("spark.sql.adaptive.enabled", "false")
+    pay = spark.range(220_000).selectExpr("if(id % 2 = 0, 'common', string(id)) AS title", "double(id) AS pay")
+    boxes = distributions.box_stats(pay, "pay", ["title"])
+    lines = plan_of(boxes).splitlines()
+    shuffles = [(line, below) for line, below in zip(lines, lines[1:]) if re.search(SHUFFLE, line)]
+    assert len(shuffles) == 3 and all("_salt" in line or "partial_" in below for line, below in shuffles)
+    assert boxes.where("title = 'common'").select("n", "median").first() == (110_000, 109_999)
+
+    joined = join_pinned(pay, pin(pay.groupBy("title").count()), ["title"])
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < 0.25 * sum(loads)
+
+
+def test_a_large_side_table_is_computed_once(spark, monkeypatch):
+    monkeypatch.setattr("postlens.sources.small.BROADCAST_ROWS", 10)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert pin(spark.range(100).mapInArrow(counting, "id long")).count() == computed.value == 100

@@ -67,7 +67,7 @@ def test_ties_go_to_the_smallest_text_and_a_constant_size_is_only_centred(spark)
     rows = [{"status": status, "company_size": 0.1, "skills": f"['{status}']"} for status in "cbaabc"]
     fitted = Preprocessor.fit(frame(spark, "postings", rows), vocabulary_size=2)
     assert fitted.imputer.modes["status"] == "a"
-    assert (fitted.numbers.center, fitted.numbers.spread) == (0.1, 1.0)
+    assert fitted.numbers.scales == {"company_size": (0.1, 1.0)}
     assert fitted.skills.features == ["skill_a", "skill_b", "skill_other"]
 
 

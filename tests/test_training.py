@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -107,7 +108,7 @@ def test_ridge_elimination_equals_refitting_after_every_drop(spark, sample_dir,
 def test_forest_elimination_keeps_the_telling_features(spark, sample_dir, data, quick):
     result = by_key(training.eliminate_features(spark, sample_dir), "feature")
     drops = sorted(row["dropped_in_round"] for row in result.values() if row["dropped_in_round"])
-    assert drops == [1 + at // 2 for at in range(len(data.features) - 15)]
+    assert drops == [1 + at // quick.selection.step for at in range(len(data.features) - 15)]
     assert all(result[feature]["is_selected"] for feature in ("seniority_level", "location_United States"))
 
 
@@ -117,7 +118,7 @@ def test_feature_count_search(spark, sample_dir, data, quick):
     assert -data.y.var() < scores[0] < scores[1] < 0
 
 
-def test_comparison_with_the_default_settings(spark, sample_dir, data):
+def test_comparison(spark, sample_dir, data, quick):
     rows = training.compare_models(spark, sample_dir).collect()
     scores = {row.model_name: row.mean_neg_mse for row in rows}
     assert list(scores) == list(MODEL_KINDS)
@@ -160,8 +161,29 @@ def test_later_training_uses_the_saved_name_and_the_tuned_settings(spark, traine
         artifacts.model()
     model = training.run_training(trainer, artifacts, settings)
     assert list(model.features) == artifacts.features()
-    n_trees = model.nodes.where("node_depth = 0").count()
-    assert n_trees == artifacts.tuned_forest().n_trees != quick.default_forest.n_trees
+    assert model.n_trees == artifacts.tuned_forest().n_trees != quick.default_forest.n_trees
+
+
+def test_retraining_with_the_shipped_settings(spark, sample_dir, data):
+    scored = training.retrain_saved_selection(spark, sample_dir)
+    assert scored.select("model_name", "n_features", "n_trees").distinct().collect() == [("forest", 16, 200)]
+    predicted = predictions(scored)
+    assert data.y.min() <= predicted.min() and predicted.max() <= data.y.max()
+    assert data.error_against_ridge(predicted) <= 1.45
+
+
+def test_retraining_needs_a_selection_and_a_name_and_leaves_the_saved_ones_alone(spark, trainer, quick, output):
+    artifacts, retrain = Artifacts(spark, output), partial(training.run_retraining, trainer.rows, output, quick)
+    with pytest.raises(FileNotFoundError, match="feature selection"):
+        retrain(model_name="ridge")
+    artifacts.save_features(["company_size", "industry_unheard_of"])
+    with pytest.raises(FileNotFoundError, match="saved model name"):
+        retrain()
+    artifacts.save_best_name("forest")
+    assert retrain().n_trees == quick.default_forest.n_trees
+    ridge = retrain(features=["seniority_level"], model_name="ridge")
+    assert (artifacts.model(), ridge.features) == (("ridge", ridge), ("seniority_level",))
+    assert (artifacts.best_name(), artifacts.features()) == ("forest", ["company_size", "industry_unheard_of"])
 
 
 def test_selection_methods(trainer, quick):
@@ -187,11 +209,22 @@ def test_training_refusals(spark, trainer, quick, output):
     assert not Path(output).exists()
 
 
-@pytest.mark.parametrize("text", ["sed = 1", "[models.svm]", "compared_kinds = ['svm']", "[models.ridge]\nalpha = 1"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "sed = 1",
+        "[models.svm]",
+        "model = 'svm'",
+        "compared_kinds = ['svm']",
+        "[models.ridge]\nalpha = 1",
+        "scoring = 'accuracy'",
+        "[tuning]\nscoring = 'accuracy'",
+    ],
+)
 def test_misspelt_settings_are_refused(tmp_path, text):
     path = tmp_path / "settings.toml"
     path.write_text(text)
-    with pytest.raises(ValueError, match="sed|svm|alpha"):
+    with pytest.raises(ValueError, match="sed|svm|alpha|accuracy"):
         load_settings(str(path))
 
 
@@ -217,7 +250,7 @@ def test_publishing_needs_artifacts_and_loading_needs_all_of_them(spark, data, t
         Artifacts(spark, str(store)).bundle()
 
     save_preprocessor(data.preprocessor, str(folder))
-    names = ["model", "model.json", "preprocessor.parquet", "selected_features.json"]
+    names = ["column_roles.json", "model", "model.json", "preprocessor.parquet", "selected_features.json"]
     assert artifacts.publish(str(store)) == [str(store / name) for name in names]
     assert Artifacts(spark, str(store)).bundle().model == artifacts.model()[1]
     with pytest.raises(ValueError, match="onto itself"):
