@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from postlens.operators.relational import with_rank
 from postlens.sources.scratch import materialize
-from postlens.sources.tables import replacing
 
 # A range is broken into at most 2 ** FAN_OUT_BITS smaller ones.
 FAN_OUT_BITS = 10
@@ -143,6 +142,6 @@ def shard_documents(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of :func:`shard_documents` as Parquet: a folder for each shard, with files in slot order."""
+    """Write the result of :func:`shard_documents` to a new ``path``: a folder for each shard, in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    replacing(ordered, path).partitionBy("shard").parquet(path)
+    ordered.write.partitionBy("shard").parquet(path)
