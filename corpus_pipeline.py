@@ -16,7 +16,7 @@ from postlens.llm.tables import load
 from postlens.llm.tokenizer import Tokenizer
 from postlens.llm.toxicity import drop_toxic, fit_toxicity
 from postlens.sources.scratch import output_folder
-from postlens.sources.tables import write_table
+from postlens.sources.tables import table_path
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the documents in ``sf_dir`` and return the last one's table.
 
     Each stage's result is written to ``output``, by default a new place in the shared folder, and read from there.
+    Tables that exist already are never replaced.
     """
     folder = output or output_folder(spark, "corpus")
     docs = load(spark, sf_dir, "documents", spread=True)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        stage(spark, docs, sf_dir).write.parquet(table_path(folder, name))
+        docs = spark.read.parquet(table_path(folder, name))
     return docs
