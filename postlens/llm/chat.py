@@ -15,7 +15,7 @@ UNKNOWN_SPEAKER = "unknown"
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A message is ``opening``, its role, `` name=`` and a name for users, a line break, its content and ``closing``."""
+    """A message is ``opening``, its role, a user's `` name=...``, a line break, its content and ``closing``."""
 
     opening: str = "<|im_start|>"
     closing: str = "<|im_end|>"
@@ -46,8 +46,8 @@ class ChatTemplate:
             spans = F.when(message["train"], grown).otherwise(done["spans"])
             return F.struct((end + len(self.separator)).alias("length"), spans.alias("spans"))
 
-        nothing = F.struct(F.lit(0), F.array()).cast("struct<length: long, spans: array<struct<start: long, end: long>>>")
-        return F.aggregate(messages, nothing, advance)["spans"]
+        progress = "struct<length: long, spans: array<struct<start: long, end: long>>>"
+        return F.aggregate(messages, F.struct(F.lit(0), F.array()).cast(progress), advance)["spans"]
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
@@ -98,7 +98,7 @@ def rotate_perspectives(
     )
     in_order = F.sort_array(F.collect_set(F.struct("unnumbered", "turn", "speaker", "text")))
     dialogues = _in_parts(plain, max_turns).groupBy("conv_id", "part").agg(in_order.alias("turns"))
-    participants = F.filter(F.array_distinct("turns.speaker"), lambda who: who.isNotNull() & ~who.isin(*system_speakers))
+    participants = F.array_except("turns.speaker", F.lit([None, *system_speakers]))
     rotated = dialogues.withColumn("perspective", F.explode(participants))
 
     def as_message(turn: Column) -> Column:

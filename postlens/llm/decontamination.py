@@ -35,7 +35,7 @@ def _hashes(words: str) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The distinct windows (window, window_hash, items) of ``benchmark``. A shorter item is one window, unless empty."""
+    """The distinct windows (window, window_hash, items) of ``benchmark``. A short item is one, unless it is empty."""
     items = compute_once(benchmark.select("item_id", "text"), {"words": words_of(F.col("text"))})
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     placed = items.filter(F.size("words") > 0).select("item_id", "words", F.explode(starts).alias("start"))

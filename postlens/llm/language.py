@@ -60,7 +60,7 @@ def _walk(table: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """Accepts the substrings of a sample of ``length`` bytes. ``edges`` has a row (state, byte, next); 0 is the root."""
+    """Accepts the substrings of a sample of ``length`` bytes. ``edges`` are (state, byte, next); 0 is the root."""
 
     length: int
     edges: np.ndarray
@@ -147,10 +147,10 @@ def fit_languages(labelled: DataFrame, sample_passages: int = 512) -> LanguageMo
         "draw", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
     )
     samples = ranked.filter(F.col("draw") <= sample_passages).groupBy("lang")
-    built = fetch(samples.applyInArrow(_build_automaton, "lang string, length long, edges binary"), len(counts), "models")
+    built = samples.applyInArrow(_build_automaton, "lang string, length long, edges binary")
     return {
         lang: SuffixAutomaton(length, np.frombuffer(edges, np.int32).reshape(-1, 3))
-        for lang, length, edges in sorted(built)
+        for lang, length, edges in sorted(fetch(built, MAX_LANGUAGES, "languages"))
         if length
     }
 
@@ -173,7 +173,8 @@ def language_of(model: LanguageModel) -> Column:
         bits = np.stack([automaton.count_phrases(streams) for automaton in model.values()], axis=1) * phrase_bits
         least = bits.min(axis=1)
         odds = np.exp2((least[:, None] - bits) / phrase_bits.mean())
-        columns = [pa.array(list(model)).take(bits.argmin(axis=1)), 1 / odds.sum(axis=1), least / np.maximum(lengths, 1)]
+        winners = pa.array(list(model)).take(bits.argmin(axis=1))
+        columns = [winners, 1 / odds.sum(axis=1), least / np.maximum(lengths, 1)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
 
     return F.when(F.col("text").rlike(r"\p{L}"), cross_parse(whole_text())).otherwise(undetermined)

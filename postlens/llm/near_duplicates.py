@@ -94,7 +94,7 @@ def _sketch(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Rows (bucket, doc_id, size, pivot, pivot_size) for buckets with several different texts; the pivot is shortest."""
+    """Rows (bucket, doc_id, size, pivot, pivot_size) for buckets with several texts; the pivot is the shortest."""
     originals = sketches.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("all"))
     members = originals.select(F.explode("all").alias("bucket"), "doc_id", "size")
     shortness = F.shiftleft("size", 32) + F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
@@ -103,7 +103,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 
 def _sequences(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Rows (doc_id, shingles, parity). Each shingle flips a bit of ``parity``, so a differing bit proves a difference."""
+    """Rows (doc_id, shingles, parity). Each shingle flips a bit of ``parity``, so unequal bits prove mismatches."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
@@ -124,7 +124,7 @@ def _align(pairs: DataFrame, sequences: DataFrame, threshold: float) -> DataFram
         return pa.array([alignment_similarity(*pair, threshold) is not None for pair in decoded], pa.bool_())
 
     partners = sequences.select(F.col("doc_id").alias("partner"), F.col("shingles").alias("partner_shingles"))
-    loaded = join_salted(pairs, partners, ["partner"], ["doc_id"]).join(sequences.select("doc_id", "shingles"), "doc_id")
+    loaded = join_salted(pairs, partners, ["partner"], ["doc_id"]).join(sequences, "doc_id")
     return materialize(loaded.select("doc_id", "partner", aligns("shingles", "partner_shingles").alias("linked")))
 
 

@@ -28,7 +28,7 @@ def quantize(vectors: DataFrame, scale: int = 256, column: str = "embedding") ->
 
 
 def _read_lists(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Read the sorted lists ever deeper. Each time, yield the least and the greatest value that every entry can have."""
+    """Read the sorted lists ever deeper. Each time, yield the least and greatest value that every entry can have."""
     size = len(vectors)
     owners = np.argsort(vectors, axis=0)
     lists = np.take_along_axis(vectors, owners, axis=0)

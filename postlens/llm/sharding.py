@@ -114,7 +114,8 @@ def _shard_of(key: Column, boundaries: Sequence[int], first: int = 0) -> Column:
         return F.lit(first)
     middle = len(boundaries) // 2
     below = _shard_of(key, boundaries[:middle], first)
-    return F.when(key < boundaries[middle], below).otherwise(_shard_of(key, boundaries[middle + 1 :], first + middle + 1))
+    above = _shard_of(key, boundaries[middle + 1 :], first + middle + 1)
+    return F.when(key < boundaries[middle], below).otherwise(above)
 
 
 def _key_and_size(group_key: Column | None) -> tuple[Column, Column]:
@@ -135,8 +136,8 @@ def shard_documents(
     """
     carried = docs.select(*carry).columns
     rows = materialize(docs.select("doc_id", *_key_and_size(group_key), F.struct(F.lit(0), *carry).alias("carried")))
-    boundaries = minimax_boundaries(rows.select("key", "size"), n_shards)
-    placed = with_rank(rows.withColumn("shard", _shard_of(F.col("key"), boundaries)), "no", ["key", "doc_id"], ["shard"])
+    shard = _shard_of(F.col("key"), minimax_boundaries(rows.select("key", "size"), n_shards))
+    placed = with_rank(rows.withColumn("shard", shard), "no", ["key", "doc_id"], ["shard"])
     kept = [F.col("carried")[name].alias(name) for name in carried if name not in ("doc_id", "size", "shard", "slot")]
     return placed.select("doc_id", "size", "shard", (F.col("no") - 1).alias("slot"), *kept)
 

@@ -124,7 +124,8 @@ def apply_edits(indexed: DataFrame, tokenizer: Tokenizer, edits: str = "edits")
 
     ``edits`` is an array of (start, length, replacement), applied in turn, each in characters from 0 of the text as
     the one before left it. Ranges are clamped to the text. A null array, a null edit and an edit without a start do
-    nothing; a null length is 0 and a null replacement empty. A row without a tree is indexed first. Nothing is shuffled.
+    nothing; a null length is 0 and a null replacement empty. A row without a tree is indexed first. Nothing is
+    shuffled.
     """
 
     def edit(encode: Encoder, doc_id: int | None, text: str, stored: bytes | None, changes: list | None) -> tuple:
@@ -149,7 +150,8 @@ def apply_edit_log(indexed: DataFrame, log: DataFrame, tokenizer: Tokenizer, edi
     do nothing. A document with more than ``edits_at_once`` gets them in several passes, so none fills a task's memory.
     """
     order = ["edit_no", "start", "length", "replacement"]
-    ranked = with_rank(log.select("doc_id", *order).filter(F.col("doc_id").isNotNull()).distinct(), "no", order, ["doc_id"])
+    entries = log.select("doc_id", *order).filter(F.col("doc_id").isNotNull()).distinct()
+    ranked = with_rank(entries, "no", order, ["doc_id"])
     in_turn = F.sort_array(F.collect_list(F.struct("no", F.struct(*order[1:]).alias("edit"))))["edit"]
     wave = F.floor((F.col("no") - 1) / edits_at_once).alias("wave")
     waves = materialize(ranked.groupBy("doc_id", wave).agg(in_turn.alias("edits")))

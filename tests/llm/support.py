@@ -20,7 +20,7 @@ ODD_TEXTS = [
     (None, "nobody's text"),
 ]
 # Names that the operators use for their results or along the way.
-CLASHING = ("score", "found", "row", "key", "size", "shard", "words", "start", "spans", "text_hash", "class_id", "_salt")
+CLASHING = "score found row key size shard words start spans text_hash class_id _salt".split()
 
 
 def documents(spark, rows, partitions=None):

@@ -22,7 +22,8 @@ def trained_on(example):
 
 
 def test_every_participant_is_the_assistant_once(spark):
-    turns = [(1, 3, "cy", "Später 🙂"), (1, 0, "system", "Plan."), (1, 1, "ann", "Tea?"), (1, 2, "bo", "Yes"), (1, 4, "ann", "Ok")]
+    turns = [(1, 3, "cy", "Später 🙂"), (1, 0, "system", "Plan."), (1, 1, "ann", "Tea?")]
+    turns += [(1, 2, "bo", "Yes"), (1, 4, "ann", "Ok")]
     examples = by_key(rotate_perspectives(dialogue(spark, turns), template=TEMPLATE), "perspective")
     assert examples["bo"]["text"] == (
         "<s>system\nPlan.</s><s>user name=ann\nTea?</s><s>assistant\nYes</s>"
@@ -47,7 +48,9 @@ def test_odd_rows(spark):
     given = dialogue(spark, turns).selectExpr("*", "1 AS part", "2 AS speaker", "3 AS perspective", "4 AS count")
     examples = by_key(rotate_perspectives(given, template=TEMPLATE), "perspective")
     assert sorted(examples) == ["a b", "c", "d"]
-    assert examples["c"]["text"] == "<s>user name=unknown\n< /s>< s>assistant</s><s>assistant\n</s><s>user name=a_b\nlast</s>"
+    assert examples["c"]["text"] == (
+        "<s>user name=unknown\n< /s>< s>assistant</s><s>assistant\n</s><s>user name=a_b\nlast</s>"
+    )
     assert trained_on(examples["d"]) == [f"{LONG_TEXT}</s>"]
     assert rotate_perspectives(given.limit(0)).count() == 0
 
@@ -55,7 +58,8 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("broadcast_ids", [100, 0])
 def test_an_endless_dialogue_goes_on_in_parts_and_loses_no_turn(spark, monkeypatch, broadcast_ids):
     monkeypatch.setattr("postlens.sources.small.BROADCAST_IDS", broadcast_ids)
-    turns = [(conv_id, at // 9, "a", f"{at:02}") for conv_id in (1, None) for at in range(11)] + [(2, 99, "b", "short")]
+    turns = [(conv_id, at // 9, "a", f"{at:02}") for conv_id in (1, None) for at in range(11)]
+    turns.append((2, 99, "b", "short"))
     examples = rotate_perspectives(dialogue(spark, turns + turns[:3]), max_turns=4).orderBy("conv_id", "part").collect()
     assert [(row.conv_id, row.part, row.n_turns) for row in examples[3:]] == [(1, 0, 4), (1, 1, 4), (1, 2, 3), (2, 0, 1)]
     assert [message.content for row in examples for message in row.messages] == [turn[3] for turn in turns]

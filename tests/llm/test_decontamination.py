@@ -32,7 +32,9 @@ def test_hits_equal_those_of_comparing_every_window_in_one_broadcast_or_several(
     docs = documents(spark, [(at, ", ".join(words).upper()) for at, words in enumerate(texts)])
     given = benchmark(spark, [(number, " ".join(words)) for number, words in items.items()])
     found = by_key(find_contamination(docs, given, 4), "doc_id")
-    windows = [(str(no), item[at : at + 4]) for no, item in items.items() if item for at in range(max(len(item) - 3, 1))]
+    windows = [
+        (str(no), item[at : at + 4]) for no, item in items.items() if item for at in range(max(len(item) - 3, 1))
+    ]
     for doc_id, words in enumerate(texts):
         hits = [(no, at, len(w)) for no, w in windows for at in range(len(words)) if words[at : at + len(w)] == w]
         covered = sorted({place for _, at, width in hits for place in range(at, at + width)})
@@ -49,7 +51,8 @@ def test_only_ascii_letters_are_lower_cased(spark):
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    items = with_clashing_columns(benchmark(spark, [(1, None), (2, "?"), (None, "TWICE"), *[(3, LONG_TEXT[-300:])] * 2]))
+    odd_items = [(1, None), (2, "?"), (None, "TWICE"), *[(3, LONG_TEXT[-300:])] * 2]
+    items = with_clashing_columns(benchmark(spark, odd_items))
     found = find_contamination(docs, items)
     assert ids_of(found) == [1, 2, 3, 4, 5, 6, 7, 8, None]
     assert {row.doc_id: row.item_ids for row in found.collect() if row.n_hit} == {6: ["3"], 7: [""], 8: [""]}

@@ -35,7 +35,8 @@ def plain_classes(rows):
     shingles = {no: [hash(tuple(own[at : at + 5])) for at in range(max(len(own) - 4, 1))] for no, own in words.items()}
     sets = {doc_id: set(own) for doc_id, own in shingles.items()}
     overlapping = (pair for pair in combinations(words, 2) if not sets[pair[0]].isdisjoint(sets[pair[1]]))
-    return plain_components(words, [(a, b) for a, b in overlapping if plain_similarity(shingles[a], np.array(shingles[b])) >= 0.8])
+    links = [(a, b) for a, b in overlapping if plain_similarity(shingles[a], np.array(shingles[b])) >= 0.8]
+    return plain_components(words, links)
 
 
 def mutated(rng, items, n_edits, fresh):
@@ -52,7 +53,8 @@ def test_banded_alignment_equals_the_full_table(monkeypatch, n_symbols):
     rng = random.Random(n_symbols)
     for _ in range(300):
         one = rng.choices(range(n_symbols), k=rng.randint(1, 120))
-        other = np.array(mutated(rng, one[rng.randrange(len(one) // 4 + 1) :], rng.randrange(12), lambda: rng.randrange(n_symbols)))
+        shortened = one[rng.randrange(len(one) // 4 + 1) :]
+        other = np.array(mutated(rng, shortened, rng.randrange(12), lambda: rng.randrange(n_symbols)))
         threshold, expected = rng.choice((0.5, 0.8, 1.0)), plain_similarity(one, other)
         for pair in ((np.array(one), other), (other, np.array(one))):
             assert alignment_similarity(*pair, threshold) == (expected if expected >= threshold else None)

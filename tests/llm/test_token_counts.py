@@ -54,7 +54,8 @@ def test_odd_rows_and_edits_and_that_little_is_encoded_again(spark, tokenizer, p
 
 def test_a_log_is_applied_in_order_also_in_several_passes(spark, tokenizer, plain_ids):
     indexed = index_tokens(documents(spark, [(1, "one"), (2, "two"), (3, "three"), (None, "none")]), tokenizer)
-    entries = [(1, no, 0, 0, f"{no} ") for no in (2, 1, 3, 3)] + [(2, 1, 0, 1, "T"), (9, 1, 0, 0, "x"), (None, 1, 0, 1, "")]
+    entries = [(1, no, 0, 0, f"{no} ") for no in (2, 1, 3, 3)]
+    entries += [(2, 1, 0, 1, "T"), (9, 1, 0, 0, "x"), (None, 1, 0, 1, "")]
     log = local_table(spark, entries, "doc_id long, edit_no long, start long, length long, replacement string")
     rows = apply_edit_log(indexed, log, tokenizer, edits_at_once=2).collect()
     assert sorted(row.text for row in rows) == ["3 2 1 one", "Two", "none", "three"]

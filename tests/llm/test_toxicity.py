@@ -38,7 +38,7 @@ def test_sentences_make_up_their_texts():
 def test_document_labels_suffice_to_locate_the_offending_sentence_in_new_documents(spark, model):
     rng = random.Random(2)
     cases = [made_up_document(rng, number % 2 == 0) for number in range(60)]
-    scored = by_key(score_toxicity(documents(spark, [(at, text) for at, (text, _) in enumerate(cases)]), model), "doc_id")
+    scored = by_key(score_toxicity(documents(spark, enumerate(text for text, _ in cases)), model), "doc_id")
     for at, (text, offence) in enumerate(cases):
         blamed = [text[span["start"] : span["start"] + span["length"]] for span in scored[at]["offences"]]
         assert (scored[at]["score"] >= 0.5, blamed) == ((True, [offence]) if offence else (False, []))

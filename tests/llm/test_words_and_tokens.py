@@ -16,7 +16,7 @@ TEXTS = st.text("aB9é日 \n\t.,'s- —", max_size=60)
 def test_words_are_those_of_a_regular_expression_and_hash_alike_only_if_equal(texts):
     words = Words.of(pa.array(texts)[1:])
     expected = [(number, word) for number, text in enumerate(texts[1:]) for word in re.findall(r"\w+", text.lower())]
-    found = [words.data[start : start + length].tobytes().decode() for start, length in zip(words.starts, words.lengths)]
+    found = [words.data[start : start + size].tobytes().decode() for start, size in zip(words.starts, words.lengths)]
     assert list(zip(words.owners(), found)) == expected
     assert len(set(zip(found, words.hashes()))) == len(set(found)) == len(set(words.hashes()))
 
