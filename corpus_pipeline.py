@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Every stage takes (spark, docs, sf_dir), where ``docs`` is all that the stage before it kept and ``sf_dir`` is the folder
-of the standard tables. All but the last return the rows that they keep, unchanged. Each stage treats nulls, repeated
-rows and extra columns as its operator says, and gives an empty table for an empty one.
+Every stage takes (spark, docs, sf_dir), where ``docs`` is all that the stage before it kept and ``sf_dir`` is the
+folder of the standard tables. All but the last return the rows that they keep, unchanged. Each stage treats nulls,
+repeated rows and extra columns as its operator says, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
