@@ -82,7 +82,8 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Turn job pages into raw postings, with their industry and the skills that cleaned postings mention most."""
     job_pages, postings = _read(spark, args.job_pages, "job_pages"), _read(spark, args.postings, "postings")
-    collection.run_enrichment(job_pages, postings, *collection.load_company_knowledge(spark, args.companies), args.output)
+    profiles, terms = collection.load_company_knowledge(spark, args.companies)
+    collection.run_enrichment(job_pages, postings, profiles, terms, args.output)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +130,8 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Fit the final model on prepared data from the saved selection, model name and tuned settings."""
-    encoded, folder = preparation.load_encoded(spark, args.prepared, "train"), preparation.artifact_folder(args.prepared)
+    encoded = preparation.load_encoded(spark, args.prepared, "train")
+    folder = preparation.artifact_folder(args.prepared)
     training.run_retraining(encoded, folder, load_settings(args.config), args.features, args.model_name)
 
 

@@ -21,7 +21,7 @@ def require_feature_count(count: int, features: Sequence[str]) -> None:
 def eliminate(
     features: Sequence[str], importances: Callable[[tuple[str, ...]], Mapping[str, float]], count: int, step: int
 ) -> dict[str, int | None]:
-    """Drop the least important features, ``step`` at a time, asking for the ``importances`` of the rest before each drop.
+    """Drop the least important features, ``step`` at a time, asking anew for ``importances`` before each drop.
 
     Returns for every feature the number of the drop that removed it, from 1; None for the ``count`` survivors.
     """

@@ -26,8 +26,8 @@ class Linear:
 class Forest:
     """The mean of independent regression trees.
 
-    ``max_depth`` 0 means no limit of its own. A node needs ``min_split_rows`` rows to be split, a leaf ``min_leaf_rows``.
-    ``features_per_split`` is 'all', 'sqrt' or a share written as text, such as '0.3'.
+    ``max_depth`` 0 means no limit of its own. A node needs ``min_split_rows`` rows to be split, and a leaf needs
+    ``min_leaf_rows``. ``features_per_split`` is 'all', 'sqrt' or a share written as text, such as '0.3'.
     """
 
     n_trees: int = 100

@@ -36,7 +36,7 @@ class InlineDomain:
 
 @dataclass(frozen=True)
 class TableDomain:
-    """Any number of values, in a pinned table of ``_member`` and a true ``_is_member``. Rows are tested by joining it."""
+    """Any number of values, in a pinned table of ``_member`` and a true ``_is_member``, which rows are joined with."""
 
     members: DataFrame
 

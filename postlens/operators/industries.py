@@ -48,7 +48,8 @@ class IndustryTerms:
             F.struct(-F.round(F.sum(1 / F.size("_industries")), 6), F.min("_at"), "industry").alias("_order"),
             F.count("*").alias("n_mentions"),
         )
-        return tallied.groupBy(*keys).agg(*(F.min_by(name, "_order").alias(name) for name in ("industry", "n_mentions")))
+        winner = (F.min_by(name, "_order").alias(name) for name in ("industry", "n_mentions"))
+        return tallied.groupBy(*keys).agg(*winner)
 
 
 def profile_industries(profiles: DataFrame, terms: IndustryTerms) -> DataFrame:
@@ -68,9 +69,11 @@ def with_industry(jobs: DataFrame, profiles: DataFrame, terms: IndustryTerms) ->
     What a job involves says little about its employer's trade, so its own description is not read. ``jobs`` is read
     twice, and every distinct text is classified once.
     """
-    keyed, text_key = jobs.withColumn("company_key", company_key(F.col("company"))), ["company_key", "company_description"]
+    keyed = jobs.withColumn("company_key", company_key(F.col("company")))
+    text_key = ["company_key", "company_description"]
     by_profile = profile_industries(profiles, terms).select("company_key", F.col("industry").alias("_by_profile"))
     described = terms.classify(keyed.select(*text_key).distinct(), text_key, "company_description")
     by_page = described.select(*text_key, F.col("industry").alias("_by_page"))
-    both = join_pinned(join_pinned(keyed, pin(by_profile.dropna()), ["company_key"], "left"), pin(by_page), text_key, "left")
-    return both.withColumn("industry", F.coalesce("_by_profile", "_by_page")).drop("company_key", "_by_profile", "_by_page")
+    profiled = join_pinned(keyed, pin(by_profile.dropna()), ["company_key"], "left")
+    both = join_pinned(profiled, pin(by_page), text_key, "left").drop("company_key")
+    return both.withColumn("industry", F.coalesce("_by_profile", "_by_page")).drop("_by_profile", "_by_page")

@@ -45,7 +45,8 @@ class Imputer:
     @classmethod
     def fit(cls, training: DataFrame) -> Imputer:
         """Learn the fill values of the usual columns. A column without any value gets None and keeps its gaps."""
-        return cls(*in_parallel(training.sparkSession, [partial(learn, training) for learn in (learn_modes, learn_medians)]))
+        learning = [partial(learn_modes, training), partial(learn_medians, training)]
+        return cls(*in_parallel(training.sparkSession, learning))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace null texts and numbers that are not finite."""
@@ -282,5 +283,6 @@ def load_roles(spark: SparkSession, folder: str) -> Roles:
 
 def load_preprocessor(spark: SparkSession, folder: str) -> Preprocessor:
     """Read the state from the artifact ``folder``."""
-    state = read_parquet(spark, table_path(folder, STATE_TABLE), StructType.fromDDL(STATE_COLUMNS), "preprocessing state")
+    path = table_path(folder, STATE_TABLE)
+    state = read_parquet(spark, path, StructType.fromDDL(STATE_COLUMNS), "preprocessing state")
     return Preprocessor.from_state(state, load_roles(spark, folder))

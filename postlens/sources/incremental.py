@@ -37,7 +37,7 @@ class IncrementalTable:
     fan_in: int = 8
 
     def add(self, rows: DataFrame, batch_no: int) -> None:
-        """Commit ``rows`` as batch ``batch_no``, unless it or a later one is committed already. Fits ``foreachBatch``."""
+        """Commit ``rows`` as batch ``batch_no``, unless it or a later one is committed. Fits ``foreachBatch``."""
         live = self._live_parts()
         if live and batch_no <= live[0].last:
             return

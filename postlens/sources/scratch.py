@@ -3,6 +3,7 @@
 import logging
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +15,15 @@ log = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which is also where Spark then keeps its checkpoints.
 
-    Only a session on a single machine may go without the setting; it gets a temporary folder.
+    Only a session on a single machine may go without the setting; it gets a folder that lasts until it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="postlens-")
+        folder = Path(tempfile.gettempdir(), f"postlens-{uuid.uuid4().hex}").as_uri()
+        make_temporary_folder(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -30,7 +30,8 @@ def test_configured_model_equals_a_ridge_on_a_design_built_by_hand(spark, sample
         values = both[name].fillna("nan").to_numpy()
         columns += [values == value for value in sorted(set(values[: len(train)]), key=lambda v: (v == "nan", v))[1:]]
     skills = Preprocessor.fit(load(spark, sample_dir, "postings")).skills
-    listed = [row.skill_features for name in TABLES for row in sorted(skills.transform(load(spark, sample_dir, name)).collect())]
+    encoded = (skills.transform(load(spark, sample_dir, name)).collect() for name in TABLES)
+    listed = [row.skill_features for rows in encoded for row in sorted(rows)]
     x = np.column_stack([*columns, *([feature in own for own in listed] for feature in skills.features)])
     labelled = np.flatnonzero(train.mean_salary >= 0)
     y = train.mean_salary.to_numpy()[labelled]
@@ -62,7 +63,8 @@ def test_scoring_undoes_the_logarithm_only_if_it_was_taken(spark, output, transf
     ],
 )
 def test_roles_survive_saving(spark, output, roles, features):
-    rows = frame(spark, "postings", [{"job_title": "a", "company": "x", "revenue": 1.0}, {"job_title": "b_c", "revenue": 3.0}])
+    postings = [{"job_title": "a", "company": "x", "revenue": 1.0}, {"job_title": "b_c", "revenue": 3.0}]
+    rows = frame(spark, "postings", postings)
     save_preprocessor(fitted := Preprocessor.fit(rows, roles=roles), output)
     loaded = load_preprocessor(spark, output)
     assert (loaded.roles, loaded.feature_names()) == (roles, features)

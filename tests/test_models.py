@@ -120,7 +120,7 @@ def test_a_forest_in_parts_is_the_mean_of_all_its_trees(spark, trainer):
     assert forest.importances() == pytest.approx(as_nodes.importances())
 
 
-@pytest.mark.parametrize("spec", [FOREST, replace(FOREST, min_split_rows=12), BOOSTING], ids=["forest", "cut", "boosting"])
+@pytest.mark.parametrize("spec", [FOREST, replace(FOREST, min_split_rows=12), BOOSTING])
 def test_trees_find_the_signal_and_survive_publishing(spark, trainer, spec, tmp_path):
     holdout = encoded_frame(spark, HOLDOUT)
     model = trainer.fit(spec, FEATURES[::-1][1:])

@@ -23,8 +23,9 @@ def rows_of(result, *columns):
     return rounded
 
 
+PLACES = [("Lyon", "Chile"), ("Lyon", "France"), ("Arica", "Chile")]
 LOOKUPS = {
-    "place_countries": table("place country", ("Lyon", "Chile"), ("Lyon", "France"), ("Arica", "Chile"), key="entry_no"),
+    "place_countries": table("place country", *PLACES, key="entry_no"),
     "country_regions": table("country region_name", ("France", "Europe"), ("Unrecognized", "Other")),
 }
 RAW = table(
@@ -222,7 +223,8 @@ def test_seniority_order_check(spark, make_dir):
 
 def test_score_raw_postings_fills_the_level_with_the_first_of_the_most_frequent(spark, make_dir):
     postings = table("seniority_level", ("senior",), ("junior",))
-    assert rows_of(serving.score_raw_postings(spark, make_dir(raw_postings=RAW, postings=postings, **LOOKUPS, **MODEL))) == {
+    data_dir = make_dir(raw_postings=RAW, postings=postings, **LOOKUPS, **MODEL)
+    assert rows_of(serving.score_raw_postings(spark, data_dir)) == {
         (1, "Europe", 50_000, 52_500, -2_500),
         (2, "Other", None, 30_400, None),
         (3, None, 30_000, 30_400, -400),
