@@ -3,8 +3,6 @@
 import math
 from datetime import date, datetime
 
-import pytest
-
 from postlens.plans import cleaning, evaluation, exploration, preparation, serving
 from postlens.schemas import RAW_COLUMNS, TABLES, TEXT_COLUMNS
 from postlens.streaming import backfill
