@@ -60,8 +60,9 @@ def test_an_endless_dialogue_goes_on_in_parts_and_loses_no_turn(spark, monkeypat
     monkeypatch.setattr("postlens.sources.small.BROADCAST_IDS", broadcast_ids)
     turns = [(conv_id, at // 9, "a", f"{at:02}") for conv_id in (1, None) for at in range(11)]
     turns.append((2, 99, "b", "short"))
-    examples = rotate_perspectives(dialogue(spark, turns + turns[:3]), max_turns=4).orderBy("conv_id", "part").collect()
-    assert [(row.conv_id, row.part, row.n_turns) for row in examples[3:]] == [(1, 0, 4), (1, 1, 4), (1, 2, 3), (2, 0, 1)]
+    repeated = dialogue(spark, turns + turns[:3])
+    examples = rotate_perspectives(repeated, max_turns=4).orderBy("conv_id", "part").collect()
+    assert [(row.part, row.n_turns) for row in examples] == [(0, 4), (1, 4), (2, 3)] * 2 + [(0, 1)]
     assert [message.content for row in examples for message in row.messages] == [turn[3] for turn in turns]
 
 

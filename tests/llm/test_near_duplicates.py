@@ -94,7 +94,8 @@ def test_classes_equal_those_of_aligning_all_pairs_even_in_tiny_blocks(spark, mo
 
 
 def test_odd_rows(spark):
-    docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, (9, f"A new start. {LONG_TEXT[:-99].upper()} The end.")]))
+    near_copy = (9, f"A new start. {LONG_TEXT[:-99].upper()} The end.")
+    docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, near_copy]))
     kept = drop_near_duplicates(docs)
     assert (kept.columns, ids_of(kept.where("class_id = 'mine'"))) == (docs.columns, [1, 3, 4, 5, 6, 7, None])
     assert drop_near_duplicates(docs.limit(0)).count() == 0
