@@ -21,7 +21,7 @@ from postlens.llm.words import slices, whole_text
 from postlens.sources.scratch import materialize
 
 ID_BYTES = 4
-# A sequence's id is its task's number above 32 bits and a counter below; merged sequences count from the half.
+# A sequence's id is its task's or group's number above 32 bits and a counter below; groups count from the half.
 _TASK_SHIFT, _FIRST_MERGED = 32, 2**31
 _PIECES_PER_BATCH = 1024
 _PLACED = pa.schema(
@@ -85,20 +85,20 @@ def pack_documents(
     sequence_length: int = 2048,
     end_id: int = 1,
     open_windows: int = 128,
-    merged_tasks: int = 32,
+    merged_windows: int = 256,
 ) -> DataFrame:
     """Tokenize and pack ``docs``; one row (doc_id, start, length, doc_tokens, token_ids, sequence_id, offset) a piece.
 
     A document is its ids followed by ``end_id``, and is cut only if it is longer than a sequence. ``token_ids`` holds
-    little-endian unsigned 32-bit numbers. The leftovers of ``merged_tasks`` tasks are repacked together, longest
-    first, so no task ever holds more than that many times ``open_windows`` sequences. Sequence ids are unique but not
-    consecutive. Of equally full windows the oldest is chosen.
+    little-endian unsigned 32-bit numbers. The leftover windows of all tasks are dealt into groups of about
+    ``merged_windows``, and each group is repacked, longest piece first. Sequence ids are unique but not consecutive.
+    Of equally full windows the oldest is chosen.
 
     A null or empty text is ``end_id`` alone. Repeated rows and rows with a null id are packed like any other, and other
     columns are ignored. Placements are written to the shared folder, so a lost executor cannot change them.
     """
-    if min(sequence_length, open_windows, merged_tasks) < 1:
-        raise ValueError("The sequence length and the numbers of windows and of merged tasks must be positive")
+    if min(sequence_length, open_windows, merged_windows) < 1:
+        raise ValueError("The sequence length and the numbers of windows must be positive")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encode, end = tokenizer.encoder(), end_id.to_bytes(ID_BYTES, "little")
@@ -122,8 +122,10 @@ def pack_documents(
 
     schema = from_arrow_schema(_PLACED)
     placed = materialize(docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(pack, schema))
-    merge_group = F.floor(F.shiftright("sequence_id", _TASK_SHIFT) / merged_tasks).alias("merge_group")
-    merged = placed.filter("leftover").select("*", merge_group).groupBy("merge_group").applyInArrow(merge, schema)
+    leftovers = placed.filter("leftover")
+    n_groups = leftovers.filter(F.col("offset") == 0).count() // merged_windows + 1
+    merge_group = F.pmod(F.xxhash64("sequence_id"), F.lit(n_groups)).alias("merge_group")
+    merged = leftovers.select("*", merge_group).groupBy("merge_group").applyInArrow(merge, schema)
     return placed.filter(~F.col("leftover")).unionByName(merged).drop("leftover")
 
 

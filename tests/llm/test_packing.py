@@ -28,7 +28,7 @@ def test_pieces_go_to_the_tightest_window_and_the_fullest_is_emitted():
 
 def test_odd_rows_come_back_from_their_pieces(spark, tokenizer, plain_ids):
     docs = odd_documents(spark).repartition(4, "doc_id")
-    pieces = pack_documents(docs, tokenizer, sequence_length=64, open_windows=2, merged_tasks=3).collect()
+    pieces = pack_documents(docs, tokenizer, sequence_length=64, open_windows=2, merged_windows=3).collect()
     sequence_lengths(pieces, 64)
     expected, found = defaultdict(list), defaultdict(list)
     for doc_id, text in ODD_TEXTS:
