@@ -6,13 +6,13 @@ tasks end is packed once more, across tasks. Only those leftovers are shuffled.
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
-from itertools import count, islice
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, count, islice
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -39,13 +39,10 @@ _PLACED = pa.schema(
 
 
 class Piece(NamedTuple):
-    """``length`` consecutive ids of a document that has ``doc_tokens`` in all, ``start`` of them before this piece."""
+    """Something that takes up ``length`` places in a window."""
 
-    doc_id: int | None
-    start: int
     length: int
-    doc_tokens: int
-    token_ids: bytes
+    content: Any
 
 
 def best_fit(pieces: Iterable[Piece], capacity: int, open_windows: int) -> Iterator[tuple[list[Piece], bool]]:
@@ -54,29 +51,36 @@ def best_fit(pieces: Iterable[Piece], capacity: int, open_windows: int) -> Itera
     age = count()
     for piece in pieces:
         tightest = bisect_left(windows, (piece.length,))
-        room, opened, content = windows.pop(tightest) if tightest < len(windows) else (capacity, next(age), [])
-        content.append(piece)
+        room, opened, held = windows.pop(tightest) if tightest < len(windows) else (capacity, next(age), [])
+        held.append(piece)
         if room == piece.length:
-            yield content, False
+            yield held, False
             continue
         if len(windows) == open_windows:
             yield windows.pop(0)[2], False
-        insort(windows, (room - piece.length, opened, content))
-    for _, _, content in windows:
-        yield content, True
+        insort(windows, (room - piece.length, opened, held))
+    for _, _, held in windows:
+        yield held, True
 
 
-def _placed(windows: Iterable[tuple[list[Piece], bool]], first_id: int) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple]:
-        for sequence_id, (content, leftover) in enumerate(windows, first_id):
-            offset = 0
-            for piece in content:
-                yield *piece, sequence_id, offset, leftover
-                offset += piece.length
+def _places(windows: Iterable[tuple[list[Piece], bool]], first_id: int) -> Iterator[tuple[Any, int, int, bool]]:
+    """For each piece: its content, its sequence's id, its offset there, and whether that sequence is left over."""
+    for sequence_id, (held, leftover) in enumerate(windows, first_id):
+        for piece, offset in zip(held, accumulate((piece.length for piece in held), initial=0)):
+            yield piece.content, sequence_id, offset, leftover
 
-    remaining = rows()
-    while batch := list(islice(remaining, _PIECES_PER_BATCH)):
-        yield pa.record_batch(list(map(list, zip(*batch))), schema=_PLACED)
+
+def _merge_leftovers(leftovers: DataFrame, capacity: int, merged_windows: int) -> DataFrame:
+    def repack(key: tuple, group: pa.Table) -> pa.Table:
+        ordered = group.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
+        windows = best_fit(map(Piece, ordered["length"].to_pylist(), count()), capacity, len(ordered))
+        rows, sequence_ids, offsets, _ = zip(*_places(windows, (key[0].as_py() << _TASK_SHIFT) + _FIRST_MERGED))
+        moved = ordered.take(list(rows)).drop_columns(["sequence_id", "offset", "merge_group"])
+        return moved.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
+
+    n_groups = leftovers.filter(F.col("offset") == 0).count() // merged_windows + 1
+    grouped = leftovers.withColumn("merge_group", F.pmod(F.xxhash64("sequence_id"), F.lit(n_groups)))
+    return grouped.groupBy("merge_group").applyInArrow(repack, leftovers.schema)
 
 
 def pack_documents(
@@ -86,11 +90,13 @@ def pack_documents(
     end_id: int = 1,
     open_windows: int = 128,
     merged_windows: int = 256,
+    carry: Sequence[Column | str] = ("token_ids",),
 ) -> DataFrame:
-    """Tokenize and pack ``docs``; one row (doc_id, start, length, doc_tokens, token_ids, sequence_id, offset) a piece.
+    """Tokenize and pack ``docs``: one row (doc_id, start, length, doc_tokens, sequence_id, offset) for each piece.
 
-    A document is its ids followed by ``end_id``, and is cut only if it is longer than a sequence. ``token_ids`` holds
-    little-endian unsigned 32-bit numbers. The leftover windows of all tasks are dealt into groups of about
+    The columns to ``carry`` follow. They are computed from ``token_ids``, the piece's ids as little-endian unsigned
+    32-bit numbers, of which ``start`` come before it in its document. A document is its ids followed by ``end_id``,
+    and is cut only if it is longer than a sequence. The leftover windows of all tasks are dealt into groups of about
     ``merged_windows``, and each group is repacked, longest piece first. Sequence ids are unique but not consecutive.
     Of equally full windows the oldest is chosen.
 
@@ -108,27 +114,26 @@ def pack_documents(
                 total = len(ids) // ID_BYTES
                 for start in range(0, total, sequence_length):
                     length = min(sequence_length, total - start)
-                    yield Piece(doc_id, start, length, total, ids[ID_BYTES * start : ID_BYTES * (start + length)])
+                    own = ids[ID_BYTES * start : ID_BYTES * (start + length)]
+                    yield Piece(length, (doc_id, start, length, total, own))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() << _TASK_SHIFT
-        return _placed(best_fit(cut(batches), sequence_length, open_windows), first_id)
-
-    def merge(key: tuple, leftovers: pa.Table) -> pa.Table:
-        ordered = leftovers.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
-        pieces = map(Piece, *(ordered[name].to_pylist() for name in Piece._fields))
-        first_id = (key[0].as_py() << _TASK_SHIFT) + _FIRST_MERGED
-        return pa.Table.from_batches(_placed(best_fit(pieces, sequence_length, len(ordered)), first_id), _PLACED)
-
-    schema = from_arrow_schema(_PLACED)
-    placed = materialize(docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(pack, schema))
-    leftovers = placed.filter("leftover")
-    n_groups = leftovers.filter(F.col("offset") == 0).count() // merged_windows + 1
-    merge_group = F.pmod(F.xxhash64("sequence_id"), F.lit(n_groups)).alias("merge_group")
-    merged = leftovers.select("*", merge_group).groupBy("merge_group").applyInArrow(merge, schema)
+        windows = best_fit(cut(batches), sequence_length, open_windows)
+        places = _places(windows, TaskContext.get().partitionId() << _TASK_SHIFT)
+        while rows := [(*content, *place) for content, *place in islice(places, _PIECES_PER_BATCH)]:
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=_PLACED)
+
+    packed = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(pack, from_arrow_schema(_PLACED))
+    placed = materialize(packed.select(*packed.drop("token_ids").columns, *carry))
+    merged = _merge_leftovers(placed.filter("leftover"), sequence_length, merged_windows)
     return placed.filter(~F.col("leftover")).unionByName(merged).drop("leftover")
 
 
+def ids_checksum() -> Column:
+    """A column to carry, by which a reader can verify a piece's ids."""
+    return F.crc32("token_ids").alias("ids_crc32")
+
+
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
     """One row (sequence_id, n_tokens, doc_ids, offsets, token_ids) for each sequence of :func:`pack_documents`.
 

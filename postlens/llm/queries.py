@@ -8,7 +8,7 @@ from postlens.llm.cross_entropy import cross_entropy_difference
 from postlens.llm.decontamination import find_contamination
 from postlens.llm.language import fit_languages, identify_languages
 from postlens.llm.near_duplicates import near_duplicate_classes
-from postlens.llm.packing import pack_documents
+from postlens.llm.packing import ids_checksum, pack_documents
 from postlens.llm.search import nearest_vectors, quantize
 from postlens.llm.sharding import shard_documents
 from postlens.llm.tables import load
@@ -29,16 +29,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out, "score", predicted, "n_sentences", "offences")
 
 
-def with_checksum(pieces: DataFrame) -> DataFrame:
-    """Packed ``pieces`` with ``ids_crc32``, by which a reader can verify their ids."""
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
-
-
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens."""
     docs = load(spark, data_dir, "documents", spread=True)
-    return with_checksum(pack_documents(docs, Tokenizer.from_file(tokenizer_path))).drop("token_ids")
+    pieces = pack_documents(docs, Tokenizer.from_file(tokenizer_path), carry=[ids_checksum()])
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def sequence_lengths(pieces, capacity):
 
 
 def test_pieces_go_to_the_tightest_window_and_the_fullest_is_emitted():
-    pieces = [Piece(None, 0, length, length, b"") for length in (5, 7, 2, 6, 4, 1)]
+    pieces = [Piece(length, None) for length in (5, 7, 2, 6, 4, 1)]
     windows = [([piece.length for piece in content], is_open) for content, is_open in best_fit(pieces, 10, 2)]
     assert windows == [([7, 2], False), ([6, 4], False), ([5, 1], True)]
 
