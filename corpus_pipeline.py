@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.llm.decontamination import drop_contaminated
 from postlens.llm.language import fit_languages, keep_languages
 from postlens.llm.near_duplicates import drop_near_duplicates
-from postlens.llm.packing import pack_documents
-from postlens.llm.queries import with_checksum
+from postlens.llm.packing import ids_checksum, pack_documents
 from postlens.llm.tables import load
 from postlens.llm.tokenizer import Tokenizer
 from postlens.llm.toxicity import drop_toxic, fit_toxicity
@@ -41,7 +40,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens; one row for each piece, with its token ids."""
-    return with_checksum(pack_documents(docs, Tokenizer.from_file()))
+    return pack_documents(docs, Tokenizer.from_file(), carry=[ids_checksum(), "token_ids"])
 
 
 STAGES = [
