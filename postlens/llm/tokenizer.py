@@ -36,8 +36,11 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     if definition.get("normalizer") or splitter.get("add_prefix_space") or any(map(model.get, options)):
         return False
+    for token in definition["added_tokens"]:
+        if not token["special"] or any(map(str.isspace, token["content"])):
+            return False
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
-    return merged == sorted(merged)
+    return merged == sorted(merged) and set(tokenizers.pre_tokenizers.ByteLevel.alphabet()) <= model["vocab"].keys()
 
 
 @dataclass(frozen=True)
