@@ -5,12 +5,13 @@ vocabulary and their smoothing, and the corpus counts are scaled to the size of
 and V ids, P(w) = (c(w) + 1) / (N + V) and P(w | v) = (c(v w) + prior * P(w)) / (c(v) + prior).
 
 The bigram counts grow with the corpus and are never gathered. Documents are grouped into chunks, and bigrams into
-shards. A chunk sends each shard its counts of that shard's bigrams, and gets back their totals over all chunks. A
-frequent bigram thus travels once for each chunk, however often it occurs.
+shards. A chunk sends each shard its counts of that shard's bigrams, and gets back their totals over all chunks. With
+many chunks the sums are taken in several levels, so no task grows with the corpus, however frequent a bigram is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,12 @@ from postlens.llm.words import GOLDEN, Words, offsets_of, slices, whole_text
 from postlens.sources.scratch import materialize
 
 CHUNK_BYTES = 3 * 2**20
-SHARD_TOKENS = 1_500_000
+# One task sums the messages of about this many senders, which together are about as large as CHUNKS_PER_TASK chunks.
+FAN_IN = 1024
+CHUNKS_PER_TASK = 3
 _END_OF_TEXT = 0
 _CHUNKS = "doc_ids array<long>, is_target array<boolean>, lengths array<long>, tokens binary"
-_MESSAGES = "shard long, chunk long, packed binary"
+_MESSAGES = "shard long, sender long, packed binary"
 _SCORES = "doc_id long, is_target boolean, n_tokens long, target_loss double, background_loss double"
 
 
@@ -100,7 +103,7 @@ def _encode(texts: DataFrame, words: np.ndarray) -> DataFrame:
 
 
 class _Chunk:
-    """The tokens of one stored chunk, and its distinct bigrams as evenly spread, sorted ``keys`` below 2 ** key_bits."""
+    """The tokens of a chunk, and its distinct bigrams as evenly spread, sorted ``keys`` below 2 ** key_bits."""
 
     def __init__(self, row: pa.RecordBatch | pa.Table, key_bits: int):
         self.lengths = row["lengths"][0].values.to_numpy()
@@ -111,30 +114,72 @@ class _Chunk:
         self.keys, self.bigram = np.unique(scrambled, return_inverse=True)
 
 
-def _total_bigrams(chunks: DataFrame, key_bits: int, n_shards: int) -> DataFrame:
-    """For each chunk and shard, the corpus-wide (target, background) counts of the chunk's bigrams, in key order."""
+def _messages(sender: int, keys: np.ndarray, counts: Sequence[np.ndarray], shard_bits: int) -> pa.Table:
+    """Sorted ``keys`` and their counts, cut into one message for each shard of 2 ** shard_bits keys."""
+    shard = keys >> shard_bits
+    firsts = np.flatnonzero(np.diff(shard, prepend=-1))
+    parts = map(slice, firsts, [*firsts[1:], None])
+    packed = [_pack(np.diff(keys[part], prepend=0), *(row[part] for row in counts)) for part in parts]
+    return pa.table({"shard": shard[firsts], "sender": np.full(len(firsts), sender), "packed": packed})
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch[index : index + 1] for batch in batches for index in range(len(batch))):
-            chunk = _Chunk(row, key_bits)
-            keys, background = chunk.keys, np.bincount(chunk.bigram)
-            target = np.bincount(chunk.bigram[chunk.in_target], minlength=len(keys))
-            shard = keys // (2**key_bits // n_shards + 1)
-            firsts = np.flatnonzero(np.diff(shard, prepend=-1))
-            parts = map(slice, firsts, [*firsts[1:], None])
-            packed = [_pack(np.diff(keys[part], prepend=0), target[part], background[part]) for part in parts]
-            number = np.full(len(firsts), row["chunk"][0].as_py())
-            yield pa.record_batch([shard[firsts], number, packed], ["shard", "chunk", "packed"])
 
-    def reply(reports: pa.Table) -> pa.Table:
-        parts = [_unpack(packed, 3) for packed in reports["packed"]]
-        bigram = pa.array(np.concatenate([np.cumsum(part[0]) for part in parts])).dictionary_encode().indices.to_numpy()
-        totals = [np.bincount(bigram, np.concatenate([part[model] for part in parts])) for model in (1, 2)]
-        asked = np.split(bigram, offsets_of([part.shape[1] for part in parts])[1:-1])
-        packed = [_pack(*(total[bigrams] for total in totals)) for bigrams in asked]
-        return pa.table({"shard": reports["shard"], "chunk": reports["chunk"], "packed": packed})
+def _in_key_order(replies: pa.Table) -> np.ndarray:
+    return np.concatenate([_unpack(packed, 2) for packed in replies.sort_by("shard")["packed"]], axis=1)
 
-    return chunks.drop("doc_ids").mapInArrow(report, _MESSAGES).groupBy("shard").applyInArrow(reply, _MESSAGES)
+
+class _Sum:
+    """The distinct ``keys`` of some messages for one shard, and their summed ``counts``."""
+
+    def __init__(self, messages: pa.Table):
+        parts = [_unpack(packed, 3) for packed in messages["packed"]]
+        self.messages = messages
+        self.keys, places = np.unique(np.concatenate([np.cumsum(part[0]) for part in parts]), return_inverse=True)
+        self.counts = [np.bincount(places, np.concatenate([part[model] for part in parts])) for model in (1, 2)]
+        self.asked = np.split(places, offsets_of([part.shape[1] for part in parts])[1:-1])
+
+    def pass_on(self, shard_bits: int) -> pa.Table:
+        return _messages(self.messages["group"][0].as_py(), self.keys, self.counts, shard_bits)
+
+    def reply(self, from_above: pa.Table | None = None) -> pa.Table:
+        totals = self.counts if from_above is None else _in_key_order(from_above)
+        packed = [_pack(*(row[places] for row in totals)) for places in self.asked]
+        return self.messages.select(["shard", "sender"]).append_column("packed", pa.array(packed))
+
+
+def _exchange(send: Callable[[int], DataFrame], n_senders: int, sender_bits: int) -> DataFrame:
+    """Answer every message with the totals of its keys over all senders; ``parent`` is the shard that it came from.
+
+    ``send`` cuts the senders' keys, which lie in shards of ``sender_bits`` bits, into messages for finer shards.
+    """
+    n_groups = max(ceil(n_senders / FAN_IN), 1)
+    shard_bits = max(sender_bits - (n_senders // (n_groups * CHUNKS_PER_TASK)).bit_length(), 0)
+    group = F.pmod(F.xxhash64("sender"), F.lit(n_groups))
+    tasks = send(shard_bits).withColumn("group", group).groupBy("shard", "group")
+
+    def pass_on(finer_bits: int) -> DataFrame:
+        return tasks.applyInArrow(lambda messages: _Sum(messages).pass_on(finer_bits), _MESSAGES)
+
+    if n_groups == 1:
+        replies = tasks.applyInArrow(lambda messages: _Sum(messages).reply(), _MESSAGES)
+    else:
+        answered = tasks.cogroup(_exchange(pass_on, n_groups, shard_bits).groupBy("parent", "sender"))
+        replies = answered.applyInArrow(lambda messages, totals: _Sum(messages).reply(totals), _MESSAGES)
+    return replies.withColumn("parent", F.shiftright("shard", sender_bits - shard_bits))
+
+
+def _total_bigrams(chunks: DataFrame, key_bits: int) -> DataFrame:
+    """For each chunk, as ``sender``, and shard: the corpus-wide (target, background) counts of the chunk's bigrams."""
+
+    def send(shard_bits: int) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch[index : index + 1] for batch in batches for index in range(len(batch))):
+                chunk = _Chunk(row, key_bits)
+                counts = [np.bincount(chunk.bigram, weights) for weights in (chunk.in_target, None)]
+                yield from _messages(row["chunk"][0].as_py(), chunk.keys, counts, shard_bits).to_batches()
+
+        return chunks.drop("doc_ids").mapInArrow(count, _MESSAGES)
+
+    return _exchange(send, chunks.count(), key_bits)
 
 
 def _own_counts(doc: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -145,7 +190,7 @@ def _own_counts(doc: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def _score_chunk(row: pa.Table, replies: pa.Table, word_counts: np.ndarray, key_bits: int, prior: float) -> pa.Table:
     chunk = _Chunk(row, key_bits)
-    bigram_counts = np.concatenate([_unpack(packed, 2) for packed in replies.sort_by("shard")["packed"]], axis=1)
+    bigram_counts = _in_key_order(replies)
     doc = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
     own_words, own_bigrams = _own_counts(doc, chunk.ids), _own_counts(doc, chunk.bigram)
     sizes = word_counts.sum(axis=1)
@@ -184,7 +229,6 @@ def cross_entropy_difference(
     vocabulary = _Vocabulary.learn(texts, max_words, min_count)
     word_counts, key_bits = vocabulary.counts, 2 * len(vocabulary.words).bit_length()
     chunks = _encode(texts, vocabulary.words)
-    replies = _total_bigrams(chunks, key_bits, int(word_counts[1].sum()) // SHARD_TOKENS + 1)
-    answered = chunks.groupBy("chunk").cogroup(replies.groupBy("chunk"))
+    answered = chunks.groupBy("chunk").cogroup(_total_bigrams(chunks, key_bits).groupBy("sender"))
     losses = answered.applyInArrow(lambda row, got: _score_chunk(row, got, word_counts, key_bits, prior), _SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -33,16 +33,19 @@ def plain_losses(texts, is_target, least, prior):
     return [(loss(at, [member for member in everyone if is_target[member]]), loss(at, everyone)) for at in everyone]
 
 
-def test_losses_equal_those_of_counting_in_one_place(spark, monkeypatch):
+@pytest.mark.parametrize("fan_in", [1_024, 2])
+def test_losses_equal_those_of_counting_in_one_place_at_any_number_of_levels(spark, monkeypatch, fan_in):
     monkeypatch.setattr("postlens.llm.cross_entropy.CHUNK_BYTES", 900)
-    monkeypatch.setattr("postlens.llm.cross_entropy.SHARD_TOKENS", 200)
+    monkeypatch.setattr("postlens.llm.cross_entropy.FAN_IN", fan_in)
+    monkeypatch.setattr("postlens.llm.cross_entropy.CHUNKS_PER_TASK", 1)
     rng = random.Random(0)
     texts = [" ".join(invented_words(rng, rng.randint(1, 40), ("ka", "Lo", "mi,"))) for _ in range(50)]
     texts += [None, "", texts[0]]
     expected = plain_losses(texts, [at % 3 == 0 for at in range(len(texts))], 2, 5.0)
     scored = cross_entropy_difference(documents(spark, enumerate(texts), 3), F.col("doc_id") % 3 == 0, prior=5.0)
     for row, (target, background) in zip(sorted(scored.collect()), expected, strict=True):
-        assert (row.target_loss, row.background_loss, row.score) == pytest.approx((target, background, target - background))
+        assert (row.target_loss, row.background_loss) == pytest.approx((target, background))
+        assert row.score == pytest.approx(target - background)
 
 
 def test_a_full_vocabulary_leaves_out_tied_words_together(spark):
