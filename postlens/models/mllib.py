@@ -31,6 +31,8 @@ from postlens.sources.files import path_in, read_json, require_path, write_json
 from postlens.sources.scratch import materialize, scratch_folder, shared_folder
 
 PARTITION_ROWS = 100_000
+# Every part of a forest costs its own jobs, which fewer trees than this do not repay.
+LEAST_PART_TREES = 10
 _COLUMNS = {"featuresCol": "vector", "labelCol": "target", "predictionCol": "_part_prediction"}
 _PARTS_FILE = "parts.json"
 
@@ -185,7 +187,7 @@ class Vectors:
         Every partition sends statistics for every node, so few rows are not dealt more thinly to occupy the cores.
         Instead the trees, which are independent, are grown in several parts side by side.
         """
-        n_parts = min(spec.n_trees, math.ceil(MAX_PARALLEL_ACTIONS / self.partitions))
+        n_parts = min(max(spec.n_trees // LEAST_PART_TREES, 1), math.ceil(MAX_PARALLEL_ACTIONS / self.partitions))
 
         def fit_part(number: int) -> RandomForestRegressionModel:
             return RandomForestRegressor(
