@@ -17,19 +17,30 @@ from postlens.llm.toxicity import drop_toxic, fit_toxicity
 from postlens.sources.scratch import output_folder
 from postlens.sources.tables import table_path
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session says otherwise. Batches lie outside the heap."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages of the labelled ones. Texts without letters go."""
+    _limit_batches(spark)
     return keep_languages(docs, fit_languages(docs))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, learned from the labelled documents in ``sf_dir``, finds toxic."""
+    _limit_batches(spark)
     return drop_toxic(docs, fit_toxicity(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -40,6 +51,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens; one row for each piece, with its token ids."""
+    _limit_batches(spark)
     return pack_documents(docs, Tokenizer.from_file(), carry=[ids_checksum(), "token_ids"])
 
 
