@@ -115,6 +115,13 @@ def _sequences(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, shingles binary, parity binary")
 
 
+def _candidate_sequences(texts: DataFrame, shared: DataFrame, method: OrderMinHash) -> DataFrame:
+    """:func:`_sequences` of the texts in ``shared`` buckets, each once: a repeated row would multiply all its pairs."""
+    ids = id_table(shared.select("doc_id").distinct())
+    sequences = materialize(_sequences(texts.join(ids, "doc_id", "left_semi"), method))
+    return sequences if sequences.count() == ids.count() else materialize(sequences.distinct())
+
+
 def _align(pairs: DataFrame, sequences: DataFrame, threshold: float) -> DataFrame:
     """Rows (doc_id, partner, linked) for ``pairs``, in which one partner may stand against very many texts."""
 
@@ -225,8 +232,7 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).filter(F.col("doc_id").isNotNull())
     sketches = materialize(_sketch(texts, method))
     shared = materialize(_shared_buckets(sketches))
-    candidates = texts.join(id_table(shared.select("doc_id").distinct()), "doc_id", "left_semi")
-    roots = _link_buckets(shared, materialize(_sequences(candidates, method)), method.threshold)
+    roots = _link_buckets(shared, _candidate_sequences(texts, shared, method), method.threshold)
     copies = sketches.select("doc_id", "digest")
     originals = _classified(copies.groupBy("digest").agg(F.min("doc_id").alias("original")), roots, "original")
     classified = join_salted(copies, originals, ["digest"], ["doc_id"])

@@ -101,6 +101,19 @@ def test_odd_rows(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_much_repeated_near_copies_are_aligned_once(spark, monkeypatch):
+    alignments = spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        alignments.add(1)
+        return alignment_similarity(*arguments)
+
+    monkeypatch.setattr("postlens.llm.near_duplicates.alignment_similarity", counted)
+    text = " ".join(invented_words(random.Random(3), 100))
+    classes = near_duplicate_classes(documents(spark, [(1, text), (2, f"{text} kalo")] * 200))
+    assert (sorted(classes.collect()), alignments.value) == ([(1, 1, 200), (2, 1, 200)], 1)
+
+
 def test_query_equals_aligning_all_pairs(spark, sample_dir):
     expected = plain_classes([(doc["doc_id"], doc["text"]) for doc in read_rows(sample_dir, "documents")])
     assert sorted(queries.duplicate_classes(spark, sample_dir).collect()) == [
