@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.models.linear import MAX_MOMENT_FEATURES, LinearModel, Moments, fit_wide_least_squares, moments_by_fold
-from postlens.models.mllib import GrownForest, MllibEnsemble, Vectors
+from postlens.models.mllib import PARTITION_ROWS, GrownForest, MllibEnsemble, Vectors
 from postlens.models.node_table import NodeEnsemble
 from postlens.models.specs import SCORINGS, Boosting, Forest, Linear, ModelSpec, require_scoring
 from postlens.operators.sampling import with_folds
@@ -116,6 +116,11 @@ class Trainer:
         other_means = (sums.sum() - sums) / (self.fold_sizes.sum() - self.fold_sizes)
         return self.fold_variances + (self.fold_means - other_means) ** 2
 
+    @property
+    def leaves_cores_idle(self) -> bool:
+        """Whether the rows are so few that growing one tree occupies at most half of the cores."""
+        return int(self.fold_sizes.sum()) <= PARTITION_ROWS * (self.spark.sparkContext.defaultParallelism // 2)
+
     @property
     def _has_moments(self) -> bool:
         return len(self.features) <= MAX_MOMENT_FEATURES

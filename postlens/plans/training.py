@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from postlens.models import tuning
 from postlens.models.artifacts import Artifacts, Bundle
 from postlens.models.published import load_feature_list
 from postlens.models.selection import elbow, eliminate_by_model, score_feature_counts, survivors
-from postlens.models.specs import Forest, ModelSpec, require_kind
+from postlens.models.specs import Boosting, Forest, ModelSpec, require_kind
 from postlens.models.trainer import Model, Trainer
 from postlens.operators.estimates import with_estimate
 from postlens.operators.metrics import TOP_FEATURES, ranked_importances
 from postlens.operators.preprocessing import Preprocessor, save_preprocessor
 from postlens.plans.preparation import encode
+from postlens.session import in_parallel
 from postlens.sources.scratch import materialize, output_folder
 from postlens.sources.small import local_table
 from postlens.sources.tables import load, write_table
@@ -79,13 +81,30 @@ def final_spec(name: str, artifacts: Artifacts, settings: Settings) -> ModelSpec
     return (artifacts.tuned_forest() or settings.default_forest) if name == "forest" else settings.models[name]
 
 
-def _fit_final(trainer: Trainer, features: Sequence[str], name: str, artifacts: Artifacts, settings: Settings) -> Model:
-    model = trainer.fit(final_spec(name, artifacts, settings), features)
+def _save_final(model: Model, name: str, artifacts: Artifacts) -> Model:
     artifacts.save_model(name, model)
-    log.info("Saved a %s model on %d features in %s", name, len(features), artifacts.folder)
+    log.info("Saved a %s model on %d features in %s", name, len(model.features), artifacts.folder)
     return model
 
 
+def _fit_final(trainer: Trainer, features: Sequence[str], name: str, artifacts: Artifacts, settings: Settings) -> Model:
+    return _save_final(trainer.fit(final_spec(name, artifacts, settings), features), name, artifacts)
+
+
+def _compare_and_fit_ahead(
+    trainer: Trainer, features: Sequence[str], candidates: Sequence[str], artifacts: Artifacts, settings: Settings
+) -> dict[str, Model]:
+    """Run the comparison and, if there are cores to spare, fit the boosted ``candidates`` on all rows meanwhile.
+
+    Boosting grows one tree after another, so on few rows a fit of its own takes long however many cores there are.
+    """
+    boosted = [kind for kind in candidates if isinstance(settings.models[require_kind(kind)], Boosting)]
+    ahead = boosted if trainer.leaves_cores_idle else []
+    fits = [partial(trainer.fit, settings.models[kind], features) for kind in ahead]
+    _, *models = in_parallel(trainer.spark, [partial(run_comparison, trainer, features, artifacts, settings), *fits])
+    return dict(zip(ahead, models))
+
+
 def run_training(
     trainer: Trainer,
     artifacts: Artifacts,
@@ -112,12 +131,19 @@ def run_training(
 
     features = select_features(trainer, settings)
     artifacts.save_features(features)
+    fitted = {}
     if compare:
-        run_comparison(trainer, features, artifacts, settings)
+        candidates = [name] if name else settings.compared_kinds
+        fitted = _compare_and_fit_ahead(trainer, features, candidates if train else [], artifacts, settings)
     if tune:
         forests = _forests_to_try(settings, settings.tuning.search)
         run_tuning(trainer, features, artifacts, forests, settings.tuning.scoring)
-    return _fit_final(trainer, features, name or artifacts.best_name(), artifacts, settings) if train else None
+    if not train:
+        return None
+    name = name or artifacts.best_name()
+    if name in fitted:
+        return _save_final(fitted[name], name, artifacts)
+    return _fit_final(trainer, features, name, artifacts, settings)
 
 
 def run_retraining(

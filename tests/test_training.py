@@ -164,6 +164,17 @@ def test_later_training_uses_the_saved_name_and_the_tuned_settings(spark, traine
     assert model.n_trees == artifacts.tuned_forest().n_trees != quick.default_forest.n_trees
 
 
+def test_a_winner_fitted_during_the_comparison_equals_one_fitted_after_it(spark, trainer, quick, tmp_path, monkeypatch):
+    settings = replace(quick, compared_kinds=["boosting"], selection=replace(quick.selection, model="ridge"))
+    predicted = []
+    for is_idle in (True, False):
+        monkeypatch.setattr(Trainer, "leaves_cores_idle", is_idle)
+        artifacts = Artifacts(spark, str(tmp_path / str(is_idle)))
+        model = training.run_training(trainer, artifacts, settings, compare=True)
+        predicted.append(predictions(model.predict(trainer.rows)))
+    np.testing.assert_array_equal(*predicted)
+
+
 def test_retraining_with_the_shipped_settings(spark, sample_dir, data):
     scored = training.retrain_saved_selection(spark, sample_dir)
     assert scored.select("model_name", "n_features", "n_trees").distinct().collect() == [("forest", 16, 200)]
