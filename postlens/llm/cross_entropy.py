@@ -7,6 +7,9 @@ and V ids, P(w) = (c(w) + 1) / (N + V) and P(w | v) = (c(v w) + prior * P(w)) /
 The bigram counts grow with the corpus and are never gathered. Documents are grouped into chunks, and bigrams into
 shards. A chunk sends each shard its counts of that shard's bigrams, and gets back their totals over all chunks. With
 many chunks the sums are taken in several levels, so no task grows with the corpus, however frequent a bigram is.
+
+The vocabulary grows too. Only its most frequent words are sent to every task; a chunk gets the ids and counts of its
+rarer words by a join.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.words import GOLDEN, Words, offsets_of, slices, whole_text
+from postlens.operators.relational import with_rank
 from postlens.sources.scratch import materialize
 
 CHUNK_BYTES = 3 * 2**20
@@ -27,7 +31,9 @@ CHUNK_BYTES = 3 * 2**20
 FAN_IN = 1024
 CHUNKS_PER_TASK = 3
 _END_OF_TEXT = 0
-_CHUNKS = "doc_ids array<long>, is_target array<boolean>, lengths array<long>, tokens binary"
+# The two ids of a bigram share one signed 64-bit key.
+_ID_BITS = 31
+_CHUNKS = "doc_ids array<long>, is_target array<boolean>, lengths array<long>, tokens binary, rare binary"
 _MESSAGES = "shard long, sender long, packed binary"
 _SCORES = "doc_id long, is_target boolean, n_tokens long, target_loss double, background_loss double"
 
@@ -61,45 +67,91 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The sorted hashes of the words, whose positions are their ids, and a row of counts for each of the two models.
+    """The sorted hashes of the frequent ``words``, whose positions are their ids, and each model's row of ``counts``.
 
-    The last id, which has no hash, stands for all other words.
+    The next id, which has the last counts and no hash, stands for all words outside the vocabulary. The ids after it
+    belong to the ``rare`` words (word, id, target, background), if there are any. ``sizes`` are the models' tokens.
     """
 
     words: np.ndarray
     counts: np.ndarray
+    rare: DataFrame | None
+    n_ids: int
+    sizes: np.ndarray
 
     @classmethod
     def learn(cls, texts: DataFrame, max_words: int, min_count: int) -> "_Vocabulary":
         partial = texts.mapInArrow(_count_words, "word long, target long, background long")
-        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("target", "background")]
-        counts = materialize(partial.groupBy("word").agg(*sums))
-        levels = counts.filter(F.col("target") >= min_count).groupBy("target").count()
-        admitted = 0
-        for level, n_words in levels.orderBy(F.desc("target")).take(max_words + 1):
-            admitted += n_words
-            if admitted > max_words:
-                min_count = level + 1
-                break
-        known = counts.filter(F.col("target") >= min_count).toArrow().sort_by("word")
-        in_vocabulary = np.stack([known["target"].to_numpy(), known["background"].to_numpy()])
-        others = np.array(counts.agg(*sums).first()) - in_vocabulary.sum(axis=1)
-        return cls(known["word"].to_numpy(), np.column_stack([in_vocabulary, others]))
-
-
-def _encode(texts: DataFrame, words: np.ndarray) -> DataFrame:
-    """The corpus as numbered chunks of token ids, written down so that the numbers hold if a task is run again."""
+        models, qualifies = ("target", "background"), F.col("target") >= min_count
+        counts = materialize(partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in models)))
+        summed = [*models, *(F.when(~qualifies, F.col(name)) for name in models)]
+        n_words, *totals = counts.agg(F.count_if(qualifies), *(F.coalesce(F.sum(c), F.lit(0)) for c in summed)).first()
+        if n_words.bit_length() > _ID_BITS:
+            raise ValueError(f"The ids of {n_words:,} words do not fit in {_ID_BITS} bits")
+        sizes, others = np.reshape(totals, (2, 2))
+        frequent, rare = counts.filter(qualifies), None
+        if n_words > max_words:
+            is_rare = F.col("background") <= _first_count_beyond(frequent, max_words)
+            frequent, rare = frequent.filter(~is_rare), frequent.filter(is_rare)
+        known = frequent.toArrow().sort_by("word")
+        if rare is not None:
+            rare = with_rank(rare, "id", ["word"]).withColumn("id", F.col("id") + len(known))
+        held = np.column_stack([np.stack([known[name].to_numpy() for name in models]), others])
+        return cls(known["word"].to_numpy(), held, rare, n_words + 1, sizes)
+
+
+def _first_count_beyond(counts: DataFrame, n_words: int) -> int:
+    """The background count of the word that comes next after the ``n_words`` most frequent ones."""
+    levels = counts.groupBy("background").count().orderBy(F.desc("background")).limit(n_words + 1).toArrow()
+    return levels["background"][np.searchsorted(np.cumsum(levels["count"].to_numpy()), n_words, "right")].as_py()
+
+
+def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """The corpus as numbered chunks of token ids, written down so that the numbers hold if a task is run again.
+
+    A chunk's ``rare`` holds the sorted ids of its rare words, and their counts in the two models.
+    """
+    words, has_rare = vocabulary.words, vocabulary.rare is not None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         padded = np.append(words, 0)
         for rows, tokens, lengths in _tokenized(batches):
             hashes = tokens.dictionary.to_numpy()
             places = np.searchsorted(words, hashes)
-            ids = np.where(padded[places] == hashes, places, len(words))[tokens.indices.to_numpy()]
-            lists = [pa.ListArray.from_arrays([0, len(rows)], c) for c in (rows["doc_id"], rows["is_target"], lengths)]
-            yield pa.record_batch([*lists, [_pack(ids)]], ["doc_ids", "is_target", "lengths", "tokens"])
+            ids = np.where(padded[places] == hashes, places, len(words))
+            pending = np.flatnonzero((ids == len(words)) & has_rare)
+            ids[pending] += 1 + np.arange(len(pending))
+            columns = (hashes[pending], rows["doc_id"], rows["is_target"], lengths)
+            lists = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
+            packed = [[_pack(ids[tokens.indices.to_numpy()])], [_pack(np.empty(0))]]
+            yield pa.record_batch([*lists, *packed], ["pending", "doc_ids", "is_target", "lengths", "tokens", "rare"])
+
+    encoded = texts.mapInArrow(encode, f"pending array<long>, {_CHUNKS}")
+    chunks = materialize(encoded.withColumn("chunk", F.monotonically_increasing_id()))
+    return _resolve_rare(chunks, vocabulary.rare, len(words)) if has_rare else chunks.drop("pending")
 
-    return materialize(texts.mapInArrow(encode, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id()))
+
+def _resolve_rare(chunks: DataFrame, rare: DataFrame, other_id: int) -> DataFrame:
+    """Give true ids to the tokens above ``other_id``, which so far are places in their chunk's ``pending`` hashes.
+
+    A chunk asks once for each word, and never for a frequent one, so the join has no hot key.
+    """
+
+    def resolve(row: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("id")
+        true_ids = np.full(len(row["pending"][0]), other_id)
+        true_ids[found["place"].to_numpy()] = found["id"].to_numpy()
+        (ids,) = _unpack(row["tokens"][0], 1)
+        is_pending = ids > other_id
+        ids[is_pending] = true_ids[ids[is_pending] - other_id - 1]
+        counts = _pack(*(found[name].to_numpy() for name in ("id", "target", "background")))
+        kept = {name: row[name] for name in ("chunk", "doc_ids", "is_target", "lengths")}
+        return pa.table({**kept, "tokens": [_pack(ids)], "rare": [counts]})
+
+    asked = chunks.select(F.col("chunk").alias("sender"), F.posexplode("pending").alias("place", "word"))
+    answers = asked.join(rare.hint("merge"), "word").drop("word")
+    answered = chunks.groupBy("chunk").cogroup(answers.groupBy("sender"))
+    return materialize(answered.applyInArrow(resolve, f"chunk long, {_CHUNKS}"))
 
 
 class _Chunk:
@@ -188,18 +240,28 @@ def _own_counts(doc: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.bincount(codes)[codes]
 
 
-def _score_chunk(row: pa.Table, replies: pa.Table, word_counts: np.ndarray, key_bits: int, prior: float) -> pa.Table:
+def _word_counts(ids: np.ndarray, frequent: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """Each model's count of each of ``ids``. The first row of ``rare`` has the ids that lie beyond ``frequent``."""
+    counts = frequent.take(ids, axis=1, mode="clip")
+    beyond = np.flatnonzero(ids >= frequent.shape[1])
+    counts[:, beyond] = rare[1:, np.searchsorted(rare[0], ids[beyond])]
+    return counts
+
+
+def _score_chunk(
+    row: pa.Table, replies: pa.Table, frequent: np.ndarray, sizes: np.ndarray, n_ids: int, key_bits: int, prior: float
+) -> pa.Table:
     chunk = _Chunk(row, key_bits)
     bigram_counts = _in_key_order(replies)
     doc = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
     own_words, own_bigrams = _own_counts(doc, chunk.ids), _own_counts(doc, chunk.bigram)
-    sizes = word_counts.sum(axis=1)
+    word_counts = _word_counts(chunk.ids, frequent, _unpack(row["rare"][0], 3))
     losses = []
     for model, counted in enumerate((chunk.in_target, True)):
         scale = sizes[0] / max(sizes[model], 1)
-        words = scale * (word_counts[model][chunk.ids] - own_words * counted)
+        words = scale * (word_counts[model] - own_words * counted)
         bigrams = scale * (bigram_counts[model][chunk.bigram] - own_bigrams * counted)
-        alone = (words + 1) / (scale * (sizes[model] - chunk.lengths[doc] * counted) + word_counts.shape[1])
+        alone = (words + 1) / (scale * (sizes[model] - chunk.lengths[doc] * counted) + n_ids)
         contexts = np.roll(words, 1)
         ends = offsets_of(chunk.lengths)
         contexts[ends[:-1]] = words[ends[1:] - 1]
@@ -218,17 +280,20 @@ def cross_entropy_difference(
     that judge it, so members of the target get no advantage.
 
     Tokens are lower-cased words and runs of punctuation. The vocabulary holds those that the target has ``min_count``
-    times; if they are more than ``max_words``, that count is raised, so ties are in or out together. All others share
-    one id. A null or empty text is judged by its end alone. Null ``is_target`` is false, and without any target every
-    score is 0. Repeated rows count each time and, like null ids, are answered as any other. Other columns are ignored.
+    times, however many they are; all others share one id. At most ``max_words`` of the vocabulary are held in memory
+    and the rest are joined, which changes the cost but no score.
+
+    A null or empty text is judged by its end alone. Null ``is_target`` is false, and without any target every score is
+    0. Repeated rows count each time and, like null ids, are answered as any other. Other columns are ignored.
     """
     if prior <= 0 or min_count < 1 or not 0 <= max_words < 2**31 - 1:
         raise ValueError("The prior and the least count must be positive, and word ids must fit in 31 bits")
     marked = F.coalesce(is_target, F.lit(False)).alias("is_target")
     texts = docs.select(F.col("doc_id").cast("long"), marked, whole_text())
     vocabulary = _Vocabulary.learn(texts, max_words, min_count)
-    word_counts, key_bits = vocabulary.counts, 2 * len(vocabulary.words).bit_length()
-    chunks = _encode(texts, vocabulary.words)
+    key_bits = 2 * (vocabulary.n_ids - 1).bit_length()
+    unigrams = vocabulary.counts, vocabulary.sizes, vocabulary.n_ids
+    chunks = _encode(texts, vocabulary)
     answered = chunks.groupBy("chunk").cogroup(_total_bigrams(chunks, key_bits).groupBy("sender"))
-    losses = answered.applyInArrow(lambda row, got: _score_chunk(row, got, word_counts, key_bits, prior), _SCORES)
+    losses = answered.applyInArrow(lambda row, got: _score_chunk(row, got, *unigrams, key_bits, prior), _SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

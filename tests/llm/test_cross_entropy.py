@@ -48,13 +48,26 @@ def test_losses_equal_those_of_counting_in_one_place_at_any_number_of_levels(spa
         assert row.score == pytest.approx(target - background)
 
 
-def test_a_full_vocabulary_leaves_out_tied_words_together(spark):
+def test_tied_words_that_do_not_fit_in_memory_stay_in_the_vocabulary(spark):
     texts = ["a a a a b b b c c c", "a b c d"]
     scored = cross_entropy_difference(documents(spark, enumerate(texts)), F.col("doc_id") == 0, max_words=2, prior=1.0)
-    for row, expected in zip(sorted(scored.collect()), plain_losses(texts, [True, False], 4, 1.0), strict=True):
+    for row, expected in zip(sorted(scored.collect()), plain_losses(texts, [True, False], 2, 1.0), strict=True):
         assert (row.target_loss, row.background_loss) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("max_words", [0, 10])
+def test_losses_do_not_depend_on_how_many_words_are_held_in_memory(spark, monkeypatch, max_words):
+    monkeypatch.setattr("postlens.llm.cross_entropy.CHUNK_BYTES", 900)
+    rng = random.Random(1)
+    words, weights = [f"w{rank}" for rank in range(1, 400)], [1 / rank for rank in range(1, 400)]
+    texts = [" ".join(rng.choices(words, weights, k=rng.randint(1, 80))) for _ in range(40)] + [None, "w1", "unseen"]
+    expected = plain_losses(texts, [at % 3 == 0 for at in range(len(texts))], 2, 5.0)
+    docs = documents(spark, enumerate(texts)).repartitionByRange(len(texts), "doc_id")
+    scored = cross_entropy_difference(docs, F.col("doc_id") % 3 == 0, max_words=max_words, prior=5.0)
+    for row, losses in zip(sorted(scored.collect()), expected, strict=True):
+        assert (row.target_loss, row.background_loss) == pytest.approx(losses)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     scored = cross_entropy_difference(docs, F.col("doc_id") > 5)
