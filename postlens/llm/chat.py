@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.relational import compute_once, join_groups, join_salted, with_rank
+from postlens.operators.relational import compute_once, join_groups, join_salted, with_rank, with_summary
 from postlens.sources import small
 from postlens.sources.scratch import materialize
 
@@ -50,13 +50,18 @@ class ChatTemplate:
         return F.aggregate(messages, F.struct(F.lit(0), F.array()).cast(progress), advance)["spans"]
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``, which numbers the runs of ``max_turns`` turns. Only longer conversations are sorted to find it."""
+def _in_parts(turns: DataFrame, max_turns: int, system_speakers: Sequence[str]) -> DataFrame:
+    """Add ``part``, which numbers the runs of ``max_turns`` turns, and is null in a conversation that is not cut.
+
+    Only longer conversations are sorted to find it. Their opening system turns are copied into every later part, and
+    those without any participant are dropped.
+    """
+    uncut = F.lit(None).cast("long")
     counts = turns.groupBy("conv_id").count()
     long = materialize(counts.filter(F.col("count") > max_turns).select("conv_id"))
     n_long = long.count()
     if not n_long:
-        return turns.withColumn("part", F.lit(0).cast("long"))
+        return turns.withColumn("part", uncut)
 
     def matching(how: str) -> DataFrame:
         if n_long <= small.BROADCAST_IDS:
@@ -64,8 +69,21 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
         return join_salted(turns, long, ["conv_id"], ["turn", "text"], how)
 
     ranked = with_rank(matching("left_semi").distinct(), "no", ["unnumbered", "turn", "speaker", "text"], ["conv_id"])
-    cut = ranked.select(*turns.columns, F.floor((F.col("no") - 1) / max_turns).alias("part"))
-    return matching("left_anti").withColumn("part", F.lit(0).cast("long")).unionByName(cut)
+    is_system = F.coalesce(F.col("speaker").isin(*system_speakers), F.lit(False))
+    is_participant = F.col("speaker").isNotNull() & ~is_system
+    own_part = F.floor((F.col("no") - 1) / max_turns)
+    summarized = with_summary(
+        ranked,
+        ["conv_id"],
+        ["no"],
+        having=F.col("has_participant"),
+        has_participant=F.bool_or(is_participant),
+        first_spoken=F.min(F.when(~is_system, F.col("no"))),
+        last_part=F.max(own_part),
+    )
+    until = F.when(F.col("no") < F.col("first_spoken"), F.col("last_part")).otherwise(own_part)
+    cut = summarized.select(*turns.columns, F.explode(F.sequence(own_part, until)).alias("part"))
+    return matching("left_anti").withColumn("part", uncut).unionByName(cut)
 
 
 def rotate_perspectives(
@@ -82,10 +100,13 @@ def rotate_perspectives(
     ``system_speakers`` keep the system role. ``loss_spans`` is the same mask as positions in ``text``.
 
     No example could hold an endless dialogue, so one of more than ``max_turns`` turns goes on in further parts, each
-    rendered for those who speak in it; no turn is left out. Turns are ordered by number, null last, then by speaker
-    and text, and repeated rows count once. A null text is empty. A null speaker is the user ``unknown`` and gets no
-    perspective, so a dialogue without a named participant gives no row. Rows with a null ``conv_id`` form one
-    dialogue. Other columns are ignored.
+    rendered for those who speak in it. The system turns that open the dialogue are repeated at the start of every
+    later part, on top of its own turns. A part in which no participant speaks is rendered once, with a null
+    perspective and nothing to train on, so no turn is left out.
+
+    Turns are ordered by number, null last, then by speaker and text, and repeated rows count once. A null text is
+    empty. A null speaker is the user ``unknown`` and gets no perspective, so a dialogue without a named participant
+    gives no row. Rows with a null ``conv_id`` form one dialogue. Other columns are ignored.
     """
     if max_turns < 1:
         raise ValueError("An example must hold at least one turn")
@@ -97,12 +118,13 @@ def rotate_perspectives(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     in_order = F.sort_array(F.collect_set(F.struct("unnumbered", "turn", "speaker", "text")))
-    dialogues = _in_parts(plain, max_turns).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    dialogues = _in_parts(plain, max_turns, system_speakers).groupBy("conv_id", "part").agg(in_order.alias("turns"))
     participants = F.array_except("turns.speaker", F.lit([None, *system_speakers]))
-    rotated = dialogues.withColumn("perspective", F.explode(participants))
+    rotated = dialogues.withColumn("perspective", F.explode_outer(participants))
+    rotated = rotated.filter(F.col("perspective").isNotNull() | F.col("part").isNotNull()).fillna(0, "part")
 
     def as_message(turn: Column) -> Column:
-        is_own = turn["speaker"].eqNullSafe(F.col("perspective"))
+        is_own = F.coalesce(turn["speaker"] == F.col("perspective"), F.lit(False))
         role = F.when(is_own, "assistant").when(turn["speaker"].isin(*system_speakers), "system").otherwise("user")
         name = template.defused(F.regexp_replace(F.coalesce(turn["speaker"], F.lit(UNKNOWN_SPEAKER)), r"\s", "_"))
         return F.struct(

@@ -66,6 +66,23 @@ def test_an_endless_dialogue_goes_on_in_parts_and_loses_no_turn(spark, monkeypat
     assert [message.content for row in examples for message in row.messages] == [turn[3] for turn in turns]
 
 
+def test_every_part_opens_with_the_system_turns_and_a_part_without_participants_is_kept(spark):
+    speakers = ["system", "system", "a", None, "system", None, "b", "a"]
+    turns = [(conv_id, at, who, str(at)) for conv_id in (1, None) for at, who in enumerate(speakers)]
+    turns += [(2, at, who, "Nobody came.") for at, who in enumerate(["system", None] * 3)]
+    rotated = rotate_perspectives(dialogue(spark, turns), template=TEMPLATE, max_turns=3)
+    found = [
+        (row.part, row.perspective, "".join(message.content for message in row.messages), trained_on(row))
+        for row in rotated.orderBy("conv_id", "part", "perspective").collect()
+    ]
+    assert found == 2 * [
+        (0, "a", "012", ["2</s>"]),
+        (1, None, "01345", []),
+        (2, "a", "0167", ["7</s>"]),
+        (2, "b", "0167", ["6</s>"]),
+    ]
+
+
 def test_query_trains_on_every_turn_once_and_runs_no_python(spark, sample_dir, capsys):
     examples = queries.chat_examples(spark, sample_dir)
     spoken = [turn for turn in read_rows(sample_dir, "conversations") if turn["role"] != "system"]
