@@ -8,7 +8,7 @@ repeated rows and extra columns as its operator says, and gives an empty table f
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.llm.decontamination import drop_contaminated
-from postlens.llm.language import fit_languages, keep_languages
+from postlens.llm.language import FOREIGN_BITS_PER_BYTE, fit_languages, keep_languages
 from postlens.llm.near_duplicates import drop_near_duplicates
 from postlens.llm.packing import ids_checksum, pack_documents
 from postlens.llm.tables import load
@@ -27,9 +27,12 @@ def _limit_batches(spark: SparkSession) -> None:
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages of the labelled ones. Texts without letters go."""
+    """Keep the documents that are clearly in one of the languages of the labelled ones.
+
+    Texts without letters go, as do those that fit several of the languages equally, or none of them well.
+    """
     _limit_batches(spark)
-    return keep_languages(docs, fit_languages(docs))
+    return keep_languages(docs, fit_languages(docs), max_bits_per_byte=FOREIGN_BITS_PER_BYTE)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ from postlens.sources.small import fetch, local_table
 UNDETERMINED = "und"
 MAX_LANGUAGES = 200
 PASSAGE_CHARS = 256
+# Prose takes 2 to 3 bits a byte in a learned language and mostly 5 to 8 in another; random letters take about 10.
+FOREIGN_BITS_PER_BYTE = 5.0
+# About four phrases that every text gets for free, so that one unseen word does not condemn a short one.
+_SPARE_BITS = 64
 _LANE = 256
 _END_OF_TEXT = 0
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
@@ -191,9 +195,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.5
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Sequence[str] | None = None,
+    min_score: float = 0.5,
+    max_bits_per_byte: float | None = None,
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is in one of ``languages`` (by default any) with ``min_score``."""
+    """The rows of ``docs``, unchanged, whose text is in one of ``languages`` (by default any) with ``min_score``.
+
+    The score only compares the learned languages with each other. To drop texts that are in none of them, give
+    ``max_bits_per_byte``, such as ``FOREIGN_BITS_PER_BYTE``. A word or two is too little to tell, and passes it.
+    """
     found = language_of(model)
     wanted = list(model if languages is None else languages)
-    return docs.filter(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
+    kept = found["lang_pred"].isin(wanted) & (found["score"] >= min_score)
+    if max_bits_per_byte is not None:
+        excess = found["bits_per_byte"] - max_bits_per_byte
+        n_bytes = F.octet_length(F.regexp_replace(F.concat(whole_text(), F.lit(" ")), r"[^\p{L}\p{M}]+", " "))
+        kept &= (excess <= 0) | (excess * n_bytes <= _SPARE_BITS)
+    return docs.filter(kept)

@@ -1,4 +1,5 @@
 import random
+from string import ascii_lowercase
 
 import pytest
 
@@ -42,6 +43,20 @@ def test_each_stage_drops_its_own_cases_and_the_clean_documents_are_packed(spark
     assert ids_of(pieces) == list(CLEAN)
 
 
+def test_the_language_stage_drops_texts_in_no_labelled_language_and_keeps_short_ones(spark, corpus):
+    # The three languages and the random letters are made up for the test.
+    rng, labelled = random.Random(1), {"open": ("ka", "lo", "mi", "ne", "su"), "closed": ("akl", "olm", "imn", "ens")}
+
+    def prose(count, syllables):
+        return " ".join(invented_words(rng, count, syllables))
+
+    clean = [(prose(count, labelled[lang]), lang) for lang in labelled for count in [60] * 10]
+    clean += [(prose(count, labelled[lang]), None) for lang in labelled for count in (1, 3, 500)] + [("Kaloz", None)]
+    foreign = [(prose(60, ("ka", "tri", "po", "vel", "du")), None), (prose(60, ascii_lowercase), None)]
+    docs = documents(spark, [(doc_id, *row) for doc_id, row in enumerate(clean + foreign)])
+    assert ids_of(corpus_pipeline.filter_languages(spark, docs, corpus)) == list(range(len(clean)))
+
+
 def test_an_empty_table_with_extra_columns_passes_every_stage(spark, corpus):
     docs = with_clashing_columns(documents(spark, []))
     for name, stage in corpus_pipeline.STAGES:
