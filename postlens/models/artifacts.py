@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.models.linear import LinearModel
 from postlens.models.mllib import MllibEnsemble
-from postlens.models.node_table import NodeEnsemble
+from postlens.models.node_table import NodeEnsemble, TreeEnsemble
 from postlens.models.specs import Forest, require_kind
 from postlens.models.trainer import Model
 from postlens.operators.estimates import with_prediction
@@ -24,7 +24,12 @@ BEST_MODEL_NAME = "best_model_name.txt"
 TUNED_FOREST = "tuned_forest.json"
 MODEL_FOLDER = "model"
 MODEL_CARD = "model.json"
-MODEL_FORMATS = {"coefficients": LinearModel, "mllib": MllibEnsemble, "forest_nodes": NodeEnsemble}
+MODEL_FORMATS = {
+    "coefficients": LinearModel,
+    "trees": TreeEnsemble,
+    "mllib": MllibEnsemble,
+    "forest_nodes": NodeEnsemble,
+}
 
 
 @dataclass(frozen=True)

@@ -1,49 +1,32 @@
-"""Fitting with MLlib, which passes over the rows for every tree level or solver step and suits any feature set."""
+"""Wide linear fits with MLlib, trees that were saved in its format, and cutting smaller forests from a fitted one."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from itertools import accumulate
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    LinearRegression,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.models.inputs import numbers_first, with_vector
+from postlens.models.inputs import name_importances, numbers_first, with_vector
 from postlens.models.linear import LinearModel
-from postlens.models.node_table import NodeEnsemble
-from postlens.models.specs import Boosting, Forest, Linear
-from postlens.session import MAX_PARALLEL_ACTIONS, in_parallel
+from postlens.models.node_table import NodeEnsemble, TreeEnsemble
+from postlens.models.specs import Forest, Linear
+from postlens.session import in_parallel
 from postlens.sources.files import path_in, read_json, require_path, write_json
-from postlens.sources.scratch import materialize, scratch_folder, shared_folder
+from postlens.sources.scratch import materialize, shared_folder
 
 PARTITION_ROWS = 100_000
-# Every part of a forest costs its own jobs, which fewer trees than this do not repay.
-LEAST_PART_TREES = 10
 _COLUMNS = {"featuresCol": "vector", "labelCol": "target", "predictionCol": "_part_prediction"}
 _PARTS_FILE = "parts.json"
 
 
-def name_importances(features: Sequence[str], importances: Sequence[float]) -> dict[str, float]:
-    """Pair names with importances; unequal lengths mean that the names belong to another model."""
-    if len(features) != len(importances):
-        raise ValueError(f"There are {len(features)} feature names for {len(importances)} importances")
-    return dict(zip(features, map(float, importances)))
-
-
 @dataclass(frozen=True)
 class MllibEnsemble:
     """Boosted trees, or a forest in one or more parts, with the names of the features."""
@@ -90,17 +73,6 @@ class MllibEnsemble:
         return cls(tuple(features), tuple(pipeline.stages[0] for pipeline in loaded))
 
 
-def _with_ancestry(tree: pa.Table) -> pa.Table:
-    """Add each node's depth and its parent's number of rows. MLlib numbers a tree's nodes from 0, the root."""
-    tree = tree.sort_by("id")
-    children, n_rows = np.column_stack((tree["leftChild"], tree["rightChild"])), tree["rawCount"].to_numpy()
-    depth, parent_rows, level = np.zeros(len(tree), np.int32), n_rows.copy(), np.array([0])
-    while len(level := level[children[level, 0] >= 0]):
-        depth[children[level]], parent_rows[children[level]] = depth[level, None] + 1, n_rows[level, None]
-        level = children[level].ravel()
-    return tree.append_column("depth", pa.array(depth)).append_column("parent_rows", pa.array(parent_rows))
-
-
 @dataclass(frozen=True)
 class GrownForest:
     """The nodes of a fitted forest as a table. It holds every forest with fewer trees or earlier stops as well."""
@@ -109,42 +81,19 @@ class GrownForest:
     nodes: DataFrame
 
     @classmethod
-    def of(cls, spark: SparkSession, forest: MllibEnsemble) -> GrownForest:
-        """Read the nodes from the Parquet table in which MLlib saves them."""
-        folder = scratch_folder(spark)
-
-        def read_part(part: RandomForestRegressionModel, first_tree: int) -> DataFrame:
-            part.write().session(spark).save(path := path_in(folder, str(first_tree)))
-            return spark.read.parquet(path_in(path, "data")).select(
-                (F.col("treeID") + first_tree).alias("tree_no"),
-                *(f"nodeData.{name}" for name in ("id", "leftChild", "rightChild", "rawCount", "prediction")),
-                F.col("nodeData.split.featureIndex").alias("slot"),
-                F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-            )
-
-        firsts = accumulate((part.getNumTrees for part in forest.parts), initial=0)
-        saved = reduce(DataFrame.union, in_parallel(spark, map(partial(partial, read_part), forest.parts, firsts)))
-        schema = f"{saved.schema.toDDL()}, depth int, parent_rows long"
-        return cls(forest.features, materialize(saved.groupBy("tree_no").applyInArrow(_with_ancestry, schema)))
+    def of(cls, spark: SparkSession, forest: TreeEnsemble) -> GrownForest:
+        """Write the nodes to a scratch table, which all cuts read."""
+        return cls(forest.features, materialize(spark.createDataFrame(forest.nodes)))
 
     def cut_to(self, spec: Forest) -> NodeEnsemble:
         """The forest that would have grown with the number of trees, the depth and the least split of ``spec``."""
-        depth, n_rows = F.col("depth"), F.col("rawCount")
+        depth = F.col("node_depth")
         is_grown = (depth == 0) | ((depth <= spec.depth_limit) & (F.col("parent_rows") >= spec.min_split_rows))
-        is_leaf = (F.col("leftChild") < 0) | (depth == spec.depth_limit) | (n_rows < spec.min_split_rows)
-        first_id = F.shiftleft(F.col("tree_no").cast("long"), 32)
-        nodes = self.nodes.where(is_grown & (F.col("tree_no") < spec.n_trees)).select(
-            (first_id + F.col("id")).alias("node_id"),
-            "tree_no",
-            depth.alias("node_depth"),
-            is_leaf.alias("is_leaf"),
-            F.when(is_leaf, "").otherwise(F.get(F.lit(list(self.features)), F.col("slot"))).alias("feature"),
-            F.when(is_leaf, 0.0).otherwise(F.col("threshold")).alias("threshold"),
-            (first_id + F.when(is_leaf, F.col("id")).otherwise(F.col("leftChild"))).alias("left_id"),
-            (first_id + F.when(is_leaf, F.col("id")).otherwise(F.col("rightChild"))).alias("right_id"),
-            n_rows.alias("n_rows"),
-            F.col("prediction").alias("log_value"),
-        )
+        is_leaf = F.col("is_leaf") | (depth == spec.depth_limit) | (F.col("n_rows") < spec.min_split_rows)
+        at_leaf = {"feature": "", "threshold": 0.0, "left_id": F.col("node_id"), "right_id": F.col("node_id")}
+        ends = {name: F.when(is_leaf, value).otherwise(F.col(name)) for name, value in at_leaf.items()}
+        grown = self.nodes.where(is_grown & (F.col("tree_no") < spec.n_trees))
+        nodes = grown.withColumns({"is_leaf": is_leaf, **ends}).drop("parent_rows")
         return NodeEnsemble(self.features, nodes)
 
 
@@ -160,9 +109,7 @@ class Vectors:
     def of(cls, encoded: DataFrame, features: Sequence[str], n_rows: int) -> Vectors:
         """Assemble the vectors once and checkpoint them.
 
-        MLlib draws bootstrap samples by partition and position, so both are fixed by the data alone: a rerun, another
-        file layout or a lost executor gives the same trees. Similar rows are put side by side, where they update the
-        same nodes.
+        Partitions and their order are fixed by the data alone, so another file layout gives the same sums.
         """
         shared_folder(encoded.sparkSession)
         partitions = math.ceil(n_rows / PARTITION_ROWS)
@@ -181,28 +128,6 @@ class Vectors:
             rows = slicer.transform(rows.withColumnRenamed("vector", "whole")).drop("whole")
         return replace(self, rows=rows, features=tuple(kept.values()))
 
-    def fit_forest(self, spec: Forest, seed: int) -> MllibEnsemble:
-        """Fit a forest without regard to ``min_split_rows``, which MLlib lacks and :class:`GrownForest` applies.
-
-        Every partition sends statistics for every node, so few rows are not dealt more thinly to occupy the cores.
-        Instead the trees, which are independent, are grown in several parts side by side.
-        """
-        n_parts = min(max(spec.n_trees // LEAST_PART_TREES, 1), math.ceil(MAX_PARALLEL_ACTIONS / self.partitions))
-
-        def fit_part(number: int) -> RandomForestRegressionModel:
-            return RandomForestRegressor(
-                **_COLUMNS,
-                numTrees=len(range(number, spec.n_trees, n_parts)),
-                maxDepth=spec.depth_limit,
-                minInstancesPerNode=spec.min_leaf_rows,
-                featureSubsetStrategy=str(spec.features_tried(len(self.features))),
-                bootstrap=spec.bootstrap,
-                seed=seed + number * self.partitions,
-            ).fit(self.rows)
-
-        parts = in_parallel(self.rows.sparkSession, [partial(fit_part, number) for number in range(n_parts)])
-        return MllibEnsemble(self.features, tuple(parts))
-
     def fit_boosting(self, spec: Boosting, seed: int) -> MllibEnsemble:
         """Fit boosted trees. MLlib fits each to twice the residuals, so its step is half the usual learning rate."""
         estimator = GBTRegressor(

@@ -8,15 +8,18 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlens.functions.numbers import finite
-from postlens.models.inputs import feature_values
+from postlens.models.inputs import feature_values, name_importances
 from postlens.models.trees import Trees
 from postlens.operators.relational import join_salted, with_total
 from postlens.schemas import TABLES
+from postlens.sources.files import path_in, read_json, write_json
 from postlens.sources.scratch import materialize
 from postlens.sources.small import fetch
 from postlens.sources.tables import read_parquet, table_path, write_table
@@ -25,6 +28,7 @@ from postlens.sources.tables import read_parquet, table_path, write_table
 BROADCAST_NODES = 2_000_000
 MAX_TREES = 100_000
 NODE_TABLE = "model_nodes"
+_IMPORTANCES_FILE = "importances.json"
 # Walking this many (tree, row) pairs at a time keeps the work inside the processor's cache.
 _WALKS_PER_STEP = 32_768
 _MEMORY_BYTES = 64 * 2**20
@@ -49,6 +53,16 @@ def _predict_with_memory(trees: Trees, width: int, matrices: Iterable[np.ndarray
         yield [known[pattern] for pattern in patterns]
 
 
+def _score_in_place(rows: DataFrame, inputs: Column, shared: Broadcast, width: int) -> DataFrame:
+    @F.arrow_udf("double")
+    def mean_leaf_value(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matrices = (np.asarray(batch.flatten()).reshape(len(batch), width) for batch in batches)
+        for predictions in _predict_with_memory(Trees(**shared.value), width, matrices):
+            yield pa.array(predictions, pa.float64())
+
+    return rows.withColumn("log_prediction", mean_leaf_value(inputs))
+
+
 @dataclass(frozen=True)
 class NodeEnsemble:
     """Trees whose prediction is the mean ``log_value`` of the leaves reached. ``features`` orders the inputs.
@@ -73,14 +87,7 @@ class NodeEnsemble:
         shared, width = self._broadcast_trees, len(self.features)
         if shared is None:
             return self._score_by_joins(rows.withColumn("_inputs", F.transform(inputs, finite)))
-
-        @F.arrow_udf("double")
-        def mean_leaf_value(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            matrices = (np.asarray(batch.flatten()).reshape(len(batch), width) for batch in batches)
-            for predictions in _predict_with_memory(Trees(**shared.value), width, matrices):
-                yield pa.array(predictions, pa.float64())
-
-        return rows.withColumn("log_prediction", mean_leaf_value(inputs))
+        return _score_in_place(rows, inputs, shared, width)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's reduction in squared error, averaged over the trees that have one."""
@@ -151,3 +158,56 @@ class NodeEnsemble:
                 break
         scores = materialize(walks.groupBy("_inputs").agg(F.avg("log_value").alias("log_prediction")))
         return join_salted(rows, scores, ["_inputs"], rows.columns).drop("_inputs")
+
+
+@dataclass(frozen=True)
+class TreeEnsemble:
+    """A fitted forest or boosted trees: a node table whose ids are its row numbers, and the features' importances.
+
+    Each node also has ``parent_rows``, the number of rows that its parent saw.
+    """
+
+    features: tuple[str, ...]
+    nodes: pa.Table
+    shares: list[float]
+
+    @property
+    def n_trees(self) -> int:
+        """The number of trees."""
+        return pc.count_distinct(self.nodes["tree_no"]).as_py()
+
+    def predict(self, encoded: DataFrame) -> DataFrame:
+        """Add ``log_prediction``, reading only the features that the trees split on."""
+        spark, nodes = encoded.sparkSession, self.nodes
+        used = sorted(set(nodes["feature"].unique().to_pylist()) - {""}) or self.features[:1]
+        if len(nodes) > BROADCAST_NODES:
+            return NodeEnsemble(tuple(used), materialize(spark.createDataFrame(nodes))).predict(encoded)
+        trees = Trees(
+            roots=np.flatnonzero(nodes["node_depth"].to_numpy() == 0),
+            feature=pc.index_in(nodes["feature"], pa.array(used)).fill_null(0).to_numpy().astype(np.intp),
+            threshold=nodes["threshold"].to_numpy(),
+            children=np.column_stack((nodes["left_id"], nodes["right_id"])),
+            n_rows=nodes["n_rows"].to_numpy(),
+            value=nodes["log_value"].to_numpy(),
+        )
+        shared = spark.sparkContext.broadcast(vars(trees))
+        return _score_in_place(encoded, F.array(*feature_values(encoded, used)), shared, len(used))
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the reduction in squared error.
+
+        For boosted trees it is measured on doubled residuals, which gives the first tree less than its due.
+        """
+        return name_importances(self.features, self.shares)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the node table and the importances."""
+        write_table(spark.createDataFrame(self.nodes), folder, NODE_TABLE)
+        write_json(spark, path_in(folder, _IMPORTANCES_FILE), self.shares)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> TreeEnsemble:
+        """Read what :meth:`save` wrote."""
+        schema = StructType([*TABLES[NODE_TABLE]]).add("parent_rows", "long")
+        nodes = read_parquet(spark, table_path(folder, NODE_TABLE), schema, "fitted trees").toArrow().sort_by("node_id")
+        return cls(tuple(features), nodes, read_json(spark, path_in(folder, _IMPORTANCES_FILE), "fitted trees"))

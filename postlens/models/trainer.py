@@ -11,9 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.models.binned import BinnedRows
+from postlens.models.growth import ForestGrower
 from postlens.models.linear import MAX_MOMENT_FEATURES, LinearModel, Moments, fit_wide_least_squares, moments_by_fold
 from postlens.models.mllib import PARTITION_ROWS, GrownForest, MllibEnsemble, Vectors
-from postlens.models.node_table import NodeEnsemble
+from postlens.models.node_table import NodeEnsemble, TreeEnsemble
 from postlens.models.specs import SCORINGS, Boosting, Forest, Linear, ModelSpec, require_scoring
 from postlens.operators.sampling import with_folds
 from postlens.schemas import require_columns
@@ -22,7 +24,7 @@ from postlens.session import in_parallel
 # A fit of trees waits for Spark between its levels, so more fits than other actions may run side by side.
 PARALLEL_FITS = 16
 
-Model = LinearModel | MllibEnsemble | NodeEnsemble
+Model = LinearModel | TreeEnsemble | MllibEnsemble | NodeEnsemble
 Summary = TypeVar("Summary")
 
 
@@ -40,9 +42,8 @@ def _once(compute: Callable[[], Summary]) -> Callable[[], Summary]:
 class Trainer:
     """The labelled rows of an encoded training set, and the summaries of them that fits share.
 
-    Linear models are solved from sums of products, and trees are grown by MLlib from checkpointed vectors. Either is
-    computed when it is first needed. With ``folds`` above 1 the rows are dealt into folds, and any fit can leave one
-    of them out.
+    Linear models are solved from sums of products, and trees are grown from sums over binned rows. Either is computed
+    when it is first needed. With ``folds`` above 1 the rows are dealt into folds, and any fit can leave one out.
     """
 
     def __init__(self, encoded: DataFrame, features: Sequence[str], seed: int, folds: int = 1) -> None:
@@ -58,6 +59,8 @@ class Trainer:
 
         self._moments = _once(partial(moments_by_fold, self.rows, self.features, folds))
         self._vectors = _once(partial(Vectors.of, self.rows, self.features, int(self.fold_sizes.sum())))
+        self._binned = binned = _once(partial(BinnedRows.of, self.rows, self.features, int(self.fold_sizes.sum())))
+        self._forests = _once(lambda: ForestGrower(binned(), seed))
 
     def fit(self, spec: ModelSpec, features: Sequence[str] | None = None, held_out: int | None = None) -> Model:
         """Fit on ``features``, by default all, and on every fold but ``held_out``."""
@@ -67,13 +70,11 @@ class Trainer:
             return reduce(Moments.__add__, others).select(features).solve(spec)
         if spec == Linear():
             return fit_wide_least_squares(self.rows.where(~F.col("fold").eqNullSafe(held_out)), features)
-        vectors = self._vectors().subset(features, held_out)
         if isinstance(spec, Linear):
-            return vectors.fit_penalized(spec)
+            return self._vectors().subset(features, held_out).fit_penalized(spec)
         if isinstance(spec, Boosting):
-            return vectors.fit_boosting(spec, self.seed)
-        forest = vectors.fit_forest(spec, self.seed)
-        return GrownForest.of(self.spark, forest).cut_to(spec) if spec.limits_splits else forest
+            return self._vectors().subset(features, held_out).fit_boosting(spec, self.seed)
+        return self._forests().fit(spec, features, held_out)
 
     def score(self, model: Model, fold: int, scoring: str = SCORINGS[0]) -> float:
         """How well ``model`` does on one fold; higher is better. R² on a fold with one target value is 1 or 0."""
