@@ -21,15 +21,19 @@ from postlens.models.blocks import Block, Route, Sample, Splits
 from postlens.models.inputs import numbers_first, numeric_values
 from postlens.operators.quantiles import table_values_at
 from postlens.session import in_parallel
-from postlens.sources.scratch import shared_folder
+from postlens.sources.scratch import materialize, shared_folder
 from postlens.sources.small import fetch_if_small
 
 BINS = 32
 BLOCK_ROWS = 60_000
 # Every partition sends sums for every node of a forest, so it holds this many times the usual rows.
 FOREST_PARTITION_SIZE = 10
+# Boosting runs many short jobs, so each core gets one partition, of up to this many times the usual rows.
+BOOSTING_PARTITION_SIZE = 40
 # The partitions' sums are added up by a shuffle unless all of them together are at most this many.
 FETCHED_SUMS = 2**21
+# Up to this many features are listed in the plan, so that indicators outside the model keep no rows apart.
+LISTED_FEATURES = 1_000
 
 
 def _thresholds(rows: DataFrame, value: Column) -> np.ndarray:
@@ -135,6 +139,24 @@ class BinnedRows:
         partitions = _evened(math.ceil(self.n_rows / (FOREST_PARTITION_SIZE * mllib.PARTITION_ROWS)), self._cores)
         return _blocks(rows.repartition(partitions, "key"), self.splits(self.features))
 
+    def merged_blocks(self, splits: Splits) -> RDD:
+        """Blocks with one row for all postings of a fold that none of ``splits`` tells apart."""
+
+        def upper_edge(value: Column, cuts: np.ndarray) -> Column:
+            return F.coalesce(*(F.when(value <= cut, cut) for cut in cuts.tolist()), F.lit(math.inf))
+
+        numbers, active = numeric_values(self.rows, splits.features), F.array_distinct("active_features")
+        if len(splits.features) <= LISTED_FEATURES:
+            active = F.filter(active, lambda name: name.isin(*splits.features))
+        edges = (upper_edge(value, self.thresholds[name]) for name, value in numbers.items())
+        alike = self.rows.groupBy(
+            "fold", active.alias("active_features"), *(edge.alias(f"number_{at}") for at, edge in enumerate(edges))
+        )
+        merged = materialize(alike.agg(F.count("*").alias("count"), F.sum(self._rounded_target).alias("total")))
+        usual = math.ceil(merged.count() / mllib.PARTITION_ROWS)
+        waves = math.ceil(usual / (BOOSTING_PARTITION_SIZE * self._cores))
+        return _blocks(merged.repartition(min(usual, waves * self._cores)), splits)
+
     @property
     def _rounded_target(self) -> Column:
         return F.rint(F.col("target") / self.unit) * self.unit

@@ -1,4 +1,4 @@
-"""Forests, grown level by level from sums that Spark takes over all rows.
+"""Forests and boosted trees, grown level by level from sums that Spark takes over all rows.
 
 Under squared error, the number of rows and the sum of their targets on each side decide on a split. Only the smaller
 child of a split is summed; the other is its parent less that one.
@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from threading import Semaphore
 
 import numpy as np
@@ -18,10 +19,13 @@ from pyspark import StorageLevel
 from postlens.models.binned import BinnedRows, sum_by_node
 from postlens.models.blocks import Block, Route, Sample, Splits
 from postlens.models.node_table import TreeEnsemble
-from postlens.models.specs import Forest
+from postlens.models.specs import Boosting, Forest
 
 # As many trees of a forest grow together as keep the sums of one level, at 16 bytes each, within 64 MB.
 LEVEL_SUMS = 2**22
+# Boosting stores its residuals after this many trees, and in between subtracts the newest trees in every pass.
+STORED_EVERY = 5
+CHECKPOINT_EVERY = 50
 # One forest's pass occupies all cores. A second fills its pauses; more would only hold their sums in memory.
 PARALLEL_FORESTS = 2
 _NO_NODES = np.zeros(0, np.intp)
@@ -132,7 +136,7 @@ class _Tree:
     def _gains(self, sums: np.ndarray) -> np.ndarray:
         n_right, on_right = sums.real.copy(), sums.imag.copy()
         n_left, on_left = n_right[:, :1] - n_right, on_right[:, :1] - on_right
-        is_allowed = np.minimum(n_left, n_right) >= max(self.spec.min_leaf_rows, 1)
+        is_allowed = np.minimum(n_left, n_right) >= self.spec.min_leaf_rows
         n_features = len(self.splits.features)
         if (tried := self.spec.features_tried(n_features)) < n_features:
             is_allowed &= (self.random.random((len(sums), n_features)).argsort() < tried)[:, self.splits.feature]
@@ -141,6 +145,13 @@ class _Tree:
         return np.where(is_allowed, gains, 0)
 
 
+def _require_growable(spec: Forest | Boosting) -> None:
+    if spec.n_trees < 1 or spec.min_leaf_rows < 1 or spec.max_depth < 0:
+        raise ValueError(f"Trees need a count and a least leaf size from 1 up, and a depth from 0 up: {spec}")
+    if isinstance(spec, Boosting) and (not 0 < spec.learning_rate <= 2 or spec.min_gain < 0):
+        raise ValueError(f"Boosting needs a learning rate above 0 and at most 2, and a least gain from 0 up: {spec}")
+
+
 def _ensemble(trees: Sequence[_Tree], values: Sequence[np.ndarray], gains: np.ndarray) -> TreeEnsemble:
     splits, parts, first = trees[0].splits, [], 0
     for tree_no, (tree, value) in enumerate(zip(trees, values)):
@@ -176,6 +187,7 @@ class ForestGrower:
 
     def fit(self, spec: Forest, features: Sequence[str], held_out: int | None) -> TreeEnsemble:
         """Fit on ``features`` and on every fold but ``held_out``. Earlier fits save work but never alter the result."""
+        _require_growable(spec)
         with self._turns:
             splits = self.binned.splits(features)
             trees = self._start(spec, splits, held_out)
@@ -204,7 +216,7 @@ class ForestGrower:
             blocks.persist(StorageLevel.MEMORY_AND_DISK)
         copies = max(1, min(context.defaultParallelism // blocks.getNumPartitions(), len(trees)))
         shared = context.union([blocks] * copies)
-        widest = math.ceil(min(2**spec.depth_limit, self.binned.n_rows / max(spec.min_leaf_rows, 1)) / 4)
+        widest = math.ceil(min(2**spec.depth_limit, self.binned.n_rows / spec.min_leaf_rows) / 4)
         n_groups = math.ceil(len(trees) * widest * len(splits.feature) / LEVEL_SUMS)
         try:
             for group in np.array_split(range(len(trees)), min(n_groups, len(trees))):
@@ -218,3 +230,67 @@ class ForestGrower:
         finally:
             if blocks is not self.blocks:
                 blocks.unpersist()
+
+
+def _less_steps(steps: Sequence[Sequence[Route]], block: Block) -> Block:
+    """The block with a column of residuals for each fit, from which that fit's ``steps`` are taken off."""
+    totals = np.broadcast_to(block.totals, (len(steps), len(block.fold))).copy()
+    for residuals, routes in zip(totals, steps):
+        if routes:
+            residuals -= block.count * sum(map(block.labels, routes))
+    return replace(block, totals=totals)
+
+
+def fit_boosting(
+    binned: BinnedRows, spec: Boosting, features: Sequence[str], held_out: Sequence[int | None]
+) -> list[TreeEnsemble]:
+    """Fit boosted trees without each of the folds ``held_out``, all in the same passes.
+
+    The first tree fits the target in full. The others fit the gradient of the squared error, which is twice the
+    residual, and remove the learning rate's share of the residual.
+    """
+    _require_growable(spec)
+    # Unlike a forest's, a depth of 0 means that no node is split.
+    least_split = 2 if spec.max_depth else binned.n_rows + 1
+    splits, shape = binned.splits(features), Forest(spec.n_trees, spec.max_depth, least_split, spec.min_leaf_rows)
+    blocks, n_stored, n_checkpointed, known_roots = binned.merged_blocks(splits), 0, 0, {}
+    fits, steps = [[] for _ in held_out], [[] for _ in held_out]
+    try:
+        for number in range(spec.n_trees):
+            prepare = partial(_less_steps, [routes[n_stored:] for routes in steps])
+            if number - n_stored >= STORED_EVERY and len(known_roots) < len(fits):
+                earlier = blocks
+                blocks = earlier.map(lambda fields, prepare=prepare: vars(prepare(Block(**fields))))
+                blocks.persist(StorageLevel.MEMORY_AND_DISK)
+                if number - n_checkpointed >= CHECKPOINT_EVERY:
+                    blocks.checkpoint()
+                    n_checkpointed = number
+                blocks.count()
+                earlier.unpersist()
+                n_stored, prepare = number, partial(_less_steps, [[] for _ in fits])
+
+            rate, scale = (spec.learning_rate, 2) if number else (1, 1)
+            samples = (Sample(fold, column=at) for at, fold in enumerate(held_out))
+            trees = [_Tree(splits, shape, sample, [0], spec.min_gain, scale) for sample in samples]
+            roots, known_roots = known_roots, {}
+            for at, sums in roots.items():
+                trees[at].grow(sums)
+            while asked := {at: tree.request() for at, tree in enumerate(trees) if tree.is_growing}:
+                for at, sums in sum_by_node(blocks, splits, asked, prepare=prepare).items():
+                    roots.setdefault(at, sums)
+                    trees[at].grow(sums)
+
+            for at, tree in enumerate(trees):
+                step = np.rint(rate * tree.means / binned.unit) * binned.unit
+                fits[at].append(tree)
+                steps[at].append(tree.route(step))
+                if len(step) == 1:
+                    # A tree without a split moves all residuals alike, so the sums of the next root need no pass.
+                    known_roots[at] = roots[at] - 1j * step[0] * roots[at].real
+    finally:
+        blocks.unpersist()
+    # An ensemble predicts the mean of its trees, so each step is stored times their number.
+    return [
+        _ensemble(trees, [route.label * spec.n_trees for route in routes], sum(tree.feature_gains for tree in trees))
+        for trees, routes in zip(fits, steps)
+    ]

@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, RandomForestRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, LinearRegression, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,19 +128,6 @@ class Vectors:
             rows = slicer.transform(rows.withColumnRenamed("vector", "whole")).drop("whole")
         return replace(self, rows=rows, features=tuple(kept.values()))
 
-    def fit_boosting(self, spec: Boosting, seed: int) -> MllibEnsemble:
-        """Fit boosted trees. MLlib fits each to twice the residuals, so its step is half the usual learning rate."""
-        estimator = GBTRegressor(
-            **_COLUMNS,
-            maxIter=spec.n_trees,
-            maxDepth=spec.max_depth,
-            stepSize=spec.learning_rate / 2,
-            minInstancesPerNode=spec.min_leaf_rows,
-            minInfoGain=spec.min_gain,
-            seed=seed,
-        )
-        return MllibEnsemble(self.features, (estimator.fit(self.rows),))
-
     def fit_penalized(self, spec: Linear) -> LinearModel:
         """Fit a lasso or ridge iteratively. MLlib weighs a ridge penalty by row and by the target's spread."""
         n, spread = self.rows.agg(F.count("*"), F.stddev_samp("target")).first()

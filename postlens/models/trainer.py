@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.models.binned import BinnedRows
-from postlens.models.growth import ForestGrower
+from postlens.models.growth import ForestGrower, fit_boosting
 from postlens.models.linear import MAX_MOMENT_FEATURES, LinearModel, Moments, fit_wide_least_squares, moments_by_fold
 from postlens.models.mllib import PARTITION_ROWS, GrownForest, MllibEnsemble, Vectors
 from postlens.models.node_table import NodeEnsemble, TreeEnsemble
@@ -73,7 +73,7 @@ class Trainer:
         if isinstance(spec, Linear):
             return self._vectors().subset(features, held_out).fit_penalized(spec)
         if isinstance(spec, Boosting):
-            return self._vectors().subset(features, held_out).fit_boosting(spec, self.seed)
+            return fit_boosting(self._binned(), spec, features, [held_out])[0]
         return self._forests().fit(spec, features, held_out)
 
     def score(self, model: Model, fold: int, scoring: str = SCORINGS[0]) -> float:

@@ -57,3 +57,24 @@ def test_the_workflow_regrows_no_tree_that_a_drop_left_whole(spark, output, pass
     settings = replace(settings, selection=replace(settings.selection, n_features=1))
     summary = flow.run_stages(spark, frame(spark, "postings", postings), output, settings).first()
     assert (summary.n_features, summary.mae, passes) == (1, 0, [100, 100])
+
+
+def boosted_by_mllib(rows, spec):
+    estimator = GBTRegressor(
+        featuresCol="vector",
+        labelCol="target",
+        maxIter=spec.n_trees,
+        maxDepth=spec.max_depth,
+        stepSize=spec.learning_rate / 2,
+        minInstancesPerNode=spec.min_leaf_rows,
+        minInfoGain=spec.min_gain,
+    )
+    return MllibEnsemble(FEATURES, (estimator.fit(with_vector(rows, FEATURES)),))
+
+
+def test_trees_after_the_last_worthwhile_split_are_all_fitted_and_need_no_pass(rows, trainer, passes):
+    spec = Boosting(n_trees=12, max_depth=6, learning_rate=0.8, min_leaf_rows=20, min_gain=0.003)
+    model = trainer.fit(spec)
+    n_passes, expected = len(passes), predictions(boosted_by_mllib(rows, spec).predict(rows))
+    np.testing.assert_allclose(predictions(model.predict(rows)), expected, rtol=1e-10)
+    assert (trainer.fit(replace(spec, n_trees=300)).n_trees, len(passes)) == (300, 2 * n_passes)
