@@ -94,7 +94,8 @@ class Trainer:
     ) -> np.ndarray:
         """The score on each fold of a model fitted on the others, as specs by folds.
 
-        Forests that differ only in their number of trees and in where growth stops are cut from one fit.
+        Forests that differ only in their number of trees and in where growth stops are cut from one fit. Boosted
+        trees are grown for all folds in the same passes.
         """
         require_scoring(scoring)
         if self.folds < 2:
@@ -107,7 +108,13 @@ class Trainer:
             score = cache(lambda spec: self.score(grown.cut_to(spec), fold, scoring))
             return {(spec, fold): score(replace(spec, max_depth=spec.depth_limit)) for spec in family}
 
-        fits = [partial(validate, family, fold) for family in _families(specs) for fold in range(self.folds)]
+        def validate_boosting(spec: Boosting) -> dict[tuple[ModelSpec, int], float]:
+            models = fit_boosting(self._binned(), spec, features or self.features, range(self.folds))
+            return {(spec, fold): self.score(model, fold, scoring) for fold, model in enumerate(models)}
+
+        others = _families([spec for spec in specs if not isinstance(spec, Boosting)])
+        fits = [partial(validate_boosting, spec) for spec in dict.fromkeys(specs) if isinstance(spec, Boosting)]
+        fits += [partial(validate, family, fold) for family in others for fold in range(self.folds)]
         scores = {key: score for found in in_parallel(self.spark, fits, PARALLEL_FITS) for key, score in found.items()}
         return np.array([[scores[spec, fold] for fold in range(self.folds)] for spec in specs])
 

@@ -78,3 +78,11 @@ def test_trees_after_the_last_worthwhile_split_are_all_fitted_and_need_no_pass(r
     n_passes, expected = len(passes), predictions(boosted_by_mllib(rows, spec).predict(rows))
     np.testing.assert_allclose(predictions(model.predict(rows)), expected, rtol=1e-10)
     assert (trainer.fit(replace(spec, n_trees=300)).n_trees, len(passes)) == (300, 2 * n_passes)
+
+
+def test_boosting_for_all_folds_takes_the_passes_of_one_fit(trainer, passes):
+    spec = Boosting(n_trees=7, max_depth=2)
+    (together,) = trainer.cross_validate([spec])
+    assert len(passes) == 7 * 2
+    alone = [trainer.score(trainer.fit(spec, held_out=fold), fold) for fold in range(3)]
+    np.testing.assert_allclose(together, alone, rtol=1e-12)
