@@ -86,3 +86,16 @@ def test_boosting_for_all_folds_takes_the_passes_of_one_fit(trainer, passes):
     assert len(passes) == 7 * 2
     alone = [trainer.score(trainer.fit(spec, held_out=fold), fold) for fold in range(3)]
     np.testing.assert_allclose(together, alone, rtol=1e-12)
+
+
+def test_a_refit_on_fewer_features_equals_a_first_fit_and_sums_fewer_nodes(rows, passes):
+    spec, reused, fresh = Forest(n_trees=6, max_depth=11), Trainer(rows, FEATURES, 42), Trainer(rows, FEATURES, 42)
+    reused.fit(spec)
+    work = []
+    for features in (FEATURES[:-1], FEATURES[1:-2], FEATURES[3:-2]):
+        fresh.fit(Forest(n_trees=1, max_depth=1))
+        passes.clear()
+        expected, anew = fresh.fit(spec, features), sum(passes)
+        assert reused.fit(spec, features) == expected
+        work.append((sum(passes) - anew) / anew)
+    assert work[0] < 0.8
