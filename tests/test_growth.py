@@ -99,3 +99,13 @@ def test_a_refit_on_fewer_features_equals_a_first_fit_and_sums_fewer_nodes(rows,
         assert reused.fit(spec, features) == expected
         work.append((sum(passes) - anew) / anew)
     assert work[0] < 0.8
+
+
+def test_boosting_equals_that_of_mllib_whose_saved_models_still_load(spark, rows, trainer, output, monkeypatch):
+    monkeypatch.setattr(growth, "STORED_EVERY", 2)
+    monkeypatch.setattr(growth, "CHECKPOINT_EVERY", 4)
+    spec, artifacts = Boosting(n_trees=8, learning_rate=0.4), Artifacts(spark, output)
+    artifacts.save_model("boosting", boosted_by_mllib(rows, spec))
+    (_, expected), model = artifacts.model(), trainer.fit(spec)
+    np.testing.assert_allclose(predictions(model.predict(rows)), predictions(expected.predict(rows)), rtol=1e-10)
+    assert model.importances() == pytest.approx(expected.importances())
