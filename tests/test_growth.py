@@ -109,3 +109,11 @@ def test_boosting_equals_that_of_mllib_whose_saved_models_still_load(spark, rows
     (_, expected), model = artifacts.model(), trainer.fit(spec)
     np.testing.assert_allclose(predictions(model.predict(rows)), predictions(expected.predict(rows)), rtol=1e-10)
     assert model.importances() == pytest.approx(expected.importances())
+
+
+@pytest.mark.parametrize("spec", [Forest(n_trees=4, max_depth=5), Boosting(n_trees=3)])
+def test_another_attempt_grows_the_very_same_trees_however_rows_are_dealt(spark, rows, monkeypatch, spec):
+    expected = Trainer(rows, FEATURES, seed=42).fit(spec)
+    monkeypatch.setattr("postlens.models.mllib.PARTITION_ROWS", 30)
+    monkeypatch.setattr(binned, "FETCHED_SUMS", 0)
+    assert Trainer(encoded_frame(spark, ROWS[::-1]).repartition(3), FEATURES, seed=42).fit(spec) == expected
