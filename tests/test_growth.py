@@ -117,3 +117,12 @@ def test_another_attempt_grows_the_very_same_trees_however_rows_are_dealt(spark,
     monkeypatch.setattr("postlens.models.mllib.PARTITION_ROWS", 30)
     monkeypatch.setattr(binned, "FETCHED_SUMS", 0)
     assert Trainer(encoded_frame(spark, ROWS[::-1]).repartition(3), FEATURES, seed=42).fit(spec) == expected
+
+
+def test_boosting_passes_over_one_row_for_all_postings_that_look_alike(rows):
+    features = FEATURES[1:5]
+    table = binned.BinnedRows.of(Trainer(rows, FEATURES, seed=42).rows, FEATURES, len(ROWS))
+    (block,) = table.merged_blocks(table.splits(features)).collect()
+    _, counts = np.unique(dense(ROWS, features), axis=0, return_counts=True)
+    assert sorted(block["count"]) == sorted(counts)
+    assert block["totals"].sum() == pytest.approx(targets(ROWS).sum(), rel=1e-12)
