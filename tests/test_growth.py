@@ -126,3 +126,12 @@ def test_boosting_passes_over_one_row_for_all_postings_that_look_alike(rows):
     _, counts = np.unique(dense(ROWS, features), axis=0, return_counts=True)
     assert sorted(block["count"]) == sorted(counts)
     assert block["totals"].sum() == pytest.approx(targets(ROWS).sum(), rel=1e-12)
+
+
+def test_trees_with_drawn_features_share_passes_and_keep_their_least_sizes(trainer, passes):
+    spec = Forest(n_trees=200, max_depth=6, min_split_rows=30, min_leaf_rows=5, features_per_split="0.5")
+    nodes = trainer.fit(spec).nodes.to_pandas()
+    assert len(passes) == 6
+    assert (nodes.n_rows.min(), nodes.query("not is_leaf").n_rows.min(), nodes.node_depth.max()) == (5, 30, 6)
+    best = trainer.fit(Forest(n_trees=1, max_depth=1, bootstrap=False)).nodes["feature"][0].as_py()
+    assert (nodes.query("node_depth == 0").feature == best).mean() == pytest.approx(3 / 7, abs=0.12)
