@@ -135,3 +135,12 @@ def test_trees_with_drawn_features_share_passes_and_keep_their_least_sizes(train
     assert (nodes.n_rows.min(), nodes.query("not is_leaf").n_rows.min(), nodes.node_depth.max()) == (5, 30, 6)
     best = trainer.fit(Forest(n_trees=1, max_depth=1, bootstrap=False)).nodes["feature"][0].as_py()
     assert (nodes.query("node_depth == 0").feature == best).mean() == pytest.approx(3 / 7, abs=0.12)
+
+
+def test_folds_share_one_set_of_blocks_and_leave_out_their_own_rows(rows, monkeypatch):
+    packed, pack = [], binned.BinnedRows.single_blocks
+    monkeypatch.setattr(binned.BinnedRows, "single_blocks", lambda table: packed.append(1) or pack(table))
+    trainer = Trainer(rows, FEATURES, seed=42, folds=3)
+    (scores,) = trainer.cross_validate([Forest(n_trees=1, min_split_rows=len(ROWS), bootstrap=False)])
+    np.testing.assert_allclose(-scores, trainer.baseline_mse())
+    assert packed == [1]
