@@ -144,3 +144,25 @@ def test_folds_share_one_set_of_blocks_and_leave_out_their_own_rows(rows, monkey
     (scores,) = trainer.cross_validate([Forest(n_trees=1, min_split_rows=len(ROWS), bootstrap=False)])
     np.testing.assert_allclose(-scores, trainer.baseline_mse())
     assert packed == [1]
+
+
+def test_all_trees_grow_in_the_same_passes_each_on_a_bootstrap_sample_of_its_own(trainer, passes):
+    roots = trainer.fit(Forest(n_trees=300, max_depth=3)).nodes.to_pandas().query("node_depth == 0")
+    assert passes == [300, 300, 600]
+    assert roots.n_rows.mean() == pytest.approx(len(ROWS), rel=0.01)
+    assert roots.log_value.std() == pytest.approx(targets(ROWS).std() / np.sqrt(len(ROWS)), rel=0.15)
+
+
+def test_a_deep_tree_tells_all_different_rows_apart(rows, trainer):
+    model = trainer.fit(Forest(n_trees=1, bootstrap=False))
+    _, alike = np.unique(dense(ROWS, FEATURES), axis=0, return_inverse=True)
+    means = np.bincount(alike, targets(ROWS)) / np.bincount(alike)
+    assert max(model.nodes["node_depth"].to_pylist()) > 11
+    np.testing.assert_allclose(predictions(model.predict(rows)), means[alike], rtol=1e-10)
+
+
+@pytest.mark.parametrize("spec", [Forest(n_trees=5), Boosting(n_trees=5)])
+def test_a_single_row_without_any_indicator_is_enough(spark, spec):
+    row = encoded_frame(spark, [ROWS[0] | {"active_features": [], "size_scaled": None}])
+    predicted = predictions(Trainer(row, FEATURES, seed=42).fit(spec).predict(row))
+    np.testing.assert_allclose(predicted, [ROWS[0]["target"]], rtol=1e-12)
