@@ -166,3 +166,11 @@ def test_a_single_row_without_any_indicator_is_enough(spark, spec):
     row = encoded_frame(spark, [ROWS[0] | {"active_features": [], "size_scaled": None}])
     predicted = predictions(Trainer(row, FEATURES, seed=42).fit(spec).predict(row))
     np.testing.assert_allclose(predicted, [ROWS[0]["target"]], rtol=1e-12)
+
+
+def test_a_forest_sends_the_sums_of_one_child_a_split_from_few_large_partitions(rows, passes, monkeypatch):
+    monkeypatch.setattr("postlens.models.mllib.PARTITION_ROWS", len(ROWS) // 20)
+    table = binned.BinnedRows.of(Trainer(rows, FEATURES, seed=42).rows, FEATURES, len(ROWS))
+    grower = growth.ForestGrower(table, seed=42)
+    grower.fit(Forest(n_trees=10, max_depth=4), FEATURES, None)
+    assert (grower.blocks.getNumPartitions(), passes) == (2, [10, 10, 20, 40])
