@@ -174,3 +174,15 @@ def test_a_forest_sends_the_sums_of_one_child_a_split_from_few_large_partitions(
     grower = growth.ForestGrower(table, seed=42)
     grower.fit(Forest(n_trees=10, max_depth=4), FEATURES, None)
     assert (grower.blocks.getNumPartitions(), passes) == (2, [10, 10, 20, 40])
+
+
+def test_boosting_takes_one_pass_a_level_and_counts_every_row_of_every_block(
+    trainer, passes, monkeypatch, session_setting
+):
+    spec = Boosting(n_trees=6)
+    expected = trainer.fit(spec)
+    assert passes == [1, 1, 2] * 6
+    monkeypatch.setattr(binned, "BLOCK_ROWS", 70)
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    assert trainer.fit(spec) == expected
+    assert expected.nodes.to_pandas().query("node_depth == 0").n_rows.tolist() == [len(ROWS)] * 6
