@@ -7,6 +7,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from operator import add
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from postlens.models import mllib
 from postlens.models.blocks import Block, Route, Sample, Splits
 from postlens.models.inputs import numbers_first, numeric_values
+from postlens.models.sheets import Sheet
 from postlens.operators.quantiles import table_values_at
 from postlens.session import in_parallel
 from postlens.sources.scratch import materialize, shared_folder
@@ -34,6 +36,11 @@ BOOSTING_PARTITION_SIZE = 40
 FETCHED_SUMS = 2**21
 # Up to this many features are listed in the plan, so that indicators outside the model keep no rows apart.
 LISTED_FEATURES = 1_000
+# Blocks are compact already and are read in every pass, so they are kept in memory without compression.
+KEPT = StorageLevel.MEMORY_AND_DISK_DESER
+
+Request = tuple[Route, Sample]
+Summing = Callable[[Iterable[dict], Splits, Sequence[Request]], list[np.ndarray]]
 
 
 def _thresholds(rows: DataFrame, value: Column) -> np.ndarray:
@@ -85,7 +92,7 @@ def _blocks(rows: DataFrame, splits: Splits) -> RDD:
 
     shared_folder(rows.sparkSession)
     blocks = rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    blocks.persist(KEPT).checkpoint()
     blocks.count()
     return blocks
 
@@ -157,6 +164,11 @@ class BinnedRows:
         waves = math.ceil(usual / (BOOSTING_PARTITION_SIZE * self._cores))
         return _blocks(merged.repartition(min(usual, waves * self._cores)), splits)
 
+    @property
+    def is_large(self) -> bool:
+        """Whether there are more rows than a usual partition holds."""
+        return self.n_rows > mllib.PARTITION_ROWS
+
     @property
     def _rounded_target(self) -> Column:
         return F.rint(F.col("target") / self.unit) * self.unit
@@ -166,31 +178,46 @@ class BinnedRows:
         return self.rows.sparkSession.sparkContext.defaultParallelism
 
 
-def sum_by_node(
-    blocks: RDD,
+def block_sums(
+    fields: Iterable[dict],
     splits: Splits,
-    asked: dict[int, tuple[Route, Sample]],
-    copies: int = 1,
+    asked: Sequence[Request],
     prepare: Callable[[Block], Block] = lambda block: block,
+) -> list[np.ndarray]:
+    """A partition's sums, taken block by block and tree by tree."""
+    sums = [np.zeros((int(route.label.max()), len(splits.feature)), complex) for route, _ in asked]
+    for block in (prepare(Block(**each)) for each in fields):
+        for by_bin, request in zip(sums, asked):
+            block.add_sums(by_bin, *request)
+    return [splits.accumulate(by_bin.T).T for by_bin in sums]
+
+
+def sheet_sums(fields: Iterable[dict], splits: Splits, asked: Sequence[Request]) -> list[np.ndarray]:
+    """A partition's sums, taken from its sheets for all trees at once."""
+    return Sheet.joined(list(fields)).sums(splits, asked)
+
+
+def sum_by_node(
+    blocks: RDD, splits: Splits, asked: dict[int, Request], copies: int = 1, summing: Summing = block_sums
 ) -> dict[int, np.ndarray]:
     """One pass for all ``asked`` trees: for each, the rows and targets above every split, as labels by splits.
 
     If ``blocks`` is a union of several ``copies``, each copy serves its share of the trees.
     """
-    partitions, n_splits = blocks.getNumPartitions() // copies, len(splits.feature)
-    n_labels = {tree: int(route.label.max()) for tree, (route, _) in asked.items()}
+    partitions = blocks.getNumPartitions() // copies
+    n_labels = sum(int(route.label.max()) for route, _ in asked.values())
 
     def partition_sums(number: int, fields: Iterable[dict]) -> Iterable[tuple[int, np.ndarray]]:
-        own = list(asked)[number // partitions :: copies]
-        sums = {tree: np.zeros((n_labels[tree], n_splits), complex) for tree in own}
-        for block in (prepare(Block(**each)) for each in fields):
-            for tree in own:
-                block.add_sums(sums[tree], *asked[tree])
-        return sums.items()
+        own, fields = np.array_split(list(asked), copies)[number // partitions].tolist(), iter(fields)
+        # Even a copy without trees reads to the end, or Spark would not reuse its worker.
+        for first in fields:
+            if own:
+                return zip(own, summing(chain([first], fields), splits, [asked[tree] for tree in own]))
+        return ()
 
     parts, summed = blocks.mapPartitionsWithIndex(partition_sums), {}
-    if partitions > 1 and partitions * sum(n_labels.values()) * n_splits > FETCHED_SUMS:
+    if partitions > 1 and partitions * n_labels * len(splits.feature) > FETCHED_SUMS:
         parts = parts.reduceByKey(add, min(len(asked), blocks.context.defaultParallelism), int)
     for tree, sums in parts.collect():
         summed[tree] = summed[tree] + sums if tree in summed else sums
-    return {tree: splits.accumulate(sums.T).T for tree, sums in summed.items()}
+    return summed

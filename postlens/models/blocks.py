@@ -17,6 +17,13 @@ _TIMES_DRAWN = np.searchsorted(
 ).astype(np.uint8)
 
 
+def times_drawn(keys: np.ndarray, draws: np.ndarray | np.uint64) -> np.ndarray:
+    """How often the bootstrap samples with the odd ``draws`` hold the rows with ``keys``."""
+    mixed = keys * draws
+    mixed >>= np.uint64(48)
+    return _TIMES_DRAWN.take(mixed.view(np.int64), mode="wrap")
+
+
 @dataclass(frozen=True)
 class Splits:
     """The candidate splits, each a ``feature`` position and a ``threshold``. Split 0 stands for all rows.
@@ -168,7 +175,7 @@ class Block:
         rows = np.flatnonzero(is_wanted if sample.held_out is None else is_wanted & (self.fold != sample.held_out))
         times = 1.0
         if sample.draw is not None:
-            times = _TIMES_DRAWN.take((self.key.take(rows) * sample.draw >> np.uint64(48)).view(np.int64))
+            times = times_drawn(self.key.take(rows), sample.draw)
             drawn = np.flatnonzero(times > 0)
             rows, times = rows.take(drawn), times.take(drawn).astype(float)
         values = np.empty(len(rows), complex)

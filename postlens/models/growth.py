@@ -14,11 +14,11 @@ from threading import Semaphore
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 
-from postlens.models.binned import BinnedRows, sum_by_node
+from postlens.models.binned import KEPT, BinnedRows, block_sums, sheet_sums, sum_by_node
 from postlens.models.blocks import Block, Route, Sample, Splits
 from postlens.models.node_table import TreeEnsemble
+from postlens.models.sheets import Sheet
 from postlens.models.specs import Boosting, Forest
 
 # As many trees of a forest grow together as keep the sums of one level, at 16 bytes each, within 64 MB.
@@ -28,6 +28,8 @@ STORED_EVERY = 5
 CHECKPOINT_EVERY = 50
 # One forest's pass occupies all cores. A second fills its pauses; more would only hold their sums in memory.
 PARALLEL_FORESTS = 2
+# A sheet's sums cost as much for a split that a row is not above, so with more splits than this blocks are cheaper.
+SHEET_SPLITS = 256
 _NO_NODES = np.zeros(0, np.intp)
 
 
@@ -209,11 +211,14 @@ class ForestGrower:
 
     def _grow(self, trees: Sequence[_Tree], spec: Forest, splits: Splits) -> None:
         """Complete ``trees``. Cores that the partitions leave idle read them too, for a share of the trees."""
-        blocks, context = self.blocks, self.blocks.context
-        if splits.features != self.binned.features:
-            new_bins = self.binned.splits(self.binned.features).numbers_in(splits)
-            blocks = blocks.map(lambda fields: vars(Block(**fields).select(splits, new_bins)))
-            blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        blocks, context, summing = self.blocks, self.blocks.context, block_sums
+        new_bins = self.binned.splits(self.binned.features).numbers_in(splits)
+        has_sheets = spec.bootstrap and self.binned.is_large and len(splits.feature) <= SHEET_SPLITS
+        if has_sheets and spec.features_per_split == "all":
+            blocks = blocks.map(lambda fields: vars(Sheet.of(Block(**fields), new_bins))).persist(KEPT)
+            summing = sheet_sums
+        elif splits.features != self.binned.features:
+            blocks = blocks.map(lambda fields: vars(Block(**fields).select(splits, new_bins))).persist(KEPT)
         copies = max(1, min(context.defaultParallelism // blocks.getNumPartitions(), len(trees)))
         shared = context.union([blocks] * copies)
         widest = math.ceil(min(2**spec.depth_limit, self.binned.n_rows / spec.min_leaf_rows) / 4)
@@ -221,7 +226,7 @@ class ForestGrower:
         try:
             for group in np.array_split(range(len(trees)), min(n_groups, len(trees))):
                 while asked := {at: trees[at].request() for at in group.tolist() if trees[at].is_growing}:
-                    for at, sums in sum_by_node(shared, splits, asked, copies).items():
+                    for at, sums in sum_by_node(shared, splits, asked, copies, summing).items():
                         if trees[at].levels or sums[0, 0].real:
                             trees[at].grow(sums)
                         else:
@@ -261,7 +266,7 @@ def fit_boosting(
             if number - n_stored >= STORED_EVERY and len(known_roots) < len(fits):
                 earlier = blocks
                 blocks = earlier.map(lambda fields, prepare=prepare: vars(prepare(Block(**fields))))
-                blocks.persist(StorageLevel.MEMORY_AND_DISK)
+                blocks.persist(KEPT)
                 if number - n_checkpointed >= CHECKPOINT_EVERY:
                     blocks.checkpoint()
                     n_checkpointed = number
@@ -276,7 +281,7 @@ def fit_boosting(
             for at, sums in roots.items():
                 trees[at].grow(sums)
             while asked := {at: tree.request() for at, tree in enumerate(trees) if tree.is_growing}:
-                for at, sums in sum_by_node(blocks, splits, asked, prepare=prepare).items():
+                for at, sums in sum_by_node(blocks, splits, asked, 1, partial(block_sums, prepare=prepare)).items():
                     roots.setdefault(at, sums)
                     trees[at].grow(sums)
 

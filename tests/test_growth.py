@@ -10,8 +10,10 @@ from pyspark.ml.regression import GBTRegressor
 from postlens.config import load_settings
 from postlens.models import binned, growth
 from postlens.models.artifacts import Artifacts
+from postlens.models.blocks import Block, Route, Sample
 from postlens.models.inputs import with_vector
 from postlens.models.mllib import MllibEnsemble
+from postlens.models.sheets import Sheet
 from postlens.models.specs import Boosting, Forest
 from postlens.models.trainer import Trainer
 from postlens.plans import flow
@@ -186,3 +188,33 @@ def test_boosting_takes_one_pass_a_level_and_counts_every_row_of_every_block(
     session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     assert trainer.fit(spec) == expected
     assert expected.nodes.to_pandas().query("node_depth == 0").n_rows.tolist() == [len(ROWS)] * 6
+
+
+def as_large(rows, monkeypatch, folds=1):
+    """A trainer that treats the few test rows as a large training set in two partitions."""
+    monkeypatch.setattr("postlens.models.mllib.PARTITION_ROWS", len(ROWS) // 20)
+    return Trainer(rows, FEATURES, seed=42, folds=folds)
+
+
+def test_trees_that_reach_a_node_by_different_paths_read_its_rows_once(trainer, monkeypatch):
+    table = binned.BinnedRows.of(trainer.rows, FEATURES, len(ROWS))
+    splits, blocks = table.splits(FEATURES), table.single_blocks().collect()
+    sheets = [vars(Sheet.of(Block(**fields), splits.numbers_in(splits))) for fields in blocks]
+    left, label, last = np.array([1, 0, 3, 2, 3]), np.array([0, 0, 0, 0, 1]), len(splits.feature) - 1
+    asked = [
+        (Route(np.array([first, 0, second, 0, 0]), left, label, 2), Sample(draw=np.uint64(draw)))
+        for first, second, draw in ((5, last, 3**39), (last, 5, 5**27), (5, last, 7**22))
+    ]
+    read, drawn_sums = [], Sheet._drawn_sums
+    monkeypatch.setattr(Sheet, "_drawn_sums", lambda *given: read.append(len(given[2])) or drawn_sums(*given))
+    sums, expected = np.array(binned.sheet_sums(sheets, splits, asked)), binned.block_sums(blocks, splits, asked)
+    np.testing.assert_array_equal(sums[..., 1:], np.array(expected)[..., 1:])
+    assert read == [3] and sums[..., 0].real.min() > 0
+
+
+def test_refits_on_many_rows_give_the_very_same_forests_from_shared_nodes(rows, monkeypatch):
+    spec, selections = Forest(n_trees=6, max_depth=7), (FEATURES, FEATURES[:-1], FEATURES[1:-2])
+    plain = Trainer(rows, FEATURES, seed=42)
+    expected = [plain.fit(spec, features) for features in selections]
+    large = as_large(rows, monkeypatch)
+    assert [large.fit(spec, features) for features in selections] == expected
