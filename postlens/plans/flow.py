@@ -35,10 +35,10 @@ def open_journal(spark: SparkSession, output: str) -> Journal:
     return Journal(spark, path_in(output, "journal"), STAGES)
 
 
-def load_trainer(spark: SparkSession, prepared: str, settings: Settings) -> Trainer:
-    """The training set that the prepare stage saved in the folder ``prepared``."""
+def load_trainer(spark: SparkSession, prepared: str, settings: Settings, in_folds: bool = True) -> Trainer:
+    """The training set that the prepare stage saved in the folder ``prepared``. Cross-validation needs ``in_folds``."""
     features = load_preprocessor(spark, artifact_folder(prepared)).feature_names()
-    return Trainer(load_encoded(spark, prepared, "train"), features, settings.seed, settings.folds)
+    return Trainer(load_encoded(spark, prepared, "train"), features, settings.seed, settings.folds if in_folds else 1)
 
 
 def _evaluate(spark: SparkSession, prepared: str, trained: str, output: str) -> None:
@@ -96,7 +96,7 @@ def run_stages(
         run_preparation(postings, work, settings)
 
     def train() -> None:
-        trainer = load_trainer(spark, places["prepare"], settings)
+        trainer = load_trainer(spark, places["prepare"], settings, tune or settings.selection.method == "elbow")
         run_training(trainer, Artifacts(spark, artifact_folder(work)), settings, tune=tune, model_name=model_name)
 
     def evaluate() -> None:

@@ -87,3 +87,12 @@ def test_absent_outputs_and_unknown_stages_are_named(spark, quick, output):
         flow.run_stages(spark, None, output, quick, stages=["train"])
     with pytest.raises(ValueError, match="deploy"):
         flow.run_stages(spark, None, output, quick, stages=["deploy"])
+
+
+def test_rows_are_dealt_into_folds_only_for_cross_validation(spark, sample_dir, quick, output, monkeypatch):
+    folds, by_elbow = [], replace(quick, selection=replace(quick.selection, method="elbow"))
+    monkeypatch.setattr(flow, "run_training", lambda trainer, *_, **__: folds.append(trainer.folds))
+    flow.run_stages(spark, load(spark, sample_dir, "postings"), output, quick, stages=["prepare", "train"])
+    flow.run_stages(spark, None, output, quick, stages=["train"], tune=True)
+    flow.run_stages(spark, None, output, by_elbow, stages=["train"])
+    assert folds == [1, quick.folds, quick.folds]
