@@ -61,6 +61,7 @@ class Trainer:
         self._vectors = _once(partial(Vectors.of, self.rows, self.features, int(self.fold_sizes.sum())))
         self._binned = binned = _once(partial(BinnedRows.of, self.rows, self.features, int(self.fold_sizes.sum())))
         self._forests = _once(lambda: ForestGrower(binned(), seed))
+        self._fitted_ahead = {}
 
     def fit(self, spec: ModelSpec, features: Sequence[str] | None = None, held_out: int | None = None) -> Model:
         """Fit on ``features``, by default all, and on every fold but ``held_out``."""
@@ -73,7 +74,8 @@ class Trainer:
         if isinstance(spec, Linear):
             return self._vectors().subset(features, held_out).fit_penalized(spec)
         if isinstance(spec, Boosting):
-            return fit_boosting(self._binned(), spec, features, [held_out])[0]
+            fitted = self._fitted_ahead.pop((spec, tuple(features), held_out), None)
+            return fitted or fit_boosting(self._binned(), spec, features, [held_out])[0]
         return self._forests().fit(spec, features, held_out)
 
     def score(self, model: Model, fold: int, scoring: str = SCORINGS[0]) -> float:
@@ -90,12 +92,16 @@ class Trainer:
         return -float(np.sqrt(error) if scoring == "neg_root_mean_squared_error" else error)
 
     def cross_validate(
-        self, specs: Sequence[ModelSpec], features: Sequence[str] | None = None, scoring: str = SCORINGS[0]
+        self,
+        specs: Sequence[ModelSpec],
+        features: Sequence[str] | None = None,
+        scoring: str = SCORINGS[0],
+        ahead: Sequence[Boosting] = (),
     ) -> np.ndarray:
         """The score on each fold of a model fitted on the others, as specs by folds.
 
         Forests that differ only in their number of trees and in where growth stops are cut from one fit. Boosted
-        trees are grown for all folds in the same passes.
+        trees are grown for all folds in the same passes; those in ``ahead`` also on all rows, for a later :meth:`fit`.
         """
         require_scoring(scoring)
         if self.folds < 2:
@@ -109,7 +115,10 @@ class Trainer:
             return {(spec, fold): score(replace(spec, max_depth=spec.depth_limit)) for spec in family}
 
         def validate_boosting(spec: Boosting) -> dict[tuple[ModelSpec, int], float]:
-            models = fit_boosting(self._binned(), spec, features or self.features, range(self.folds))
+            used, held_out = tuple(features or self.features), [*range(self.folds), *([None] if spec in ahead else [])]
+            models = fit_boosting(self._binned(), spec, used, held_out)
+            if spec in ahead:
+                self._fitted_ahead[spec, used, None] = models.pop()
             return {(spec, fold): self.score(model, fold, scoring) for fold, model in enumerate(models)}
 
         others = _families([spec for spec in specs if not isinstance(spec, Boosting)])

@@ -4,15 +4,20 @@ import random
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from postlens.models.specs import Forest, ModelSpec
+from postlens.models.specs import Boosting, Forest, ModelSpec
 from postlens.models.trainer import Trainer
 
 
 def compare_kinds(
-    trainer: Trainer, kinds: Mapping[str, ModelSpec], features: Sequence[str], scoring: str
+    trainer: Trainer,
+    kinds: Mapping[str, ModelSpec],
+    features: Sequence[str],
+    scoring: str,
+    ahead: Sequence[Boosting] = (),
 ) -> dict[str, float]:
-    """The score of each kind of model, averaged over the folds."""
-    return dict(zip(kinds, trainer.cross_validate(list(kinds.values()), features, scoring).mean(axis=1).tolist()))
+    """The score of each kind of model, averaged over the folds. ``ahead`` is that of :meth:`Trainer.cross_validate`."""
+    scores = trainer.cross_validate(list(kinds.values()), features, scoring, ahead)
+    return dict(zip(kinds, scores.mean(axis=1).tolist()))
 
 
 def whole_grid(grid: Mapping[str, Sequence]) -> list[Forest]:

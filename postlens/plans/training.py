@@ -49,11 +49,11 @@ def select_features(trainer: Trainer, settings: Settings) -> list[str]:
 
 
 def run_comparison(
-    trainer: Trainer, features: Sequence[str], artifacts: Artifacts, settings: Settings
+    trainer: Trainer, features: Sequence[str], artifacts: Artifacts, settings: Settings, ahead: Sequence[Boosting] = ()
 ) -> dict[str, float]:
     """Score the configured kinds of model and save the name of the best, the earliest on ties."""
     kinds = {kind: settings.models[require_kind(kind)] for kind in settings.compared_kinds}
-    scores = tuning.compare_kinds(trainer, kinds, features, settings.scoring)
+    scores = tuning.compare_kinds(trainer, kinds, features, settings.scoring, ahead)
     log.info("Cross-validated scores: %s", scores)
     artifacts.save_best_name(max(scores, key=scores.get))
     return scores
@@ -94,15 +94,19 @@ def _fit_final(trainer: Trainer, features: Sequence[str], name: str, artifacts:
 def _compare_and_fit_ahead(
     trainer: Trainer, features: Sequence[str], candidates: Sequence[str], artifacts: Artifacts, settings: Settings
 ) -> dict[str, Model]:
-    """Run the comparison and, if there are cores to spare, fit the boosted ``candidates`` on all rows meanwhile.
+    """Run the comparison and fit the boosted ``candidates`` on all rows meanwhile.
 
-    Boosting grows one tree after another, so on few rows a fit of its own takes long however many cores there are.
+    Boosting grows one tree after another, so a fit of its own takes long however many cores there are. With cores to
+    spare the fits run beside the comparison and are returned. Otherwise they share its passes and the trainer has them.
     """
-    boosted = [kind for kind in candidates if isinstance(settings.models[require_kind(kind)], Boosting)]
-    ahead = boosted if trainer.leaves_cores_idle else []
-    fits = [partial(trainer.fit, settings.models[kind], features) for kind in ahead]
+    kinds = {kind: settings.models[require_kind(kind)] for kind in candidates}
+    boosted = {kind: spec for kind, spec in kinds.items() if isinstance(spec, Boosting)}
+    if not trainer.leaves_cores_idle:
+        run_comparison(trainer, features, artifacts, settings, list(boosted.values()))
+        return {}
+    fits = [partial(trainer.fit, spec, features) for spec in boosted.values()]
     _, *models = in_parallel(trainer.spark, [partial(run_comparison, trainer, features, artifacts, settings), *fits])
-    return dict(zip(ahead, models))
+    return dict(zip(boosted, models))
 
 
 def run_training(

@@ -16,7 +16,7 @@ from postlens.models.mllib import MllibEnsemble
 from postlens.models.sheets import Sheet
 from postlens.models.specs import Boosting, Forest
 from postlens.models.trainer import Trainer
-from postlens.plans import flow
+from postlens.plans import flow, training
 from tests.support.encoded import FEATURES, dense, encoded_frame, planted_rows, predictions, targets
 from tests.support.tables import frame
 
@@ -218,3 +218,13 @@ def test_refits_on_many_rows_give_the_very_same_forests_from_shared_nodes(rows,
     expected = [plain.fit(spec, features) for features in selections]
     large = as_large(rows, monkeypatch)
     assert [large.fit(spec, features) for features in selections] == expected
+
+
+def test_a_boosted_winner_is_fitted_in_the_passes_of_the_comparison(spark, trainer, passes, output, monkeypatch):
+    monkeypatch.setattr(Trainer, "leaves_cores_idle", False)
+    spec, settings = Boosting(n_trees=4, max_depth=2), load_settings()
+    selection = replace(settings.selection, method="off")
+    settings = replace(settings, compared_kinds=["boosting"], models={"boosting": spec}, selection=selection)
+    model = training.run_training(trainer, Artifacts(spark, output), settings, compare=True)
+    assert len(passes) == 4 * 2
+    assert (trainer.fit(spec), len(passes)) == (model, 2 * 4 * 2)
