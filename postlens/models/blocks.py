@@ -83,6 +83,16 @@ class Route:
     label: np.ndarray
     depth: int
 
+    @classmethod
+    def both_sides(cls, split: int) -> Route:
+        """The tree that gives label 2 to the rows above ``split``, and label 1 to the others."""
+        return cls(np.array([split, 0, 0]), np.array([1, 0, 1]), np.array([0, 1, 2], np.uint8), 1)
+
+    @cached_property
+    def labels_all(self) -> bool:
+        """Whether no leaf has label 0."""
+        return bool(self.label[self.split == 0].all())
+
     @cached_property
     def top(self) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
         """The masked levels, and the node at the end of each path through them, in which bit k is the k-th turn.
@@ -156,7 +166,7 @@ class Block:
             turns = np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), count=size)
             path = path + turns * np.min_scalar_type(2**level).type(2**level)
         if route.depth == len(levels):
-            return route.label[ends].take(path)
+            return route.label[ends].take(path, mode="wrap")
         # Below the masked levels the rows take one step at a time, each reading its own bit.
         octets, at = self.above.view(np.uint8), ends.take(path)
         octet, bit = np.arange(size) >> 3, np.tile(128 >> np.arange(8, dtype=np.uint8), octets.shape[1])[:size]
@@ -168,24 +178,27 @@ class Block:
     def add_sums(self, sums: np.ndarray, route: Route, sample: Sample) -> None:
         """Add the sample's rows to ``sums``, by label and bin: counts to the real part, targets to the imaginary one.
 
-        Labels count from 1, and rows with label 0 are not asked for. Only a root gets its whole sum, in bin 0.
+        Labels count from 1, and rows with label 0 are not asked for. Only if there are none does bin 0 get whole sums.
         """
-        labels = self.labels(route)
-        is_wanted = labels > 0
-        rows = np.flatnonzero(is_wanted if sample.held_out is None else is_wanted & (self.fold != sample.held_out))
-        times = 1.0
+        labels, rows, times = self.labels(route), slice(None), 1.0
+        if not route.labels_all or sample.held_out is not None or sample.draw is not None:
+            is_wanted = labels > 0
+            rows = np.flatnonzero(is_wanted if sample.held_out is None else is_wanted & (self.fold != sample.held_out))
         if sample.draw is not None:
             times = times_drawn(self.key.take(rows), sample.draw)
             drawn = np.flatnonzero(times > 0)
             rows, times = rows.take(drawn), times.take(drawn).astype(float)
-        values = np.empty(len(rows), complex)
-        values.real, values.imag = self.count.take(rows) * times, self.totals[sample.column].take(rows) * times
-        if route.depth == 0:
-            sums[0, 0] += values.sum()
-        for cells in self._cells(rows, (labels.take(rows).astype(np.intp) - 1) * sums.shape[1]):
+        starts = (labels[rows].astype(np.intp) - 1) * sums.shape[1]
+        values = np.empty(len(starts), complex)
+        np.multiply(self.count[rows], times, out=values.real)
+        np.multiply(self.totals[sample.column][rows], times, out=values.imag)
+        if route.labels_all:
+            np.add.at(sums.ravel(), starts, values)
+        for cells in self._cells(rows, starts):
             np.add.at(sums.ravel(), cells, values[: len(cells)])
 
-    def _cells(self, rows: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        for layer, n in zip(self.layers, rows.searchsorted(list(map(len, self.layers))).tolist()):
+    def _cells(self, rows: np.ndarray | slice, starts: np.ndarray) -> Iterator[np.ndarray]:
+        lengths = list(map(len, self.layers))
+        for layer, n in zip(self.layers, lengths if isinstance(rows, slice) else rows.searchsorted(lengths).tolist()):
             if n:
-                yield starts[:n] + (layer if n == len(layer) else layer.take(rows[:n]))
+                yield starts[:n] + (layer if n == len(layer) else layer.take(rows[:n], mode="wrap"))

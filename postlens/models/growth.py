@@ -7,7 +7,7 @@ child of a split is summed; the other is its parent less that one.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Generator, Sequence
 from dataclasses import replace
 from functools import partial
 from threading import Semaphore
@@ -15,7 +15,7 @@ from threading import Semaphore
 import numpy as np
 import pyarrow as pa
 
-from postlens.models.binned import KEPT, BinnedRows, block_sums, sheet_sums, sum_by_node
+from postlens.models.binned import KEPT, BinnedRows, Request, block_sums, sheet_sums, sum_by_node
 from postlens.models.blocks import Block, Route, Sample, Splits
 from postlens.models.node_table import TreeEnsemble
 from postlens.models.sheets import Sheet
@@ -81,20 +81,24 @@ class _Tree:
         label[wanted - len(self.levels[-1]["split"])] = np.arange(len(wanted)) + 1
         return self.route(label), self.sample
 
-    def grow(self, summed: np.ndarray) -> None:
-        """Split the newest nodes where that lowers the squared error most, given the sums that were requested."""
+    def grow(self, summed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Split the newest nodes where that lowers the squared error most, given the sums that were requested.
+
+        Returns the places of these nodes in their level, and the sums of each.
+        """
         nodes = np.concatenate((self.alone, self.smaller, self.smaller ^ 1))
         sums = np.concatenate((summed, self.parents - summed[len(self.alone) :]))
         if not self.levels:
             self._add_level(sums[:, 0].copy(), _NO_NODES)
         level = self.levels[-1]
         sums[:, 0] = level["sums"][nodes]
-        gains, n_rows = self._gains(sums), sums[:, 0].real
+        gains, n_rows = self.gains(sums), sums[:, 0].real
         best, gain = gains.argmax(axis=1), gains.max(axis=1)
         is_split = (gain > 0) & (gain >= self.min_gain * n_rows) & (n_rows >= self.spec.min_split_rows)
-        nodes, best, self.parents = nodes[is_split], best[is_split], sums[is_split]
-        level["split"][nodes], level["gain"][nodes], level["right"][nodes] = best, gain[is_split], sums[is_split, best]
-        self._descend(nodes)
+        inner, best, self.parents = nodes[is_split], best[is_split], sums[is_split]
+        level["split"][inner], level["gain"][inner], level["right"][inner] = best, gain[is_split], sums[is_split, best]
+        self._descend(inner)
+        return nodes, sums
 
     @property
     def is_growing(self) -> bool:
@@ -135,7 +139,7 @@ class _Tree:
             level["earlier_left"][kept] = 2 * np.cumsum(earlier["split"] > 0)[places[kept]] - 2
         self.levels.append(level)
 
-    def _gains(self, sums: np.ndarray) -> np.ndarray:
+    def gains(self, sums: np.ndarray) -> np.ndarray:
         n_right, on_right = sums.real.copy(), sums.imag.copy()
         n_left, on_left = n_right[:, :1] - n_right, on_right[:, :1] - on_right
         is_allowed = np.minimum(n_left, n_right) >= self.spec.min_leaf_rows
@@ -246,6 +250,70 @@ def _less_steps(steps: Sequence[Sequence[Route]], block: Block) -> Block:
     return replace(block, totals=totals)
 
 
+def _leaf_totals(tree: _Tree, summed: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """An estimate of the tree's predictions added up above each split, from the nodes ``summed`` at every level.
+
+    The deepest leaves were never summed, so their parent's split is taken to be independent of the other features.
+    """
+    totals, feature = 0, tree.splits.feature
+    for depth, (level, (nodes, sums)) in enumerate(zip(tree.levels, summed), start=1):
+        split, right, counts = level["split"][nodes], level["right"][nodes], sums.real
+        left, n_right, is_last = sums[:, 0] - right, right.real[:, None], (split == 0) | (depth == len(summed))
+        is_own = feature == feature[split, None]
+        on_right = np.where(is_own, np.minimum(counts, n_right), counts * n_right / counts[:, :1])
+        for side, on_side in ((left, counts - on_right), (right, on_right)):
+            totals += (is_last * side.imag / np.maximum(side.real, 1)) @ on_side
+    return totals
+
+
+class _Booster:
+    """One boosted fit. It is complete when it has no ``request`` for sums any more."""
+
+    def __init__(self, binned: BinnedRows, spec: Boosting, splits: Splits, sample: Sample) -> None:
+        self.trees, self.steps, self.unstored = [], [], []
+        self._growth = self._grow(binned, spec, splits, sample)
+        self.request = next(self._growth)
+
+    def take(self, sums: np.ndarray) -> None:
+        """Grow as far as the requested ``sums`` allow."""
+        self.request = self._growth.send(sums)
+
+    def _grow(
+        self, binned: BinnedRows, spec: Boosting, splits: Splits, sample: Sample
+    ) -> Generator[Request | None, np.ndarray, None]:
+        """On many rows a root is summed as the two sides of its likely split, which is no more work.
+
+        The exact sums alone choose the split. If they confirm the likely one, its children need no pass of their own.
+        """
+        # Unlike a forest's, a depth of 0 means that no node is split.
+        least_split = 2 if spec.max_depth else binned.n_rows + 1
+        shape, root, likely = Forest(spec.n_trees, spec.max_depth, least_split, spec.min_leaf_rows), None, 0
+        for number in range(spec.n_trees):
+            rate, scale = (spec.learning_rate, 2) if number else (1, 1)
+            tree = _Tree(splits, shape, sample, [0], spec.min_gain, scale)
+            if root is None:
+                sides = yield (Route.both_sides(likely), sample) if likely else tree.request()
+                root = sides.sum(axis=0, keepdims=True)
+            summed = [tree.grow(root)]
+            if tree.is_growing and tree.levels[0]["split"][0] == likely:
+                summed.append(tree.grow(sides[tree.smaller]))
+            while tree.is_growing:
+                summed.append(tree.grow((yield tree.request())))
+
+            step = np.rint(rate * tree.means / binned.unit) * binned.unit
+            self.trees.append(tree)
+            self.steps.append(step)
+            self.unstored.append(tree.route(step))
+            if len(step) == 1:
+                # A tree without a split moves all residuals alike, so the sums of the next root need no pass.
+                root, likely = root - 1j * step[0] * root.real, 0
+            else:
+                likely = tree.gains(root - 1j * rate * _leaf_totals(tree, summed)).argmax() if binned.is_large else 0
+                root = None
+        self.unstored = []
+        yield None
+
+
 def fit_boosting(
     binned: BinnedRows, spec: Boosting, features: Sequence[str], held_out: Sequence[int | None]
 ) -> list[TreeEnsemble]:
@@ -255,47 +323,31 @@ def fit_boosting(
     residual, and remove the learning rate's share of the residual.
     """
     _require_growable(spec)
-    # Unlike a forest's, a depth of 0 means that no node is split.
-    least_split = 2 if spec.max_depth else binned.n_rows + 1
-    splits, shape = binned.splits(features), Forest(spec.n_trees, spec.max_depth, least_split, spec.min_leaf_rows)
-    blocks, n_stored, n_checkpointed, known_roots = binned.merged_blocks(splits), 0, 0, {}
-    fits, steps = [[] for _ in held_out], [[] for _ in held_out]
+    splits = binned.splits(features)
+    fits = [_Booster(binned, spec, splits, Sample(fold, column=at)) for at, fold in enumerate(held_out)]
+    blocks, n_stored = binned.merged_blocks(splits), 0
+    kept = [blocks]
     try:
-        for number in range(spec.n_trees):
-            prepare = partial(_less_steps, [routes[n_stored:] for routes in steps])
-            if number - n_stored >= STORED_EVERY and len(known_roots) < len(fits):
-                earlier = blocks
-                blocks = earlier.map(lambda fields, prepare=prepare: vars(prepare(Block(**fields))))
-                blocks.persist(KEPT)
-                if number - n_checkpointed >= CHECKPOINT_EVERY:
+        while asked := {at: fit.request for at, fit in enumerate(fits) if fit.request}:
+            prepare = partial(_less_steps, [fit.unstored.copy() for fit in fits])
+            summing = partial(block_sums, prepare=prepare)
+            if max(len(fit.unstored) for fit in fits) >= STORED_EVERY:
+                blocks = blocks.map(lambda fields, prepare=prepare: vars(prepare(Block(**fields)))).persist(KEPT)
+                kept.append(blocks)
+                n_stored, summing = n_stored + STORED_EVERY, block_sums
+                if n_stored % CHECKPOINT_EVERY < STORED_EVERY:
                     blocks.checkpoint()
-                    n_checkpointed = number
-                blocks.count()
-                earlier.unpersist()
-                n_stored, prepare = number, partial(_less_steps, [[] for _ in fits])
-
-            rate, scale = (spec.learning_rate, 2) if number else (1, 1)
-            samples = (Sample(fold, column=at) for at, fold in enumerate(held_out))
-            trees = [_Tree(splits, shape, sample, [0], spec.min_gain, scale) for sample in samples]
-            roots, known_roots = known_roots, {}
-            for at, sums in roots.items():
-                trees[at].grow(sums)
-            while asked := {at: tree.request() for at, tree in enumerate(trees) if tree.is_growing}:
-                for at, sums in sum_by_node(blocks, splits, asked, 1, partial(block_sums, prepare=prepare)).items():
-                    roots.setdefault(at, sums)
-                    trees[at].grow(sums)
-
-            for at, tree in enumerate(trees):
-                step = np.rint(rate * tree.means / binned.unit) * binned.unit
-                fits[at].append(tree)
-                steps[at].append(tree.route(step))
-                if len(step) == 1:
-                    # A tree without a split moves all residuals alike, so the sums of the next root need no pass.
-                    known_roots[at] = roots[at] - 1j * step[0] * roots[at].real
+                for fit in fits:
+                    fit.unstored.clear()
+            for at, sums in sum_by_node(blocks, splits, asked, summing=summing).items():
+                fits[at].take(sums)
+            if len(kept) > 1:
+                kept.pop(0).unpersist()
     finally:
-        blocks.unpersist()
+        for stored in kept:
+            stored.unpersist()
     # An ensemble predicts the mean of its trees, so each step is stored times their number.
     return [
-        _ensemble(trees, [route.label * spec.n_trees for route in routes], sum(tree.feature_gains for tree in trees))
-        for trees, routes in zip(fits, steps)
+        _ensemble(fit.trees, [step * spec.n_trees for step in fit.steps], sum(tree.feature_gains for tree in fit.trees))
+        for fit in fits
     ]

@@ -228,3 +228,12 @@ def test_a_boosted_winner_is_fitted_in_the_passes_of_the_comparison(spark, train
     model = training.run_training(trainer, Artifacts(spark, output), settings, compare=True)
     assert len(passes) == 4 * 2
     assert (trainer.fit(spec), len(passes)) == (model, 2 * 4 * 2)
+
+
+def test_boosting_on_many_rows_sums_a_root_and_its_children_in_one_pass(rows, trainer, passes, monkeypatch):
+    spec = Boosting(n_trees=20, learning_rate=0.3)
+    expected = trainer.fit(spec, held_out=1)
+    passes.clear()
+    assert as_large(rows, monkeypatch, folds=3).fit(spec, held_out=1) == expected
+    # The first tree has no likely split, and the sums refute some of the later ones.
+    assert 20 * 2 + 1 < len(passes) < 20 * 2.5
