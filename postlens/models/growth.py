@@ -14,19 +14,21 @@ from threading import Semaphore
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 
-from postlens.models.binned import KEPT, BinnedRows, Request, block_sums, sheet_sums, sum_by_node
+from postlens.models.binned import KEPT, BinnedRows, Request, Summing, block_sums, sheet_sums, sum_by_node
 from postlens.models.blocks import Block, Route, Sample, Splits
 from postlens.models.node_table import TreeEnsemble
 from postlens.models.sheets import Sheet
 from postlens.models.specs import Boosting, Forest
+from postlens.session import in_parallel
 
 # As many trees of a forest grow together as keep the sums of one level, at 16 bytes each, within 64 MB.
 LEVEL_SUMS = 2**22
 # Boosting stores its residuals after this many trees, and in between subtracts the newest trees in every pass.
 STORED_EVERY = 5
 CHECKPOINT_EVERY = 50
-# One forest's pass occupies all cores. A second fills its pauses; more would only hold their sums in memory.
+# One pass for a group of trees occupies all cores. A second fills its pauses; more would only hold sums in memory.
 PARALLEL_FORESTS = 2
 # A sheet's sums cost as much for a split that a row is not above, so with more splits than this blocks are cheaper.
 SHEET_SPLITS = 256
@@ -184,12 +186,25 @@ def _ensemble(trees: Sequence[_Tree], values: Sequence[np.ndarray], gains: np.nd
     return TreeEnsemble(splits.features, pa.table(nodes), (gains / (gains.sum() or 1)).tolist())
 
 
+def _complete(trees: Sequence[_Tree], blocks: RDD, summing: Summing) -> None:
+    """Grow ``trees`` in shared passes. Cores that the partitions leave idle read them too, for a share of the trees."""
+    copies = max(1, min(blocks.context.defaultParallelism // blocks.getNumPartitions(), len(trees)))
+    shared = blocks.context.union([blocks] * copies)
+    while asked := {at: tree.request() for at, tree in enumerate(trees) if tree.is_growing}:
+        for at, sums in sum_by_node(shared, trees[0].splits, asked, copies, summing).items():
+            if trees[at].levels or sums[0, 0].real:
+                trees[at].grow(sums)
+            else:
+                # The bootstrap sample of a handful of rows can be empty.
+                trees[at].draw_sample()
+
+
 class ForestGrower:
     """Fits forests on one training set, whose blocks all fits share."""
 
     def __init__(self, binned: BinnedRows, seed: int) -> None:
         self.binned, self.seed, self.blocks = binned, seed % 2**64, binned.single_blocks()
-        self._turns, self._latest = Semaphore(PARALLEL_FORESTS), {}
+        self._turns, self._passes, self._latest = Semaphore(PARALLEL_FORESTS), Semaphore(PARALLEL_FORESTS), {}
 
     def fit(self, spec: Forest, features: Sequence[str], held_out: int | None) -> TreeEnsemble:
         """Fit on ``features`` and on every fold but ``held_out``. Earlier fits save work but never alter the result."""
@@ -214,8 +229,8 @@ class ForestGrower:
         return trees
 
     def _grow(self, trees: Sequence[_Tree], spec: Forest, splits: Splits) -> None:
-        """Complete ``trees``. Cores that the partitions leave idle read them too, for a share of the trees."""
-        blocks, context, summing = self.blocks, self.blocks.context, block_sums
+        """Complete ``trees`` in groups, so that one group's splits are chosen while Spark sums for another."""
+        blocks, summing = self.blocks, block_sums
         new_bins = self.binned.splits(self.binned.features).numbers_in(splits)
         has_sheets = spec.bootstrap and self.binned.is_large and len(splits.feature) <= SHEET_SPLITS
         if has_sheets and spec.features_per_split == "all":
@@ -223,19 +238,16 @@ class ForestGrower:
             summing = sheet_sums
         elif splits.features != self.binned.features:
             blocks = blocks.map(lambda fields: vars(Block(**fields).select(splits, new_bins))).persist(KEPT)
-        copies = max(1, min(context.defaultParallelism // blocks.getNumPartitions(), len(trees)))
-        shared = context.union([blocks] * copies)
         widest = math.ceil(min(2**spec.depth_limit, self.binned.n_rows / spec.min_leaf_rows) / 4)
         n_groups = math.ceil(len(trees) * widest * len(splits.feature) / LEVEL_SUMS)
+
+        def grow_group(group: np.ndarray) -> None:
+            with self._passes:
+                _complete([trees[at] for at in group], blocks, summing)
+
         try:
-            for group in np.array_split(range(len(trees)), min(n_groups, len(trees))):
-                while asked := {at: trees[at].request() for at in group.tolist() if trees[at].is_growing}:
-                    for at, sums in sum_by_node(shared, splits, asked, copies, summing).items():
-                        if trees[at].levels or sums[0, 0].real:
-                            trees[at].grow(sums)
-                        else:
-                            # The bootstrap sample of a handful of rows can be empty.
-                            trees[at].draw_sample()
+            groups = [partial(grow_group, at) for at in np.array_split(range(len(trees)), min(n_groups, len(trees)))]
+            in_parallel(self.binned.rows.sparkSession, groups, PARALLEL_FORESTS)
         finally:
             if blocks is not self.blocks:
                 blocks.unpersist()

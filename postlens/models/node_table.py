@@ -29,8 +29,6 @@ BROADCAST_NODES = 2_000_000
 MAX_TREES = 100_000
 NODE_TABLE = "model_nodes"
 _IMPORTANCES_FILE = "importances.json"
-# Walking this many (tree, row) pairs at a time keeps the work inside the processor's cache.
-_WALKS_PER_STEP = 32_768
 _MEMORY_BYTES = 64 * 2**20
 
 
@@ -48,8 +46,7 @@ def _predict_with_memory(trees: Trees, width: int, matrices: Iterable[np.ndarray
         bins = np.column_stack(list(map(np.searchsorted, thresholds, matrix.T))).astype(np.int32)
         patterns = bins.view(f"V{4 * width}").ravel().tolist()
         new = {pattern: row for row, pattern in enumerate(patterns) if pattern not in known}
-        steps = np.array_split(matrix[list(new.values())], 1 + len(new) * len(trees.roots) // _WALKS_PER_STEP)
-        known.update(zip(new, np.concatenate([trees.predict(step) for step in steps]).tolist()))
+        known.update(zip(new, trees.predict(matrix[list(new.values())]).tolist()))
         yield [known[pattern] for pattern in patterns]
 
 

@@ -1,9 +1,13 @@
 """Regression trees as arrays, for walking them inside tasks."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
+# Walking this many (tree, row) pairs at a time keeps the work inside the processor's cache.
+WALKS_PER_STEP = 16_384
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -16,22 +20,38 @@ class Trees:
     n_rows: np.ndarray
     value: np.ndarray
 
+    @cached_property
+    def depths(self) -> np.ndarray:
+        """The depth of each tree."""
+        depths, nodes, tree = np.zeros(len(self.roots), int), self.roots, np.arange(len(self.roots))
+        while (is_inner := self.children[nodes, 0] != nodes).any():
+            depths[tree[is_inner]] += 1
+            nodes, tree = self.children[nodes[is_inner]].ravel(), tree[is_inner].repeat(2)
+        return depths
+
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """For each row of ``inputs``, the mean value of the leaves that it reaches."""
-        return self.value.take(self.leaves(inputs)).mean(axis=0)
-
-    def leaves(self, inputs: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches, as trees by rows. NaN follows the larger child, the right one on ties."""
-        flat, row_starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
-        has_gaps = np.isnan(flat).any()
-        at = np.repeat(self.roots[:, None], len(inputs), axis=1)
-        while True:
-            values = flat.take(self.feature.take(at) + row_starts)
-            goes_right = values > self.threshold.take(at)
+        """For each row of ``inputs``, the mean value of the leaves that it reaches.
+
+        All rows walk a few trees before the next are read, as a large forest does not fit the processor's cache.
+        """
+        by_feature, total = np.asfortranarray(inputs), np.zeros(len(inputs))
+        has_gaps, n_trees = np.isnan(inputs).any(), max(1, WALKS_PER_STEP // max(1, len(inputs)))
+        for first in range(0, len(self.roots), n_trees):
+            for values in self.value[self.leaves(by_feature, slice(first, first + n_trees), has_gaps)]:
+                total += values
+        return total / len(self.roots)
+
+    def leaves(self, inputs: np.ndarray, trees: slice, has_gaps: bool) -> np.ndarray:
+        """The leaf that each row reaches, as ``trees`` by rows. NaN follows the larger child, the right one on ties."""
+        flat, rows = inputs.ravel("F"), np.arange(len(inputs))
+        at = np.repeat(self.roots[trees, None], len(inputs), axis=1)
+        for _ in range(self.depths[trees].max()):
+            # No position is out of range, and NumPy takes much longer to check that than to wrap it.
+            values = flat.take(self.feature.take(at, mode="wrap") * len(rows) + rows, mode="wrap")
+            goes_right = values > self.threshold.take(at, mode="wrap")
             if has_gaps:
                 gaps = np.flatnonzero(np.isnan(values))
                 left_rows, right_rows = self.n_rows[self.children[at.take(gaps)].T]
                 goes_right.put(gaps, left_rows <= right_rows)
-            reached, at = at, self.children.take(2 * at + goes_right)
-            if np.array_equal(reached, at):
-                return at
+            at = self.children.take(2 * at + goes_right, mode="wrap")
+        return at

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import product
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from postlens.models.mllib import MllibEnsemble
 from postlens.models.sheets import Sheet
 from postlens.models.specs import Boosting, Forest
 from postlens.models.trainer import Trainer
+from postlens.models.trees import WALKS_PER_STEP, Trees
 from postlens.plans import flow, training
 from tests.support.encoded import FEATURES, dense, encoded_frame, planted_rows, predictions, targets
 from tests.support.tables import frame
@@ -237,3 +239,27 @@ def test_boosting_on_many_rows_sums_a_root_and_its_children_in_one_pass(rows, tr
     assert as_large(rows, monkeypatch, folds=3).fit(spec, held_out=1) == expected
     # The first tree has no likely split, and the sums refute some of the later ones.
     assert 20 * 2 + 1 < len(passes) < 20 * 2.5
+
+
+def test_two_groups_of_a_large_forest_grow_side_by_side(rows, trainer, monkeypatch):
+    spec, both = Forest(n_trees=4, max_depth=2), Barrier(2, timeout=60)
+    expected, other = trainer.fit(spec), Trainer(rows, FEATURES, seed=42)
+    n_splits = len(binned.BinnedRows.of(other.rows, FEATURES, len(ROWS)).splits(FEATURES).feature)
+
+    def meeting(*arguments):
+        both.wait()
+        return binned.sum_by_node(*arguments)
+
+    monkeypatch.setattr(growth, "LEVEL_SUMS", 2 * n_splits)
+    monkeypatch.setattr(growth, "sum_by_node", meeting)
+    assert other.fit(spec) == expected
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, WALKS_PER_STEP // 2, WALKS_PER_STEP + 1])
+def test_scoring_walks_every_tree_however_many_fit_a_step(n_rows):
+    roots, inputs = np.arange(0, 15, 3), np.random.default_rng(1).random((n_rows, 5))
+    children = (roots[:, None, None] + [[1, 2], [1, 1], [2, 2]]).reshape(-1, 2)
+    sizes, values = np.tile([3, 1, 2], 5), np.outer(2 ** np.arange(5), [0, 0, 1.0]).ravel()
+    stumps = Trees(roots, np.arange(15) // 3, np.full(15, 0.5), children, sizes, values)
+    inputs[::7, 3] = np.nan
+    np.testing.assert_array_equal(stumps.predict(inputs), ~(inputs <= 0.5) @ 2 ** np.arange(5) / 5)
