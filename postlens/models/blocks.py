@@ -63,7 +63,7 @@ class Splits:
 class Sample:
     """The rows of one tree: all outside the fold ``held_out``, or with an odd ``draw`` a bootstrap sample of them.
 
-    ``column`` says which of a block's totals the tree is fitted to.
+    ``column`` says which of a block's totals the tree is fitted to, and which counts if it has several.
     """
 
     held_out: int | None = None
@@ -190,7 +190,7 @@ class Block:
             rows, times = rows.take(drawn), times.take(drawn).astype(float)
         starts = (labels[rows].astype(np.intp) - 1) * sums.shape[1]
         values = np.empty(len(starts), complex)
-        np.multiply(self.count[rows], times, out=values.real)
+        np.multiply((self.count[sample.column] if self.count.ndim > 1 else self.count)[rows], times, out=values.real)
         np.multiply(self.totals[sample.column][rows], times, out=values.imag)
         if route.labels_all:
             np.add.at(sums.ravel(), starts, values)

@@ -7,7 +7,8 @@ child of a split is summed; the other is its parent less that one.
 from __future__ import annotations
 
 import math
-from collections.abc import Generator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 from threading import Semaphore
@@ -32,6 +33,10 @@ CHECKPOINT_EVERY = 50
 PARALLEL_FORESTS = 2
 # A sheet's sums cost as much for a split that a row is not above, so with more splits than this blocks are cheaper.
 SHEET_SPLITS = 256
+# Rows that look alike are merged for a forest if at most this share of them remains.
+MERGED_SHARE = 0.25
+# They take 12 bytes for each tree, and as many trees grow together as keep a partition of them within 48 MB.
+MERGED_CELLS = 2**22
 _NO_NODES = np.zeros(0, np.intp)
 
 
@@ -199,6 +204,28 @@ def _complete(trees: Sequence[_Tree], blocks: RDD, summing: Summing) -> None:
                 trees[at].draw_sample()
 
 
+def _count_alike(fields: Iterable[dict]) -> Iterator[int]:
+    if parts := list(fields):
+        yield len(Sheet.joined(parts).alike()[1])
+
+
+def _complete_merged(trees: Sequence[_Tree], sheets: RDD) -> None:
+    """Grow ``trees`` after summing the sample of each over the rows of a partition that look alike."""
+    splits, samples = trees[0].splits, [tree.sample for tree in trees]
+
+    def merge(fields: Iterable[dict]) -> Iterator[dict]:
+        if parts := list(fields):
+            yield vars(Sheet.joined(parts).merged(splits, samples))
+
+    for column, tree in enumerate(trees):
+        tree.sample = Sample(column=column)
+    blocks = sheets.mapPartitions(merge).persist(KEPT)
+    try:
+        _complete(trees, blocks, block_sums)
+    finally:
+        blocks.unpersist()
+
+
 class ForestGrower:
     """Fits forests on one training set, whose blocks all fits share."""
 
@@ -230,27 +257,47 @@ class ForestGrower:
 
     def _grow(self, trees: Sequence[_Tree], spec: Forest, splits: Splits) -> None:
         """Complete ``trees`` in groups, so that one group's splits are chosen while Spark sums for another."""
-        blocks, summing = self.blocks, block_sums
-        new_bins = self.binned.splits(self.binned.features).numbers_in(splits)
-        has_sheets = spec.bootstrap and self.binned.is_large and len(splits.feature) <= SHEET_SPLITS
-        if has_sheets and spec.features_per_split == "all":
-            blocks = blocks.map(lambda fields: vars(Sheet.of(Block(**fields), new_bins))).persist(KEPT)
-            summing = sheet_sums
-        elif splits.features != self.binned.features:
-            blocks = blocks.map(lambda fields: vars(Block(**fields).select(splits, new_bins))).persist(KEPT)
         widest = math.ceil(min(2**spec.depth_limit, self.binned.n_rows / spec.min_leaf_rows) / 4)
-        n_groups = math.ceil(len(trees) * widest * len(splits.feature) / LEVEL_SUMS)
+        with self._completing(spec, splits) as (complete, most_trees):
 
-        def grow_group(group: np.ndarray) -> None:
-            with self._passes:
-                _complete([trees[at] for at in group], blocks, summing)
+            def grow_group(group: np.ndarray) -> None:
+                with self._passes:
+                    complete([trees[at] for at in group])
 
-        try:
-            groups = [partial(grow_group, at) for at in np.array_split(range(len(trees)), min(n_groups, len(trees)))]
+            n_groups = math.ceil(len(trees) / max(1, min(most_trees, LEVEL_SUMS / (widest * len(splits.feature)))))
+            groups = [partial(grow_group, group) for group in np.array_split(range(len(trees)), n_groups)]
             in_parallel(self.binned.rows.sparkSession, groups, PARALLEL_FORESTS)
+
+    @contextmanager
+    def _completing(self, spec: Forest, splits: Splits) -> Iterator[tuple[Callable[[Sequence[_Tree]], None], float]]:
+        """The cheapest way to complete trees of ``spec``, and how many it takes at once. All give the same trees.
+
+        Trees with drawn features have few nodes in common, so they gain from sheets only if many rows look alike.
+        """
+        new_bins, kept = self.binned.splits(self.binned.features).numbers_in(splits), []
+
+        def converted(convert: Callable[[Block], Block | Sheet]) -> RDD:
+            kept.append(self.blocks.map(lambda fields: vars(convert(Block(**fields)))).persist(KEPT))
+            return kept[-1]
+
+        def choose() -> tuple[Callable[[Sequence[_Tree]], None], float]:
+            if spec.bootstrap and self.binned.is_large and len(splits.feature) <= SHEET_SPLITS:
+                sheets = converted(lambda block: Sheet.of(block, new_bins))
+                if spec.features_per_split == "all":
+                    return partial(_complete, blocks=sheets, summing=sheet_sums), math.inf
+                sizes = sheets.mapPartitions(_count_alike).collect()
+                if sum(sizes) <= MERGED_SHARE * self.binned.n_rows:
+                    return partial(_complete_merged, sheets=sheets), MERGED_CELLS // max(sizes)
+                kept.pop().unpersist()
+            has_all = splits.features == self.binned.features
+            blocks = self.blocks if has_all else converted(lambda block: block.select(splits, new_bins))
+            return partial(_complete, blocks=blocks, summing=block_sums), math.inf
+
+        try:
+            yield choose()
         finally:
-            if blocks is not self.blocks:
-                blocks.unpersist()
+            for stored in kept:
+                stored.unpersist()
 
 
 def _less_steps(steps: Sequence[Sequence[Route]], block: Block) -> Block:

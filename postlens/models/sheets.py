@@ -85,6 +85,29 @@ class Sheet:
                 sums[at] = self._drawn_sums(rows, draws[at], held_out[at] if has_folds else None)[:, :n_splits]
         return np.split(sums, np.cumsum(n_labels)[:-1])
 
+    def alike(self) -> tuple[np.ndarray, np.ndarray]:
+        """An order in which rows that no split tells apart follow each other, and where each such run starts."""
+        words = np.pad(self.bits, ((0, 0), (0, -self.bits.shape[1] % 2))).view(np.uint16)
+        order = np.lexsort(words.T)
+        return order, np.append(0, 1 + np.flatnonzero(np.diff(words[order], axis=0).any(axis=1)))
+
+    def merged(self, splits: Splits, samples: Sequence[Sample]) -> Block:
+        """One row for all that no split tells apart, with a column of counts and totals for each bootstrap sample."""
+        order, starts = self.alike()
+        key, fold, target = self.key[order], self.fold[order], self.target[order]
+        counts, totals = (np.empty((len(samples), len(starts)), kind) for kind in (np.uint32, float))
+        for column, sample in enumerate(samples):
+            times = times_drawn(key, sample.draw)
+            if sample.held_out is not None:
+                times *= fold != sample.held_out
+            counts[column], totals[column] = np.add.reduceat(times, starts), np.add.reduceat(times * target, starts)
+        in_bin = np.unpackbits(self.bits[order[starts]], axis=1)
+        in_bin[:, 0] = 0
+        for span in splits.spans.values():
+            in_bin[:, span][:, :-1] -= in_bin[:, span][:, 1:]
+        no_folds = np.zeros(len(starts), np.uint8)
+        return Block.of(splits, *in_bin.nonzero(), key=None, fold=no_folds, count=counts, totals=totals)
+
     def _rows_at(self, paths: Sequence[list[int]]) -> Iterator[np.ndarray]:
         """The rows at the end of each path. The first turns that it shares with the path before are not taken again."""
         previous = [None] * len(paths[0])

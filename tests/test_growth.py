@@ -263,3 +263,18 @@ def test_scoring_walks_every_tree_however_many_fit_a_step(n_rows):
     stumps = Trees(roots, np.arange(15) // 3, np.full(15, 0.5), children, sizes, values)
     inputs[::7, 3] = np.nan
     np.testing.assert_array_equal(stumps.predict(inputs), ~(inputs <= 0.5) @ 2 ** np.arange(5) / 5)
+
+
+@pytest.mark.parametrize(("features", "most_rows"), [(FEATURES[1:5], 2 * 26), (FEATURES, len(ROWS))])
+def test_drawn_features_grow_the_same_forest_from_merged_rows(rows, trainer, monkeypatch, features, most_rows):
+    spec = Forest(n_trees=8, max_depth=4, min_split_rows=10, min_leaf_rows=5, features_per_split="0.5")
+    expected, read, complete = trainer.fit(spec, features, held_out=2), [], growth._complete
+
+    def counting(trees, blocks, summing):
+        read.append(sum(len(block["fold"]) for block in blocks.collect()))
+        complete(trees, blocks, summing)
+
+    monkeypatch.setattr(growth, "_complete", counting)
+    monkeypatch.setattr(growth, "MERGED_CELLS", 4 * 26)
+    assert as_large(rows, monkeypatch, folds=3).fit(spec, features, held_out=2) == expected
+    assert max(read) <= most_rows
