@@ -235,14 +235,19 @@ class ForestGrower:
 
     def fit(self, spec: Forest, features: Sequence[str], held_out: int | None) -> TreeEnsemble:
         """Fit on ``features`` and on every fold but ``held_out``. Earlier fits save work but never alter the result."""
+        return next(self.fit_each(spec, features, [held_out]))
+
+    def fit_each(self, spec: Forest, features: Sequence[str], held_out: Sequence[int | None]) -> Iterator[TreeEnsemble]:
+        """:meth:`fit` without each of the folds ``held_out``. Their trees with the same draw share their passes."""
         _require_growable(spec)
         with self._turns:
             splits = self.binned.splits(features)
-            trees = self._start(spec, splits, held_out)
-            self._grow(trees, spec, splits)
-            self._latest[held_out] = trees
+            forests = [self._start(spec, splits, fold) for fold in held_out]
+            self._grow([tree for same_draw in zip(*forests) for tree in same_draw], spec, splits)
+            self._latest.update(zip(held_out, forests))
+        for trees in forests:
             shares = sum(gains / (gains.sum() or 1) for gains in (tree.feature_gains for tree in trees))
-            return _ensemble(trees, [tree.means.clip(*self.binned.target_range) for tree in trees], shares)
+            yield _ensemble(trees, [tree.means.clip(*self.binned.target_range) for tree in trees], shares)
 
     def _start(self, spec: Forest, splits: Splits, held_out: int | None) -> list[_Tree]:
         if latest := self._latest.get(held_out):

@@ -15,6 +15,8 @@ from postlens.models.blocks import Block, Route, Sample, Splits, times_drawn
 
 # A product over this many rows stays in the processor's cache, and its counts are exact in single precision.
 PRODUCT_ROWS = 512
+# From this many rows times trees on, a node is summed fold by fold, once for all trees with the same draw.
+FOLDWISE_CELLS = 30_000
 
 
 def _paths(route: Route, depth: int) -> np.ndarray:
@@ -81,7 +83,9 @@ class Sheet:
         has_folds, sums = held_out.max() >= 0, np.zeros((len(draws), n_splits), complex)
         distinct, positions = _shared_nodes(np.concatenate(paths), splits)
         for rows, at in zip(self._rows_at(distinct), positions):
-            if len(rows):
+            if has_folds and len(rows) * len(at) >= FOLDWISE_CELLS:
+                sums[at] = self._foldwise_sums(rows, draws[at], held_out[at])[:, :n_splits]
+            elif len(rows):
                 sums[at] = self._drawn_sums(rows, draws[at], held_out[at] if has_folds else None)[:, :n_splits]
         return np.split(sums, np.cumsum(n_labels)[:-1])
 
@@ -122,6 +126,14 @@ class Sheet:
             (places,) = np.unpackbits(mask[words].view(np.uint8)).view(bool).nonzero()
             yield (words << 6)[places >> 6] | (places & 63)
 
+    def _foldwise_sums(self, rows: np.ndarray, draws: np.ndarray, held_out: np.ndarray) -> np.ndarray:
+        """:meth:`_drawn_sums`, added up from the sums of each fold and distinct draw."""
+        (distinct, which), folds = np.unique(draws, return_inverse=True), self.fold[rows]
+        return sum(
+            self._drawn_sums(rows.compress(folds == fold), distinct, None)[which] * (held_out != fold)[:, None]
+            for fold in range(int(folds.max()) + 1)
+        )
+
     def _drawn_sums(self, rows: np.ndarray, draws: np.ndarray, held_out: np.ndarray | None) -> np.ndarray:
         """The sums of ``rows`` as ``draws`` by bits, each draw without its fold in ``held_out``."""
         sums = np.zeros((len(draws), 8 * self.bits.shape[1]), complex)

@@ -100,7 +100,7 @@ class Trainer:
     ) -> np.ndarray:
         """The score on each fold of a model fitted on the others, as specs by folds.
 
-        Forests that differ only in their number of trees and in where growth stops are cut from one fit. Boosted
+        Forests that differ only in their number of trees and in where growth stops are cut from one fit. Other
         trees are grown for all folds in the same passes; those in ``ahead`` also on all rows, for a later :meth:`fit`.
         """
         require_scoring(scoring)
@@ -121,9 +121,18 @@ class Trainer:
                 self._fitted_ahead[spec, used, None] = models.pop()
             return {(spec, fold): self.score(model, fold, scoring) for fold, model in enumerate(models)}
 
-        others = _families([spec for spec in specs if not isinstance(spec, Boosting)])
-        fits = [partial(validate_boosting, spec) for spec in dict.fromkeys(specs) if isinstance(spec, Boosting)]
-        fits += [partial(validate, family, fold) for family in others for fold in range(self.folds)]
+        def validate_forest(spec: Forest) -> dict[tuple[ModelSpec, int], float]:
+            models = self._forests().fit_each(spec, features or self.features, range(self.folds))
+            scorings = [partial(self.score, model, fold, scoring) for fold, model in enumerate(models)]
+            return {(spec, fold): score for fold, score in enumerate(in_parallel(self.spark, scorings))}
+
+        fits = []
+        for family in _families(specs):
+            if len(family) > 1 or isinstance(family[0], Linear):
+                fits += [partial(validate, family, fold) for fold in range(self.folds)]
+            else:
+                validate_folds = validate_forest if isinstance(family[0], Forest) else validate_boosting
+                fits.insert(0, partial(validate_folds, *family))
         scores = {key: score for found in in_parallel(self.spark, fits, PARALLEL_FITS) for key, score in found.items()}
         return np.array([[scores[spec, fold] for fold in range(self.folds)] for spec in specs])
 

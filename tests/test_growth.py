@@ -278,3 +278,12 @@ def test_drawn_features_grow_the_same_forest_from_merged_rows(rows, trainer, mon
     monkeypatch.setattr(growth, "MERGED_CELLS", 4 * 26)
     assert as_large(rows, monkeypatch, folds=3).fit(spec, features, held_out=2) == expected
     assert max(read) <= most_rows
+
+
+def test_the_forests_of_all_folds_grow_in_the_passes_of_one(rows, trainer, passes, monkeypatch):
+    spec = Forest(n_trees=30, max_depth=5)
+    alone = [trainer.score(trainer.fit(spec, held_out=fold), fold) for fold in range(3)]
+    passes.clear()
+    (together,) = as_large(rows, monkeypatch, folds=3).cross_validate([spec])
+    np.testing.assert_allclose(together, alone, rtol=1e-14)
+    assert len(passes) == 5
