@@ -15,11 +15,11 @@ from postlens.models.specs import MODEL_KINDS, require_kind
 from postlens.operators.metrics import Metric, mean_log_ratio, standard_metrics
 from postlens.operators.preprocessing import save_preprocessor
 from postlens.plans.evaluation import run_evaluation
-from postlens.plans.preparation import artifact_folder
+from postlens.plans.preparation import artifact_folder, encode
 from postlens.plans.training import final_spec, prepare_training, run_training
 from postlens.schemas import require_columns, require_rows
 from postlens.session import in_parallel
-from postlens.sources.scratch import output_folder
+from postlens.sources.scratch import materialize, output_folder
 from postlens.sources.tables import load, write_table
 
 
@@ -61,11 +61,12 @@ def run_model_report(
     if deciding_metric not in metrics:
         raise ValueError(f"The deciding metric {deciding_metric!r} is not among {', '.join(metrics)}")
     require_rows(test_set.where(is_finite("mean_salary")), "the test set with a known salary")
-    preprocessor, trainer = prepare_training(postings, settings, features=features)
+    preprocessor, trainer = prepare_training(postings, settings, features=features, n_kinds=len(specs))
+    encoded = materialize(encode(test_set, preprocessor, for_training=False).drop("target"))
 
     def judge(kind: str) -> DataFrame:
         model = Bundle(kind, preprocessor, trainer.fit(specs[kind]))
-        evaluation = run_evaluation(test_set, model, output, prefix=kind, custom=metrics)
+        evaluation = run_evaluation(encoded, model, output, prefix=kind, custom=metrics)
         n_cases = F.lit(evaluation.summary.first().n_cases).cast("bigint").alias("n_cases")
         return evaluation.custom.select(F.lit(kind).alias("model_name"), "metric", n_cases, "score", "failed")
 

@@ -172,12 +172,15 @@ def run_retraining(
 
 
 def prepare_training(
-    postings: DataFrame, settings: Settings, folds: int = 1, features: Sequence[str] | None = None
+    postings: DataFrame, settings: Settings, folds: int = 1, features: Sequence[str] | None = None, n_kinds: int = 1
 ) -> tuple[Preprocessor, Trainer]:
-    """Learn the encoding from all ``postings`` and make them the training set, by default with every feature."""
+    """Learn the encoding from all ``postings`` and make them the training set, by default with every feature.
+
+    For several ``folds`` or several kinds of model the encoded rows are stored, so that each is encoded only once.
+    """
     preprocessor = Preprocessor.fit(postings, settings.preparation.vocabulary_size, settings.columns)
     encoded = encode(postings, preprocessor, for_training=True)
-    shared = materialize(encoded) if folds > 1 else encoded
+    shared = materialize(encoded) if max(folds, n_kinds) > 1 else encoded
     return preprocessor, Trainer(shared, features or preprocessor.feature_names(), settings.seed, folds)
 
 

@@ -102,3 +102,15 @@ def test_report_scores_in_euros_writes_each_kind_and_outlives_a_failing_metric(s
         experiments.run_model_report(postings, holdout.limit(0), output, load_settings(), **options)
     with pytest.raises(ValueError, match="never fitted"):
         evaluation.run_evaluation(holdout, load_settings().default_forest, output)
+
+
+def test_report_encodes_each_posting_once_for_all_kinds(spark, sample_dir, quick_config, output, monkeypatch):
+    n_encoded, transform = spark.sparkContext.accumulator(0), Preprocessor.transform
+    counted = F.udf(lambda active: n_encoded.add(1) or active, "array<string>")("active_features")
+    monkeypatch.setattr(
+        Preprocessor, "transform", lambda *given: transform(*given).withColumn("active_features", counted)
+    )
+    postings, holdout = (load(spark, sample_dir, name) for name in TABLES)
+    options = {"kinds": ["ridge", "forest"], "metrics": experiments.report_metrics(), "deciding_metric": "mae"}
+    experiments.run_model_report(postings, holdout, output, load_settings(quick_config), **options)
+    assert n_encoded.value == postings.count() + holdout.count()
