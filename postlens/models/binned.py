@@ -97,6 +97,22 @@ def _blocks(rows: DataFrame, splits: Splits) -> RDD:
     return blocks
 
 
+def _dealt(blocks: RDD, partitions: int) -> RDD:
+    """The stored ``blocks`` in ``partitions`` partitions with about as many rows each. They are moved whole."""
+
+    def numbered(source: int, fields: Iterable[dict]) -> Iterator[tuple[tuple[int, int], dict]]:
+        return (((source, at), block) for at, block in enumerate(fields))
+
+    keyed, place, filled = blocks.mapPartitionsWithIndex(numbered), {}, np.zeros(partitions)
+    for number, size in sorted(keyed.mapValues(lambda block: len(block["fold"])).collect(), key=lambda pair: -pair[1]):
+        place[number] = int(filled.argmin())
+        filled[place[number]] += size
+    dealt = keyed.partitionBy(partitions, lambda number: place[number]).values().persist(KEPT)
+    dealt.count()
+    blocks.unpersist()
+    return dealt
+
+
 def _evened(partitions: int, cores: int) -> int:
     """At least ``partitions``, raised so that they or their copies occupy the cores in whole waves."""
     return cores // (cores // partitions) if partitions < cores else cores * math.ceil(partitions / cores)
@@ -133,7 +149,10 @@ class BinnedRows:
         return Splits.of([feature for feature in self.features if feature in wanted], self.thresholds)
 
     def single_blocks(self) -> RDD:
-        """Blocks with every feature and a row for each posting, as bootstrap samples need them."""
+        """Blocks with every feature and a row for each posting, as bootstrap samples need them.
+
+        Rows are packed where they lie, so that only compact blocks are shuffled and no names of features.
+        """
         numbers = numeric_values(self.rows, self.features).values()
         rows = self.rows.select(
             *(value.alias(f"number_{at}") for at, value in enumerate(numbers)),
@@ -144,7 +163,8 @@ class BinnedRows:
             "fold",
         )
         partitions = _evened(math.ceil(self.n_rows / (FOREST_PARTITION_SIZE * mllib.PARTITION_ROWS)), self._cores)
-        return _blocks(rows.repartition(partitions, "key"), self.splits(self.features))
+        sources = partitions * math.ceil(self.n_rows / (partitions * BLOCK_ROWS))
+        return _dealt(_blocks(rows.coalesce(sources), self.splits(self.features)), partitions)
 
     def merged_blocks(self, splits: Splits) -> RDD:
         """Blocks with one row for all postings of a fold that none of ``splits`` tells apart."""

@@ -287,3 +287,19 @@ def test_the_forests_of_all_folds_grow_in_the_passes_of_one(rows, trainer, passe
     (together,) = as_large(rows, monkeypatch, folds=3).cross_validate([spec])
     np.testing.assert_allclose(together, alone, rtol=1e-14)
     assert len(passes) == 5
+
+
+def test_rows_are_packed_before_they_are_shuffled_and_blocks_are_dealt_evenly(rows, monkeypatch, session_setting):
+    plans, pack = [], binned._blocks
+    table = binned.BinnedRows.of(as_large(rows, monkeypatch).rows, FEATURES, len(ROWS))
+
+    def recording(given, splits):
+        plans.append(given._jdf.queryExecution().executedPlan().toString())
+        return pack(given, splits)
+
+    monkeypatch.setattr(binned, "_blocks", recording)
+    monkeypatch.setattr(binned, "BLOCK_ROWS", 70)
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "35")
+    sizes = [sum(len(block["fold"]) for block in part) for part in table.single_blocks().glom().collect()]
+    assert (len(sizes), sum(sizes)) == (2, len(ROWS)) and np.ptp(sizes) <= 70
+    assert "Exchange" not in plans[0]
